@@ -85,3 +85,9 @@ def sums(*names: str) -> list[Column]:
 def volume_and_revenue() -> list[Column]:
     """``transactions`` and ``total_revenue`` of a group of enriched sales."""
     return [F.count("*").alias("transactions"), money_sum("total_revenue").alias("total_revenue")]
+
+
+def leader(label: str, measure: str) -> Column:
+    """The label with the highest measure, the lowest of them in a tie. Nulls do not compete."""
+    competes = F.col(label).isNotNull() & F.col(measure).isNotNull()
+    return F.min_by(label, F.when(competes, F.struct(-F.col(measure), label)))
