@@ -7,6 +7,8 @@ depends on how the rows were split over tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,6 +79,11 @@ def known_return_rate() -> Column:
     return percent(flag_count("is_returned"), F.count("is_returned"))
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def sums(*names: str) -> list[Column]:
     """The sums of these columns, under the same names."""
     return [F.sum(name).alias(name) for name in names]

@@ -15,24 +15,30 @@ ROWS_PER_TASK = 4_000_000
 _HOT_KEYS = 10_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's files are within ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the table's files are within ``max_bytes``, by default Spark's broadcast threshold.
 
     A table of unknown size does not fit. ``materialize`` gives an aggregate its real size.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    if max_bytes is None:
+        settings = table.sparkSession._jsparkSession.sessionState().conf()
+        max_bytes = settings.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets all the facts of a hot key.
 
     A lookup that fits is broadcast, and the facts are not shuffled at all. Otherwise the join is
     salted. A stream needs no salt, since the size of its batches bounds every key.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if facts.isStreaming:
         return facts.join(lookup, list(keys), how)

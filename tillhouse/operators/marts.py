@@ -13,6 +13,7 @@ from tillhouse.functions import dates
 from tillhouse.functions.measures import (
     flag_count,
     money_sum,
+    named,
     percent,
     ratio,
     return_rate,
@@ -31,19 +32,19 @@ def _quarter_label() -> Column:
     return dates.quarter_label(F.col("sale_year"), F.col("sale_quarter")).alias("quarter_label")
 
 
-def daily_measures() -> list[Column]:
+def daily_measures() -> dict[str, Column]:
     """The additive figures from which ``finish_daily_sales`` derives a row of the daily mart."""
-    return [
-        F.count("*").alias("total_transactions"),
-        F.sum("units_sold").alias("total_units"),
-        money_sum("total_revenue").alias("total_revenue"),
-        F.count("total_revenue").alias("total_revenue_rows"),
-        money_sum("gross_revenue").alias("gross_revenue"),
-        F.sum("delivery_charges").alias("total_delivery_income"),
-        flag_count("is_returned").alias("total_returns"),
-        money_sum("refund_amount").alias("total_refunds"),
-        F.count_if("is_event_day").alias("event_day_txns"),
-    ]
+    return {
+        "total_transactions": F.count("*"),
+        "total_units": F.sum("units_sold"),
+        "total_revenue": money_sum("total_revenue"),
+        "total_revenue_rows": F.count("total_revenue"),
+        "gross_revenue": money_sum("gross_revenue"),
+        "total_delivery_income": F.sum("delivery_charges"),
+        "total_returns": flag_count("is_returned"),
+        "total_refunds": money_sum("refund_amount"),
+        "event_day_txns": F.count_if("is_event_day"),
+    }
 
 
 def finish_daily_sales(totals: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def daily_sales(enriched: DataFrame) -> DataFrame:
 
     A return's delivery charge still counts as income, and its zero lowers the order value.
     """
-    return finish_daily_sales(enriched.groupBy(*DAILY_KEYS).agg(*daily_measures()))
+    return finish_daily_sales(enriched.groupBy(*DAILY_KEYS).agg(*named(daily_measures())))
 
 
 def sku_performance(enriched: DataFrame) -> DataFrame:
@@ -91,9 +92,7 @@ def sku_performance(enriched: DataFrame) -> DataFrame:
         "event_day_units": F.count_if("is_event_day"),
         "non_event_units": F.count_if(~F.col("is_event_day")),
     }
-    quarters = enriched.groupBy(*PRODUCT_COLUMNS, "sale_year", "sale_quarter").agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
+    quarters = enriched.groupBy(*PRODUCT_COLUMNS, "sale_year", "sale_quarter").agg(*named(measures))
     rank = rank_within_group("total_revenue", "sale_year").alias("revenue_rank_in_year")
     return quarters.select(*PRODUCT_COLUMNS, "sale_year", _quarter_label(), *measures, rank)
 
@@ -128,7 +127,7 @@ def city_performance(enriched: DataFrame, keep_ties: bool = True) -> DataFrame:
     by_quarter, by_name = [*city_year, "sale_quarter"], [*city_year, "sku_name"]
     totals = (
         enriched.groupBy(*by_quarter, "sku_name")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .agg(*named(measures))
         .groupingSets([by_quarter, by_name], *by_quarter, "sku_name")
         .agg(*sums(*measures))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import cleaning, enrichment, marts
+from tillhouse.operators import cleaning, enrichment, marts, prices
 from tillhouse.sources.inputs import read_input
 
 
@@ -64,3 +64,9 @@ def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_return_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event mart: one row per event flag, product family, channel and city."""
     return marts.event_return_analysis(sales_enriched(spark, data_dir))
+
+
+def revenue_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month and product, with each sale valued at the price in force on its day."""
+    history = prices.price_history(read_input(spark, data_dir, "sku_revisions"))
+    return prices.revenue_at_historic_prices(sales_cleaned(spark, data_dir), history)

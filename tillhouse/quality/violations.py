@@ -68,11 +68,5 @@ def weekly_violations(cleaned: DataFrame) -> DataFrame:
         F.count_if(_flagged()).alias("flagged"),
         F.sum("delivery_anomaly").alias("delivery_anomalies"),
         F.sum("cod_instore_anomaly").alias("cod_anomalies"),
+        percent(F.count_if(_flagged()), F.count("*")).alias("flagged_pct"),
     )
-
-
-def violation_alerts(weeks: DataFrame, min_flagged: int = 3, min_pct: int = 10) -> DataFrame:
-    """The rows of ``weekly_violations`` whose flagged sales reach both thresholds."""
-    flagged, transactions = F.col("flagged"), F.col("transactions")
-    alarming = weeks.where((flagged >= min_flagged) & (flagged * 100 >= transactions * min_pct))
-    return alarming.withColumn("flagged_pct", percent(flagged, transactions))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import flag_count, money_sum, or_zero, percent, sums
+from tillhouse.functions.measures import flag_count, money_sum, named, or_zero, percent, sums
 
 # The chi-square value with one degree of freedom that chance exceeds one time in twenty.
 CHI_SQUARE_95 = 3.841
@@ -28,7 +28,7 @@ def _count(name: str) -> Column:
 
 def _per_family_and_overall(sales: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Additive measures per family, and an ``is_total`` row that is there even without sales."""
-    families = sales.groupBy("product_family").agg(*(m.alias(n) for n, m in measures.items()))
+    families = sales.groupBy("product_family").agg(*named(measures))
     empty_total = sales.sparkSession.range(0, 1, 1, 1).select(F.lit(True).alias("is_total"))
     return (
         families.withColumn("is_total", F.explode(F.lit([False, True])))

@@ -20,6 +20,7 @@ from tillhouse.functions.measures import (
     volume_and_revenue,
 )
 from tillhouse.functions.windows import group_total, rank_within_group, value_before
+from tillhouse.operators.ranking import top_per_group
 
 
 def _volume_and_revenue_or_zero() -> list[Column]:
@@ -159,3 +160,16 @@ def revenue_growth_drivers(enriched: DataFrame) -> DataFrame:
         )
         .withColumn("value_effect", (change - F.col("volume_effect")).cast(MONEY))
     )
+
+
+def trailing_best_sellers(product_days: DataFrame, days: int = 7, places: int = 5) -> DataFrame:
+    """The best sellers of each trailing window, from a ``count`` per ``sale_date`` and ``sku``."""
+    end = F.col("window_end")
+    windows = (
+        product_days.withColumn("ahead", F.explode(F.lit(list(range(days)))))
+        .groupBy(F.date_add("sale_date", F.col("ahead")).alias("window_end"), "sku")
+        .agg(F.sum("count").alias("transactions"))
+    )
+    return top_per_group(windows, ["window_end"], [F.desc("transactions"), "sku"], places).select(
+        F.date_sub(end, days - 1).alias("window_start"), end, "position", "sku", "transactions"
+    )

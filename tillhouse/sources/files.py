@@ -28,12 +28,15 @@ class Folder:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._at())
 
-    def names(self, *below: str) -> list[str]:
-        """The sorted names in the folder or in a folder below it; none if that is missing."""
-        folder = self._at(*below)
-        if not self._fs.exists(folder):
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name is there."""
+        return self._fs.exists(self._at(name))
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder; none if it is missing."""
+        if not self._fs.exists(self._at()):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at()))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -51,7 +54,7 @@ class Folder:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{join(self.path, name)} was written by another job")
 
 

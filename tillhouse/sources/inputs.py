@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sources.files import join
 from tillhouse.sources.schemas import INPUT_SCHEMAS
 
+_BATCH_BYTES = 256 * 2**30
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where the data folder keeps this table."""
@@ -18,7 +21,17 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(data_dir, table))
 
 
+def file_stream_reader(spark: SparkSession, **options: object) -> DataStreamReader:
+    """A reader of arriving files, in batches of a bounded size unless ``options`` size them.
+
+    By default Spark ignores a file that is a week older than the newest; here none is too old.
+    """
+    batch_size = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": _BATCH_BYTES}
+    return spark.readStream.options(**{"maxFileAge": "36500d", **batch_size, **options})
+
+
 def stream_input(spark: SparkSession, data_dir: str, table: str, **options: object) -> DataFrame:
-    """The same table as a stream of its files; ``maxFilesPerTrigger`` and the like size batches."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).options(**options)
-    return reader.parquet(input_path(data_dir, table))
+    """One table of the data folder as a stream of its files."""
+    reader = file_stream_reader(spark, **options).schema(INPUT_SCHEMAS[table])
+    # A stream's path must be a folder or a pattern; as a pattern it also matches a single file.
+    return reader.parquet(input_path(data_dir, f"{{{table}}}"))

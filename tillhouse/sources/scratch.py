@@ -29,9 +29,9 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def _write_and_read(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: OwnFolder, split_by: str | None = None) -> DataFrame:
     path = join(folder.path, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -45,10 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """As ``materialize``, but the files are removed at the end of the block."""
+def materialized(rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
+    """As ``materialize``, but the files are removed at the end of the block.
+
+    Rows that differ in the ``split_by`` column go to different files.
+    """
     folder = scratch_folder(rows.sparkSession, "rows")
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, split_by)
     finally:
         folder.remove()
