@@ -53,6 +53,7 @@ TABLES = {
         "product_days": _by_year("sale_date"),
         "trending_products": _by_year("window_end", "position"),
         "assortment_sketches": _sorted_by("month_start"),
+        "return_risk_model": _sorted_by("factor"),
     },
 }
 LAYER_OF = {name: layer for layer, tables in TABLES.items() for name in tables}
