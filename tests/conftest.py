@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from tests.builders import data_folder, odd_tables
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -32,3 +34,32 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(key: str, value: object) -> None:
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

@@ -1,13 +1,19 @@
-"""Compare DataFrames with each other and with SQL statements run on DuckDB."""
+"""Compare DataFrames with each other and with SQL run on DuckDB, and make jobs crash."""
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import math
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.tables import Version
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -50,3 +56,38 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert len(extra) == len(missing), f"unexpected {extra[:3]}, missing {missing[:3]}"
     for row, wanted_row in zip(extra, missing):
         assert all(map(_same, row, wanted_row)), f"{row} should be {wanted_row}"
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows in their order: as tuples of these columns, or as plain values of a single one."""
+    found = [tuple(row[name] for name in columns) for row in rows.collect()]
+    return [row[0] for row in found] if len(columns) == 1 else found
+
+
+def query_functions(*packages: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of a data folder that these packages offer, by name."""
+    modules = [importlib.import_module(f"tillhouse.{package}.queries") for package in packages]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+class Stopped(Exception):
+    """A crash that a test brings about."""
+
+
+def crashing(warehouse: Warehouse, table: str, published: bool = False) -> Warehouse:
+    """The same storage, for a job that dies just before, or just after, it publishes ``table``."""
+    doomed = Warehouse(warehouse.spark, warehouse.root, warehouse.rules)
+    publish = doomed.table(table).publish
+
+    def crash(version: Version) -> None:
+        if published:
+            publish(version)
+        raise Stopped(table)
+
+    doomed.table(table).publish = crash
+    return doomed

@@ -52,10 +52,12 @@ def family_days(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def revenue_lift_interval(days: DataFrame, draws: int = 4000, seed: int = 0) -> DataFrame:
+def revenue_lift_interval(
+    enriched: DataFrame, rules: Rules = DEFAULT_RULES, draws: int = 4000, seed: int = 0
+) -> DataFrame:
     """Each family's mean revenue on event days over that on other days, with a 95 percent interval.
 
-    The interval comes from redrawing each kind of day with replacement. ``days`` is ``family_days``.
+    The interval comes from redrawing each kind of day with replacement.
     """
 
     def resample(family: pd.DataFrame) -> pd.DataFrame:
@@ -71,7 +73,8 @@ def revenue_lift_interval(days: DataFrame, draws: int = 4000, seed: int = 0) ->
         name = family.product_family.iloc[0]
         return pd.DataFrame([(name, len(event), len(other), lift, low, high)])
 
-    return days.groupBy("product_family").applyInPandas(
+    families = family_days(enriched, rules).groupBy("product_family")
+    return families.applyInPandas(
         resample,
         "product_family string, event_days bigint, other_days bigint,"
         " lift_ratio double, lift_low double, lift_high double",
@@ -85,12 +88,13 @@ def _redrawn_means(values: np.ndarray, draws: int, random: np.random.Generator)
     )
 
 
-def event_demand_model(days: DataFrame) -> DataFrame:
+def event_demand_model(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The factor by which event days multiply each family's sales, given month and weekday.
 
     It is the Poisson maximum-likelihood value, or null if the data do not pin down one finite,
-    positive value. ``days`` is ``family_days``.
+    positive value.
     """
+    days = family_days(enriched, rules)
     cells = days.groupBy(
         "product_family",
         month_number(F.col("sale_date")).alias("month"),
@@ -124,19 +128,20 @@ def event_multiplier(sales: np.ndarray, days: np.ndarray) -> float | None:
     if not (_event_sales_could_move(sales, days, 1) and _event_sales_could_move(sales, days, -1)):
         return None
     months, weekdays, _ = sales.shape
-    design = np.column_stack([np.eye(weekdays).repeat(2, axis=0), np.tile([0, 1], weekdays)])
+    other_weekdays = np.eye(weekdays)[:, 1:].repeat(2, axis=0)
+    design = np.column_stack([other_weekdays, np.tile([0, 1], weekdays)])
     sales, days = sales.reshape(months, -1), days.reshape(months, -1)
     month_sales = sales.sum(axis=1, keepdims=True)
-    effects = np.zeros(weekdays + 1)
+    effects = np.zeros(weekdays)
     for _ in range(_NEWTON_STEPS):
         weights = days * np.exp(design @ effects)
         fitted = weights * month_sales / weights.sum(axis=1, keepdims=True)
         slope, per_month = (sales - fitted).sum(axis=0) @ design, fitted @ design
-        if np.abs(slope).max() < 1e-12 * sales.sum():
-            break
         curvature = design.T * fitted.sum(axis=0) @ design - per_month.T @ (per_month / month_sales)
         step = np.linalg.lstsq(curvature, slope, rcond=1e-14)[0]
         effects += step / max(1.0, 2 * np.abs(step).max())
+        if np.abs(slope).max() < 1e-12 * sales.sum():
+            break
     return float(np.exp(effects[-1]))
 
 

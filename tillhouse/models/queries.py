@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.models import event_effects, forecasts, payments, return_risk, segments, shrinkage
 from tillhouse.operators.queries import sales_cleaned, sales_enriched, sku_details_cleaned
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.scratch import materialize
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +27,12 @@ def seasonal_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_revenue_lift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each family's revenue lift on event days, with a 95 percent interval."""
-    days = event_effects.family_days(sales_enriched(spark, data_dir))
-    return event_effects.revenue_lift_interval(days)
+    return event_effects.revenue_lift_interval(sales_enriched(spark, data_dir))
 
 
 def event_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much event days multiply each family's sales, given growth, season and weekday."""
-    days = event_effects.family_days(sales_enriched(spark, data_dir))
-    return event_effects.event_demand_model(days)
+    return event_effects.event_demand_model(sales_enriched(spark, data_dir))
 
 
 def return_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +52,10 @@ def payment_method_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a model trained on the earlier years, and score the latest year's sales with it."""
-    catalog, year = sku_details_cleaned(spark, data_dir), F.col("sale_year")
-    sales = return_risk.with_features(sales_cleaned(spark, data_dir), catalog)
-    outcomes = materialize(return_risk.outcomes(sales))
-    latest = outcomes.agg(F.max(year)).first()[0]
+    cleaned, catalog = sales_cleaned(spark, data_dir), sku_details_cleaned(spark, data_dir)
+    model, latest_year = return_risk.fit_on_earlier_years(cleaned, catalog)
     stored = Warehouse.temporary(spark).table("return_risk_model")
-    stored.replace(return_risk.fit_return_risk(outcomes.where(year < latest)))
-    scored = return_risk.score_return_risk(sales.where(year == latest), stored.read())
+    stored.replace(model)
+    held_out = cleaned.where(F.col("sale_year") == latest_year)
+    scored = return_risk.score_return_risk(held_out, catalog, stored.read())
     return scored.select("_row_id", "is_returned", "return_probability")

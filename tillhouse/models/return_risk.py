@@ -35,19 +35,12 @@ _PRIOR_RETURNS = 8.0
 _MAX_LOG_ODDS = 20.0
 
 
-def with_features(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
+def _with_features(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sales with their product's family and tier. A product listed twice repeats no sale."""
     kinds = catalog.select("sku", *FACTORS["product_kind"])
     return join_lookup(cleaned, first_per_group(kinds, ["sku"], FACTORS["product_kind"]), ["sku"])
 
 
-def outcomes(sales: DataFrame) -> DataFrame:
-    """The ``returned`` and ``kept`` sales per year and combination of features."""
-    return sales.groupBy("sale_year", *FEATURES).agg(
-        F.count_if("is_returned").alias("returned"), F.count_if(~F.col("is_returned")).alias("kept")
-    )
-
-
 def _probability() -> Column:
     bounded = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), F.col("log_odds")))
     return 1 / (1 + F.exp(-bounded))
@@ -60,12 +53,23 @@ def _add_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     return added.drop("level_hash", "effect")
 
 
-def fit_return_risk(training: DataFrame) -> DataFrame:
-    """The model, as an ``effect`` on the log odds per ``factor`` and ``level``.
+def fit_on_earlier_years(cleaned: DataFrame, catalog: DataFrame) -> tuple[DataFrame, int | None]:
+    """The model that the years before the latest give, and that held-out year.
 
-    ``training`` holds ``outcomes`` and is read once per factor, so it should be materialized. The
-    model is empty unless there are both returned and kept sales.
+    The model has an ``effect`` on the log odds per ``factor`` and ``level``. It is empty unless
+    those years have both returned and kept sales. The sales are read once, to count the outcomes.
     """
+    returned, year = F.col("is_returned"), F.col("sale_year")
+    outcomes = materialize(
+        _with_features(cleaned, catalog)
+        .groupBy(year, *FEATURES)
+        .agg(F.count_if(returned).alias("returned"), F.count_if(~returned).alias("kept"))
+    )
+    latest = outcomes.agg(F.max(year)).first()[0]
+    return _fit(outcomes.where(year < latest)), latest
+
+
+def _fit(training: DataFrame) -> DataFrame:
     returned, kept = training.agg(*sums("returned", "kept")).first()
     trainable = bool(returned and kept)
     base = math.log(returned / kept) if trainable else 0.0
@@ -93,12 +97,12 @@ def fit_return_risk(training: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, model).where(F.lit(trainable))
 
 
-def score_return_risk(sales: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``return_probability`` to sales ``with_features``; null if the model is empty."""
+def score_return_risk(cleaned: DataFrame, catalog: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``return_probability`` to cleaned sales, also a stream; null if the model is empty."""
     base = model.where(F.col("factor") == BASE).first()
     if base is None:
-        return sales.withColumn("return_probability", F.lit(None).cast("double"))
-    rows = sales.withColumn("log_odds", F.lit(base.effect))
+        return cleaned.withColumn("return_probability", F.lit(None).cast("double"))
+    rows = _with_features(cleaned, catalog).withColumn("log_odds", F.lit(base.effect))
     for factor in FACTORS:
         rows = _add_effect(rows, model.where(F.col("factor") == factor), factor)
-    return rows.select(*sales.columns, _probability().alias("return_probability"))
+    return rows.select(*cleaned.columns, _probability().alias("return_probability"))

@@ -16,6 +16,7 @@ from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.operators.marts import finish_daily_sales
 from tillhouse.operators.versions import IdBlocks
 from tillhouse.plans.runs import log, side_by_side
+from tillhouse.plans.silver import RawReader
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import StoredTable
@@ -49,6 +50,11 @@ def merge_sales_updates(warehouse: Warehouse, updates: DataFrame) -> int:
     return rows
 
 
+def with_merged_sales(warehouse: Warehouse, raw: RawReader) -> RawReader:
+    """The raw tables with ``merged_sales`` as the sales, so that a refresh includes the updates."""
+    return lambda name: warehouse.read("merged_sales") if name == "sales_raw" else raw(name)
+
+
 class IncrementalDailyMart:
     """Keeps the stored daily mart equal to a rebuild from the raw sales with all updates applied.
 

@@ -2,37 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.marts import MARTS
+from tillhouse.plans.reporting import REPORTS, STANDARD_REPORTS
 from tillhouse.plans.runs import log, side_by_side
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.reports import analyses, summaries
 from tillhouse.sources.csv_files import LOSSLESS_CSV
 from tillhouse.sources.files import join
 from tillhouse.sources.tables import Layout, StoredTable
 
-# The fifteen standard reports, each with the stored table it reads.
-STANDARD_REPORTS = {
-    "channel_distribution": ("sales_enriched", analyses.channel_distribution),
-    "monthly_trend": ("sales_enriched", analyses.monthly_trend),
-    "returns_by_family_tier": ("sales_enriched", analyses.returns_by_family_tier),
-    "net_negative_segments": ("sales_enriched", analyses.net_negative_segments),
-    "event_day_impact": ("sales_enriched", analyses.event_day_impact),
-    "city_revenue_ranking": ("sales_enriched", analyses.city_revenue_ranking),
-    "event_return_crosstab": ("sales_enriched", analyses.event_return_crosstab),
-    "payment_crosstab": ("sales_enriched", analyses.payment_crosstab),
-    "annual_channel_summary": ("daily_sales", summaries.annual_channel_summary),
-    "monthly_channel_summary": ("daily_sales", summaries.monthly_channel_summary),
-    "top_skus_per_year": ("sku_performance", summaries.top_skus_per_year),
-    "bottom_skus_per_year": ("sku_performance", summaries.bottom_skus_per_year),
-    "city_leaderboard": ("city_performance", summaries.city_leaderboard),
-    "event_uplift_summary": ("event_return_analysis", summaries.event_uplift_summary),
-    "family_return_uplift": ("event_return_analysis", summaries.family_return_uplift),
-}
-
 
 def report_table(warehouse: Warehouse, report: str) -> StoredTable:
     """Where a report is delivered."""
@@ -44,17 +25,23 @@ def export_table(warehouse: Warehouse, mart: str) -> StoredTable:
     return warehouse.table_at(join("exports", mart), Layout(file_format=LOSSLESS_CSV))
 
 
-def deliver_reports(warehouse: Warehouse) -> dict[str, int]:
-    """Run the standard reports on the stored layers, store each, and return their row counts."""
-    sources = {name: warehouse.read(name) for name in ("sales_enriched", *MARTS)}
+def delivered_tables(warehouse: Warehouse) -> list[StoredTable]:
+    """Every place to which a report or an export can be delivered."""
+    reports = [report_table(warehouse, report) for report in REPORTS]
+    return reports + [export_table(warehouse, mart) for mart in MARTS]
+
+
+def deliver_reports(
+    warehouse: Warehouse, reports: Collection[str] = tuple(STANDARD_REPORTS)
+) -> dict[str, int]:
+    """Run reports on the stored layers, store each under its name, and return their row counts."""
 
     def deliver(report: str) -> int:
-        source, build = STANDARD_REPORTS[report]
-        rows = report_table(warehouse, report).replace(build(sources[source]))
+        rows = report_table(warehouse, report).replace(REPORTS[report].run(warehouse))
         log.info("report %s: %d rows", report, rows)
         return rows
 
-    return dict(zip(STANDARD_REPORTS, side_by_side(warehouse.spark, deliver, STANDARD_REPORTS)))
+    return dict(zip(reports, side_by_side(warehouse.spark, deliver, reports)))
 
 
 def read_report(warehouse: Warehouse, report: str) -> DataFrame:

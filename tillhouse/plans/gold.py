@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.models.return_risk import fit_on_earlier_years
 from tillhouse.operators.marts import MARTS
 from tillhouse.plans.runs import Run, log, side_by_side
 from tillhouse.plans.warehouse import Warehouse
@@ -29,3 +30,10 @@ def store_assortment_sketches(warehouse: Warehouse, cleaned: DataFrame | None =
     """Replace the monthly summaries from which ``estimates.assortment_reach`` answers."""
     cleaned = warehouse.read("sales_cleaned") if cleaned is None else cleaned
     return warehouse.table("assortment_sketches").replace(assortment_sketches(cleaned))
+
+
+def store_return_risk_model(warehouse: Warehouse) -> int:
+    """Train the return model on all stored years but the latest, and store it for scoring."""
+    sales, catalog = warehouse.read("sales_cleaned"), warehouse.read("sku_details_cleaned")
+    model, _ = fit_on_earlier_years(sales, catalog)
+    return warehouse.table("return_risk_model").replace(model)

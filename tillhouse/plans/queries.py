@@ -13,6 +13,7 @@ from tillhouse.operators.queries import sales_cleaned, sales_enriched, sku_detai
 from tillhouse.plans import catalog, corrections, delivery, gold, silver
 from tillhouse.plans.bronze import StagedTable, load_bronze
 from tillhouse.plans.refresh import describe_tables
+from tillhouse.plans.reporting import STANDARD_REPORTS
 from tillhouse.plans.runs import Run
 from tillhouse.plans.warehouse import LAYER_OF, Warehouse
 from tillhouse.reports.estimates import assortment_reach
@@ -98,10 +99,10 @@ def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = [
         F.struct(
             F.lit(report).alias("report"),
-            F.lit(LAYER_OF[source]).alias("source_layer"),
-            F.lit(delivered[report]).cast("long").alias("row_count"),
+            F.lit(LAYER_OF[STANDARD_REPORTS[report].tables[0]]).alias("source_layer"),
+            F.lit(rows).cast("long").alias("row_count"),
         )
-        for report, (source, _) in delivery.STANDARD_REPORTS.items()
+        for report, rows in delivered.items()
     ]
     return spark.tvf.inline(F.array(*reports))
 

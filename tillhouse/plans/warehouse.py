@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality.violations import anomalies
+from tillhouse.quality.violations import ANOMALIES_SQL, anomalies
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.files import Folder, join
 from tillhouse.sources.scratch import scratch_folder
@@ -102,3 +102,19 @@ class Warehouse:
         """Let ``spark.sql`` read these tables, by default all, as they are now, by their names."""
         for name in names or self.stored_names():
             self.read(name).createOrReplaceTempView(name)
+
+    def publish_to_catalog(self) -> None:
+        """Define each table as a view in a database named after its layer, as ``gold.daily_sales``.
+
+        With a shared metastore, other sessions and dashboard tools then find them. A view names the
+        files that are current now, so publish again after a load.
+        """
+        for layer, tables in TABLES.items():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            for name in tables:
+                if self.table(name).exists():
+                    statement = self.table(name).select_statement()
+                    self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {statement}")
+        if self.table("sales_cleaned").exists():
+            statement = ANOMALIES_SQL.format(cleaned="silver.sales_cleaned")
+            self.spark.sql(f"CREATE OR REPLACE VIEW silver.anomalies AS {statement}")

@@ -52,7 +52,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "sales_raw"),
         sales_cleaned(spark, data_dir),
         enriched,
-        {name: build(enriched) for name, build in marts.MARTS.items()},
+        *(build(enriched) for build in marts.MARTS.values()),
     )
 
 

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY, money_sum, or_zero
-from tillhouse.operators.marts import mart_transactions
+from tillhouse.operators.marts import MARTS, mart_transactions
 from tillhouse.operators.ranking import preview_top_n
 
 
 def layer_reconciliation(
-    raw: DataFrame, cleaned: DataFrame, enriched: DataFrame, marts: Mapping[str, DataFrame]
+    raw: DataFrame, cleaned: DataFrame, enriched: DataFrame, *marts: DataFrame
 ) -> DataFrame:
     """Each table's sales and revenue, and how they differ from the table it was built from.
 
     Cleaning loses the rejected sales, enrichment gains through products listed twice, and the city
-    mart gains through tied best sellers. Any other difference is a fault.
+    mart gains through tied best sellers. Any other difference is a fault. The marts come in the
+    order of ``MARTS``.
     """
 
     def figures(name: str, source: str | None, sales: Column, revenue: Column) -> list[Column]:
@@ -36,7 +36,7 @@ def layer_reconciliation(
         cleaned.agg(*figures("sales_cleaned", "sales_raw", rows, unpriced)),
         enriched.agg(*figures("sales_enriched", "sales_cleaned", rows, money_sum("total_revenue"))),
     ]
-    for name, mart in marts.items():
+    for name, mart in zip(MARTS, marts, strict=True):
         sales, revenue = mart_transactions(mart), F.sum("total_revenue")
         totals.append(mart.agg(*figures(name, "sales_enriched", sales, revenue)))
 

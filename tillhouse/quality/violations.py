@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import proper_charge
@@ -17,31 +17,29 @@ from tillhouse.rules import (
     Rules,
 )
 
+_SHOWN = ("_row_id", "sale_date", "sku", "channel", "city", "payment_method", "delivery_charges")
+_FLAGGED = "delivery_anomaly = 1 OR cod_instore_anomaly = 1"
+_REASON = f"""
+    if(
+        delivery_anomaly = 1,
+        if(channel = '{IN_STORE}', '{IN_STORE_CHARGE_REASON}', '{ONLINE_CHARGE_REASON}'),
+        if(cod_instore_anomaly = 1, '{IN_STORE_COD_REASON}', NULL)
+    ) AS anomaly_reason
+"""
 
-def _flagged() -> Column:
-    return (F.col("delivery_anomaly") == 1) | (F.col("cod_instore_anomaly") == 1)
-
-
-def _reason() -> Column:
-    wrong_charge = F.col("delivery_anomaly") == 1
-    return (
-        F.when(wrong_charge & (F.col("channel") == IN_STORE), IN_STORE_CHARGE_REASON)
-        .when(wrong_charge, ONLINE_CHARGE_REASON)
-        .when(F.col("cod_instore_anomaly") == 1, IN_STORE_COD_REASON)
-        .alias("anomaly_reason")
-    )
+# ``anomalies`` as the text of a view on the table called ``cleaned``.
+ANOMALIES_SQL = f"SELECT {', '.join(_SHOWN)}, {_REASON} FROM {{cleaned}} WHERE {_FLAGGED}"
 
 
 def anomalies(cleaned: DataFrame) -> DataFrame:
     """The flagged sales with their reason. One that breaks both rules gets the delivery reason."""
-    shown = ["_row_id", "sale_date", "sku", "channel", "city", "payment_method", "delivery_charges"]
-    return cleaned.where(_flagged()).select(*shown, _reason())
+    return cleaned.where(_FLAGGED).selectExpr(*_SHOWN, _REASON)
 
 
 def anomaly_summary(cleaned: DataFrame) -> DataFrame:
     """How often each reason occurs, also as a share of all cleaned sales, most frequent first."""
     # The sound sales form the group without a reason, which gives the total in the same pass.
-    reasons = cleaned.groupBy(_reason()).agg(F.count("*").alias("occurrences"))
+    reasons = cleaned.groupBy(F.expr(_REASON)).agg(F.count("*").alias("occurrences"))
     return (
         reasons.withColumn("pct_of_total", share_of_total("occurrences", places=4))
         .where(F.col("anomaly_reason").isNotNull())
@@ -63,10 +61,11 @@ def delivery_charge_leakage(cleaned: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def weekly_violations(cleaned: DataFrame) -> DataFrame:
     """Sales and rule violations per city and trading week. Works on a stream."""
+    flagged = F.count_if(F.expr(_FLAGGED))
     return cleaned.groupBy("city", "week_start").agg(
         F.count("*").alias("transactions"),
-        F.count_if(_flagged()).alias("flagged"),
+        flagged.alias("flagged"),
         F.sum("delivery_anomaly").alias("delivery_anomalies"),
         F.sum("cod_instore_anomaly").alias("cod_anomalies"),
-        percent(F.count_if(_flagged()), F.count("*")).alias("flagged_pct"),
+        percent(flagged, F.count("*")).alias("flagged_pct"),
     )

@@ -141,7 +141,7 @@ def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-to-date and all-time running revenue per month."""
-    return trends.cumulative_revenue(monthly_trend(spark, data_dir))
+    return trends.cumulative_revenue(daily_sales(spark, data_dir))
 
 
 def weekly_channel_trend(spark: SparkSession, data_dir: str) -> DataFrame:

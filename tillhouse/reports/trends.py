@@ -44,13 +44,13 @@ def yearly_growth(daily: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_revenue(monthly: DataFrame) -> DataFrame:
-    """Year-to-date and all-time running revenue, from ``analyses.monthly_trend``."""
+def cumulative_revenue(daily: DataFrame) -> DataFrame:
+    """Year-to-date and all-time running revenue per month with sales, from the daily mart."""
+    month = F.trunc("sale_date", "month").alias("month_start")
+    months = daily.groupBy(month, "sale_year").agg(*sums("total_revenue"))
     so_far = Window.orderBy("month_start")
-    return monthly.select(
-        "month_start",
-        "sale_year",
-        "total_revenue",
+    return months.select(
+        "*",
         F.sum("total_revenue").over(so_far.partitionBy("sale_year")).alias("ytd_revenue"),
         F.sum("total_revenue").over(so_far).alias("running_revenue"),
     )

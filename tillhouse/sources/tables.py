@@ -105,6 +105,22 @@ class StoredTable:
         paths = [join(self.path, folder) for folder in version.folders]
         return reader.load(paths, file_format.name, schema).select(*schema.names)
 
+    def select_statement(self) -> str:
+        """SQL that reads the current rows straight from their files, to define a lasting view."""
+        fields = self.read().schema.fields
+        partitions: dict[str, list[str]] = {}
+        for folder in self.version().folders:
+            write, _, condition = folder.partition("/")
+            partitions.setdefault(write, []).append(condition or "true")
+        if not partitions:
+            nulls = (f"NULL::{field.dataType.simpleString()} AS {field.name}" for field in fields)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        return " UNION ALL ".join(
+            f"SELECT {', '.join(field.name for field in fields)}"
+            f" FROM parquet.`{join(self.path, write)}` WHERE {' OR '.join(conditions)}"
+            for write, conditions in partitions.items()
+        )
+
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Make ``rows`` the whole table, and ``notes`` its only notes."""
         return self._write(rows, self.version(), Version(notes=notes))

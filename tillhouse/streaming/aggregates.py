@@ -63,9 +63,8 @@ def keep_trending_products(
         product_days.upsert(changed.withColumn("batch", F.lit(batch)), ["sale_date", "sku"])
         stored, day = product_days.read(), F.unix_date("sale_date")
         first, last = stored.where(F.col("batch") == batch).agg(F.min(day), F.max(day)).first()
-        if first is None:
-            return
-        start, end = (F.date_from_unix_date(F.lit(n)) for n in (first, last + days - 1))
+        start = F.date_from_unix_date(F.lit(first))
+        end = F.date_from_unix_date(F.lit(last) + days - 1)
         nearby = stored.where(F.col("sale_date").between(F.date_sub(start, days - 1), end))
         lists = trailing_best_sellers(nearby, days, places)
         revised = lists.where(F.col("window_end").between(start, end))
