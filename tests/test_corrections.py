@@ -79,7 +79,7 @@ def test_the_daily_mart_equals_a_rebuild_wherever_an_update_stops(
 
 
 def test_corrections_move_void_repair_and_empty_groups(spark, warehouse):
-    raw = [sale("2022-01-01"), sale("2024-03-01"), sale("2024-03-02"), sale("junk"), sale("2024-03-05")]
+    raw = [sale(day) for day in ("2022-01-01", "2024-03-01", "2024-03-02", "junk", "2024-03-05")]
     mart = IncrementalDailyMart(warehouse, frame(spark, "sales_raw", raw), products(spark))
     with pytest.raises(RuntimeError):
         mart.apply(frame(spark, "sales_updates", []))

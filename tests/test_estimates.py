@@ -58,7 +58,8 @@ def test_assortment_reach_is_close_to_exact_counts(spark, request, folder):
 
 
 def test_a_monthly_sketch_stays_small(spark):
-    many = cleaned(spark, [sale()]).withColumn("sku", F.explode(F.sequence(F.lit(1), F.lit(300_000))))
+    codes = F.explode(F.sequence(F.lit(1), F.lit(300_000)))
+    many = cleaned(spark, [sale()]).withColumn("sku", codes)
     assert len(assortment_sketches(many).first().city_products) < 17_000
 
 
@@ -87,7 +88,8 @@ def test_the_weighted_sample_resembles_the_sales(spark, data_dir):
 @pytest.mark.parametrize("one_in", [1, 3, 100])
 def test_the_sample_equals_sorting_every_stratum_by_hash(spark, one_in):
     rows = spark.range(20_000).withColumn("stratum", F.floor(F.log2(F.col("id") + 1)))
-    by_hash = values(rows.orderBy(F.shiftrightunsigned(F.xxhash64("id", F.lit(5)), 1)), "stratum", "id")
+    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit(5)), 1)
+    by_hash = values(rows.orderBy(draw), "stratum", "id")
     strata = [[i for stratum, i in by_hash if stratum == wanted] for wanted in range(15)]
     expected = [i for members in strata for i in members[: math.ceil(len(members) / one_in)]]
     drawn = stratified_sample(rows, ["stratum"], "id", one_in, seed=5)

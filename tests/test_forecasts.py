@@ -35,7 +35,8 @@ def test_a_trend_line_counts_missing_months_as_zero(spark):
 def test_a_regular_pattern_is_continued_exactly(spark):
     ahead = forecasts.seasonal_forecast(enriched(spark, doubling(3))).where("scope = 'city'")
     assert sorted(values(ahead, "forecast_month", "forecast_revenue")) == [
-        (date(2023, month, 1), pytest.approx(8 * count * 3499)) for month, count in enumerate(SEASON, 1)
+        (date(2023, month, 1), pytest.approx(8 * count * 3499))
+        for month, count in enumerate(SEASON, 1)
     ]
 
 
@@ -73,13 +74,14 @@ def test_the_backtest_beats_last_year_and_the_trend_line(spark, data_dir):
     tested = forecasts.seasonal_backtest(sales).toPandas()
     earlier = sales.where(F.col("month_start") < tested.month_start.min())
     lines = forecasts.trend_forecast(earlier).where("scope = 'family'").toPandas()
-    line = lines.set_index(["scope_value", "forecast_month"]).forecast_revenue
+    held_out = list(zip(tested.product_family, tested.month_start))
+    line = lines.set_index(["scope_value", "forecast_month"]).forecast_revenue[held_out]
 
     def error(guess) -> float:
         return np.abs(np.array(guess, float) - tested.actual_revenue.astype(float)).sum()
 
     assert error(tested.forecast_revenue) < error(tested.naive_revenue)
-    assert error(tested.forecast_revenue) < error(line[list(zip(tested.product_family, tested.month_start))])
+    assert error(tested.forecast_revenue) < error(line)
 
 
 def test_held_out_months_do_not_reach_the_backtest_forecast(spark):

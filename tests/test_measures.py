@@ -24,9 +24,8 @@ def test_quotients_round_their_exact_value(spark, places):
     pairs = [(100_00, 20_001), (1_01, 2), (-1_01, 2), (201_00, 200), (1, 200_000_001), (5, -2)]
     pairs += [(10**25 + 1, 3), (4_999_999_999_99, 10**12)]
     pairs += [(chance.randint(-10**6, 10**6), chance.randint(1, 400)) for _ in range(3000)]
-    table = spark.createDataFrame(
-        [(Decimal(cents).scaleb(-2), divisor) for cents, divisor in pairs], "a decimal(38,2), b long"
-    )
+    rows = [(Decimal(cents).scaleb(-2), divisor) for cents, divisor in pairs]
+    table = spark.createDataFrame(rows, "a decimal(38,2), b long")
     a, b = F.col("a"), F.col("b")
     found = table.select(measures.ratio(a, b, places), measures.percent(a, b, places)).collect()
     assert found == [

@@ -116,8 +116,8 @@ def test_no_other_prior_is_more_likely(spark, request, folder):
             for row in rows
         )
 
-    nearby = [strength * 0.99, strength, min(strength * 1.01, 1e4)]
-    others = itertools.product(rate * np.array([0.9, 0.999, 1, 1.001, 1.1]), [1, 10, 1e3, 1e4, *nearby])
+    strengths = [1, 10, 1e3, 1e4, strength * 0.99, strength, min(strength * 1.01, 1e4)]
+    others = itertools.product(rate * np.array([0.9, 0.999, 1, 1.001, 1.1]), strengths)
     assert likelihood(rate, strength) >= max(itertools.starmap(likelihood, others)) - 1e-7
     for row in rows:
         low, high = sorted([rate, row.returns / row.known_sales])
@@ -136,7 +136,8 @@ def test_no_other_prior_is_more_likely(spark, request, folder):
     ],
 )
 def test_the_prior_at_its_limits(spark, flags_by_city, prior):
-    sales = [sale(city=str(n), return_flag=f) for n, flags in enumerate(flags_by_city) for f in flags]
+    cities = enumerate(flags_by_city)
+    sales = [sale(city=str(city), return_flag=flag) for city, flags in cities for flag in flags]
     row = shrinkage.return_rate_shrinkage(enriched(spark, sales)).first()
     assert (row.prior_rate, row.prior_strength) == pytest.approx(prior)
 
@@ -200,10 +201,12 @@ def test_return_risk_beats_the_channel_rates_on_the_latest_year(spark, data_dir)
 def test_the_latest_years_flags_do_not_reach_the_return_model(spark, odd_dir):
     sales, catalog = sales_cleaned(spark, odd_dir), sku_details_cleaned(spark, odd_dir)
     model, latest = return_risk.fit_on_earlier_years(sales, catalog)
-    flipped = sales.withColumn("is_returned", F.col("is_returned") != (F.col("sale_year") == latest))
+    held_out = F.col("sale_year") == latest
+    flipped = sales.withColumn("is_returned", F.col("is_returned") != held_out)
     assert bag(return_risk.fit_on_earlier_years(flipped, catalog)[0]) == bag(model)
     scored = return_risk.score_return_risk(sales, catalog, model)
-    assert scored.where("return_probability > 0 AND return_probability < 1").count() == sales.count()
+    uncertain = scored.where("return_probability > 0 AND return_probability < 1")
+    assert uncertain.count() == sales.count()
 
 
 def test_return_risk_is_null_without_a_return_to_learn_from(spark):
@@ -219,7 +222,8 @@ def test_imputed_payments_are_as_good_as_each_citys_commonest(spark, data_dir):
     predicted = queries.payment_method_imputation(spark, data_dir).toPandas().set_index("_row_id")
     assert sorted(predicted.index) == sorted(sales.index[~trained])
     assert predicted.predicted_method.isin(payments.METHODS).all()
-    commonest = sales[trained].groupby(["city", "channel"]).payment_method.agg(lambda m: m.mode()[0])
+    methods = sales[trained].groupby(["city", "channel"]).payment_method
+    commonest = methods.agg(lambda used: used.mode()[0])
     tested = sales[~trained & (sales.payment_method != "Other")]
     baseline = tested.join(commonest.rename("guess"), on=["city", "channel"]).guess
     accuracy = (predicted.predicted_method[tested.index] == tested.payment_method).mean()
@@ -231,6 +235,10 @@ def test_imputation_falls_back_to_the_channel_and_then_to_all_sales(spark):
     sales += [sale("2023-01-01", channel="instore", payment_method="cash")] * 3
     sales += [sale(city="Unseen"), sale(channel="kiosk"), sale("2023-01-01", payment_method=None)]
     predicted = payments.impute_payment_methods(cleaned(spark, sales))
-    assert sorted(predicted.collect()) == [(6, "Card", "COD"), (7, "Card", "Cash"), (8, "Other", "COD")]
+    assert sorted(predicted.collect()) == [
+        (6, "Card", "COD"),
+        (7, "Card", "Cash"),
+        (8, "Other", "COD"),
+    ]
     untrained = payments.impute_payment_methods(cleaned(spark, [sale()]))
     assert untrained.collect() == [(1, "Card", None)]

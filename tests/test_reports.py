@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import cleaned, enriched, frame, products, sale
 from tests.support import query_functions, values
+from tillhouse.functions.sketches import row_hash
 from tillhouse.quality.loads import duplicate_loads
 from tillhouse.reports import analyses, disruptions, events
+from tillhouse.sources.schemas import SALES_FIELDS
 
 QUERIES = query_functions("reports", "quality")
 
@@ -36,8 +38,8 @@ def test_reports_come_in_their_order(spark, odd_dir, name):
     rows = QUERIES[name](spark, odd_dir).collect()
     expected = list(rows)
     for entry in reversed(ORDERS[name]):
-        column = entry.lstrip("-")
-        expected.sort(key=lambda row: (row[column] is not None, row[column]), reverse=entry != column)
+        column, descending = entry.lstrip("-"), entry.startswith("-")
+        expected.sort(key=lambda row: (row[column] is not None, row[column]), reverse=descending)
     assert len(rows) > 1
     assert rows == expected
 
@@ -64,9 +66,8 @@ def test_a_gap_needs_seven_days_between_two_sales(spark):
 
 def test_association_holds_with_trillions_of_sales(spark):
     huge = 4 * 10**12
-    tables = spark.createDataFrame(
-        [(huge, 0, 0, huge + 1), (huge, huge, huge, huge), (0, huge, 0, huge)], "a long, b long, c long, d long"
-    )
+    cells = [(huge, 0, 0, huge + 1), (huge, huge, huge, huge), (0, huge, 0, huge)]
+    tables = spark.createDataFrame(cells, "a long, b long, c long, d long")
     measured = events.association_measures(tables, "a", "b", "c", "d")
     assert values(measured, "phi", "odds_ratio", "significant") == [
         (1.0, None, True),
@@ -75,8 +76,8 @@ def test_association_holds_with_trillions_of_sales(spark):
     ]
 
 
-@pytest.mark.parametrize("digests_collide", [False, True])
-def test_only_files_with_the_same_rows_equally_often_are_copies(spark, digests_collide):
+@pytest.mark.parametrize("collisions", [0, 1])
+def test_only_files_with_the_same_rows_equally_often_are_copies(spark, collisions):
     x, y = sale(city=None, payment_method="cash"), sale(city="cash", payment_method=None)
     files = [
         ("first", [x, x, y]),
@@ -87,8 +88,13 @@ def test_only_files_with_the_same_rows_equally_often_are_copies(spark, digests_c
         ("part", [x, y]),
         (None, [x, x, y]),
     ]
-    raw = frame(spark, "sales_raw", [r | {"_source_file": name} for name, rows in files for r in rows])
-    copies = duplicate_loads(raw, F.lit(0) if digests_collide else None)
+    sales = [row | {"_source_file": name} for name, rows in files for row in rows]
+    raw = frame(spark, "sales_raw", sales)
+
+    def digest(attempt: int):
+        return F.lit(0) if attempt < collisions else row_hash(SALES_FIELDS)
+
+    copies = duplicate_loads(raw, digest)
     assert sorted(copies.collect()) == [
         ("other counts again", "other counts", 3, 10),
         ("reordered", "first", 3, 7),

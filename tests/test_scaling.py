@@ -83,8 +83,9 @@ def test_a_salted_join_spreads_a_hot_key_over_many_tasks(skewed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.shuffle.partitions", 32)
-    hot = salted_join(*skewed, ["key"], rows_per_task=200).withColumn("task", F.spark_partition_id())
-    assert hot.where("key = 7").select("task").distinct().count() >= 10
+    joined = salted_join(*skewed, ["key"], rows_per_task=200)
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in placed if key == 7}) >= 10
 
 
 def test_scratch_files_go_to_the_shared_checkpoint_folder(spark):

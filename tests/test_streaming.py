@@ -71,7 +71,8 @@ def test_a_stream_survives_shuffled_arrivals_and_a_crash(
     assert not stored.isEmpty()
     assert_matches_sql(stored, expected, odd_dir)
     if table == "sales_enriched":
-        assert_matches_sql(warehouse.read("rejected_sales"), expected_sql("rejected_sales"), odd_dir)
+        rejected = warehouse.read("rejected_sales")
+        assert_matches_sql(rejected, expected_sql("rejected_sales"), odd_dir)
 
 
 def test_an_alert_is_withdrawn_when_late_sales_dilute_it(spark, warehouse, tmp_path):

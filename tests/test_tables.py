@@ -51,7 +51,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     (untouched,) = [folder for folder in table.folders() if folder.endswith("=1")]
     changes = rows((11, "b", 20), (11, "c", 0), (12, "e", 0), (13, "f", 6))
     table.upsert(changes, ["key"], keep=F.col("amount") > 0)
-    assert sorted(table.read().collect()) == [(1, "a", 1), (11, "b", 20), (11, "d", 4), (13, "f", 6)]
+    assert bag(table.read()) == bag(rows((1, "a", 1), (11, "b", 20), (11, "d", 4), (13, "f", 6)))
     assert untouched in table.folders()
     assert bag(table.spark.sql(table.select_statement())) == bag(table.read())
     assert sorted(Path(folder).name for folder in table.stale_folders()) == ["year=11", "year=12"]
@@ -93,7 +93,8 @@ def test_clustering_orders_files_and_splits_a_mass_of_equal_rows(spark, table, c
     key = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") % 1000)
     written = spark.range(0, 24_000, 1, 24).select(F.lit(2024).alias("year"), key.alias("key"))
     clustered_write(table, written)
-    files = table.read().groupBy("_metadata.file_name").agg(F.min("key"), F.max("key"), F.count("*"))
+    by_file = table.read().groupBy("_metadata.file_name")
+    files = by_file.agg(F.min("key"), F.max("key"), F.count("*"))
     _, lowest, highest, sizes = zip(*sorted(files.collect()))
     assert bag(table.read()) == bag(written)
     assert all(high <= next_low for high, next_low in zip(highest, lowest[1:]))

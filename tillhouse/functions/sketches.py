@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 _REGISTER_BITS = 14
 
 
-def row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of these columns that also tells which of them are null.
 
     Spark's hashes skip nulls, and so would confuse (null, 'a') with ('a', null).
     """
-    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
 
 
-def distinct_sketch(hashes: Column) -> Column:
-    """A mergeable HyperLogLog sketch of the non-null hashes. Of texts it would miss the empty one."""
+def distinct_sketch(hashes: str) -> Column:
+    """A mergeable HyperLogLog sketch of non-null hashes. Fed with texts it would miss ''."""
     return F.hll_sketch_agg(hashes, _REGISTER_BITS)

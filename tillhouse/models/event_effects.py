@@ -146,10 +146,10 @@ def event_multiplier(sales: np.ndarray, days: np.ndarray) -> float | None:
 
 
 def _event_sales_could_move(sales: np.ndarray, days: np.ndarray, direction: int) -> bool:
-    """Whether event days could hold more (1) or fewer (-1) sales with the same month and weekday sums.
+    """Whether event days could hold more (1) or fewer (-1) sales, given month and weekday sums.
 
-    The multiplier is finite and unique exactly if both are possible. Sales keep those sums by moving
-    between weekdays within months, along a cycle of weekdays; this looks for a cycle with a gain.
+    The multiplier is finite and unique exactly if both are possible. Sales keep those sums if they
+    move within months along a cycle of weekdays, so this looks for a cycle with a gain.
     """
     value = direction * np.arange(2.0)
     leave = np.where(sales > 0, -value, -np.inf).max(axis=2)

@@ -1,4 +1,4 @@
-"""Forecast monthly revenue for many series at once: by a straight line, or with growth and season."""
+"""Forecast many monthly revenue series at once: by a straight line, or with growth and season."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def trend_forecast(enriched: DataFrame, horizon: int = 12) -> DataFrame:
 
 
 def _add_up(forecasts: DataFrame) -> DataFrame:
-    """Scale each scope's forecasts and errors so that every month adds up to the total's forecast."""
+    """Scale each scope's forecasts and errors so that every month adds up to the total."""
     total = F.max(F.when(F.col("scope") == TOTAL, F.col("forecast")))
     wanted = total.over(Window.partitionBy("month"))
     scale = F.try_divide(wanted, group_total("forecast", "month", "scope"))

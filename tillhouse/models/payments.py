@@ -20,12 +20,12 @@ _CHANNEL_WEIGHT = 8
 
 
 def _likeliest(scores: Mapping[str, Column]) -> Column:
-    ranked = [F.struct(score.alias("score"), F.lit(m).alias("method")) for m, score in scores.items()]
-    return F.greatest(*ranked).method
+    best = F.greatest(*scores.values())
+    return first_match((score == best, method) for method, score in scores.items())
 
 
 def impute_payment_methods(cleaned: DataFrame) -> DataFrame:
-    """Predict the method of every sale of the latest year, and of earlier sales without a known one.
+    """Predict the method of the latest year's sales, and of earlier sales without a known one.
 
     The known payments of the earlier years are the training data, so the latest year tests the
     predictions. A city with few sales leans on its channel, and an unseen channel on all sales.

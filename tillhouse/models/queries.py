@@ -46,7 +46,7 @@ def city_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_method_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely payment method of sales without a known one, and of the latest year's as a test."""
+    """The likely payment method of sales without one, and of the latest year's as a test."""
     return payments.impute_payment_methods(sales_cleaned(spark, data_dir))
 
 

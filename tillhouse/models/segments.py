@@ -70,7 +70,7 @@ def _settle(cities: DataFrame, centres: list[list[float]]) -> list[list[float]]:
 
 
 def _starting_centres(cities: DataFrame, k: int, size: int) -> list[list[float]]:
-    """The best of many k-means++ runs on a priority sample, which is all profiles if they are few."""
+    """The best of many k-means++ runs on all profiles, or on a priority sample of ``size``."""
     profiles = cities.groupBy("profile").agg(F.sum("transactions").alias("weight"))
     chance = (F.shiftrightunsigned(F.xxhash64("profile"), 12) + 1) / 2**52
     ranked = profiles.withColumn("priority", F.col("weight") / chance)

@@ -29,7 +29,7 @@ def return_rate_shrinkage(enriched: DataFrame) -> DataFrame:
     segments = materialize(counted.where(known > 0))
 
     # The likelihood needs only how many segments have each count of returned, kept and known
-    # sales. Different counts add up to at most all N sales, so there are under sqrt(2N) + 1 of each.
+    # sales. Different counts add up to at most all N sales, so there are at most about sqrt(2N).
     counts = segments.select(F.posexplode(F.array(returns, known - returns, known)))
     table = np.array(sorted(counts.groupBy("pos", "col").count().collect()), float).reshape(-1, 3)
     prior = fit_prior(*(Counts(*table[table[:, 0] == kind, 1:].T) for kind in range(3)))

@@ -100,7 +100,7 @@ def _with_patterns(months: DataFrame, last: int) -> DataFrame:
 
 
 def _candidates(months: DataFrame) -> DataFrame:
-    """One row per series and choice of season and growth, with its ``past`` and ``future`` months."""
+    """One row per series and choice of season and growth, with its ``past`` and ``future``."""
 
     def factor(part: str) -> Column:
         cases = [(F.col(part) == source, F.col(f"{source}_{part}")) for source in (TOTAL, "own")]

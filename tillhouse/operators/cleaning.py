@@ -90,13 +90,13 @@ def _product_details(rules: Rules) -> dict[str, Column]:
 
 
 def clean_catalog(
-    raw: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[Column | str] = ()
+    raw: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Give every catalogue row a cleaned code, a price, a family and a tier. No row is dropped.
 
     ``carry`` names input columns to keep beside the cleaned ones.
     """
-    return raw.withColumns(_product_details(rules)).select(*CATALOG_COLUMNS, *carry)
+    return raw.withColumns(_product_details(rules)).selectExpr(*CATALOG_COLUMNS, *carry)
 
 
 def _with_sale_date(raw: DataFrame, rules: Rules) -> DataFrame:
@@ -140,11 +140,11 @@ def with_calendar(dated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def clean_sales(
-    raw: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[Column | str] = ()
+    raw: DataFrame, rules: Rules = DEFAULT_RULES, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The valid sales, typed and labelled, with calendar columns and two rule-violation flags.
 
     Flagged sales stay, and equal rows are separate sales. ``carry`` names input columns to keep.
     """
     sales = with_calendar(normalize_sales(valid_sales(raw, rules), rules), rules)
-    return sales.withColumns(_anomaly_flags(rules)).select(*CLEANED_COLUMNS, *carry)
+    return sales.withColumns(_anomaly_flags(rules)).selectExpr(*CLEANED_COLUMNS, *carry)

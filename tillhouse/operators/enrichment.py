@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +36,16 @@ ENRICHED_COLUMNS = (
 )
 
 
-def revenue_measures(returned: Column, price: Column, charge: Column) -> dict[str, Column]:
+@cache
+def revenue_measures() -> dict[str, Column]:
     """What one sale of one unit earns.
 
     A return earns nothing and refunds its price. Any other sale, also one whose return flag is
     unknown, earns its price (gross) or its price plus delivery (total; null if either is null).
     """
-    price, nothing = price.cast(AMOUNT), F.lit(0).cast(AMOUNT)
-    delivered = (price + charge.cast(AMOUNT)).cast(AMOUNT)
+    returned, nothing = F.col("is_returned"), F.lit(0).cast(AMOUNT)
+    price = F.col("sku_price").cast(AMOUNT)
+    delivered = (price + F.col("delivery_charges").cast(AMOUNT)).cast(AMOUNT)
     return {
         "gross_revenue": F.when(returned, nothing).otherwise(price),
         "total_revenue": F.when(returned, nothing).otherwise(delivered),
@@ -58,5 +61,4 @@ def enrich_sales(cleaned: DataFrame, catalog: DataFrame, carry: Sequence[str] =
     its sales; ``catalog_key_check`` finds both. ``carry`` names columns of ``cleaned`` to keep.
     """
     priced = join_lookup(cleaned, catalog.select(*PRODUCT_COLUMNS), ["sku"])
-    measures = revenue_measures(F.col("is_returned"), F.col("sku_price"), F.col("delivery_charges"))
-    return priced.withColumns(measures).select(*ENRICHED_COLUMNS, *carry)
+    return priced.withColumns(revenue_measures()).selectExpr(*ENRICHED_COLUMNS, *carry)

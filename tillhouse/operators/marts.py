@@ -124,23 +124,30 @@ def city_performance(enriched: DataFrame, keep_ties: bool = True) -> DataFrame:
         "bank_transfer": F.count_if(payment == BANK_TRANSFER),
     }
     city_year = ["city", "sale_year"]
-    by_quarter, by_name = [*city_year, "sale_quarter"], [*city_year, "sku_name"]
+    cells = enriched.groupBy(*city_year, "sale_quarter", "sku_name").agg(*named(measures))
+
+    # Each cell is added up twice: towards its quarter, and towards its product name's year. The
+    # best names then take over the year's four quarters, which saves a second scan and a join.
+    is_quarter = F.col("is_quarter")
     totals = (
-        enriched.groupBy(*by_quarter, "sku_name")
-        .agg(*named(measures))
-        .groupingSets([by_quarter, by_name], *by_quarter, "sku_name")
+        cells.repartition(*city_year)
+        .withColumn("is_quarter", F.explode(F.lit([True, False])))
+        .withColumn("sale_quarter", F.when(is_quarter, F.col("sale_quarter")))
+        .withColumn("sku_name", F.when(~is_quarter, F.col("sku_name")))
+        .groupBy(*city_year, is_quarter, "sale_quarter", "sku_name")
         .agg(*sums(*measures))
     )
-    # Handing a year's (at most four) quarters to its product rows saves a second scan and a join.
-    is_quarter = F.col("sale_quarter").isNotNull()
     quarters = F.collect_list(F.when(is_quarter, F.struct("sale_quarter", *measures)))
-    names = totals.withColumn("quarters", quarters.over(Window.partitionBy(*city_year)))
-    best = most_popular_per_group(names.where(~is_quarter), city_year, "sku_name", keep_ties)
+    best = (
+        most_popular_per_group(totals, [*city_year, "sale_quarter"], "sku_name", keep_ties)
+        .withColumn("quarters", quarters.over(Window.partitionBy(*city_year)))
+        .where(~is_quarter)
+    )
 
     def share(count: str) -> Column:
         return percent(F.col(count), F.col("transactions"))
 
-    return best.select(*by_name, F.inline("quarters")).select(
+    return best.select(*city_year, "sku_name", F.inline("quarters")).select(
         *city_year,
         _quarter_label(),
         "transactions",

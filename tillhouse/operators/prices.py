@@ -1,19 +1,20 @@
-"""Price notices: the current catalogue, the history of prices, and sales at the price of the day."""
+"""Price notices: the current catalogue, the price history, and sales at the price of the day."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY, named
+from tillhouse.functions.measures import MONEY
 from tillhouse.operators.cleaning import clean_catalog
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.rules import DEFAULT_RULES, Rules
 
 
 def _entries(raw: DataFrame, origin: str, id_column: str, rules: Rules) -> DataFrame:
-    carry = {"loaded_at": F.col("_loaded_at"), "origin": F.lit(origin), "entry_id": F.col(id_column)}
-    return clean_catalog(raw, rules, named(carry)).where(F.col("sku").isNotNull())
+    entries = raw.withColumnsRenamed({"_loaded_at": "loaded_at", id_column: "entry_id"})
+    coded = entries.where(F.col("sku").isNotNull()).withColumn("origin", F.lit(origin))
+    return clean_catalog(coded, rules, carry=["loaded_at", "origin", "entry_id"])
 
 
 def catalog_entries(catalog_raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -42,14 +42,14 @@ def load_silver(run: Run, raw: RawReader | None = None) -> None:
     """
     warehouse, rules = run.warehouse, run.warehouse.rules
     raw = raw or warehouse.read
-    now = F.localtimestamp().alias("_silver_loaded_at")
-    raw_time = F.col("_loaded_at").alias("_bronze_loaded_at")
+    now = {"_silver_loaded_at": F.localtimestamp()}
 
     def catalog() -> DataFrame:
-        return cleaning.clean_catalog(raw("sku_details_raw"), rules, carry=[raw_time, now])
+        products = cleaning.clean_catalog(raw("sku_details_raw"), rules, carry=["_loaded_at"])
+        return products.withColumnRenamed("_loaded_at", "_bronze_loaded_at").withColumns(now)
 
     def cleaned() -> DataFrame:
-        return cleaning.clean_sales(raw("sales_raw"), rules, carry=[now])
+        return cleaning.clean_sales(raw("sales_raw"), rules).withColumns(now)
 
     def enriched() -> DataFrame:
         return enrich_sales(warehouse.read("sales_cleaned"), warehouse.read("sku_details_cleaned"))

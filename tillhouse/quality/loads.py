@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,48 +17,52 @@ from tillhouse.sources.schemas import SALES_FIELDS
 from tillhouse.sources.scratch import materialize
 
 _FILE = "_source_file"
+_DIGEST_ATTEMPTS = 5
 
 
-def duplicate_loads(raw: DataFrame, row_digest: Column | None = None) -> DataFrame:
+def _row_digest(attempt: int) -> Column:
+    return row_hash(SALES_FIELDS, seed=attempt)
+
+
+def duplicate_loads(raw: DataFrame, row_digest: Callable[[int], Column] = _row_digest) -> DataFrame:
     """The files that hold exactly the rows of an earlier file, in any order.
 
-    Equal sales are legitimate, so only whole files reveal a double load. Files are first grouped
-    by the sum of their rows' digests, which shuffles one row per file. Only files that share a sum
-    are then compared row by row, each with the first of its group. Any that turn out to differ are
-    compared among themselves, so the choice of ``row_digest`` affects the cost but not the result.
+    Equal sales are legitimate, so only whole files reveal a double load. Files are grouped by the
+    sum of their rows' digests, which shuffles one row per file. Only files that share a sum are
+    then compared row by row. Should any differ after all, the search starts over with another
+    digest, so chance can affect the cost but never the result.
     """
-    digest = row_hash(SALES_FIELDS) if row_digest is None else row_digest
     rows = raw.where(F.col(_FILE).isNotNull())
-    pending = rows.groupBy(_FILE).agg(
-        F.count("*").alias("row_count"),
-        F.min("_row_id").alias("first_row_id"),
-        F.sum(digest.cast("decimal(20,0)")).alias("digest"),
-    )
     alike = Window.partitionBy("digest", "row_count")
-    original = F.min_by(_FILE, "first_row_id").over(alike)
-    copies = []
-    while True:
-        grouped = pending.withColumns({"copy_of": original, "files": F.count("*").over(alike)})
+    for attempt in range(_DIGEST_ATTEMPTS):
+        files = rows.groupBy(_FILE).agg(
+            F.count("*").alias("row_count"),
+            F.min("_row_id").alias("first_row_id"),
+            F.sum(row_digest(attempt).cast("decimal(20,0)")).alias("digest"),
+        )
+        grouped = files.select(
+            "*",
+            F.min_by(_FILE, "first_row_id").over(alike).alias("copy_of"),
+            F.min("first_row_id").over(alike).alias("group"),
+            F.count("*").over(alike).alias("files"),
+        )
         suspects = materialize(grouped.where(F.col("files") > 1))
-        compared = materialize(suspects.join(_compare_with_original(rows, suspects), _FILE))
-        copies.append(compared.where(F.col("equal") & (F.col(_FILE) != F.col("copy_of"))))
-        pending = compared.where(~F.col("equal")).drop("equal")
-        if pending.isEmpty():
-            found = reduce(DataFrame.unionByName, copies)
-            return found.select(_FILE, "copy_of", "row_count", "first_row_id")
-
-
-def _compare_with_original(rows: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Whether each suspect has every one of its rows as often as the equally long ``copy_of``."""
-    counts = (
-        join_lookup(rows, suspects.select(_FILE, "copy_of"), [_FILE], "inner")
-        .groupBy("copy_of", *SALES_FIELDS, _FILE)
+        if suspects.isEmpty() or _differences(rows, suspects).count() == 0:
+            copies = suspects.where(F.col(_FILE) != F.col("copy_of"))
+            return copies.select(_FILE, "copy_of", "row_count", "first_row_id")
+    raise RuntimeError(f"different files had equal digests {_DIGEST_ATTEMPTS} times in a row")
+
+
+def _differences(rows: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The rows that are not in every file of their group equally often."""
+    return (
+        join_lookup(rows, suspects.select(_FILE, "group", "files"), [_FILE], "inner")
+        .groupBy("group", "files", *SALES_FIELDS, _FILE)
         .count()
+        .groupBy("group", "files", *SALES_FIELDS, "count")
+        .agg(F.count("*").alias("agreeing_files"))
+        .where(F.col("agreeing_files") != F.col("files"))
     )
-    own_count = F.when(F.col(_FILE) == F.col("copy_of"), F.col("count"))
-    in_original = F.max(own_count).over(Window.partitionBy("copy_of", *SALES_FIELDS))
-    agreeing = counts.withColumn("agrees", in_original.eqNullSafe(F.col("count")))
-    return agreeing.groupBy(_FILE).agg(F.bool_and("agrees").alias("equal"))
 
 
 def late_arrival_profile(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

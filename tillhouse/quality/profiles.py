@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import parsing
 from tillhouse.functions.measures import or_zero
-from tillhouse.functions.sketches import distinct_sketch, row_hash
+from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.windows import group_total
 from tillhouse.operators.cleaning import valid_sales
 from tillhouse.rules import DEFAULT_RULES, Rules
@@ -58,23 +58,26 @@ def approx_raw_profile(raw: DataFrame) -> DataFrame:
 
     Only sketches of fixed size are shuffled, however many different values there are.
     """
-
-    def figures(null: Column, blank: Column, hashes: Column) -> list[Column]:
-        return [
+    nulls = {name: F.isnull(name) for name in SALES_FIELDS}
+    blanks = {name: parsing.is_blank(F.col(name)) for name in SALES_FIELDS}
+    hashes = {name: F.when(~nulls[name], F.xxhash64(name)) for name in SALES_FIELDS}
+    nulls["all_fields"] = F.greatest(*nulls.values())
+    blanks["all_fields"] = F.greatest(*blanks.values())
+    hashes["all_fields"] = F.xxhash64(*map(or_zero, hashes.values()))
+
+    # An aggregation with sketches is not compiled, so its inputs are computed in a step that is.
+    traits = {"null": nulls, "blank": blanks, "hash": hashes}
+    rows = raw.select(*(traits[t][name].alias(f"{name}_{t}") for t in traits for name in hashes))
+    figures = {
+        name: [
             F.count("*").alias("total_rows"),
-            F.count_if(null).alias("null_rows"),
-            F.count_if(blank).alias("blank_rows"),
-            F.hll_sketch_estimate(distinct_sketch(hashes)).alias("approx_distinct"),
+            F.count_if(f"{name}_null").alias("null_rows"),
+            F.count_if(f"{name}_blank").alias("blank_rows"),
+            F.hll_sketch_estimate(distinct_sketch(f"{name}_hash")).alias("approx_distinct"),
         ]
-
-    nulls = [F.isnull(name) for name in SALES_FIELDS]
-    blanks = [parsing.is_blank(F.col(name)) for name in SALES_FIELDS]
-    columns = {
-        name: figures(null, blank, F.when(~null, F.xxhash64(name)))
-        for name, null, blank in zip(SALES_FIELDS, nulls, blanks)
+        for name in hashes
     }
-    columns["all_fields"] = figures(F.greatest(*nulls), F.greatest(*blanks), row_hash(SALES_FIELDS))
-    return _row_per_column(raw, columns)
+    return _row_per_column(rows, figures)
 
 
 def malformed_values(

@@ -1,5 +1,7 @@
 WITH delays AS (
-    SELECT date_trunc('month', sale_date)::DATE AS month_start, _loaded_at::DATE - sale_date AS delay
+    SELECT
+        date_trunc('month', sale_date)::DATE AS month_start,
+        _loaded_at::DATE - sale_date AS delay
     FROM $valid_sales AS kept
     JOIN sales_raw USING (_row_id)
 )

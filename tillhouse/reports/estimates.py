@@ -68,9 +68,9 @@ def order_value_quantiles(
 
 def assortment_sketches(cleaned: DataFrame) -> DataFrame:
     """Per month, its sales and a sketch of at most 16 KB of the city-product pairs that sold."""
-    return cleaned.groupBy("month_start").agg(
-        F.count("*").alias("transactions"),
-        distinct_sketch(row_hash(["city", "sku"])).alias("city_products"),
+    pairs = cleaned.select("month_start", row_hash(["city", "sku"]).alias("pair"))
+    return pairs.groupBy("month_start").agg(
+        F.count("*").alias("transactions"), distinct_sketch("pair").alias("city_products")
     )
 
 

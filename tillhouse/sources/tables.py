@@ -103,7 +103,7 @@ class StoredTable:
         file_format = self.layout.file_format
         reader = self.spark.read.options(basePath=self.path, **file_format.read_options)
         paths = [join(self.path, folder) for folder in version.folders]
-        return reader.load(paths, file_format.name, schema).select(*schema.names)
+        return reader.load(paths, file_format.name, schema).selectExpr(*schema.names)
 
     def select_statement(self) -> str:
         """SQL that reads the current rows straight from their files, to define a lasting view."""

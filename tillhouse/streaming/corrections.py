@@ -6,16 +6,20 @@ therefore kept in stored tables, sorted by id, and not in the executors' state.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.parsing import parse_flag
 from tillhouse.operators.cleaning import clean_sales
-from tillhouse.operators.joins import fits_broadcast, join_lookup
+from tillhouse.operators.joins import fits_broadcast, salted_join
 from tillhouse.operators.restatement import monthly_revenue
 from tillhouse.plans.corrections import IncrementalDailyMart
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.scratch import materialized
 from tillhouse.streaming.batches import append_once, for_each_batch
 
 _SALE = ("_row_id", "sale_date", "sku", "city")
@@ -62,35 +66,32 @@ def match_returns(
         seen = warehouse.table("return_candidates")
         columns = {"batch": F.lit(batch), "is_notice": F.col("update_id").isNotNull().cast("int")}
         append_once(seen, arrived.withColumns(columns), batch)
-        days = F.datediff("return_date", "sale_date")
-        due = _new_pairs(seen.read(), batch).where(days.between(0, max_days))
-        matches = due.select("update_id", *_SALE, "return_date", days.alias("days_to_return"))
-        append_once(warehouse.table("return_matches"), matches, batch)
+        with _new_pairs(seen.read(), batch) as pairs:
+            days = F.datediff("return_date", "sale_date")
+            due = pairs.where(days.between(0, max_days))
+            matches = due.select("update_id", *_SALE, "return_date", days.alias("days_to_return"))
+            append_once(warehouse.table("return_matches"), matches, batch)
 
     return for_each_batch(warehouse, "return_matches", candidates, store)
 
 
-def _new_pairs(candidates: DataFrame, batch: int) -> DataFrame:
-    """The pairs of notice and sale that this batch completes, each once.
+@contextmanager
+def _new_pairs(candidates: DataFrame, batch: int) -> Iterator[DataFrame]:
+    """The pairs of notice and sale that this batch completes. A resent notice counts once.
 
     Earlier rows are read only within the range of the batch's ids, which skips most old files.
     """
     is_new, is_notice = F.col("batch") == batch, F.col("is_notice") == 1
-    sides = candidates.where(is_new).groupBy("is_notice").agg(F.min("_row_id"), F.max("_row_id"))
-    id_ranges = {side: (lowest, highest) for side, lowest, highest in sides.collect()}
-
-    def near_new(side: int) -> Column:
-        return F.col("_row_id").between(*id_ranges.get(side, (None, None)))
-
-    def notices(condition: Column) -> DataFrame:
-        return candidates.where(is_notice & condition).select(*_NOTICE).distinct()
-
-    def pairs(returns: DataFrame, condition: Column) -> DataFrame:
-        sales = candidates.where(~is_notice & condition).select(*_SALE)
-        if fits_broadcast(returns):
-            return F.broadcast(returns).join(sales, "_row_id")
-        return join_lookup(returns, sales, ["_row_id"], "inner")
-
-    unseen = notices(is_new).join(notices(~is_new & near_new(1)), "update_id", "left_anti")
-    waiting = notices(~is_new & near_new(0))
-    return pairs(unseen, near_new(1)).unionByName(pairs(waiting, is_new))
+    row_id, sale_id = F.col("_row_id"), F.when(~is_notice, F.col("_row_id"))
+    bounds = [bound(ids) for ids in (row_id, sale_id) for bound in (F.min, F.max)]
+    lowest, highest, lowest_sale, highest_sale = candidates.where(is_new).agg(*bounds).first()
+    nearby = candidates.where(row_id.between(lowest, highest))
+    sales = nearby.where(~is_notice).select(*_SALE, is_new.alias("new_sale"))
+    first_seen = nearby.where(is_notice).groupBy(*_NOTICE).agg(F.every(is_new).alias("new_notice"))
+    open_notices = first_seen.where(F.col("new_notice") | row_id.between(lowest_sale, highest_sale))
+    with materialized(open_notices) as notices:
+        if fits_broadcast(notices):
+            pairs = F.broadcast(notices).join(sales, "_row_id")
+        else:
+            pairs = salted_join(notices, sales, ["_row_id"], "inner")
+        yield pairs.where(F.col("new_sale") | F.col("new_notice"))
