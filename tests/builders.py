@@ -67,7 +67,8 @@ def add_file(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file to a table of a data folder."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"{len(list(files.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), files / ".unfinished")
+    (files / ".unfinished").rename(files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, query_functions
 from tillhouse.expected_sql import expected_sql
+from tillhouse.plans.runs import side_by_side
 
 QUERIES = query_functions("operators", "quality", "reports", "models", "plans", "streaming")
 
@@ -13,6 +14,7 @@ WITHOUT_SQL = {
     "approx_raw_profile",
     "bronze_load",
     "city_segments",
+    "city_spelling_variants",
     "event_demand_model",
     "event_revenue_lift_interval",
     "payment_method_imputation",
@@ -24,11 +26,12 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+def test_query_matches_its_sql(spark, name, small_dir, odd_dir, empty_dir):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+
+    side_by_side(spark, compare, [small_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"bronze_load", "approx_raw_profile"}))

@@ -19,10 +19,11 @@ def run(warehouse, capsys):
     return command
 
 
-def test_every_report_can_be_delivered_from_a_loaded_warehouse(run, warehouse, odd_dir):
+def test_every_report_can_be_delivered_from_a_loaded_warehouse(run, warehouse, odd_dir, empty_dir):
     sales, catalog = f"{odd_dir}/sales_raw.parquet", f"{odd_dir}/sku_details_raw.parquet"
     run("refresh", "--sales-staging", sales, "--catalog-staging", catalog)
     run("merge-prices", odd_dir)
+    run("update-mart", empty_dir)
     for command in ("quarantine", "cluster", "sketch", "train"):
         run(command)
     assert len(run("deliver", "--reports", *REPORTS).splitlines()) == len(REPORTS)

@@ -9,7 +9,7 @@ from tests.builders import CATALOG, frame, odd_tables, product, products, sale
 from tests.support import Stopped, assert_matches_sql, bag, crashing, values
 from tillhouse.expected_sql import expected_sql
 from tillhouse.operators.queries import sku_details_cleaned
-from tillhouse.operators.versions import IdBlocks
+from tillhouse.operators.versions import IdBlocks, near_ids
 from tillhouse.plans import catalog, corrections
 from tillhouse.plans.corrections import IncrementalDailyMart
 from tillhouse.sources.inputs import read_input
@@ -49,6 +49,17 @@ def test_a_merge_leaves_other_id_blocks_alone(spark, warehouse):
     ]
 
 
+def test_id_ranges_cover_a_batch_and_skip_its_widest_gaps(spark):
+    def kept(ids: list[int], among: list[int], max_ranges: int) -> list[int]:
+        batch = frame(spark, "sales_raw", [sale(_row_id=number) for number in ids])
+        table = frame(spark, "sales_raw", [sale(_row_id=number) for number in among])
+        return values(table.where(near_ids(batch, max_ranges)), "_row_id")
+
+    assert kept([3, 50, 52, 90], list(range(100)), 3) == [3, 50, 51, 52, 90]
+    assert kept([-(2**63), 2**63 - 1], [-(2**63), 0, 2**63 - 1], 2) == [-(2**63), 2**63 - 1]
+    assert kept([], [1], 2) == []
+
+
 @pytest.mark.parametrize("rows", [0, 10**6, 10**9, 10**13])
 def test_the_number_of_id_blocks_is_bounded(rows):
     blocks = IdBlocks.for_rows(rows)

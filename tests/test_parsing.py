@@ -26,7 +26,7 @@ DATES = {
 NO_DATES = ["", " ", "2023-02-29", "31/12/2024", "2024-07", "2024", "2024-06-11 pending", "45210"]
 NO_DATES += ["2024-03-09 24:00:00", "2024-03-09 1:60:0", "2024-03-09 10:00", "2024-03-09T10:00:00"]
 NO_DATES += ["2024-03-9T", "2024-03-09\n", "\t2024-03-09", "0000-01-01", "12024-03-09", "24-03-09"]
-NO_DATES += ["+2024-03-09", "2024-03/09", "2024-3--09", "2024-3 -09", "٢٠٢٤-03-09", None]
+NO_DATES += ["+2024-03-09", "2024-03/09", "2024-3--09", "2024-3 -09", "2\u066024-03-09", None]
 
 PRICES = {
     "12,450": "12450.00",

@@ -50,9 +50,9 @@ def built(spark, odd_dir, tmp_path_factory) -> Warehouse:
 
 def test_csv_lines_are_unquoted_or_set_aside(warehouse, tmp_path):
     quoted = '"########", sku1 ,"","Old ""Brook"", East",,a\\b, ,"500"'
-    malformed = ["2024-03-01,SKU0001", f"{LINE},", "export halted"]
+    malformed = ["2024-03-01,SKU0001", f"{LINE},", "export halted", "," * 30_000]
     name = "till 1+2 100%.csv"
-    lines = [f"﻿{HEADER}", LINE, "", "   ", LINE, HEADER, quoted, ",,,,,,,", *malformed]
+    lines = [f"\ufeff{HEADER}", LINE, "", "   ", LINE, HEADER, quoted, ",,,,,,,", *malformed]
     refresh(warehouse, deliver(tmp_path / "in" / name, *lines), layers=["bronze"])
     raw = warehouse.read("sales_raw").orderBy("_row_id")
     assert values(raw, *SALES_FIELDS) == [
@@ -104,7 +104,7 @@ def test_a_second_full_refresh_doubles_nothing(warehouse, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tillhouse")
     in_store_cod = "2024-03-02,SKU0001,instore,Arden,cod,0,1,0"
     sales = deliver(tmp_path / "sales" / "march.csv", HEADER, LINE, in_store_cod, HEADER)
-    catalog = deliver(tmp_path / "list" / "list.csv", "﻿sku,name,price", 'SKU0001,Plug,"2,999"')
+    catalog = deliver(tmp_path / "list" / "a.csv", "\ufeffsku,name,price", 'SKU0001,Plug,"2,999"')
     for _ in range(2):
         loads = refresh(warehouse, sales, catalog)
         figures = describe_tables(warehouse, REFRESHED_TABLES)

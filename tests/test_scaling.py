@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, bag, query_functions
 from tillhouse.expected_sql import expected_sql
-from tillhouse.operators.joins import fits_broadcast, salted_join
+from tillhouse.operators.joins import BROADCAST_LIMIT, fits_broadcast, salted_join
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialize, scratch_folder
 
@@ -27,9 +27,10 @@ def final_plan(result) -> str:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SEVERAL_TABLES])
-def test_a_query_scans_the_sales_once_and_stays_in_the_jvm(spark, small_dir, name):
+def test_a_query_scans_the_sales_once_and_stays_in_the_jvm(spark, small_dir, configure, name):
+    configure("spark.sql.maxMetadataStringLength", 1000)
     plan = final_plan(QUERIES[name](spark, small_dir))
-    assert len(re.findall(r"FileScan parquet \[[^\]]*\bdate#", plan)) <= 1
+    assert plan.count("sales_raw.parquet") <= 1
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
 
 
@@ -43,6 +44,7 @@ def test_the_catalog_is_broadcast_only_while_it_is_small(spark, small_dir, confi
     plan = final_plan(QUERIES["sales_enriched"](spark, small_dir))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
+    configure(BROADCAST_LIMIT, 100)
     assert not fits_broadcast(read_input(spark, small_dir, "sku_details_raw"))
     assert "SortMergeJoin" in final_plan(QUERIES["sales_enriched"](spark, small_dir))
 
@@ -59,6 +61,7 @@ def test_the_catalog_is_broadcast_only_while_it_is_small(spark, small_dir, confi
     ],
 )
 def test_results_do_not_need_broadcasts_or_adaptive_plans(spark, odd_dir, configure, name):
+    configure(BROADCAST_LIMIT, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
     assert_matches_sql((QUERIES | JOBS)[name](spark, odd_dir), expected_sql(name), odd_dir)

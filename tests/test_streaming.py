@@ -6,13 +6,12 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import add_file, odd_tables, sale
+from tests.builders import add_file, odd_tables, products, sale
 from tests.support import assert_matches_sql, connect, crashing, values
 from tillhouse.expected_sql import expected_sql
 from tillhouse.operators.queries import sku_details_cleaned
 from tillhouse.sources.inputs import read_input, stream_input
 from tillhouse.streaming import aggregates, corrections, loads
-from tillhouse.streaming.batches import catch_up
 
 # Each stream's statement, the table it keeps, and the table at which one run crashes.
 STREAMS = [
@@ -26,7 +25,7 @@ STREAMS = [
 ]
 
 
-def writer(table: str, warehouse, arriving: str, odd_dir: str):
+def job(table: str, warehouse, arriving: str, odd_dir: str):
     spark = warehouse.spark
     sales = stream_input(spark, arriving, "sales_raw", maxFilesPerTrigger=1)
     updates = stream_input(spark, arriving, "sales_updates", maxFilesPerTrigger=1)
@@ -61,10 +60,10 @@ def test_a_stream_survives_shuffled_arrivals_and_a_crash(
             add_file(tmp_path / "arriving", name, rows[part::3])
         return str(tmp_path / "arriving")
 
-    catch_up(writer(table, warehouse, arrive(0), odd_dir))
+    job(table, warehouse, arrive(0), odd_dir).catch_up()
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        catch_up(writer(table, crashing(warehouse, stop_at, published), arrive(1), odd_dir))
-    catch_up(writer(table, warehouse, arrive(2), odd_dir))
+        job(table, crashing(warehouse, stop_at, published), arrive(1), odd_dir).catch_up()
+    job(table, warehouse, arrive(2), odd_dir).catch_up()
 
     expected = expected_sql(statement)
     stored = warehouse.read(table).select(*connect(odd_dir).sql(expected).columns)
@@ -79,7 +78,7 @@ def test_an_alert_is_withdrawn_when_late_sales_dilute_it(spark, warehouse, tmp_p
     def alerts_after(*sales: dict) -> list:
         add_file(tmp_path, "sales_raw", sales)
         arriving = stream_input(spark, str(tmp_path), "sales_raw")
-        catch_up(aggregates.keep_anomaly_alerts(warehouse, arriving))
+        aggregates.keep_anomaly_alerts(warehouse, arriving).catch_up()
         return values(warehouse.read("anomaly_alerts"), "flagged_pct")
 
     assert alerts_after(*[sale(delivery_charges="0")] * 2) == []
@@ -87,6 +86,24 @@ def test_an_alert_is_withdrawn_when_late_sales_dilute_it(spark, warehouse, tmp_p
     assert alerts_after(sale("2030-01-01"), sale()) == []
 
 
+def test_a_running_stream_keeps_a_small_state_current(spark, warehouse, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 500)
+    add_file(tmp_path, "sales_raw", [sale()])
+    arriving = stream_input(spark, str(tmp_path), "sales_raw")
+    running = aggregates.keep_daily_sales(warehouse, arriving, products(spark)).start("1 second")
+    try:
+        running.processAllAvailable()
+        assert values(warehouse.read("daily_sales"), "total_transactions") == [1]
+        add_file(tmp_path, "sales_raw", [sale(), sale()])
+        running.processAllAvailable()
+        assert values(warehouse.read("daily_sales"), "total_transactions") == [3]
+        (state,) = running.recentProgress[0].stateOperators
+        assert state.numShufflePartitions == aggregates.STATE_PARTITIONS
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    finally:
+        running.stop()
+
+
 @pytest.mark.parametrize("stop_at", ["sales_raw", "malformed_sales_lines"])
 def test_landing_files_are_appended_once_with_continuing_ids(warehouse, tmp_path, stop_at):
     landing = tmp_path / "landing"
@@ -98,13 +115,16 @@ def test_landing_files_are_appended_once_with_continuing_ids(warehouse, tmp_path
         (landing / name).write_text(f"header\r\n{line}\r\n{line}\r\n2024-03-01,SKU\r\n")
 
     land("a.csv")
-    catch_up(loads.ingest_landing_files(warehouse, str(landing)))
+    loads.ingest_landing_files(warehouse, str(landing)).catch_up()
     land("b.csv")
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        catch_up(loads.ingest_landing_files(crashing(warehouse, stop_at), str(landing)))
+        loads.ingest_landing_files(crashing(warehouse, stop_at), str(landing)).catch_up()
+    for name in ("sales_raw", "malformed_sales_lines"):
+        warehouse.table(name).compact()
+        assert len(warehouse.table(name).folders()) == 1
     land("c.csv")
     os.utime(landing / "c.csv", (1, 1))
-    catch_up(loads.ingest_landing_files(warehouse, str(landing)))
+    loads.ingest_landing_files(warehouse, str(landing)).catch_up()
 
     names = ["a.csv", "b.csv", "c.csv"]
     stored = values(warehouse.read("sales_raw"), "_row_id", "_source_file")

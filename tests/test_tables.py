@@ -104,7 +104,7 @@ def test_clustering_orders_files_and_splits_a_mass_of_equal_rows(spark, table, c
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
     # Awkward city names, made up for the test.
     texts = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", "Čerín 東京"]
-    texts += ["two\nlines", "two\r\nlines", "old\rline", "#1", "null", "city", "\ttab", "﻿mark"]
+    texts += ["two\nlines", "two\r\nlines", "old\rline", "#1", "null", "city", "\ttab", "\ufeffx"]
     written = spark.createDataFrame([(t, t) for t in texts], "city string, name string")
     table = StoredTable(spark, str(tmp_path / "csv"), Layout(file_format=LOSSLESS_CSV))
     table.replace(written)

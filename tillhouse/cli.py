@@ -23,7 +23,6 @@ from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.session import build_session
 from tillhouse.sources.inputs import read_input, stream_input
 from tillhouse.streaming import aggregates, loads
-from tillhouse.streaming.batches import catch_up
 from tillhouse.streaming.corrections import keep_restated_revenue, match_returns
 
 Arguments = argparse.Namespace
@@ -117,6 +116,11 @@ def _cluster(warehouse: Warehouse, args: Arguments) -> None:
     log.info("%d sales rewritten", silver.cluster_enriched(warehouse))
 
 
+def _compact(warehouse: Warehouse, args: Arguments) -> None:
+    """Pack the small files of a table that a stream, now stopped, has appended to."""
+    log.info("%d rows rewritten", warehouse.table(args.table).compact())
+
+
 def _sketch(warehouse: Warehouse, args: Arguments) -> None:
     """Store the monthly summaries behind the assortment reach report."""
     log.info("%d months summarised", gold.store_assortment_sketches(warehouse))
@@ -160,23 +164,20 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
     products = partial(warehouse.read, "sku_details_cleaned")
     match args.name:
         case "landing-files":
-            writer = loads.ingest_landing_files(warehouse, args.folder)
+            job = loads.ingest_landing_files(warehouse, args.folder)
         case "enriched-sales":
-            writer = loads.enrich_arriving_sales(warehouse, sales(), products())
+            job = loads.enrich_arriving_sales(warehouse, sales(), products())
         case "daily-sales":
-            writer = aggregates.keep_daily_sales(warehouse, sales(), products())
+            job = aggregates.keep_daily_sales(warehouse, sales(), products())
         case "anomaly-alerts":
-            writer = aggregates.keep_anomaly_alerts(warehouse, sales())
+            job = aggregates.keep_anomaly_alerts(warehouse, sales())
         case "trending-products":
-            writer = aggregates.keep_trending_products(warehouse, sales())
+            job = aggregates.keep_trending_products(warehouse, sales())
         case "restated-revenue":
-            writer = keep_restated_revenue(warehouse, loaded(), products(), updates())
+            job = keep_restated_revenue(warehouse, loaded(), products(), updates())
         case "return-matches":
-            writer = match_returns(warehouse, sales(), updates())
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        catch_up(writer)
+            job = match_returns(warehouse, sales(), updates())
+    job.start(args.every).awaitTermination()
 
 
 def _stale(warehouse: Warehouse, args: Arguments) -> None:
@@ -224,6 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_sql, rows=100).add_argument("statement")
     for run in (_status, _export, _publish, _cluster, _sketch, _train, _stale):
         command(run)
+    command(_compact).add_argument("table", choices=LAYER_OF)
     command(_quarantine, reads_raw=True)
     command(_merge_prices, reads_raw=True).add_argument("folder")
     for run in (_merge_sales, _update_mart):

@@ -48,7 +48,7 @@ def quarter_label(year: Column, quarter: Column) -> Column:
 
 def month_label(day: Column) -> Column:
     """A label such as ``Apr 2023``."""
-    return F.concat(F.monthname(day), F.lit(" "), F.year(day).cast("string"))
+    return F.concat(F.monthname(day), F.lit(" "), F.lpad(F.year(day).cast("string"), 4, "0"))
 
 
 def month_number(day: Column) -> Column:

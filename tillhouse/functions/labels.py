@@ -32,6 +32,9 @@ def normalize_sku(sku: Column) -> Column:
 def normalize_city(city: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """The city without trailing spaces; a sale without one is kept under ``Unknown``."""
     name = F.rtrim(city)
+    if aliases := rules.city_aliases:
+        meant = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
+        name = F.when(name.isin(*aliases), meant[name]).otherwise(name)
     return F.coalesce(F.initcap(name) if rules.fold_city_case else name, F.lit(UNKNOWN))
 
 

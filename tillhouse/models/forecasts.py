@@ -116,10 +116,11 @@ def seasonal_backtest(enriched: DataFrame) -> DataFrame:
     forecasts = _add_up(
         smoothed_forecasts(monthly.where(month <= last_known), last_known, _TEST_MONTHS)
     )
+    families = monthly.where(F.col("scope") != TOTAL)
     year_before = F.lag("revenue", 12).over(Window.partitionBy(*SERIES).orderBy(month))
     enough_history = F.lit(last_known - first + 1 >= _MIN_TRAINING_MONTHS)
     return (
-        fill_months(monthly.where(F.col("scope") != TOTAL), F.lit(first), last)
+        fill_months(families, F.lit(max(first, last_known - 11)), last)
         .withColumn("naive_revenue", year_before)
         .where(month > last_known)
         .join(forecasts, [*SERIES, "month"], "left")

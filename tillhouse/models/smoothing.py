@@ -22,6 +22,7 @@ TOTAL = "total"
 _SOURCES = ["none", TOTAL, "own"]
 _SMOOTHING = [0.0, 0.1, 0.25, 0.5, 0.9]
 _PATTERN_MONTHS = 24
+_MEMORY_MONTHS = 120
 _PARAMETERS = {"season": 11, "growth": 1}
 
 # A year's growth factor and a month's seasonal factor are kept within these bounds.
@@ -42,10 +43,12 @@ def fill_months(monthly: DataFrame, first: Column, last: int) -> DataFrame:
 def smoothed_forecasts(monthly: DataFrame, last: int, horizon: int) -> DataFrame:
     """Each series' ``forecast`` and its standard ``error`` for the months after ``last``.
 
-    ``monthly`` has a ``revenue`` per series and numbered ``month``, and includes the total.
+    ``monthly`` has a ``revenue`` per series and numbered ``month``, and includes the total. A
+    model looks back ten years, so one sale misdated by a century does not flatten it.
     """
     known = F.when(F.col("month") <= last, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
-    months = fill_months(monthly, F.min("month"), last + horizon).withColumn("revenue", known)
+    first = F.greatest(F.min("month"), F.lit(last - _MEMORY_MONTHS + 1))
+    months = fill_months(monthly, first, last + horizon).withColumn("revenue", known)
     fitted = _fit_levels(_candidates(_with_patterns(months, last)))
     best = first_per_group(fitted, SERIES, ["criterion", "parameters", "season", "growth"])
 

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
 
+# The session setting that limits, in bytes, what the library broadcasts.
+BROADCAST_LIMIT = "spark.tillhouse.maxBroadcastBytes"
+_DEFAULT_LIMIT = 16 * 2**20
+
 ROWS_PER_TASK = 4_000_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
@@ -16,13 +20,12 @@ _HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether the table's files are within ``max_bytes``, by default Spark's broadcast threshold.
+    """Whether the table's files are within ``max_bytes``, by default the ``BROADCAST_LIMIT``.
 
     A table of unknown size does not fit. ``materialize`` gives an aggregate its real size.
     """
     if max_bytes is None:
-        settings = table.sparkSession._jsparkSession.sessionState().conf()
-        max_bytes = settings.autoBroadcastJoinThreshold()
+        max_bytes = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import cleaning, enrichment, marts, prices
+from tillhouse.operators import cleaning, enrichment, marts, prices, restatement
 from tillhouse.sources.inputs import read_input
 
 
@@ -70,3 +70,9 @@ def revenue_at_historic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and product, with each sale valued at the price in force on its day."""
     history = prices.price_history(read_input(spark, data_dir, "sku_revisions"))
     return prices.revenue_at_historic_prices(sales_cleaned(spark, data_dir), history)
+
+
+def restatement_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late sales, returns, voids, repairs and corrections change each month's figures."""
+    raw, updates = (read_input(spark, data_dir, table) for table in ("sales_raw", "sales_updates"))
+    return restatement.restatement_bridge(raw, updates, sku_details_cleaned(spark, data_dir))

@@ -1,16 +1,17 @@
-"""Daily totals from which a sale can be taken back.
-
-A sum in the daily mart is null, not zero, when it has no values. To know when taking a sale back
-empties a sum, each such sum is kept with the number of rows that feed it.
-"""
+"""What late and corrected sales do to figures that were already reported."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import or_zero, sums
+from tillhouse.functions.measures import MONEY, or_zero, sums
+from tillhouse.operators.cleaning import clean_sales
+from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.operators.marts import DAILY_KEYS, daily_measures
+from tillhouse.operators.versions import first_versions, latest_versions, near_ids, sale_changes
+from tillhouse.rules import DEFAULT_RULES, Rules
+from tillhouse.sources.scratch import materialize
 
 # The sums that can be null, each with the enriched column that it adds up.
 _NULLABLE_SUMS = {
@@ -23,7 +24,11 @@ _NULLABLE_SUMS = {
 
 
 def signed_daily_totals(enriched: DataFrame) -> DataFrame:
-    """Daily totals of enriched sales with a ``sign``: 1 adds a sale and -1 takes it back."""
+    """Daily totals of enriched sales with a ``sign``: 1 adds a sale and -1 takes it back.
+
+    A sum in the daily mart is null, not zero, when it has no values. To know when taking a sale
+    back empties a sum, each such sum is kept with the number of rows that feed it.
+    """
     feeding = {f"{total}_rows": F.count(column) for total, column in _NULLABLE_SUMS.items()}
     measures = daily_measures() | feeding
     signed = [(measure * F.col("sign")).alias(name) for name, measure in measures.items()]
@@ -46,3 +51,35 @@ def monthly_revenue(daily: DataFrame) -> DataFrame:
         or_zero(F.sum("total_returns")).alias("returns"),
         *sums("total_revenue", "total_refunds"),
     )
+
+
+def restatement_bridge(
+    raw: DataFrame, updates: DataFrame, catalog: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Why each month's figures differ once the updates are applied, as a change per ``reason``.
+
+    A sale is a ``late_sale`` if it was never loaded, ``repaired`` or ``voided`` if only its new or
+    only its old version is valid, ``returned`` if it has since come back, and else ``corrected``.
+    Only updated sales are cleaned and priced, and a month's rows add up to its whole restatement.
+    """
+    newest = materialize(latest_versions(updates))
+    changes = sale_changes(first_versions(raw).where(near_ids(newest)), newest)
+    same_sale, sign = Window.partitionBy("_row_id"), F.col("sign")
+    marked = changes.withColumn("was_loaded", F.min(sign).over(same_sale) < 0)
+    reason = (
+        F.when(~F.col("was_loaded"), "late_sale")
+        .when(F.sum(sign).over(same_sale) > 0, "repaired")
+        .when(F.sum(sign).over(same_sale) < 0, "voided")
+        .when(F.sum(F.when(F.col("is_returned"), sign)).over(same_sale) > 0, "returned")
+        .otherwise("corrected")
+    )
+    valid = clean_sales(marked, rules, carry=["sign", "was_loaded"]).withColumn("reason", reason)
+    return (
+        enrich_sales(valid, catalog, carry=["sign", "reason"])
+        .groupBy("month_start", "reason")
+        .agg(
+            F.sum(sign).alias("transactions_change"),
+            or_zero(F.sum(sign * F.col("total_revenue"))).cast(MONEY).alias("revenue_change"),
+            or_zero(F.sum(sign * F.col("refund_amount"))).cast(MONEY).alias("refunds_change"),
+        )
+    )

@@ -6,6 +6,7 @@ The row that was first loaded has a null ``update_id`` and is older than any upd
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tillhouse.sources.schemas import SALES_FIELDS
 
 VERSION_COLUMNS = ("_row_id", *SALES_FIELDS, "_loaded_at", "_source_file", "update_id")
 
+# A batch's ids are summarised in at most about 2**12 buckets.
+_BUCKET_BITS = 12
+
 
 @dataclass(frozen=True)
 class IdBlocks:
@@ -42,6 +46,24 @@ class IdBlocks:
         return F.shiftright("_row_id", min(self.bits - 6, 22))
 
 
+def near_ids(sales: DataFrame, max_ranges: int = 32) -> Column:
+    """A condition on ``_row_id`` that holds for these sales and for as few others as possible.
+
+    It is a few ranges, cut at the widest gaps, so a scan of files in id order can skip the rest:
+    one correction of an old sale does not make a batch read everything since.
+    """
+    lowest, highest = sales.agg(F.min("_row_id"), F.max("_row_id")).first()
+    if lowest is None:
+        return F.lit(False)
+    bucket = F.shiftright("_row_id", max(0, (highest - lowest).bit_length() - _BUCKET_BITS))
+    buckets = sales.groupBy(bucket).agg(F.min("_row_id"), F.max("_row_id")).collect()
+    gaps = [(before[2], after[1]) for before, after in pairwise(sorted(buckets))]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1]
+    ends = [lowest, *chain.from_iterable(sorted(widest)), highest]
+    ranges = (f"_row_id BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2]))
+    return F.expr(" OR ".join(ranges))
+
+
 def first_versions(raw: DataFrame) -> DataFrame:
     """Raw sales as versions that no update has touched."""
     return raw.withColumn("update_id", F.lit(None).cast("long")).select(*VERSION_COLUMNS)

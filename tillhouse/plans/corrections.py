@@ -92,10 +92,9 @@ class IncrementalDailyMart:
             raise RuntimeError("start the incremental daily mart before applying updates")
         self._absorb_changes()
         with materialized(versions.latest_versions(updates)) as newest:
-            lowest, highest = newest.agg(F.min("_row_id"), F.max("_row_id")).first()
             updated = self._updated.read().select(*versions.VERSION_COLUMNS)
             known = versions.first_versions(self._raw).unionByName(updated)
-            nearby = known.where(F.col("_row_id").between(lowest, highest))
+            nearby = known.where(versions.near_ids(newest))
             rows = self._changes.replace(versions.sale_changes(nearby, newest))
         log.info("gold.daily_sales: %d sale versions to add or take back", rows)
         self._absorb_changes()

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.models import event_effects, forecasts, payments, return_risk, segments, shrinkage
-from tillhouse.operators import marts, prices
+from tillhouse.operators import marts, prices, restatement
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.quality import loads, profiles, reconciliation, violations
+from tillhouse.quality import loads, profiles, reconciliation, spellings, violations
 from tillhouse.reports import (
     analyses,
     dashboards,
@@ -64,6 +64,8 @@ CHECKS = {
     "malformed_values": Report(profiles.malformed_values, [*_RAW, "sku_details_raw"], True),
     "duplicate_load_check": Report(loads.duplicate_loads, _RAW),
     "late_arrival_profile": Report(loads.late_arrival_profile, _RAW, True),
+    "unmapped_codes": Report(spellings.unmapped_codes, _RAW, True),
+    "city_spelling_variants": Report(spellings.city_spelling_variants, _CLEANED),
     "anomaly_summary": Report(violations.anomaly_summary, _CLEANED),
     "delivery_charge_leakage": Report(violations.delivery_charge_leakage, _CLEANED, True),
     "catalog_key_check": Report(reconciliation.catalog_key_check, _SALES_AND_CATALOG),
@@ -73,6 +75,9 @@ CHECKS = {
     "mart_previews": Report(
         reconciliation.mart_previews, [*_DAILY, *_PRODUCTS, "city_performance"]
     ),
+    "restatement_bridge": Report(
+        restatement.restatement_bridge, [*_RAW, "updated_sales", "sku_details_cleaned"], True
+    ),
     "event_uplift_check": Report(summaries.event_uplift_check, _EVENTS),
 }
 

@@ -90,4 +90,6 @@ def cluster_enriched(warehouse: Warehouse, enriched: DataFrame | None = None) ->
     by date. This job pays for one shuffle, after which each date lies in one run of files.
     """
     table = warehouse.table("sales_enriched")
-    return clustered_write(table, table.read() if enriched is None else enriched)
+    if enriched is None:
+        return clustered_write(table, table.read(), **table.version().notes)
+    return clustered_write(table, enriched)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import marts
 from tillhouse.operators.queries import sales_cleaned, sales_enriched, sku_details_cleaned
-from tillhouse.quality import loads, profiles, reconciliation, violations
+from tillhouse.quality import loads, profiles, reconciliation, spellings, violations
 from tillhouse.sources.inputs import read_input
 
 
@@ -68,3 +68,13 @@ def mart_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.mart_previews(
         marts.daily_sales(sales), marts.sku_performance(sales), marts.city_performance(sales)
     )
+
+
+def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel and payment codes that no rule knows."""
+    return spellings.unmapped_codes(read_input(spark, data_dir, "sales_raw"))
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city names that are probably misspellings, each with the city it likely means."""
+    return spellings.city_spelling_variants(sales_cleaned(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 # Labels that the cleaned tables carry and the marts are defined on.
 ONLINE = "Online"
@@ -53,7 +53,8 @@ class Rules:
 
     ``missing_payment`` labels a sale without any payment code. ``extra_date_formats`` are Spark
     datetime patterns tried after the built-in date forms. With ``iso_weeks`` a Sunday ends its
-    week instead of starting it. ``fold_city_case`` merges city names that differ only in case.
+    week instead of starting it. ``fold_city_case`` merges city names that differ only in case, and
+    ``city_aliases`` maps other spellings to the name they stand for.
     """
 
     channel_codes: Mapping[str, str] = field(default_factory=CHANNEL_CODES.copy)
@@ -66,11 +67,15 @@ class Rules:
     extra_date_formats: Sequence[str] = ()
     iso_weeks: bool = False
     fold_city_case: bool = False
+    city_aliases: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, text: str) -> Rules:
         """Rules from a JSON object that names the fields to change."""
-        return cls(**json.loads(text))
+        changes = json.loads(text)
+        if unknown := changes.keys() - {rule.name for rule in fields(cls)}:
+            raise ValueError(f"unknown rules: {sorted(unknown)}")
+        return cls(**changes)
 
 
 DEFAULT_RULES = Rules()

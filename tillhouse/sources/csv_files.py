@@ -26,7 +26,7 @@ LOSSLESS_CSV = FileFormat(
     },
     # With a null marker that no text holds (two Unicode noncharacters), an empty field still reads
     # as null while a quoted empty field stays empty text.
-    read_options={**_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": "﷐﷑"},
+    read_options={**_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": "\ufdd0\ufdd1"},
 )
 
 
@@ -38,8 +38,15 @@ def read_delivered_csv(
     Pass ``spark.read`` or ``spark.readStream``. Each file's header and all blank lines are skipped.
     Empty fields are null, and other text is only unquoted. A line with another number of fields
     has its whole text in ``MALFORMED_LINE``. No record spans lines, so large files are split.
+    Files whose names begin with a dot or an underscore count as unfinished and are not read.
     """
-    lines = reader.options(**_DIALECT, mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED_LINE)
+    lines = reader.options(
+        **_DIALECT,
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord=MALFORMED_LINE,
+        # Spark fails the whole job on a junk line with more fields than this.
+        maxColumns=1_000_000,
+    )
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     parsed = lines.csv(path, schema=text_schema([*fields, MALFORMED_LINE]))

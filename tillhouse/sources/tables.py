@@ -158,6 +158,10 @@ class StoredTable:
             rows = changed.where(keep).unionByName(unchanged).hint("rebalance", partition)
             return self.replace_partitions(rows, touched, **notes)
 
+    def compact(self) -> int:
+        """Rewrite the same rows and notes as one write, packing small files without a shuffle."""
+        return self.replace(self.read(), **self.version().notes)
+
     def stale_folders(self) -> list[str]:
         """What replaced and stopped writes left behind. Meaningful only while no job is writing."""
         current = set(self.version().folders)

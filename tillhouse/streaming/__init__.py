@@ -1,6 +1,6 @@
 """Keep stored tables current while files, sales and corrections arrive.
 
 No stream has a watermark: a sale counts under its own date however late it comes. Each function
-returns a prepared writer, so the caller picks the trigger; ``batches.catch_up`` runs one until all
-data that has arrived is processed. After a stop, starting the same writer again resumes exactly.
+returns a ``StreamJob``, which can run continuously or until it has caught up. After a stop,
+starting the same job on the same warehouse resumes without losing or doubling a row.
 """

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import enrich_sales
@@ -17,22 +16,25 @@ from tillhouse.operators.marts import daily_sales
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.violations import weekly_violations
 from tillhouse.reports.trends import trailing_best_sellers
-from tillhouse.streaming.batches import for_each_batch
+from tillhouse.streaming.batches import StreamJob
 
+# Ample for some millions of groups.
+STATE_PARTITIONS = 16
 
-def keep_daily_sales(warehouse: Warehouse, raw: DataFrame, catalog: DataFrame) -> DataStreamWriter:
+
+def keep_daily_sales(warehouse: Warehouse, raw: DataFrame, catalog: DataFrame) -> StreamJob:
     """Keep the ``daily_sales`` mart current, revising past days when late sales come in."""
     mart = daily_sales(enrich_sales(clean_sales(raw, warehouse.rules), catalog))
 
     def store(changed: DataFrame, batch: int) -> None:
         warehouse.table("daily_sales").upsert(changed, ["sale_date", "channel"])
 
-    return for_each_batch(warehouse, "daily_sales", mart, store)
+    return StreamJob(warehouse, "daily_sales", mart, store, STATE_PARTITIONS)
 
 
 def keep_anomaly_alerts(
     warehouse: Warehouse, raw: DataFrame, min_flagged: int = 3, min_pct: int = 10
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``anomaly_alerts``: the city-weeks whose flagged sales reach both thresholds.
 
     An alert is withdrawn when later sales take its week below the percentage.
@@ -45,12 +47,12 @@ def keep_anomaly_alerts(
         rows = changed.withColumn("sale_year", F.year("week_start"))
         warehouse.table("anomaly_alerts").upsert(rows, ["city", "week_start"], keep=alarming)
 
-    return for_each_batch(warehouse, "anomaly_alerts", weeks, store)
+    return StreamJob(warehouse, "anomaly_alerts", weeks, store, STATE_PARTITIONS)
 
 
 def keep_trending_products(
     warehouse: Warehouse, raw: DataFrame, days: int = 7, places: int = 5
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep ``trending_products``: the best sellers of every trailing window of ``days`` days.
 
     A sale is counted once, under its day. Only the daily counts are spread over the windows, and
@@ -71,4 +73,4 @@ def keep_trending_products(
         rows = revised.withColumn("sale_year", F.year("window_end"))
         warehouse.table("trending_products").upsert(rows, ["window_end"])
 
-    return for_each_batch(warehouse, "trending_products", counts, store)
+    return StreamJob(warehouse, "trending_products", counts, store, STATE_PARTITIONS)

@@ -3,34 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.files import join
 from tillhouse.sources.tables import StoredTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def for_each_batch(
-    warehouse: Warehouse, name: str, stream: DataFrame, store: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows to ``store``, with the batch's number.
+
+@dataclass(frozen=True)
+class StreamJob:
+    """Hands each batch's new or changed ``rows`` to ``store``, with the batch's number.
 
     After a stop the last batch may be handed over again. The stream's progress is kept inside the
     warehouse, so that it is copied and restored together with the tables it belongs to.
+
+    Every state partition writes files in every batch. ``state_partitions`` keeps a small state from
+    inheriting the thousands of shuffle partitions that suit the sales themselves.
     """
-    progress = join(warehouse.root, "_streams", name)
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
-    return writer.foreachBatch(store)
+
+    warehouse: Warehouse
+    name: str
+    rows: DataFrame
+    store: Callable[[DataFrame, int], None]
+    state_partitions: int | None = None
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Run a batch at this interval, such as "1 minute"; without one, only until caught up."""
+        writer = (
+            self.rows.writeStream.outputMode("update")
+            .option("checkpointLocation", join(self.warehouse.root, "_streams", self.name))
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(self.store)
+        )
+        settings = self.rows.sparkSession.conf
+        partitions = settings.get(_SHUFFLE_PARTITIONS)
+        if not self.state_partitions or int(partitions) <= self.state_partitions:
+            return writer.start()
+        # A stream takes its own copy of the settings when it starts.
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, partitions)
+
+    def catch_up(self) -> None:
+        """Process all that has arrived so far, then stop. A failed batch raises its error."""
+        self.start().awaitTermination()
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch: int) -> None:
     """Append a batch's rows, unless the table already has that batch."""
     if table.note("stream_batch", -1) < batch:
         table.append(rows, stream_batch=batch)
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived so far, then stop. A failed batch raises its error."""
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -11,16 +11,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.parsing import parse_flag
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.joins import fits_broadcast, salted_join
 from tillhouse.operators.restatement import monthly_revenue
+from tillhouse.operators.versions import near_ids
 from tillhouse.plans.corrections import IncrementalDailyMart
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialized
-from tillhouse.streaming.batches import append_once, for_each_batch
+from tillhouse.streaming.batches import StreamJob, append_once
 
 _SALE = ("_row_id", "sale_date", "sku", "city")
 _NOTICE = ("update_id", "_row_id", "return_date")
@@ -28,7 +28,7 @@ _NOTICE = ("update_id", "_row_id", "return_date")
 
 def keep_restated_revenue(
     warehouse: Warehouse, raw: DataFrame, catalog: DataFrame, updates: DataFrame
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep the daily mart and the monthly ``restated_revenue`` right while ``updates`` stream in.
 
     The static ``raw`` sales are the starting state, which the first call stores.
@@ -45,12 +45,12 @@ def keep_restated_revenue(
     if not warehouse.table("restated_revenue").exists():
         mart.start()
         publish()
-    return for_each_batch(warehouse, "restated_revenue", updates, store)
+    return StreamJob(warehouse, "restated_revenue", updates, store)
 
 
 def match_returns(
     warehouse: Warehouse, raw: DataFrame, updates: DataFrame, max_days: int = 30
-) -> DataStreamWriter:
+) -> StreamJob:
     """Append to ``return_matches`` each return notice that follows its sale within ``max_days``.
 
     Both inputs are streams, and either side of a match may arrive first, by any length of time.
@@ -72,24 +72,21 @@ def match_returns(
             matches = due.select("update_id", *_SALE, "return_date", days.alias("days_to_return"))
             append_once(warehouse.table("return_matches"), matches, batch)
 
-    return for_each_batch(warehouse, "return_matches", candidates, store)
+    return StreamJob(warehouse, "return_matches", candidates, store)
 
 
 @contextmanager
 def _new_pairs(candidates: DataFrame, batch: int) -> Iterator[DataFrame]:
     """The pairs of notice and sale that this batch completes. A resent notice counts once.
 
-    Earlier rows are read only within the range of the batch's ids, which skips most old files.
+    Earlier rows are read only near the ids they could match, which skips most old files.
     """
     is_new, is_notice = F.col("batch") == batch, F.col("is_notice") == 1
-    row_id, sale_id = F.col("_row_id"), F.when(~is_notice, F.col("_row_id"))
-    bounds = [bound(ids) for ids in (row_id, sale_id) for bound in (F.min, F.max)]
-    lowest, highest, lowest_sale, highest_sale = candidates.where(is_new).agg(*bounds).first()
-    nearby = candidates.where(row_id.between(lowest, highest))
+    near_new_sale = near_ids(candidates.where(is_new & ~is_notice))
+    nearby = candidates.where(near_new_sale | near_ids(candidates.where(is_new & is_notice)))
     sales = nearby.where(~is_notice).select(*_SALE, is_new.alias("new_sale"))
     first_seen = nearby.where(is_notice).groupBy(*_NOTICE).agg(F.every(is_new).alias("new_notice"))
-    open_notices = first_seen.where(F.col("new_notice") | row_id.between(lowest_sale, highest_sale))
-    with materialized(open_notices) as notices:
+    with materialized(first_seen.where(F.col("new_notice") | near_new_sale)) as notices:
         if fits_broadcast(notices):
             pairs = F.broadcast(notices).join(sales, "_row_id")
         else:

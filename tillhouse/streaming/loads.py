@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.cleaning import clean_sales, rejected_sales
 from tillhouse.operators.enrichment import enrich_sales
@@ -12,7 +11,7 @@ from tillhouse.plans.runs import side_by_side
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.csv_files import read_delivered_csv
 from tillhouse.sources.inputs import file_stream_reader
-from tillhouse.streaming.batches import append_once, for_each_batch
+from tillhouse.streaming.batches import StreamJob, append_once
 
 
 def _append_all(warehouse: Warehouse, outputs: dict[str, DataFrame], batch: int) -> None:
@@ -22,7 +21,7 @@ def _append_all(warehouse: Warehouse, outputs: dict[str, DataFrame], batch: int)
     side_by_side(warehouse.spark, append, outputs)
 
 
-def ingest_landing_files(warehouse: Warehouse, folder: str, **options: object) -> DataStreamWriter:
+def ingest_landing_files(warehouse: Warehouse, folder: str, **options: object) -> StreamJob:
     """Append the sales CSV files that land in ``folder`` to the raw sales, continuing their ids.
 
     Malformed lines are set aside as in a batch load. A file must be complete when it appears.
@@ -35,12 +34,10 @@ def ingest_landing_files(warehouse: Warehouse, folder: str, **options: object) -
         with sort_out_lines(arrived, SALES.fields, last_id) as (rows, malformed):
             _append_all(warehouse, {SALES.name: rows, SALES.malformed: malformed}, batch)
 
-    return for_each_batch(warehouse, "landing_files", lines, store)
+    return StreamJob(warehouse, "landing_files", lines, store)
 
 
-def enrich_arriving_sales(
-    warehouse: Warehouse, raw: DataFrame, catalog: DataFrame
-) -> DataStreamWriter:
+def enrich_arriving_sales(warehouse: Warehouse, raw: DataFrame, catalog: DataFrame) -> StreamJob:
     """Append each raw sale to ``sales_enriched``, with its id, or else to ``rejected_sales``."""
 
     def store(arrived: DataFrame, batch: int) -> None:
@@ -51,4 +48,4 @@ def enrich_arriving_sales(
         }
         _append_all(warehouse, outputs, batch)
 
-    return for_each_batch(warehouse, "sales_enriched", raw, store)
+    return StreamJob(warehouse, "sales_enriched", raw, store)

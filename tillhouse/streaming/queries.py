@@ -12,13 +12,12 @@ from tillhouse.operators.queries import sku_details_cleaned
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import read_input, stream_input
 from tillhouse.streaming import aggregates, corrections, loads
-from tillhouse.streaming.batches import catch_up
 
 
 def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched sales with their ids, appended as the raw sales arrive."""
     warehouse, raw = Warehouse.temporary(spark), stream_input(spark, data_dir, "sales_raw")
-    catch_up(loads.enrich_arriving_sales(warehouse, raw, sku_details_cleaned(spark, data_dir)))
+    loads.enrich_arriving_sales(warehouse, raw, sku_details_cleaned(spark, data_dir)).catch_up()
     return warehouse.read("sales_enriched").select(
         "_row_id", "sale_date", *PRODUCT_COLUMNS, *NORMALIZED_COLUMNS, *REVENUE_COLUMNS
     )
@@ -27,21 +26,21 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart, kept current as the raw sales arrive."""
     warehouse, raw = Warehouse.temporary(spark), stream_input(spark, data_dir, "sales_raw")
-    catch_up(aggregates.keep_daily_sales(warehouse, raw, sku_details_cleaned(spark, data_dir)))
+    aggregates.keep_daily_sales(warehouse, raw, sku_details_cleaned(spark, data_dir)).catch_up()
     return warehouse.read("daily_sales")
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which rule violations piled up in a city."""
     warehouse, raw = Warehouse.temporary(spark), stream_input(spark, data_dir, "sales_raw")
-    catch_up(aggregates.keep_anomaly_alerts(warehouse, raw))
+    aggregates.keep_anomaly_alerts(warehouse, raw).catch_up()
     return warehouse.read("anomaly_alerts").drop("sale_year")
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers of every trailing seven days."""
     warehouse, raw = Warehouse.temporary(spark), stream_input(spark, data_dir, "sales_raw")
-    catch_up(aggregates.keep_trending_products(warehouse, raw))
+    aggregates.keep_trending_products(warehouse, raw).catch_up()
     return warehouse.read("trending_products").drop("sale_year")
 
 
@@ -50,7 +49,7 @@ def stream_restated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, raw = Warehouse.temporary(spark), read_input(spark, data_dir, "sales_raw")
     catalog = sku_details_cleaned(spark, data_dir)
     updates = stream_input(spark, data_dir, "sales_updates")
-    catch_up(corrections.keep_restated_revenue(warehouse, raw, catalog, updates))
+    corrections.keep_restated_revenue(warehouse, raw, catalog, updates).catch_up()
     return warehouse.read("restated_revenue")
 
 
@@ -58,5 +57,5 @@ def stream_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return notices that came within thirty days of their sale."""
     warehouse, raw = Warehouse.temporary(spark), stream_input(spark, data_dir, "sales_raw")
     updates = stream_input(spark, data_dir, "sales_updates")
-    catch_up(corrections.match_returns(warehouse, raw, updates))
+    corrections.match_returns(warehouse, raw, updates).catch_up()
     return warehouse.read("return_matches")
