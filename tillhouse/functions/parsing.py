@@ -17,13 +17,14 @@ PRICE = "decimal(10,2)"
 _YEAR = r"((?!0000)\d{4})"
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 
-# Accepted date forms, each with the order that turns its groups into year-month-day.
-_DATE_FORMS = {
-    rf"{_YEAR}-(\d\d?)-(\d\d?)(?: {_TIME})?": "$1-$2-$3",
-    rf"{_YEAR}/(\d\d?)/(\d\d?)": "$1-$2-$3",
-    rf"{_YEAR}(\d\d)(\d\d)": "$1-$2-$3",
-    rf"(\d\d?)/(\d\d?)/{_YEAR}": "$3-$1-$2",
-}
+# The accepted date forms. Each has three groups, and the groups of the other forms stay empty.
+_DATE_FORMS = (
+    rf"{_YEAR}-(\d\d?)-(\d\d?)(?: {_TIME})?",
+    rf"{_YEAR}/(\d\d?)/(\d\d?)",
+    rf"{_YEAR}(\d\d)(\d\d)",
+    rf"(\d\d?)/(\d\d?)/{_YEAR}",
+)
+_YEAR_MONTH_DAY = "$1$4$7$12-$2$5$8$10-$3$6$9$11"
 _DAY_ENDINGS = [f"-{day:02d}" for day in range(1, 32)]
 
 
@@ -40,14 +41,10 @@ def parse_date(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """The day written as yyyy-M-d (with or without H:m:s), yyyy/M/d, yyyyMMdd or M/d/yyyy."""
     # Nearly all dates are plain yyyy-MM-dd, which is recognised without a regular expression.
     plain = (text >= "1") & (F.instr(text, "-") == 5) & F.substr(text, F.lit(8)).isin(_DAY_ENDINGS)
-    year_month_day = F.when(plain, text)
-    for form, order in _DATE_FORMS.items():
-        pattern = _padded(form)
-        year_month_day = year_month_day.when(
-            text.rlike(pattern), F.regexp_replace(text, pattern, order)
-        )
+    form_or_junk = f"{_padded('|'.join(_DATE_FORMS))}|(?s).+"
+    rewritten = F.regexp_replace(text, form_or_junk, _YEAR_MONTH_DAY)
     others = (F.try_to_date(F.trim(text), pattern) for pattern in extra_formats)
-    return F.coalesce(year_month_day.try_cast("date"), *others)
+    return F.coalesce(F.when(plain, text).otherwise(rewritten).try_cast("date"), *others)
 
 
 def parse_price(text: Column) -> Column:

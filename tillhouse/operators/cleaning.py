@@ -100,9 +100,11 @@ def clean_catalog(
 
 
 def _with_sale_date(raw: DataFrame, rules: Rules) -> DataFrame:
-    # The optimizer copies a plain column's expression into each filter on it, which would parse
-    # every date twice. It does not look through a generator.
-    return raw.withColumn("sale_date", F.explode(F.array(_sale_date(rules))))
+    # Exploding a one-element array changes no row, but filters are not pushed below it, so each
+    # date is parsed once and not again in every filter. It also ends a generated Java method, which
+    # keeps the parsing before it and a join after it small enough for the JVM to optimize.
+    parsed = raw.withColumn("sale_date", _sale_date(rules))
+    return parsed.withColumn("sale_date", F.explode(F.array("sale_date")))
 
 
 def valid_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -110,9 +112,8 @@ def valid_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Nothing else drops a sale, so that a bad city or payment code never understates revenue.
     """
-    dated = _with_sale_date(raw.where(F.col("sku").isNotNull()), rules)
-    valid = dated.where(F.col("sale_date").isNotNull())
-    return valid.withColumn("sku", labels.normalize_sku(F.col("sku")))
+    coded = raw.where("sku IS NOT NULL").withColumn("sku", labels.normalize_sku(F.col("sku")))
+    return _with_sale_date(coded, rules).where("sale_date IS NOT NULL")
 
 
 def rejected_sales(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -146,5 +147,5 @@ def clean_sales(
 
     Flagged sales stay, and equal rows are separate sales. ``carry`` names input columns to keep.
     """
-    sales = with_calendar(normalize_sales(valid_sales(raw, rules), rules), rules)
+    sales = with_calendar(valid_sales(normalize_sales(raw, rules), rules), rules)
     return sales.withColumns(_anomaly_flags(rules)).selectExpr(*CLEANED_COLUMNS, *carry)

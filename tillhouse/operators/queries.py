@@ -26,8 +26,8 @@ def sale_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid sale's channel, city and payment labels, flags and numeric charge."""
-    valid = cleaning.valid_sales(read_input(spark, data_dir, "sales_raw"))
-    return cleaning.normalize_sales(valid).select("_row_id", *cleaning.NORMALIZED_COLUMNS)
+    normalized = cleaning.normalize_sales(read_input(spark, data_dir, "sales_raw"))
+    return cleaning.valid_sales(normalized).select("_row_id", *cleaning.NORMALIZED_COLUMNS)
 
 
 def sales_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
