@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
     session = build_session(
         local_cores=4,
         settings={
-            "spark.driver.memory": "6g",
-            "spark.log.level": "ERROR",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.execution.arrow.pyspark.enabled": "true",
         },

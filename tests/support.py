@@ -6,12 +6,13 @@ import importlib
 import inspect
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.runs import side_by_side
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.tables import Version
 
@@ -91,3 +92,16 @@ def crashing(warehouse: Warehouse, table: str, published: bool = False) -> Wareh
 
     doomed.table(table).publish = crash
     return doomed
+
+
+def check_each(spark: SparkSession, check: Callable[..., None], cases: Iterable[tuple]) -> None:
+    """Run independent cases at the same time, since each mostly waits for small Spark jobs."""
+
+    def run(case: tuple) -> None:
+        try:
+            check(*case)
+        except BaseException as error:
+            error.add_note(f"case: {case}")
+            raise
+
+    side_by_side(spark, run, cases)

@@ -2,9 +2,8 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, query_functions
+from tests.support import assert_matches_sql, check_each, query_functions
 from tillhouse.expected_sql import expected_sql
-from tillhouse.plans.runs import side_by_side
 
 QUERIES = query_functions("operators", "quality", "reports", "models", "plans", "streaming")
 
@@ -31,7 +30,7 @@ def test_query_matches_its_sql(spark, name, small_dir, odd_dir, empty_dir):
     def compare(data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
 
-    side_by_side(spark, compare, [small_dir, odd_dir, empty_dir])
+    check_each(spark, compare, [(small_dir,), (odd_dir,), (empty_dir,)])
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"bronze_load", "approx_raw_profile"}))

@@ -1,17 +1,19 @@
 """Updates give the same tables in any batches, in any order, and across stops."""
 
+import itertools
 import random
 from datetime import date, datetime
 
 import pytest
 
 from tests.builders import CATALOG, frame, odd_tables, product, products, sale
-from tests.support import Stopped, assert_matches_sql, bag, crashing, values
+from tests.support import Stopped, assert_matches_sql, bag, check_each, crashing, values
 from tillhouse.expected_sql import expected_sql
 from tillhouse.operators.queries import sku_details_cleaned
 from tillhouse.operators.versions import IdBlocks, near_ids
 from tillhouse.plans import catalog, corrections
 from tillhouse.plans.corrections import IncrementalDailyMart
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.schemas import SALES_FIELDS
 
@@ -66,27 +68,19 @@ def test_the_number_of_id_blocks_is_bounded(rows):
     assert blocks.count <= 2056 and blocks.count << blocks.bits >= 2 * rows
 
 
-@pytest.mark.parametrize(
-    "stop_at, published",
-    [
-        ("last_sale_changes", False),
-        ("last_sale_changes", True),
-        ("daily_totals", False),
-        ("daily_totals", True),
-        ("daily_sales", False),
-        ("updated_sales", False),
-    ],
-)
-def test_the_daily_mart_equals_a_rebuild_wherever_an_update_stops(
-    warehouse, odd_dir, batches, stop_at, published
-):
-    odd_mart(warehouse, odd_dir).start()
-    with pytest.raises(Stopped):
-        odd_mart(crashing(warehouse, stop_at, published), odd_dir).apply(batches[0])
-    for batch in (batches[2].unionByName(batches[1]), batches[0]):
-        odd_mart(warehouse, odd_dir).apply(batch)
-    mart = warehouse.read("daily_sales")
-    assert_matches_sql(mart, expected_sql("daily_sales_incremental"), odd_dir)
+def test_the_daily_mart_equals_a_rebuild_wherever_an_update_stops(spark, odd_dir, batches):
+    def check(stop_at: str, published: bool) -> None:
+        warehouse = Warehouse.temporary(spark)
+        odd_mart(warehouse, odd_dir).start()
+        with pytest.raises(Stopped):
+            odd_mart(crashing(warehouse, stop_at, published), odd_dir).apply(batches[0])
+        for batch in (batches[2].unionByName(batches[1]), batches[0]):
+            odd_mart(warehouse, odd_dir).apply(batch)
+        mart = warehouse.read("daily_sales")
+        assert_matches_sql(mart, expected_sql("daily_sales_incremental"), odd_dir)
+
+    tables = ["last_sale_changes", "daily_totals", "daily_sales", "updated_sales"]
+    check_each(spark, check, itertools.product(tables, [False, True]))
 
 
 def test_corrections_move_void_repair_and_empty_groups(spark, warehouse):

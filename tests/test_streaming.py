@@ -1,5 +1,6 @@
 """Arrival order, batch sizes and restarts do not change what a stream stores."""
 
+import itertools
 import os
 import random
 
@@ -7,22 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import add_file, odd_tables, products, sale
-from tests.support import assert_matches_sql, connect, crashing, values
+from tests.support import assert_matches_sql, check_each, connect, crashing, values
 from tillhouse.expected_sql import expected_sql
 from tillhouse.operators.queries import sku_details_cleaned
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import read_input, stream_input
 from tillhouse.streaming import aggregates, corrections, loads
 
-# Each stream's statement, the table it keeps, and the table at which one run crashes.
-STREAMS = [
-    ("stream_silver_load", "sales_enriched", "rejected_sales"),
-    ("stream_daily_sales", "daily_sales", "daily_sales"),
-    ("stream_anomaly_alerts", "anomaly_alerts", "anomaly_alerts"),
-    ("stream_trending_products", "trending_products", "product_days"),
-    ("stream_restated_revenue", "restated_revenue", "daily_totals"),
-    ("stream_return_matching", "return_matches", "return_candidates"),
-    ("stream_return_matching", "return_matches", "return_matches"),
-]
+# Each stream's statement, and the tables it writes, of which the first holds its result.
+STREAMS = {
+    "stream_silver_load": ["sales_enriched", "rejected_sales"],
+    "stream_daily_sales": ["daily_sales"],
+    "stream_anomaly_alerts": ["anomaly_alerts"],
+    "stream_trending_products": ["trending_products", "product_days"],
+    "stream_restated_revenue": ["restated_revenue", "daily_totals"],
+    "stream_return_matching": ["return_matches", "return_candidates"],
+}
 
 
 def job(table: str, warehouse, arriving: str, odd_dir: str):
@@ -46,32 +47,34 @@ def job(table: str, warehouse, arriving: str, odd_dir: str):
             return corrections.match_returns(warehouse, sales, updates)
 
 
-@pytest.mark.parametrize("published", [False, True])
-@pytest.mark.parametrize("statement, table, stop_at", STREAMS)
-def test_a_stream_survives_shuffled_arrivals_and_a_crash(
-    warehouse, odd_dir, tmp_path, statement, table, stop_at, published
-):
-    tables = {name: odd_tables()[name] for name in ("sales_raw", "sales_updates")}
-    for rows in tables.values():
-        random.Random(published).shuffle(rows)
+@pytest.mark.parametrize("statement", STREAMS)
+def test_a_stream_survives_shuffled_arrivals_and_a_crash(spark, odd_dir, tmp_path, statement):
+    table, expected = STREAMS[statement][0], expected_sql(statement)
 
-    def arrive(part: int) -> str:
-        for name, rows in tables.items():
-            add_file(tmp_path / "arriving", name, rows[part::3])
-        return str(tmp_path / "arriving")
+    def check(stop_at: str, published: bool) -> None:
+        warehouse, arriving = Warehouse.temporary(spark), tmp_path / f"{stop_at}-{published}"
+        tables = {name: odd_tables()[name] for name in ("sales_raw", "sales_updates")}
+        for rows in tables.values():
+            random.Random(arriving.name).shuffle(rows)
 
-    job(table, warehouse, arrive(0), odd_dir).catch_up()
-    with pytest.raises(StreamingQueryException, match="Stopped"):
-        job(table, crashing(warehouse, stop_at, published), arrive(1), odd_dir).catch_up()
-    job(table, warehouse, arrive(2), odd_dir).catch_up()
-
-    expected = expected_sql(statement)
-    stored = warehouse.read(table).select(*connect(odd_dir).sql(expected).columns)
-    assert not stored.isEmpty()
-    assert_matches_sql(stored, expected, odd_dir)
-    if table == "sales_enriched":
-        rejected = warehouse.read("rejected_sales")
-        assert_matches_sql(rejected, expected_sql("rejected_sales"), odd_dir)
+        def arrive(part: int) -> str:
+            for name, rows in tables.items():
+                add_file(arriving, name, rows[part::3])
+            return str(arriving)
+
+        job(table, warehouse, arrive(0), odd_dir).catch_up()
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            job(table, crashing(warehouse, stop_at, published), arrive(1), odd_dir).catch_up()
+        job(table, warehouse, arrive(2), odd_dir).catch_up()
+
+        stored = warehouse.read(table).select(*connect(odd_dir).sql(expected).columns)
+        assert not stored.isEmpty()
+        assert_matches_sql(stored, expected, odd_dir)
+        if table == "sales_enriched":
+            rejected = warehouse.read("rejected_sales")
+            assert_matches_sql(rejected, expected_sql("rejected_sales"), odd_dir)
+
+    check_each(spark, check, itertools.product(STREAMS[statement], [False, True]))
 
 
 def test_an_alert_is_withdrawn_when_late_sales_dilute_it(spark, warehouse, tmp_path):

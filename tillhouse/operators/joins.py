@@ -18,6 +18,9 @@ ROWS_PER_TASK = 4_000_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows.
 _HOT_KEYS = 10_000
 
+# A stream cannot be counted in advance, so each of its keys is cut into this many slices.
+_STREAM_SLICES = 32
+
 
 def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     """Whether the table's files are within ``max_bytes``, by default the ``BROADCAST_LIMIT``.
@@ -38,13 +41,10 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which no task gets all the facts of a hot key.
 
-    A lookup that fits is broadcast, and the facts are not shuffled at all. Otherwise the join is
-    salted. A stream needs no salt, since the size of its batches bounds every key.
+    A lookup that fits is broadcast, and the facts are not shuffled at all. Any other is salted.
     """
     if fits_broadcast(lookup, max_broadcast_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    if facts.isStreaming:
-        return facts.join(lookup, list(keys), how)
     return salted_join(facts, lookup, keys, how)
 
 
@@ -61,14 +61,14 @@ def salted_join(
     input partition and not from chance, so a retried task sends every row to the same place.
     """
     keys = list(keys)
-    sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_slices"))
-    hot = F.broadcast(
-        materialize(sizes.where(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(_HOT_KEYS))
-    )
-    slices = F.coalesce("_slices", F.lit(1))
-    sliced = facts.join(hot, keys, "left").withColumn("_slice", F.spark_partition_id() % slices)
-    repeated = lookup.join(hot, keys, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
+    if facts.isStreaming:
+        slices = F.lit(_STREAM_SLICES)
+    else:
+        sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_slices"))
+        hot = materialize(sizes.where("_slices > 1").orderBy(F.desc("_slices")).limit(_HOT_KEYS))
+        facts, lookup = (side.join(F.broadcast(hot), keys, "left") for side in (facts, lookup))
+        slices = F.coalesce("_slices", F.lit(1))
+    sliced = facts.withColumn("_slice", F.spark_partition_id() % slices)
+    repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     joined = sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how)
     return joined.drop("_slice")

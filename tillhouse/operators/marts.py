@@ -190,8 +190,3 @@ MARTS = {
     "city_performance": city_performance,
     "event_return_analysis": event_return_analysis,
 }
-
-
-def mart_transactions(mart: DataFrame) -> Column:
-    """The sum of the column in which this mart counts its sales."""
-    return F.sum("transactions" if "transactions" in mart.columns else "total_transactions")

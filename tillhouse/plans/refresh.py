@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY
-from tillhouse.operators.marts import MARTS, mart_transactions
+from tillhouse.operators.marts import MARTS
 from tillhouse.plans.bronze import CATALOG, SALES, Source, load_bronze
 from tillhouse.plans.gold import load_gold
 from tillhouse.plans.runs import Run, TableLoad
@@ -54,20 +54,20 @@ def describe_tables(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     def describe(name: str) -> DataFrame:
         table = warehouse.read(name)
 
-        def column(wanted: str, kind: str) -> Column:
-            return F.col(wanted) if wanted in table.columns else F.lit(None).cast(kind)
+        def figure(aggregate: Callable[[str], Column], kind: str, *columns: str) -> Column:
+            present = [column for column in columns if column in table.columns]
+            return (aggregate(present[0]) if present else F.lit(None)).cast(kind)
 
-        transactions = mart_transactions(table) if name in MARTS else F.lit(None).cast("long")
         return table.agg(
             F.lit(LAYER_OF.get(name, "silver")).alias("layer"),
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.count_distinct(column("sku", "string")).alias("distinct_skus"),
-            F.min(column("sale_date", "date")).alias("first_date"),
-            F.max(column("sale_date", "date")).alias("last_date"),
-            transactions.alias("transactions"),
-            F.sum(column("total_revenue", MONEY)).cast(MONEY).alias("total_revenue"),
-            F.max(column("return_rate_pct", "double")).alias("max_return_rate_pct"),
+            figure(F.count_distinct, "long", "sku").alias("distinct_skus"),
+            figure(F.min, "date", "sale_date").alias("first_date"),
+            figure(F.max, "date", "sale_date").alias("last_date"),
+            figure(F.sum, "long", "transactions", "total_transactions").alias("transactions"),
+            figure(F.sum, MONEY, "total_revenue").alias("total_revenue"),
+            figure(F.max, "double", "return_rate_pct").alias("max_return_rate_pct"),
         )
 
     return reduce(DataFrame.unionByName, map(describe, names))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import MONEY, money_sum, or_zero
-from tillhouse.operators.marts import MARTS, mart_transactions
+from tillhouse.operators.marts import MARTS
 from tillhouse.operators.ranking import preview_top_n
 
 
@@ -37,8 +37,8 @@ def layer_reconciliation(
         enriched.agg(*figures("sales_enriched", "sales_cleaned", rows, money_sum("total_revenue"))),
     ]
     for name, mart in zip(MARTS, marts, strict=True):
-        sales, revenue = mart_transactions(mart), F.sum("total_revenue")
-        totals.append(mart.agg(*figures(name, "sales_enriched", sales, revenue)))
+        sales = F.sum("transactions" if "transactions" in mart.columns else "total_transactions")
+        totals.append(mart.agg(*figures(name, "sales_enriched", sales, F.sum("total_revenue"))))
 
     entry = F.struct("table_name", F.struct("transactions", "total_revenue"))
     by_name = F.map_from_entries(F.collect_list(entry).over(Window.partitionBy()))

@@ -26,6 +26,8 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
+                "spark.driver.memory": f"{local_cores + 2}g",
+                "spark.log.level": "ERROR",
                 "spark.ui.enabled": "false",
                 "spark.ui.showConsoleProgress": "false",
                 "spark.sql.shuffle.partitions": str(local_cores),

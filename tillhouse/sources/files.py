@@ -24,6 +24,10 @@ class Folder:
     def _at(self, *names: str):
         return self._hadoop_path(join(self.path, *names))
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same in every session."""
+        return self._fs.makeQualified(self._at()).toString()
+
     def create(self) -> None:
         """Make the folder and its parents, if they are missing."""
         self._fs.mkdirs(self._at())
@@ -68,6 +72,7 @@ class OwnFolder(Folder):
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._fs.delete(self._at(), True)
+        self._fs.cancelDeleteOnExit(self._at())
 
     def remove_on_exit(self) -> None:
         """Make the folder now and remove it when the Spark application ends."""

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillhouse.sources.files import Folder, OwnFolder, join
 from tillhouse.sources.scratch import materialized
 
-_WRITE = "_write"
+_WRITE = "write"
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ class StoredTable:
 
     def select_statement(self) -> str:
         """SQL that reads the current rows straight from their files, to define a lasting view."""
-        fields = self.read().schema.fields
+        fields, uri = self.read().schema.fields, Folder(self.spark, self.path).uri()
         partitions: dict[str, list[str]] = {}
         for folder in self.version().folders:
             write, _, condition = folder.partition("/")
@@ -117,7 +117,7 @@ class StoredTable:
             return f"SELECT {', '.join(nulls)} WHERE false"
         return " UNION ALL ".join(
             f"SELECT {', '.join(field.name for field in fields)}"
-            f" FROM parquet.`{join(self.path, write)}` WHERE {' OR '.join(conditions)}"
+            f" FROM parquet.`{join(uri, write)}` WHERE {' OR '.join(conditions)}"
             for write, conditions in partitions.items()
         )
 

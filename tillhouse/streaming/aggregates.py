@@ -23,7 +23,10 @@ STATE_PARTITIONS = 16
 
 
 def keep_daily_sales(warehouse: Warehouse, raw: DataFrame, catalog: DataFrame) -> StreamJob:
-    """Keep the ``daily_sales`` mart current, revising past days when late sales come in."""
+    """Keep the ``daily_sales`` mart current, revising past days when late sales come in.
+
+    The stream's totals replace the stored ones, so it must carry all sales of the days it covers.
+    """
     mart = daily_sales(enrich_sales(clean_sales(raw, warehouse.rules), catalog))
 
     def store(changed: DataFrame, batch: int) -> None:
