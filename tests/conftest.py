@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     session = build_session(
         local_cores=4,
         settings={
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[4,2]",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.execution.arrow.pyspark.enabled": "true",
         },

@@ -32,6 +32,9 @@ def test_every_report_can_be_delivered_from_a_loaded_warehouse(run, warehouse, o
     assert len(run("export").splitlines()) == 4
     assert "rejected_sales" in run("status")
     assert "In-Store" in run("report", "channel_distribution")
+    one_day = run("report", "monthly_trend", "--days", "2020-02-25", "2020-02-25")
+    assert "Feb 2020" in one_day and "Mar 2020" not in one_day
+    run("report", "raw_profile", "--days", "2020-02-25", "2020-02-25", status=1)
     assert "2020-02-25" in run("preview", "daily_sales", "--order-by", "sale_date")
     assert "Čerín" in run("sql", "SELECT DISTINCT city FROM anomalies")
     assert "silver/sales_enriched/" in run("stale")

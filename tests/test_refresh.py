@@ -1,6 +1,7 @@
 """The layer loads, from real files to delivered reports. All lines are made up for the test."""
 
 import logging
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tests.support import Stopped, assert_matches_sql, bag, crashing, values
 from tillhouse.expected_sql import expected_sql
 from tillhouse.operators.audit import audit_columns
 from tillhouse.operators.marts import MARTS
+from tillhouse.operators.queries import sales_enriched
 from tillhouse.plans import delivery, queries, silver
 from tillhouse.plans.bronze import CsvFiles, StagedTable
 from tillhouse.plans.refresh import REFRESHED_TABLES, describe_tables, refresh
@@ -189,11 +191,17 @@ def test_a_second_export_replaces_the_first_and_loses_nothing(built):
         assert bag(table.read()) == bag(built.read(name))
 
 
-def test_a_year_filter_reads_only_that_years_files(built):
-    enriched = built.read("sales_enriched")
-    files = enriched.where("sale_year = 2020").select("_metadata.file_path").distinct()
-    assert all("/sale_year=2020/" in path for path in values(files, "file_path"))
-    assert 0 < files.count() < len(enriched.inputFiles())
+def test_a_date_filter_skips_the_other_dates_of_a_clustered_table(warehouse, data_dir, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 24)
+    enriched, week = sales_enriched(warehouse.spark, data_dir), (date(2024, 3, 1), date(2024, 3, 7))
+    stored = silver.cluster_enriched(warehouse, enriched)
+    found = warehouse.read_days("sales_enriched", *week)
+    assert found.dtypes == enriched.dtypes
+    assert bag(found) == bag(enriched.where(F.col("sale_date").between(*week)))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numPartitions").value() == 1
+    assert 0 < scan.longMetric("numOutputRows").value() < stored / 10
 
 
 def test_published_views_go_by_layer_and_name(built, spark):

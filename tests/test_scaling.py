@@ -6,10 +6,12 @@ from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, query_functions
+from tests.support import assert_matches_sql, bag, query_functions, values
 from tillhouse.expected_sql import expected_sql
+from tillhouse.operators.audit import audit_columns
 from tillhouse.operators.joins import BROADCAST_LIMIT, fits_broadcast, salted_join
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -91,6 +93,20 @@ def test_a_salted_join_spreads_a_hot_key_over_many_tasks(skewed, configure):
     assert len({task for key, task in placed if key == 7}) >= 10
 
 
+def test_retried_tasks_lose_and_double_no_row_or_id(spark, warehouse):
+    @F.udf("long", useArrow=False)
+    def lost_midway(row_id: int) -> int:
+        if row_id % 5000 == 0 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is gone")
+        return row_id
+
+    table = warehouse.table("sales_raw")
+    with audit_columns(materialize(spark.range(0, 40_000, 1, 3)), ["id"], F.lit("a.csv")) as rows:
+        assert table.replace(rows.withColumn("_row_id", lost_midway("_row_id"))) == 40_000
+    ids, row_ids = zip(*values(table.read(), "id", "_row_id"))
+    assert (sorted(ids), sorted(row_ids)) == (list(range(40_000)), list(range(1, 40_001)))
+
+
 def test_scratch_files_go_to_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(0, 1, 1, 1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -36,6 +36,7 @@ def test_an_empty_table_differs_from_a_missing_one(table, rows):
         table.read()
     assert table.replace(rows()) == 0
     assert (table.read().columns, table.read().count()) == (["year", "key", "amount"], 0)
+    assert table.spark.sql(table.select_statement()).dtypes == table.read().dtypes
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, rows):
@@ -71,7 +72,7 @@ def test_a_job_removes_its_own_old_versions_and_nothing_else(spark, table, rows)
     (earlier,) = table.folders()
     stranger = Path(table.path, "notes.txt")
     stranger.write_text("not ours")
-    later = StoredTable(spark, table.path, BY_YEAR)
+    later = StoredTable(spark, table.path, BY_YEAR, grace_seconds=0)
     for amount in range(6):
         before = later.read()
         later.replace(rows((2023, "later job", amount)))
@@ -81,6 +82,14 @@ def test_a_job_removes_its_own_old_versions_and_nothing_else(spark, table, rows)
     assert len(later.stale_folders()) == 2
 
 
+def test_a_slow_reader_keeps_its_version_while_the_table_moves_on(table, rows):
+    table.replace(rows((2023, "a", 0)))
+    reader = table.read()
+    for amount in range(1, 4):
+        table.replace(rows((2023, "a", amount)))
+    assert values(reader, "amount") == [0]
+
+
 def test_two_jobs_cannot_publish_the_same_version(table, rows):
     table.replace(rows((2023, "a", 1)))
     with pytest.raises(FileExistsError):

@@ -6,6 +6,7 @@ import argparse
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -80,7 +81,7 @@ def _export(warehouse: Warehouse, args: Arguments) -> None:
 
 def _report(warehouse: Warehouse, args: Arguments) -> None:
     """Print one report, check or forecast."""
-    _show(REPORTS[args.name].run(warehouse), args)
+    _show(REPORTS[args.name].run(warehouse, args.days), args)
 
 
 def _preview(warehouse: Warehouse, args: Arguments) -> None:
@@ -218,7 +219,11 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--resume", action="store_true", help="finish the last run")
 
     command(_deliver).add_argument("--reports", nargs="+", choices=REPORTS, metavar="NAME")
-    command(_report, rows=100).add_argument("name", choices=REPORTS)
+    report = command(_report, rows=100)
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}\n    {entry.summary()}" for name, entry in REPORTS.items())
+    report.add_argument("name", choices=REPORTS, metavar="NAME")
+    report.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     preview = command(_preview, rows=10)
     preview.add_argument("table", choices=[*LAYER_OF, "anomalies"])
     preview.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -30,10 +31,16 @@ class Report:
     tables: Sequence[str]
     needs_rules: bool = False
 
-    def run(self, warehouse: Warehouse) -> DataFrame:
-        """The report on the warehouse's current tables."""
+    def run(self, warehouse: Warehouse, days: Sequence[date] | None = None) -> DataFrame:
+        """The report on the current tables, or only on the sales from a first to a last day."""
+        main, *others = self.tables
+        rows = warehouse.read_days(main, *days) if days else warehouse.read(main)
         options = {"rules": warehouse.rules} if self.needs_rules else {}
-        return self.build(*map(warehouse.read, self.tables), **options)
+        return self.build(rows, *map(warehouse.read, others), **options)
+
+    def summary(self) -> str:
+        """One line on what the report shows."""
+        return self.build.__doc__.splitlines()[0].replace("``", "")
 
 
 _RAW, _CLEANED, _ENRICHED = ["sales_raw"], ["sales_cleaned"], ["sales_enriched"]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.quality.violations import ANOMALIES_SQL, anomalies
 from tillhouse.rules import DEFAULT_RULES, Rules
@@ -93,6 +96,15 @@ class Warehouse:
             return anomalies(self.read("sales_cleaned"))
         return self.table(name).read()
 
+    def read_days(self, name: str, first: date, last: date) -> DataFrame:
+        """The rows sold from ``first`` to ``last``. Other years' files are not even opened."""
+        rows = self.read(name)
+        if "sale_date" not in rows.columns:
+            raise ValueError(f"{name} has no sale dates to filter on")
+        if "sale_year" in rows.columns:
+            rows = rows.where(F.col("sale_year").between(first.year, last.year))
+        return rows.where(F.col("sale_date").between(first, last))
+
     def stored_names(self) -> list[str]:
         """Everything that can be read now."""
         names = [name for name in LAYER_OF if self.table(name).exists()]

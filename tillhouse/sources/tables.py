@@ -9,6 +9,7 @@ write. One job writes a table at a time.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -62,13 +63,20 @@ class Version:
 
 
 class StoredTable:
-    """Read and change the table at ``path``. Each change returns the number of rows it wrote."""
+    """Read and change the table at ``path``. Each change returns the number of rows it wrote.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
+    So that a long-running stream does not pile up versions, the writes made through this object are
+    removed once they have been out of use for ``grace_seconds``. No other files are ever removed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout = Layout(), grace_seconds: int = 3600
+    ) -> None:
         self.spark, self.path, self.layout = spark, path, layout
+        self._grace_seconds = grace_seconds
         self._versions = Folder(spark, join(path, "_versions"))
         self._seen = Version()
-        self._own_writes: list[OwnFolder] = []
+        self._last_used: dict[OwnFolder, float] = {}
 
     def version(self) -> Version:
         """The current version, which has number 0 until the first write is finished."""
@@ -107,18 +115,17 @@ class StoredTable:
 
     def select_statement(self) -> str:
         """SQL that reads the current rows straight from their files, to define a lasting view."""
-        fields, uri = self.read().schema.fields, Folder(self.spark, self.path).uri()
-        partitions: dict[str, list[str]] = {}
+        types, uri = dict(self.read().dtypes), Folder(self.spark, self.path).uri()
+        conditions: dict[str, list[str]] = {}
         for folder in self.version().folders:
-            write, _, condition = folder.partition("/")
-            partitions.setdefault(write, []).append(condition or "true")
-        if not partitions:
-            nulls = (f"NULL::{field.dataType.simpleString()} AS {field.name}" for field in fields)
-            return f"SELECT {', '.join(nulls)} WHERE false"
+            write, _, partition = folder.partition("/")
+            conditions.setdefault(join(uri, write), []).append(partition or "true")
+        if not conditions:
+            nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in types.items())
+            return f"SELECT {nulls} WHERE false"
         return " UNION ALL ".join(
-            f"SELECT {', '.join(field.name for field in fields)}"
-            f" FROM parquet.`{join(uri, write)}` WHERE {' OR '.join(conditions)}"
-            for write, conditions in partitions.items()
+            f"SELECT {', '.join(types)} FROM parquet.`{write}` WHERE {' OR '.join(partitions)}"
+            for write, partitions in conditions.items()
         )
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
@@ -191,8 +198,8 @@ class StoredTable:
         count, schema = written.get["rows"], rows.schema.jsonValue()
         folders = [*kept.folders, *self._folders_of(target.name)]
         self.publish(Version(number, schema, folders, kept.notes, kept.rows_written + count))
-        self._own_writes.append(target)
-        self._drop_own_writes(except_for=_writes_of([*folders, *current.folders]))
+        self._last_used[target] = time.monotonic()
+        self._expire_own_writes(in_use=_writes_of([*folders, *current.folders]))
         return count
 
     def _folders_of(self, write: str) -> list[str]:
@@ -201,11 +208,14 @@ class StoredTable:
         names = Folder(self.spark, join(self.path, write)).names()
         return [join(write, name) for name in names if name.startswith(self.layout.partition_by)]
 
-    def _drop_own_writes(self, except_for: Collection[str]) -> None:
-        """Keep a long-running job from piling up versions. Other jobs' files are never removed."""
-        for write in [write for write in self._own_writes if write.name not in except_for]:
-            write.remove()
-            self._own_writes.remove(write)
+    def _expire_own_writes(self, in_use: Collection[str]) -> None:
+        now = time.monotonic()
+        for write, last_used in list(self._last_used.items()):
+            if write.name in in_use:
+                self._last_used[write] = now
+            elif now - last_used >= self._grace_seconds:
+                write.remove()
+                del self._last_used[write]
 
 
 def _writes_of(folders: Collection[str]) -> set[str]:
