@@ -51,6 +51,7 @@ def test_updates_reach_the_mart_either_way(run, warehouse, odd_dir):
     run("merge-sales", odd_dir, "--raw", odd_dir)
     run("refresh", "--raw", odd_dir, "--layers", "silver", "gold", "--merged")
     assert_mart_is_updated()
+    run("update-mart", odd_dir, "--raw", odd_dir, status=1)
 
 
 def test_a_stream_runs_until_it_has_caught_up(run, warehouse, odd_dir):

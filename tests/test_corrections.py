@@ -86,8 +86,6 @@ def test_the_daily_mart_equals_a_rebuild_wherever_an_update_stops(spark, odd_dir
 def test_corrections_move_void_repair_and_empty_groups(spark, warehouse):
     raw = [sale(day) for day in ("2022-01-01", "2024-03-01", "2024-03-02", "junk", "2024-03-05")]
     mart = IncrementalDailyMart(warehouse, frame(spark, "sales_raw", raw), products(spark))
-    with pytest.raises(RuntimeError):
-        mart.apply(frame(spark, "sales_updates", []))
     mart.start()
     (untouched,) = [f for f in warehouse.table("daily_sales").folders() if f.endswith("=2022")]
     updates = [
@@ -107,6 +105,24 @@ def test_corrections_move_void_repair_and_empty_groups(spark, warehouse):
     assert untouched in warehouse.table("daily_sales").folders()
 
 
+def test_updates_are_refused_when_the_mart_rests_on_other_sales_or_prices(spark, warehouse):
+    def mart(sales: int, listed: list[dict] = CATALOG) -> IncrementalDailyMart:
+        raw = frame(spark, "sales_raw", [sale()] * sales)
+        return IncrementalDailyMart(warehouse, raw, products(spark, listed))
+
+    def assert_refused(job: IncrementalDailyMart) -> None:
+        with pytest.raises(ValueError, match="not started"):
+            job.apply(frame(spark, "sales_updates", [sale(_row_id=1, return_flag="1")]))
+
+    assert_refused(mart(1))
+    mart(1).start()
+    assert_refused(mart(2))
+    assert_refused(mart(1, [product("SKU0001", "Wall plug", "3,100"), *CATALOG[1:]]))
+    warehouse.table("daily_sales").replace(warehouse.read("daily_sales"))
+    assert_refused(mart(1))
+    assert values(warehouse.read("daily_sales"), "total_revenue") == [3499]
+
+
 def test_only_a_newer_notice_changes_the_catalog(spark, warehouse):
     def listed(month: int | None, entry: dict) -> dict:
         return entry | {"_loaded_at": month and datetime(2024, month, 1)}

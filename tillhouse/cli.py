@@ -144,7 +144,7 @@ def _update_mart(warehouse: Warehouse, args: Arguments) -> None:
     """Apply a data folder's sales_updates to the stored daily mart."""
     raw, products = _raw(warehouse, args)("sales_raw"), warehouse.read("sku_details_cleaned")
     mart = corrections.IncrementalDailyMart(warehouse, raw, products)
-    if args.start or not mart.started():
+    if args.start or not warehouse.table("daily_totals").exists():
         mart.start()
     mart.apply(read_input(warehouse.spark, args.folder, "sales_updates"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_from_number, month_number
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.functions.windows import group_total
-from tillhouse.models.smoothing import SERIES, TOTAL, fill_months, smoothed_forecasts
+from tillhouse.models.smoothing import CHOICES, SERIES, TOTAL, fill_months, smoothed_forecasts
 from tillhouse.reports.dashboards import in_each_scope
 from tillhouse.sources.scratch import materialize
 
@@ -98,9 +98,7 @@ def seasonal_forecast(enriched: DataFrame, horizon: int = 12, coverage: float =
         F.greatest(forecast - margin, F.lit(0.0)).alias("lower_revenue"),
         (forecast + margin).alias("upper_revenue"),
         "history_months",
-        "season",
-        "growth",
-        "smoothing",
+        *CHOICES,
     )
 
 

@@ -18,13 +18,15 @@ from tillhouse.operators.ranking import first_per_group
 
 SERIES = ("scope", "scope_value")
 TOTAL = "total"
+CHOICES = ("season", "growth", "smoothing")
 
 _SOURCES = ["none", TOTAL, "own"]
 _SMOOTHING = [0.0, 0.1, 0.25, 0.5, 0.9]
-_PATTERN_MONTHS = 24
-_MEMORY_MONTHS = 120
 _PARAMETERS = {"season": 11, "growth": 1}
 
+# The months that set the first level, that a pattern needs, and that a model looks back.
+_OPENING_MONTHS, _PATTERN_MONTHS, _MEMORY_MONTHS = 6, 24, 120
+
 # A year's growth factor and a month's seasonal factor are kept within these bounds.
 _MIN_GROWTH, _MAX_GROWTH, _MIN_SEASON = 0.25, 4.0, 0.01
 
@@ -48,30 +50,33 @@ def smoothed_forecasts(monthly: DataFrame, last: int, horizon: int) -> DataFrame
     """
     known = F.when(F.col("month") <= last, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
     first = F.greatest(F.min("month"), F.lit(last - _MEMORY_MONTHS + 1))
-    months = fill_months(monthly, first, last + horizon).withColumn("revenue", known)
+    # Spark sizes tasks by their input, which here is tiny compared with the fitting it leads to.
+    spread = monthly.repartition(monthly.sparkSession.sparkContext.defaultParallelism, *SERIES)
+    months = fill_months(spread, first, last + horizon).withColumn("revenue", known)
     fitted = _fit_levels(_candidates(_with_patterns(months, last)))
-    best = first_per_group(fitted, SERIES, ["criterion", "parameters", "season", "growth"])
-
-    n, used, step = F.col("history_months"), F.col("estimated"), F.col("step")
-    variance = F.col("fit.squares") / F.greatest(n - used, F.lit(1))
-    # Beyond the month's own noise: estimated factors, a drifting level and extrapolated growth.
-    from_middle = step + (n + 1) / 2
-    extrapolation = F.when(F.col("growth") != "none", 12 * from_middle**2 / n**3).otherwise(0)
-    widening = 1 + used / n + step * F.col("smoothing") ** 2 + extrapolation
+    best = first_per_group(fitted, SERIES, ["criterion", "parameters", *CHOICES])
     forecast = F.col("fit.level") * F.col("ahead.pattern")
-    error = F.when(n > 1, F.col("ahead.scale") * F.sqrt(variance * widening)).otherwise(forecast)
+    error = F.when(F.col("history_months") > 1, _standard_error()).otherwise(forecast)
     return best.select("*", F.posexplode("future").alias("step", "ahead")).select(
         *SERIES,
         "ahead.month",
         forecast.alias("forecast"),
         error.alias("error"),
         "history_months",
-        "season",
-        "growth",
-        "smoothing",
+        *CHOICES,
     )
 
 
+def _standard_error() -> Column:
+    """The past misses' size, widened by what else is uncertain ``step`` months further on."""
+    months, estimated, step = F.col("history_months"), F.col("estimated"), F.col("step")
+    noise = F.col("fit.squares") / F.greatest(months - estimated, F.lit(1))
+    drift = step * F.col("smoothing") ** 2
+    from_middle = step + (months + 1) / 2
+    extrapolation = F.when(F.col("growth") != "none", 12 * from_middle**2 / months**3).otherwise(0)
+    return F.col("ahead.scale") * F.sqrt(noise * (1 + estimated / months + drift + extrapolation))
+
+
 def _with_patterns(months: DataFrame, last: int) -> DataFrame:
     """Add each month's growth and seasonal factor, of its own series and of the total.
 
@@ -99,7 +104,8 @@ def _with_patterns(months: DataFrame, last: int) -> DataFrame:
         F.col("own_season").alias("total_season"),
         F.col("volume").alias("total_volume"),
     )
-    return own.join(total, "month")
+    # The total has one row for each month of the models' memory and horizon.
+    return own.join(F.broadcast(total), "month")
 
 
 def _candidates(months: DataFrame) -> DataFrame:
@@ -143,7 +149,8 @@ def _fit_levels(candidates: DataFrame) -> DataFrame:
         return state(level, fit.squares + (miss / month.scale) ** 2)
 
     def opening_sum(field: str) -> Column:
-        opening = F.slice(F.col(f"past.{field}"), 1, F.when(smoothing == 0, n).otherwise(6))
+        length = F.when(smoothing == 0, n).otherwise(_OPENING_MONTHS)
+        opening = F.slice(F.col(f"past.{field}"), 1, length)
         return F.aggregate(opening, F.lit(0.0), lambda total, value: total + value)
 
     def parameters(borrowed_weight: Column) -> Column:

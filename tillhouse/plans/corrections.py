@@ -6,10 +6,12 @@ Updates may come in any batches and any order, and again after a stop: the resul
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sketches import row_hash
 from tillhouse.operators import restatement, versions
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import enrich_sales
@@ -61,8 +63,10 @@ class IncrementalDailyMart:
     The raw sales are never rewritten or aggregated again. For each batch, the versions that it
     replaces are looked up and taken back from stored daily totals, and the new ones are added.
     A batch's changes are stored first, and each table notes the last batch it has absorbed, so
-    after a stop exactly the missing steps are made up. ``raw`` and the cleaned ``catalog`` must
-    stay the same from one ``start`` to the next.
+    after a stop exactly the missing steps are made up.
+
+    A sale must be taken back at the value it was added with. So when ``raw`` or the cleaned
+    ``catalog`` changes, or a refresh replaces the mart, updates are refused until a new ``start``.
     """
 
     def __init__(self, warehouse: Warehouse, raw: DataFrame, catalog: DataFrame) -> None:
@@ -72,9 +76,10 @@ class IncrementalDailyMart:
         self._totals = warehouse.table("daily_totals")
         self._mart = warehouse.table("daily_sales")
 
-    def started(self) -> bool:
-        """Whether the stored mart is one that this job built. A full refresh ends that."""
-        return self._mart.note("start") == self._totals.note("start", -1)
+    @cached_property
+    def _basis(self) -> dict[str, object]:
+        prices = self._catalog.agg(F.sum(row_hash(["sku", "sku_price"]).cast("decimal(20,0)")))
+        return {"raw_rows": self._raw.count(), "prices": str(prices.first()[0])}
 
     def start(self) -> None:
         """Build the mart from the raw sales alone, forgetting any earlier updates."""
@@ -82,14 +87,15 @@ class IncrementalDailyMart:
         notes = {"batch": batch, "start": self._totals.version().number}
         sales = self._raw.withColumn("sign", F.lit(1))
         self._totals.replace(self._signed_totals(sales, batch), **notes)
-        blocks = IdBlocks.for_rows(self._raw.count())
+        blocks = IdBlocks.for_rows(self._basis["raw_rows"])
         _start_versions(self._updated, self._raw.where(F.lit(False)), blocks, batch=batch)
-        self._mart.replace(finish_daily_sales(self._totals.read()), **notes)
+        self._mart.replace(finish_daily_sales(self._totals.read()), basis=self._basis, **notes)
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the mart up to date with a batch of updates."""
-        if not self.started():
-            raise RuntimeError("start the incremental daily mart before applying updates")
+        started = self._mart.note("start") == self._totals.note("start")
+        if not started or self._mart.note("basis") != self._basis:
+            raise ValueError("the daily mart was not started from these raw sales and prices")
         self._absorb_changes()
         with materialized(versions.latest_versions(updates)) as newest:
             updated = self._updated.read().select(*versions.VERSION_COLUMNS)

@@ -31,7 +31,9 @@ TABLES = {
         "sku_details_raw": Layout(),
         "malformed_sales_lines": Layout(),
         "malformed_catalog_lines": Layout(),
+        # All raw sales with the updates merged in.
         "merged_sales": Layout("id_block", ["_row_id"]),
+        # For the incremental mart: each updated sale's newest version, and the last batch's effect.
         "updated_sales": Layout("id_block", ["_row_id"]),
         "last_sale_changes": Layout(),
     },
@@ -42,6 +44,7 @@ TABLES = {
         "rejected_sales": Layout(),
         "current_catalog": _sorted_by("sku"),
         "price_history": _sorted_by("sku", "valid_from"),
+        # The sales and return notices that have streamed in, and those that belong together.
         "return_candidates": Layout("is_notice", ["_row_id"]),
         "return_matches": _sorted_by("update_id"),
     },
@@ -50,9 +53,11 @@ TABLES = {
         "sku_performance": _sorted_by("sale_year", "sku"),
         "city_performance": _sorted_by("sale_year", "city"),
         "event_return_analysis": _sorted_by("is_event_day", "city", "product_family"),
+        # The daily mart in a form from which sales can be taken back.
         "daily_totals": _sorted_by("sale_date"),
         "restated_revenue": _sorted_by("month_start"),
         "anomaly_alerts": _by_year("week_start", "city"),
+        # Sales per product and day, from which the trending products are ranked.
         "product_days": _by_year("sale_date"),
         "trending_products": _by_year("window_end", "position"),
         "assortment_sketches": _sorted_by("month_start"),

@@ -54,34 +54,35 @@ def city_spelling_variants(cleaned: DataFrame, dominance: int = 20) -> DataFrame
     """
     counts = cleaned.groupBy("city").agg(F.count("*").alias("transactions"))
     cities = materialize(counts).where((F.col("city") != UNKNOWN) & (F.trim("city") != ""))
-    forms = cities.select("*", F.inline(_forms(F.trim("city"))))
-    names = forms.where(F.col("match") != "address")
-    busiest = first_per_group(names, ["form"], [F.desc("transactions"), "city", "match"]).select(
+    tasks = cleaned.sparkSession.sparkContext.defaultParallelism
+    forms = cities.repartition(tasks, "city").select("*", F.inline(_forms(F.trim("city"))))
+    kind, whole_name, match = F.col("kind"), F.col("whole_name"), F.col("match")
+    busiest = first_per_group(
+        forms.where(kind != "address"), ["form"], [F.desc("transactions"), "city", kind]
+    ).select(
         "form",
         F.col("city").alias("likely_city"),
         F.col("transactions").alias("likely_transactions"),
-        (F.col("match") == "case").alias("whole_name"),
+        (kind == "case").alias("whole_name"),
     )
-    own_match, whole_name = F.col("match"), F.col("whole_name")
-    match = F.when(whole_name, own_match).when(own_match != "address", "typo")
     dominated = F.col("likely_transactions") >= dominance * F.col("transactions")
     candidates = (
         join_lookup(forms, materialize(busiest), ["form"], "inner")
-        .withColumn("match", match)
+        .withColumn("match", F.when(whole_name, kind).when(kind != "address", "typo"))
         .where(F.col("city") != F.col("likely_city"))
-        .where((own_match == "case") | (own_match.isNotNull() & dominated))
+        .where((match == "case") | (match.isNotNull() & dominated))
     )
-    surest_first = [own_match != "case", ~whole_name, F.desc("likely_transactions")]
-    best = first_per_group(candidates, ["city"], [*surest_first, "likely_city", "match"])
+    surest_first = [match != "case", ~whole_name, F.desc("likely_transactions")]
+    best = first_per_group(candidates, ["city"], [*surest_first, "likely_city", match])
     return best.select("city", "transactions", "likely_city", "likely_transactions", "match")
 
 
 def _forms(name: Column) -> Column:
     """The name, its part before a comma and its slips, as texts that ignore case and accents."""
 
-    def form(match: str, text: Column) -> Column:
+    def form(kind: str, text: Column) -> Column:
         blind = F.collate(F.trim(text), "UNICODE_CI_AI")
-        return F.struct(F.lit(match).alias("match"), blind.alias("form"))
+        return F.struct(F.lit(kind).alias("kind"), blind.alias("form"))
 
     def without_letter(at: Column) -> Column:
         return form("typo", F.overlay(name, F.lit(""), at, 1))
