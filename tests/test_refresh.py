@@ -193,7 +193,7 @@ def test_a_second_export_replaces_the_first_and_loses_nothing(built):
 
 def test_a_date_filter_skips_the_other_dates_of_a_clustered_table(warehouse, data_dir, configure):
     configure("spark.sql.adaptive.enabled", False)
-    configure("spark.sql.shuffle.partitions", 24)
+    configure("spark.sql.files.maxPartitionBytes", 30_000)
     enriched, week = sales_enriched(warehouse.spark, data_dir), (date(2024, 3, 1), date(2024, 3, 7))
     stored = silver.cluster_enriched(warehouse, enriched)
     found = warehouse.read_days("sales_enriched", *week)

@@ -57,6 +57,7 @@ def test_the_catalog_is_broadcast_only_while_it_is_small(spark, small_dir, confi
         "sales_enriched",
         "product_sales_gaps",
         "duplicate_load_check",
+        "sales_upsert",
         "daily_sales_incremental",
         "stream_daily_sales",
         "stream_return_matching",

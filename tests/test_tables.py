@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, values
+from tillhouse.operators.clustering import clustered
 from tillhouse.sources.csv_files import LOSSLESS_CSV
-from tillhouse.sources.tables import Layout, StoredTable, Version, clustered_write
+from tillhouse.sources.tables import Layout, StoredTable, Version
 
 BY_YEAR = Layout("year", ["key"])
 
@@ -96,12 +97,10 @@ def test_two_jobs_cannot_publish_the_same_version(table, rows):
         table.publish(Version(number=1))
 
 
-def test_clustering_orders_files_and_splits_a_mass_of_equal_rows(spark, table, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.shuffle.partitions", 12)
+def test_clustering_orders_files_and_splits_a_mass_of_equal_rows(spark, table):
     key = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id") % 1000)
     written = spark.range(0, 24_000, 1, 24).select(F.lit(2024).alias("year"), key.alias("key"))
-    clustered_write(table, written)
+    table.replace(clustered(written, table.layout.order))
     by_file = table.read().groupBy("_metadata.file_name")
     files = by_file.agg(F.min("key"), F.max("key"), F.count("*"))
     _, lowest, highest, sizes = zip(*sorted(files.collect()))

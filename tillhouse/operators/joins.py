@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
 
-# The session setting that limits, in bytes, what the library broadcasts.
 BROADCAST_LIMIT = "spark.tillhouse.maxBroadcastBytes"
 _DEFAULT_LIMIT = 16 * 2**20
 
@@ -22,13 +21,18 @@ _HOT_KEYS = 10_000
 _STREAM_SLICES = 32
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library broadcasts in this session."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
-    """Whether the table's files are within ``max_bytes``, by default the ``BROADCAST_LIMIT``.
+    """Whether the table's files are within ``max_bytes``, by default the ``broadcast_limit``.
 
     A table of unknown size does not fit. ``materialize`` gives an aggregate its real size.
     """
     if max_bytes is None:
-        max_bytes = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+        max_bytes = broadcast_limit(table.sparkSession)
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes
 
 

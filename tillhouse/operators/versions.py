@@ -74,13 +74,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_group(versions.select(*VERSION_COLUMNS), ["_row_id"], [F.desc("update_id")])
 
 
-def merge_versions(stored: DataFrame, updates: DataFrame, blocks: IdBlocks) -> DataFrame:
-    """The stored sales after the updates, with ``change`` as kept, updated or inserted.
+def merge_versions(stored: DataFrame, newest: DataFrame, blocks: IdBlocks) -> DataFrame:
+    """The stored sales after a batch's ``newest`` versions, each kept, updated or inserted.
 
     Rows are shuffled by page rather than by id. Each task then writes a few files of neighbouring
     ids, where a join would have every task write a sliver of every block.
     """
-    incoming = latest_versions(updates).withColumn("id_block", blocks.block())
+    incoming = newest.select(*VERSION_COLUMNS, blocks.block().alias("id_block"))
     change = F.col("change")
     oldest_first = Window.partitionBy("page", "_row_id").orderBy("update_id", change.isNotNull())
     was_loaded = F.lag(change).over(oldest_first) != "inserted"

@@ -15,6 +15,7 @@ from tillhouse.functions.sketches import row_hash
 from tillhouse.operators import restatement, versions
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import enrich_sales
+from tillhouse.operators.joins import broadcast_limit
 from tillhouse.operators.marts import finish_daily_sales
 from tillhouse.operators.versions import IdBlocks
 from tillhouse.plans.runs import log, side_by_side
@@ -23,6 +24,8 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import StoredTable
 
+_ID_BYTES = 8
+
 
 def _start_versions(table: StoredTable, raw: DataFrame, blocks: IdBlocks, **notes: object) -> int:
     columns = {"change": F.lit("kept"), "id_block": blocks.block()}
@@ -30,10 +33,17 @@ def _start_versions(table: StoredTable, raw: DataFrame, blocks: IdBlocks, **note
     return table.replace(rows, id_blocks=asdict(blocks), **notes)
 
 
-def _merge_versions(table: StoredTable, updates: DataFrame, **notes: object) -> int:
-    stored, blocks = table.read(), IdBlocks(**table.note("id_blocks"))
-    touched = [row[0] for row in updates.select(blocks.block()).distinct().collect()]
-    merged = versions.merge_versions(stored.where(F.col("id_block").isin(touched)), updates, blocks)
+def _merge_versions(table: StoredTable, newest: DataFrame, **notes: object) -> int:
+    blocks = IdBlocks(**table.note("id_blocks"))
+    touched = dict(newest.groupBy(blocks.block()).count().collect())
+    stored = table.read().where(F.col("id_block").isin(*touched))
+    if sum(touched.values()) * _ID_BYTES > broadcast_limit(table.spark):
+        merged = versions.merge_versions(stored, newest, blocks)
+    else:
+        # The sales that a small batch leaves alone are copied without being shuffled.
+        ids = F.broadcast(newest.select("_row_id"))
+        changed = versions.merge_versions(stored.join(ids, "_row_id", "left_semi"), newest, blocks)
+        merged = changed.unionByName(stored.join(ids, "_row_id", "left_anti"))
     return table.replace_partitions(merged, touched, **notes)
 
 
@@ -47,7 +57,8 @@ def merge_sales_updates(warehouse: Warehouse, updates: DataFrame) -> int:
 
     An older version never overwrites a newer one. Returns the number of rows rewritten.
     """
-    rows = _merge_versions(warehouse.table("merged_sales"), updates)
+    with materialized(versions.latest_versions(updates)) as newest:
+        rows = _merge_versions(warehouse.table("merged_sales"), newest)
     log.info("bronze.merged_sales: %d rows rewritten", rows)
     return rows
 

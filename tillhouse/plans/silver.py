@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
+from tillhouse.operators.clustering import clustered
 from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.profiles import malformed_values
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import clustered_write
 
 SILVER_TABLES = ("sku_details_cleaned", "sales_cleaned", "sales_enriched")
 
@@ -90,6 +90,8 @@ def cluster_enriched(warehouse: Warehouse, enriched: DataFrame | None = None) ->
     by date. This job pays for one shuffle, after which each date lies in one run of files.
     """
     table = warehouse.table("sales_enriched")
-    if enriched is None:
-        return clustered_write(table, table.read(), **table.version().notes)
-    return clustered_write(table, enriched)
+    rows, notes = (table.read(), table.version().notes) if enriched is None else (enriched, {})
+    # The calendar columns follow from the date, and are cheaper to derive again than to shuffle.
+    narrow = rows.drop(*(name for name in cleaning.CALENDAR_COLUMNS if name != "sale_date"))
+    arranged = cleaning.with_calendar(clustered(narrow, table.layout.sort_by), warehouse.rules)
+    return table.replace(arranged.select(*rows.columns), **notes)

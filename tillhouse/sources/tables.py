@@ -220,15 +220,3 @@ class StoredTable:
 
 def _writes_of(folders: Collection[str]) -> set[str]:
     return {folder.split("/")[0] for folder in folders}
-
-
-def clustered_write(table: StoredTable, rows: DataFrame, **notes: Any) -> int:
-    """Replace the table so that its layout's order holds across files, not only within each.
-
-    A filter on the leading sort columns then skips whole files. The input partition breaks ties, so
-    that a mass of equal rows is spread over neighbouring files instead of landing in one task.
-    """
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
-        *table.layout.order, "_origin"
-    )
-    return table.replace(ranged.drop("_origin"), **notes)
