@@ -32,8 +32,10 @@ def test_a_trend_line_counts_missing_months_as_zero(spark):
     assert found["In-Store"] == (1, None)
 
 
-def test_a_regular_pattern_is_continued_exactly(spark):
-    ahead = forecasts.seasonal_forecast(enriched(spark, doubling(3))).where("scope = 'city'")
+@pytest.mark.parametrize("freak_day", [None, "2020-03-01", "2022-12-31"])
+def test_a_regular_pattern_is_continued_exactly_despite_a_freak_month(spark, freak_day):
+    sales = [*doubling(3), *[sale(freak_day)] * 500, sale(freak_day, city="Dale")]
+    ahead = forecasts.seasonal_forecast(enriched(spark, sales)).where("scope_value = 'Arden'")
     assert sorted(values(ahead, "forecast_month", "forecast_revenue")) == [
         (date(2023, month, 1), pytest.approx(8 * count * 3499))
         for month, count in enumerate(SEASON, 1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_match
 from tillhouse.functions.measures import or_zero
+from tillhouse.functions.windows import value_before
 from tillhouse.operators.ranking import first_per_group
 
 SERIES = ("scope", "scope_value")
@@ -29,6 +30,7 @@ _OPENING_MONTHS, _PATTERN_MONTHS, _MEMORY_MONTHS = 6, 24, 120
 
 # A year's growth factor and a month's seasonal factor are kept within these bounds.
 _MIN_GROWTH, _MAX_GROWTH, _MIN_SEASON = 0.25, 4.0, 0.01
+_FREAK_FACTOR = 3
 
 
 def fill_months(monthly: DataFrame, first: Column, last: int) -> DataFrame:
@@ -48,12 +50,13 @@ def smoothed_forecasts(monthly: DataFrame, last: int, horizon: int) -> DataFrame
     ``monthly`` has a ``revenue`` per series and numbered ``month``, and includes the total. A
     model looks back ten years, so one sale misdated by a century does not flatten it.
     """
-    known = F.when(F.col("month") <= last, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
+    telling = (F.col("month") <= last) & ~F.col("month").isin(_freak_months(monthly))
+    known = F.when(telling, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
     first = F.greatest(F.min("month"), F.lit(last - _MEMORY_MONTHS + 1))
     # Spark sizes tasks by their input, which here is tiny compared with the fitting it leads to.
     spread = monthly.repartition(monthly.sparkSession.sparkContext.defaultParallelism, *SERIES)
     months = fill_months(spread, first, last + horizon).withColumn("revenue", known)
-    fitted = _fit_levels(_candidates(_with_patterns(months, last)))
+    fitted = _fit_levels(_candidates(_with_patterns(months, last), last))
     best = first_per_group(fitted, SERIES, ["criterion", "parameters", *CHOICES])
     forecast = F.col("fit.level") * F.col("ahead.pattern")
     error = F.when(F.col("history_months") > 1, _standard_error()).otherwise(forecast)
@@ -67,6 +70,21 @@ def smoothed_forecasts(monthly: DataFrame, last: int, horizon: int) -> DataFrame
     )
 
 
+def _freak_months(monthly: DataFrame) -> list[int]:
+    """The months whose total dwarfs both their neighbours and the same month of adjacent years.
+
+    A one-off like that, such as a mass of misdated sales, says nothing about growth or season.
+    """
+    month = F.col("month")
+    beside, other_years = (
+        F.greatest(value_before("revenue", month, apart), value_before("revenue", month, -apart))
+        for apart in (1, 12)
+    )
+    usual = F.when(other_years.isNotNull(), F.greatest(beside, other_years, F.lit(0)))
+    total = monthly.where(F.col("scope") == TOTAL).withColumn("usual", usual)
+    return [row.month for row in total.where(f"revenue > {_FREAK_FACTOR} * usual").collect()]
+
+
 def _standard_error() -> Column:
     """The past misses' size, widened by what else is uncertain ``step`` months further on."""
     months, estimated, step = F.col("history_months"), F.col("estimated"), F.col("step")
@@ -87,7 +105,8 @@ def _with_patterns(months: DataFrame, last: int) -> DataFrame:
     since = F.sum(F.when(F.col("before").isNotNull(), revenue)).over(series)
     yearly = F.coalesce(F.try_divide(since, F.sum("before").over(series)), F.lit(1.0))
     bounded = F.least(F.greatest(yearly, F.lit(_MIN_GROWTH)), F.lit(_MAX_GROWTH))
-    has_pattern = (F.count(revenue).over(series) >= _PATTERN_MONTHS) & (F.col("volume") > 0)
+    length = last - F.min("month").over(series) + 1
+    has_pattern = (length >= _PATTERN_MONTHS) & (F.col("volume") > 0)
     growth = F.when(has_pattern, bounded ** ((F.col("month") - last) / 12))
 
     level = F.avg(revenue / F.col("own_growth"))
@@ -108,7 +127,7 @@ def _with_patterns(months: DataFrame, last: int) -> DataFrame:
     return own.join(F.broadcast(total), "month")
 
 
-def _candidates(months: DataFrame) -> DataFrame:
+def _candidates(months: DataFrame, last: int) -> DataFrame:
     """One row per series and choice of season and growth, with its ``past`` and ``future``."""
 
     def factor(part: str) -> Column:
@@ -129,7 +148,7 @@ def _candidates(months: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "season", "growth")
         .agg(
             listed(F.col("revenue").isNotNull()).alias("past"),
-            listed(F.col("revenue").isNull()).alias("future"),
+            listed(F.col("month") > last).alias("future"),
             F.count("revenue").cast("int").alias("history_months"),
             or_zero(F.max(F.try_divide("volume", "total_volume"))).alias("share"),
         )
@@ -160,7 +179,7 @@ def _fit_levels(candidates: DataFrame) -> DataFrame:
             count += size * first_match(cases, 0)
         return count
 
-    start = state(opening_sum("revenue") / opening_sum("pattern"), F.lit(0.0))
+    start = state(or_zero(F.try_divide(opening_sum("revenue"), opening_sum("pattern"))), F.lit(0.0))
     k = F.col("parameters")
     penalty = F.when(n > k + 1, 2 * k * n / (n - k - 1)).otherwise(float("inf"))
     return (
@@ -173,5 +192,5 @@ def _fit_levels(candidates: DataFrame) -> DataFrame:
                 "estimated": parameters(F.lit(1)),
             }
         )
-        .withColumn("criterion", n * F.log(F.col("fit.squares") / n + 1e-9) + penalty)
+        .withColumn("criterion", n * F.log(F.col("fit.squares") + 1e-9) + penalty)
     )
