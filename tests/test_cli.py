@@ -60,6 +60,19 @@ def test_a_stream_runs_until_it_has_caught_up(run, warehouse, odd_dir):
     assert_matches_sql(warehouse.read("return_matches"), expected, odd_dir)
 
 
+def test_the_nightly_load_takes_new_files_to_the_marts(run, warehouse, tmp_path):
+    # A price list and till exports, made up for the test.
+    (tmp_path / "list.csv").write_text("sku,name,price\nSKU0001,Plug,100\n")
+    run("refresh", "--catalog-csv", str(tmp_path / "list.csv"), "--layers", "bronze")
+    (tmp_path / "landing").mkdir()
+    for night in (1, 2):
+        line = "2024-03-01,SKU0001,online,Arden,card,0,0,500"
+        (tmp_path / "landing" / f"{night}.csv").write_text(f"header\n{line}\n")
+        run("stream", "landing-files", str(tmp_path / "landing"))
+        run("extend")
+        assert values(warehouse.read("city_performance"), "total_revenue") == [600 * night]
+
+
 def test_rules_come_from_a_file(run, warehouse, tmp_path):
     (tmp_path / "rules.json").write_text('{"proper_charges": {"Online": 300}}')
     raw = data_folder(tmp_path / "raw", sales_raw=[sale()], sku_details_raw=CATALOG)

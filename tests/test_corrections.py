@@ -79,7 +79,7 @@ def test_the_daily_mart_equals_a_rebuild_wherever_an_update_stops(spark, odd_dir
         mart = warehouse.read("daily_sales")
         assert_matches_sql(mart, expected_sql("daily_sales_incremental"), odd_dir)
 
-    tables = ["last_sale_changes", "daily_totals", "daily_sales", "updated_sales"]
+    tables = ["last_sale_changes", "restated_totals", "daily_sales", "updated_sales"]
     check_each(spark, check, itertools.product(tables, [False, True]))
 
 

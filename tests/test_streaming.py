@@ -21,7 +21,7 @@ STREAMS = {
     "stream_daily_sales": ["daily_sales"],
     "stream_anomaly_alerts": ["anomaly_alerts"],
     "stream_trending_products": ["trending_products", "product_days"],
-    "stream_restated_revenue": ["restated_revenue", "daily_totals"],
+    "stream_restated_revenue": ["restated_revenue", "restated_totals"],
     "stream_return_matching": ["return_matches", "return_candidates"],
 }
 

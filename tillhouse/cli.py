@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.ranking import preview_top_n
 from tillhouse.plans import catalog, corrections, delivery, gold, silver
 from tillhouse.plans.bronze import CsvFiles, Source, StagedTable
+from tillhouse.plans.increments import extend_layers
 from tillhouse.plans.refresh import describe_tables, refresh
 from tillhouse.plans.reporting import REPORTS, STANDARD_REPORTS
 from tillhouse.plans.runs import log
@@ -55,7 +56,7 @@ def _show(rows: DataFrame, args: Arguments) -> None:
 
 def _refresh(warehouse: Warehouse, args: Arguments) -> None:
     """Rebuild all layers in order, or some of them."""
-    raw = _raw(warehouse, args)
+    raw = _raw(warehouse, args) if args.raw or args.merged else None
     refresh(
         warehouse,
         _source(args.sales_csv, args.sales_staging),
@@ -67,6 +68,11 @@ def _refresh(warehouse: Warehouse, args: Arguments) -> None:
     )
 
 
+def _extend(warehouse: Warehouse, args: Arguments) -> None:
+    """Carry the sales appended to the raw layer through to the marts, without a rebuild."""
+    extend_layers(warehouse)
+
+
 def _deliver(warehouse: Warehouse, args: Arguments) -> None:
     """Store reports, by default the fifteen standard ones, and print their folders."""
     for name in delivery.deliver_reports(warehouse, args.reports or STANDARD_REPORTS):
@@ -144,7 +150,7 @@ def _update_mart(warehouse: Warehouse, args: Arguments) -> None:
     """Apply a data folder's sales_updates to the stored daily mart."""
     raw, products = _raw(warehouse, args)("sales_raw"), warehouse.read("sku_details_cleaned")
     mart = corrections.IncrementalDailyMart(warehouse, raw, products)
-    if args.start or not warehouse.table("daily_totals").exists():
+    if args.start or not warehouse.table("restated_totals").exists():
         mart.start()
     mart.apply(read_input(warehouse.spark, args.folder, "sales_updates"))
 
@@ -228,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
     preview.add_argument("table", choices=[*LAYER_OF, "anomalies"])
     preview.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")
     command(_sql, rows=100).add_argument("statement")
-    for run in (_status, _export, _publish, _cluster, _sketch, _train, _stale):
+    for run in (_extend, _status, _export, _publish, _cluster, _sketch, _train, _stale):
         command(run)
     command(_compact).add_argument("table", choices=LAYER_OF)
     command(_quarantine, reads_raw=True)

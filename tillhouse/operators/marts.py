@@ -1,39 +1,92 @@
 """The four business marts.
 
-Each reads the enriched sales once and reduces them before the shuffle, so a dominant city or
-product costs nothing extra. Labels and ranks are derived from the aggregated rows.
+Each first reduces the enriched sales to additive totals, inside every task and so whatever the
+skew. Rates, labels and ranks are then derived from those totals alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
-from tillhouse.functions.measures import (
-    flag_count,
-    money_sum,
-    named,
-    percent,
-    ratio,
-    return_rate,
-    sums,
-    volume_and_revenue,
-)
+from tillhouse.functions.measures import flag_count, money_sum, named, percent, ratio, sums
 from tillhouse.functions.windows import rank_within_group
 from tillhouse.operators.enrichment import PRODUCT_COLUMNS
 from tillhouse.operators.ranking import most_popular_per_group
 from tillhouse.rules import BANK_TRANSFER, CASH, COD, IN_STORE, ONLINE
 
-DAILY_KEYS = ("sale_date", "week_start", "channel")
+_CITY_YEAR = ("city", "sale_year")
+_EVENT_GROUP = ("is_event_day", "product_family", "channel", "city")
+
+
+def daily_sales(enriched: DataFrame) -> DataFrame:
+    """Volume, revenue, delivery income, returns and order value per date and channel with sales.
+
+    A return's delivery charge still counts as income, and its zero lowers the order value.
+    """
+    return DAILY.build(enriched)
+
+
+def sku_performance(enriched: DataFrame) -> DataFrame:
+    """Revenue, returns, channel and event volumes per product and quarter, ranked in the year."""
+    return PRODUCTS.build(enriched)
+
+
+def city_performance(enriched: DataFrame, keep_ties: bool = True) -> DataFrame:
+    """Revenue, basket, returns, channel and payment mix per city and quarter, ranked in the year.
+
+    A quarter is listed once per best seller of its city and year, so with ``keep_ties`` the mart
+    can repeat rows and must not be summed. Without it every quarter appears once.
+    """
+    return _finish_cities(CITIES.totals(enriched), keep_ties)
+
+
+def event_return_analysis(enriched: DataFrame) -> DataFrame:
+    """Volume, revenue and returns on event and ordinary days, per family, channel and city.
+
+    ``avg_daily_txns`` divides by the days on which that very group sold.
+    """
+    return EVENTS.build(enriched)
+
+
+def city_best_sellers(enriched: DataFrame, keep_ties: bool = True) -> DataFrame:
+    """Each city's most-sold product name of each year. Returns count, and a null name can win."""
+    counts = enriched.groupBy(*_CITY_YEAR, "sku_name").agg(F.count("*").alias("transactions"))
+    return most_popular_per_group(counts, _CITY_YEAR, "sku_name", keep_ties)
+
+
+@dataclass(frozen=True)
+class Mart:
+    """A mart as ``measures`` per group of ``keys``, and the step that turns those into its rows."""
+
+    keys: Sequence[str]
+    measures: Callable[[], dict[str, Column]]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def build(self, enriched: DataFrame) -> DataFrame:
+        """The mart of these sales."""
+        return self.finish(self.totals(enriched))
+
+    def totals(self, enriched: DataFrame) -> DataFrame:
+        """The measures of these sales."""
+        blocked = enriched.withColumn("day_block", dates.day_block(F.col("sale_date")))
+        return blocked.groupBy(*self.keys).agg(*named(self.measures()))
+
+    def add(self, totals: DataFrame, more: DataFrame) -> DataFrame:
+        """The totals of two sets of sales together."""
+        merged = {name: (F.bit_or if name == "days" else F.sum)(name) for name in self.measures()}
+        return totals.unionByName(more).groupBy(*self.keys).agg(*named(merged))
 
 
 def _quarter_label() -> Column:
     return dates.quarter_label(F.col("sale_year"), F.col("sale_quarter")).alias("quarter_label")
 
 
-def daily_measures() -> dict[str, Column]:
-    """The additive figures from which ``finish_daily_sales`` derives a row of the daily mart."""
+def _daily_measures() -> dict[str, Column]:
     return {
         "total_transactions": F.count("*"),
         "total_units": F.sum("units_sold"),
@@ -47,8 +100,7 @@ def daily_measures() -> dict[str, Column]:
     }
 
 
-def finish_daily_sales(totals: DataFrame) -> DataFrame:
-    """The daily mart's columns, from ``daily_measures`` grouped by ``DAILY_KEYS``."""
+def _finish_daily(totals: DataFrame) -> DataFrame:
     day = F.col("sale_date")
     return totals.withColumns(dates.calendar_parts(day) | dates.calendar_labels(day)).select(
         "sale_date",
@@ -71,48 +123,40 @@ def finish_daily_sales(totals: DataFrame) -> DataFrame:
     )
 
 
-def daily_sales(enriched: DataFrame) -> DataFrame:
-    """Volume, revenue, delivery income, returns and order value per date and channel with sales.
-
-    A return's delivery charge still counts as income, and its zero lowers the order value.
-    """
-    return finish_daily_sales(enriched.groupBy(*DAILY_KEYS).agg(*named(daily_measures())))
-
-
-def sku_performance(enriched: DataFrame) -> DataFrame:
-    """Revenue, returns, channel and event volumes per product and quarter, ranked in the year."""
-    measures = {
+def _product_measures() -> dict[str, Column]:
+    return {
         "total_transactions": F.count("*"),
         "total_revenue": money_sum("total_revenue"),
         "returns": flag_count("is_returned"),
-        "return_rate_pct": return_rate(),
         "total_refund_cost": money_sum("refund_amount"),
         "online_units": F.count_if(F.col("channel") == ONLINE),
         "instore_units": F.count_if(F.col("channel") == IN_STORE),
         "event_day_units": F.count_if("is_event_day"),
         "non_event_units": F.count_if(~F.col("is_event_day")),
     }
-    quarters = enriched.groupBy(*PRODUCT_COLUMNS, "sale_year", "sale_quarter").agg(*named(measures))
-    rank = rank_within_group("total_revenue", "sale_year").alias("revenue_rank_in_year")
-    return quarters.select(*PRODUCT_COLUMNS, "sale_year", _quarter_label(), *measures, rank)
 
 
-def city_best_sellers(enriched: DataFrame, keep_ties: bool = True) -> DataFrame:
-    """Each city's most-sold product name of each year. Returns count, and a null name can win."""
-    counts = enriched.groupBy("city", "sale_year", "sku_name").agg(
-        F.count("*").alias("transactions")
+def _finish_products(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *PRODUCT_COLUMNS,
+        "sale_year",
+        _quarter_label(),
+        "total_transactions",
+        "total_revenue",
+        "returns",
+        percent(F.col("returns"), F.col("total_transactions")).alias("return_rate_pct"),
+        "total_refund_cost",
+        "online_units",
+        "instore_units",
+        "event_day_units",
+        "non_event_units",
+        rank_within_group("total_revenue", "sale_year").alias("revenue_rank_in_year"),
     )
-    return most_popular_per_group(counts, ["city", "sale_year"], "sku_name", keep_ties)
-
 
-def city_performance(enriched: DataFrame, keep_ties: bool = True) -> DataFrame:
-    """Revenue, basket, returns, channel and payment mix per city and quarter, ranked in the year.
 
-    A quarter is listed once per best seller of its city and year, so with ``keep_ties`` the mart
-    can repeat rows and must not be summed. Without it every quarter appears once.
-    """
+def _city_measures() -> dict[str, Column]:
     payment = F.col("payment_method")
-    measures = {
+    return {
         "transactions": F.count("*"),
         "total_revenue": money_sum("total_revenue"),
         "prices": money_sum("sku_price"),
@@ -123,32 +167,32 @@ def city_performance(enriched: DataFrame, keep_ties: bool = True) -> DataFrame:
         "cod": F.count_if(payment == COD),
         "bank_transfer": F.count_if(payment == BANK_TRANSFER),
     }
-    city_year = ["city", "sale_year"]
-    cells = enriched.groupBy(*city_year, "sale_quarter", "sku_name").agg(*named(measures))
 
-    # Each cell is added up twice: towards its quarter, and towards its product name's year. The
+
+def _finish_cities(totals: DataFrame, keep_ties: bool = True) -> DataFrame:
+    # Each row is added up twice: towards its quarter, and towards its product name's year. The
     # best names then take over the year's four quarters, which saves a second scan and a join.
-    is_quarter = F.col("is_quarter")
-    totals = (
-        cells.repartition(*city_year)
+    is_quarter, measures = F.col("is_quarter"), totals.drop(*CITIES.keys).columns
+    quarters_and_names = (
+        totals.repartition(*_CITY_YEAR)
         .withColumn("is_quarter", F.explode(F.lit([True, False])))
         .withColumn("sale_quarter", F.when(is_quarter, F.col("sale_quarter")))
         .withColumn("sku_name", F.when(~is_quarter, F.col("sku_name")))
-        .groupBy(*city_year, is_quarter, "sale_quarter", "sku_name")
+        .groupBy(*_CITY_YEAR, is_quarter, "sale_quarter", "sku_name")
         .agg(*sums(*measures))
     )
-    quarters = F.collect_list(F.when(is_quarter, F.struct("sale_quarter", *measures)))
-    best = (
-        most_popular_per_group(totals, [*city_year, "sale_quarter"], "sku_name", keep_ties)
-        .withColumn("quarters", quarters.over(Window.partitionBy(*city_year)))
-        .where(~is_quarter)
+    leading = most_popular_per_group(
+        quarters_and_names, [*_CITY_YEAR, "sale_quarter"], "sku_name", keep_ties
     )
+    quarter = F.when(is_quarter, F.struct("sale_quarter", *measures))
+    quarters = F.collect_list(quarter).over(Window.partitionBy(*_CITY_YEAR))
+    best_names = leading.withColumn("quarters", quarters).where(~is_quarter)
 
     def share(count: str) -> Column:
         return percent(F.col(count), F.col("transactions"))
 
-    return best.select(*city_year, "sku_name", F.inline("quarters")).select(
-        *city_year,
+    return best_names.select(*_CITY_YEAR, "sku_name", F.inline("quarters")).select(
+        *_CITY_YEAR,
         _quarter_label(),
         "transactions",
         "total_revenue",
@@ -163,20 +207,18 @@ def city_performance(enriched: DataFrame, keep_ties: bool = True) -> DataFrame:
     )
 
 
-def event_return_analysis(enriched: DataFrame) -> DataFrame:
-    """Volume, revenue and returns on event and ordinary days, per family, channel and city.
+def _event_measures() -> dict[str, Column]:
+    return {
+        "transactions": F.count("*"),
+        "total_revenue": money_sum("total_revenue"),
+        "revenue_rows": F.count("total_revenue"),
+        "returned": flag_count("is_returned"),
+        "days": F.bit_or(dates.day_bit(F.col("sale_date"))),
+    }
 
-    ``avg_daily_txns`` divides by the days on which that very group sold.
-    """
-    keys = ["is_event_day", "product_family", "channel", "city"]
-    day = F.col("sale_date")
-    blocks = enriched.groupBy(*keys, dates.day_block(day)).agg(
-        *volume_and_revenue(),
-        F.count("total_revenue").alias("revenue_rows"),
-        flag_count("is_returned").alias("returned"),
-        F.bit_or(dates.day_bit(day)).alias("days"),
-    )
-    return blocks.groupBy(*keys).agg(
+
+def _finish_events(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_EVENT_GROUP).agg(
         *sums("transactions", "total_revenue", "returned"),
         percent(F.sum("returned"), F.sum("transactions")).alias("return_rate_pct"),
         ratio(F.sum("total_revenue"), F.sum("revenue_rows")).alias("avg_order_value"),
@@ -184,9 +226,16 @@ def event_return_analysis(enriched: DataFrame) -> DataFrame:
     )
 
 
+DAILY = Mart(("sale_date", "week_start", "channel"), _daily_measures, _finish_daily)
+PRODUCTS = Mart(
+    (*PRODUCT_COLUMNS, "sale_year", "sale_quarter"), _product_measures, _finish_products
+)
+CITIES = Mart((*_CITY_YEAR, "sale_quarter", "sku_name"), _city_measures, _finish_cities)
+EVENTS = Mart((*_EVENT_GROUP, "day_block"), _event_measures, _finish_events)
+
 MARTS = {
-    "daily_sales": daily_sales,
-    "sku_performance": sku_performance,
-    "city_performance": city_performance,
-    "event_return_analysis": event_return_analysis,
+    "daily_sales": DAILY,
+    "sku_performance": PRODUCTS,
+    "city_performance": CITIES,
+    "event_return_analysis": EVENTS,
 }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import MONEY, or_zero, sums
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import enrich_sales
-from tillhouse.operators.marts import DAILY_KEYS, daily_measures
+from tillhouse.operators.marts import DAILY
 from tillhouse.operators.versions import first_versions, latest_versions, near_ids, sale_changes
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.scratch import materialize
@@ -30,15 +30,15 @@ def signed_daily_totals(enriched: DataFrame) -> DataFrame:
     back empties a sum, each such sum is kept with the number of rows that feed it.
     """
     feeding = {f"{total}_rows": F.count(column) for total, column in _NULLABLE_SUMS.items()}
-    measures = daily_measures() | feeding
+    measures = DAILY.measures() | feeding
     signed = [(measure * F.col("sign")).alias(name) for name, measure in measures.items()]
-    return enriched.groupBy(*DAILY_KEYS, "sign").agg(*signed).drop("sign")
+    return enriched.groupBy(*DAILY.keys, "sign").agg(*signed).drop("sign")
 
 
 def add_daily_totals(totals: DataFrame) -> DataFrame:
     """Add up the rows of each date and channel, and keep the latest ``batch`` among them."""
-    additive = totals.drop(*DAILY_KEYS, "batch").columns
-    added = totals.groupBy(*DAILY_KEYS).agg(*sums(*additive), F.max("batch").alias("batch"))
+    additive = totals.drop(*DAILY.keys, "batch").columns
+    added = totals.groupBy(*DAILY.keys).agg(*sums(*additive), F.max("batch").alias("batch"))
     return added.withColumns(
         {name: F.when(F.col(f"{name}_rows") > 0, F.col(name)) for name in _NULLABLE_SUMS}
     )

@@ -16,7 +16,7 @@ from tillhouse.operators import restatement, versions
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.operators.joins import broadcast_limit
-from tillhouse.operators.marts import finish_daily_sales
+from tillhouse.operators.marts import DAILY
 from tillhouse.operators.versions import IdBlocks
 from tillhouse.plans.runs import log, side_by_side
 from tillhouse.plans.silver import RawReader
@@ -84,7 +84,7 @@ class IncrementalDailyMart:
         self._warehouse, self._raw, self._catalog = warehouse, raw, catalog
         self._changes = warehouse.table("last_sale_changes")
         self._updated = warehouse.table("updated_sales")
-        self._totals = warehouse.table("daily_totals")
+        self._totals = warehouse.table("restated_totals")
         self._mart = warehouse.table("daily_sales")
 
     @cached_property
@@ -100,7 +100,7 @@ class IncrementalDailyMart:
         self._totals.replace(self._signed_totals(sales, batch), **notes)
         blocks = IdBlocks.for_rows(self._basis["raw_rows"])
         _start_versions(self._updated, self._raw.where(F.lit(False)), blocks, batch=batch)
-        self._mart.replace(finish_daily_sales(self._totals.read()), basis=self._basis, **notes)
+        self._mart.replace(DAILY.finish(self._totals.read()), basis=self._basis, **notes)
 
     def apply(self, updates: DataFrame) -> None:
         """Bring the mart up to date with a batch of updates."""
@@ -132,7 +132,7 @@ class IncrementalDailyMart:
             totals = restatement.add_daily_totals(self._totals.read().unionByName(difference))
             self._totals.replace(totals, batch=batch, start=self._totals.note("start"))
         if self._mart.note("batch") < batch:
-            touched = finish_daily_sales(self._totals.read().where(F.col("batch") == batch))
+            touched = DAILY.finish(self._totals.read().where(F.col("batch") == batch))
             has_sales = F.col("total_transactions") > 0
             self._mart.upsert(touched, ["sale_date", "channel"], keep=has_sales, batch=batch)
 

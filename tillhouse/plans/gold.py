@@ -19,7 +19,7 @@ def load_gold(run: Run) -> None:
         enriched = warehouse.read("sales_enriched")
 
         def store(name: str) -> None:
-            run.store(name, lambda: MARTS[name](enriched), ["sales_enriched"])
+            run.store(name, lambda: MARTS[name].build(enriched), ["sales_enriched"])
 
         side_by_side(warehouse.spark, store, MARTS)
         for row in event_uplift_check(warehouse.read("event_return_analysis")).collect():

@@ -110,7 +110,7 @@ def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four marts as CSV; the city mart as read back from its files."""
     warehouse, enriched = Warehouse.temporary(spark), sales_enriched(spark, data_dir)
-    delivery.export_marts(warehouse, {name: build(enriched) for name, build in MARTS.items()})
+    delivery.export_marts(warehouse, {name: mart.build(enriched) for name, mart in MARTS.items()})
     return delivery.export_table(warehouse, "city_performance").read()
 
 

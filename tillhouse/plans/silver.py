@@ -13,6 +13,7 @@ from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.plans.runs import Run, side_by_side
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.profiles import malformed_values
+from tillhouse.rules import Rules
 from tillhouse.sources.scratch import materialize
 
 SILVER_TABLES = ("sku_details_cleaned", "sales_cleaned", "sales_enriched")
@@ -35,40 +36,47 @@ class LoadRefused(Exception):
         )
 
 
+def stamped_catalog(rules: Rules, raw: DataFrame) -> DataFrame:
+    """The cleaned catalogue as it is stored, with the times at which it entered both layers."""
+    products = cleaning.clean_catalog(raw, rules, carry=["_loaded_at"])
+    renamed = products.withColumnRenamed("_loaded_at", "_bronze_loaded_at")
+    return renamed.withColumn("_silver_loaded_at", F.localtimestamp())
+
+
+def stamped_sales(rules: Rules, raw: DataFrame) -> DataFrame:
+    """The cleaned sales as they are stored, with the time at which they entered this layer."""
+    return cleaning.clean_sales(raw, rules).withColumn("_silver_loaded_at", F.localtimestamp())
+
+
 def load_silver(run: Run, raw: RawReader | None = None) -> None:
     """Replace the three cleaned tables and offer the ``anomalies`` view.
 
     Malformed flags, charges and prices become null; ``load_silver_strict`` refuses them.
     """
-    warehouse, rules = run.warehouse, run.warehouse.rules
-    raw = raw or warehouse.read
-    now = {"_silver_loaded_at": F.localtimestamp()}
-
-    def catalog() -> DataFrame:
-        products = cleaning.clean_catalog(raw("sku_details_raw"), rules, carry=["_loaded_at"])
-        return products.withColumnRenamed("_loaded_at", "_bronze_loaded_at").withColumns(now)
+    warehouse, read = run.warehouse, raw or run.warehouse.read
+    cleaners = {
+        "sku_details_cleaned": (stamped_catalog, "sku_details_raw"),
+        "sales_cleaned": (stamped_sales, "sales_raw"),
+    }
 
-    def cleaned() -> DataFrame:
-        return cleaning.clean_sales(raw("sales_raw"), rules).withColumns(now)
+    def store_cleaned(name: str) -> None:
+        clean, source = cleaners[name]
+        run.store(name, lambda: clean(warehouse.rules, read(source)), [] if raw else [source])
 
     def enriched() -> DataFrame:
         return enrich_sales(warehouse.read("sales_cleaned"), warehouse.read("sku_details_cleaned"))
 
     with run.stage("silver layer"):
-        first = [
-            ("sku_details_cleaned", catalog, ["sku_details_raw"]),
-            ("sales_cleaned", cleaned, ["sales_raw"]),
-        ]
-        side_by_side(warehouse.spark, lambda step: run.store(*step), first)
-        run.store("sales_enriched", enriched, ["sku_details_cleaned", "sales_cleaned"])
+        side_by_side(warehouse.spark, store_cleaned, cleaners)
+        run.store("sales_enriched", enriched, list(cleaners))
         warehouse.register_views("anomalies")
 
 
 def load_silver_strict(run: Run, raw: RawReader | None = None) -> DataFrame:
     """Load the layer and return the findings, or raise ``LoadRefused`` and change nothing."""
-    raw = raw or run.warehouse.read
+    read = raw or run.warehouse.read
     with run.stage("validation"):
-        checked = malformed_values(raw("sales_raw"), raw("sku_details_raw"), run.warehouse.rules)
+        checked = malformed_values(read("sales_raw"), read("sku_details_raw"), run.warehouse.rules)
         findings = materialize(checked)
         if not findings.first().load_accepted:
             raise LoadRefused(findings)

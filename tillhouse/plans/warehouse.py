@@ -53,8 +53,13 @@ TABLES = {
         "sku_performance": _sorted_by("sale_year", "sku"),
         "city_performance": _sorted_by("sale_year", "city"),
         "event_return_analysis": _sorted_by("is_event_day", "city", "product_family"),
+        # Each mart in a form to which new sales can be added.
+        "daily_sales_totals": Layout(),
+        "sku_performance_totals": Layout(),
+        "city_performance_totals": Layout(),
+        "event_return_analysis_totals": Layout(),
         # The daily mart in a form from which sales can be taken back.
-        "daily_totals": _sorted_by("sale_date"),
+        "restated_totals": _sorted_by("sale_date"),
         "restated_revenue": _sorted_by("month_start"),
         "anomaly_alerts": _by_year("week_start", "city"),
         # Sales per product and day, from which the trending products are ranked.

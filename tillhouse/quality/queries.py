@@ -52,7 +52,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "sales_raw"),
         sales_cleaned(spark, data_dir),
         enriched,
-        *(build(enriched) for build in marts.MARTS.values()),
+        *(mart.build(enriched) for mart in marts.MARTS.values()),
     )
 
 

@@ -87,7 +87,7 @@ class StoredTable:
             else:
                 step //= 2
         if number > self._seen.number:
-            self._seen = Version(**json.loads(self._versions.read_text(f"{number}.json")))
+            self._seen = self._version_at(number)
         return self._seen
 
     def exists(self) -> bool:
@@ -102,15 +102,20 @@ class StoredTable:
         """The folders that hold the current rows."""
         return [join(self.path, folder) for folder in self.version().folders]
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays as it is when the table next changes."""
+    def only_grew_since(self, number: int) -> bool:
+        """Whether all files of that version are still part of the table."""
+        return number > 0 and set(self._version_at(number).folders) <= set(self.version().folders)
+
+    def read(self, added_since: int = 0) -> DataFrame:
+        """The current rows, or those written after a version. Later changes do not affect them."""
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"no finished table is stored at {self.path}")
         schema = StructType.fromJson(version.schema)
         file_format = self.layout.file_format
         reader = self.spark.read.options(basePath=self.path, **file_format.read_options)
-        paths = [join(self.path, folder) for folder in version.folders]
+        earlier = set(self._version_at(added_since).folders)
+        paths = [join(self.path, folder) for folder in version.folders if folder not in earlier]
         return reader.load(paths, file_format.name, schema).selectExpr(*schema.names)
 
     def select_statement(self) -> str:
@@ -185,6 +190,11 @@ class StoredTable:
         """Make ``version`` the current one. Fails if another job published that number first."""
         self._versions.write_new_text(f"{version.number}.json", json.dumps(asdict(version)))
 
+    def _version_at(self, number: int) -> Version:
+        if not number:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(f"{number}.json")))
+
     def _write(self, rows: DataFrame, current: Version, kept: Version) -> int:
         """Publish ``rows`` and what is ``kept`` as the version after ``current``."""
         layout, number = self.layout, current.number + 1
