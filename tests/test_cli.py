@@ -1,5 +1,7 @@
 """The commands, run one after another on one warehouse as an operator would."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.builders import CATALOG, data_folder, sale
@@ -30,6 +32,9 @@ def test_every_report_can_be_delivered_from_a_loaded_warehouse(run, warehouse, o
     for name in ("layer_reconciliation", "sales_cube", "revenue_at_historic_prices"):
         assert_matches_sql(read_report(warehouse, name), expected_sql(name), odd_dir)
     assert len(run("export").splitlines()) == 4
+    _, folder = run("export", "--reports", "headline_kpis").split()
+    (file,) = Path(folder).glob("*.csv")
+    assert file.read_text().startswith("transactions,total_revenue,")
     assert "rejected_sales" in run("status")
     assert "In-Store" in run("report", "channel_distribution")
     one_day = run("report", "monthly_trend", "--days", "2020-02-25", "2020-02-25")

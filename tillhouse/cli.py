@@ -80,8 +80,13 @@ def _deliver(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _export(warehouse: Warehouse, args: Arguments) -> None:
-    """Export the four marts as CSV and print their folders."""
-    for name, folder in delivery.export_marts(warehouse).items():
+    """Export the four marts, or some reports, as CSV and print their folders."""
+    if args.reports:
+        results = {name: REPORTS[name].run(warehouse) for name in args.reports}
+        folders = delivery.export_csv(warehouse, results)
+    else:
+        folders = delivery.export_marts(warehouse)
+    for name, folder in folders.items():
         print(name, folder)
 
 
@@ -110,32 +115,39 @@ def _sql(warehouse: Warehouse, args: Arguments) -> None:
 
 def _publish(warehouse: Warehouse, args: Arguments) -> None:
     """Define the tables as views in the metastore's databases bronze, silver and gold."""
+    if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("no metastore is configured, so the views will end with this command")
     warehouse.publish_to_catalog()
 
 
 def _quarantine(warehouse: Warehouse, args: Arguments) -> None:
     """Store the raw sales that cleaning drops, with their reasons."""
-    log.info("%d sales rejected", silver.quarantine_rejected(warehouse, _raw(warehouse, args)))
+    sales = silver.quarantine_rejected(warehouse, _raw(warehouse, args))
+    log.info("%d sales rejected", sales)
 
 
 def _cluster(warehouse: Warehouse, args: Arguments) -> None:
     """Rewrite the enriched sales in one order of date, product and city."""
-    log.info("%d sales rewritten", silver.cluster_enriched(warehouse))
+    sales = silver.cluster_enriched(warehouse)
+    log.info("%d sales rewritten", sales)
 
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Pack the small files of a table that a stream, now stopped, has appended to."""
-    log.info("%d rows rewritten", warehouse.table(args.table).compact())
+    rows = warehouse.table(args.table).compact()
+    log.info("%d rows rewritten", rows)
 
 
 def _sketch(warehouse: Warehouse, args: Arguments) -> None:
     """Store the monthly summaries behind the assortment reach report."""
-    log.info("%d months summarised", gold.store_assortment_sketches(warehouse))
+    months = gold.store_assortment_sketches(warehouse)
+    log.info("%d months summarised", months)
 
 
 def _train(warehouse: Warehouse, args: Arguments) -> None:
     """Train and store the model behind the return risk report."""
-    log.info("%d effects stored", gold.store_return_risk_model(warehouse))
+    effects = gold.store_return_risk_model(warehouse)
+    log.info("%d effects stored", effects)
 
 
 def _merge_sales(warehouse: Warehouse, args: Arguments) -> None:
@@ -224,7 +236,8 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="refuse malformed values")
     load.add_argument("--resume", action="store_true", help="finish the last run")
 
-    command(_deliver).add_argument("--reports", nargs="+", choices=REPORTS, metavar="NAME")
+    for run in (_deliver, _export):
+        command(run).add_argument("--reports", nargs="+", choices=REPORTS, metavar="NAME")
     report = command(_report, rows=100)
     report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.epilog = "\n".join(f"{name}\n    {entry.summary()}" for name, entry in REPORTS.items())
@@ -234,7 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     preview.add_argument("table", choices=[*LAYER_OF, "anomalies"])
     preview.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")
     command(_sql, rows=100).add_argument("statement")
-    for run in (_extend, _status, _export, _publish, _cluster, _sketch, _train, _stale):
+    for run in (_extend, _status, _publish, _cluster, _sketch, _train, _stale):
         command(run)
     command(_compact).add_argument("table", choices=LAYER_OF)
     command(_quarantine, reads_raw=True)

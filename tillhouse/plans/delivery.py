@@ -1,15 +1,18 @@
-"""Hand results to their readers: the standard reports as tables, and the marts as CSV files."""
+"""Hand results to their readers: reports as stored tables, and marts or reports as CSV files."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.labels import first_match
 from tillhouse.operators.marts import MARTS
 from tillhouse.plans.reporting import REPORTS, STANDARD_REPORTS
 from tillhouse.plans.runs import log, side_by_side
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import LAYER_OF, Warehouse
 from tillhouse.sources.csv_files import LOSSLESS_CSV
 from tillhouse.sources.files import join
 from tillhouse.sources.tables import Layout, StoredTable
@@ -20,15 +23,15 @@ def report_table(warehouse: Warehouse, report: str) -> StoredTable:
     return warehouse.table_at(join("reports", report), Layout())
 
 
-def export_table(warehouse: Warehouse, mart: str) -> StoredTable:
-    """Where a mart is exported. Its ``folders()`` name the one folder with the current files."""
-    return warehouse.table_at(join("exports", mart), Layout(file_format=LOSSLESS_CSV))
+def export_table(warehouse: Warehouse, name: str) -> StoredTable:
+    """Where a mart or report is exported. Its ``folders()`` name the one with the current files."""
+    return warehouse.table_at(join("exports", name), Layout(file_format=LOSSLESS_CSV))
 
 
 def delivered_tables(warehouse: Warehouse) -> list[StoredTable]:
     """Every place to which a report or an export can be delivered."""
     reports = [report_table(warehouse, report) for report in REPORTS]
-    return reports + [export_table(warehouse, mart) for mart in MARTS]
+    return reports + [export_table(warehouse, name) for name in (*MARTS, *REPORTS)]
 
 
 def deliver_reports(
@@ -44,25 +47,43 @@ def deliver_reports(
     return dict(zip(reports, side_by_side(warehouse.spark, deliver, reports)))
 
 
+def describe_reports(warehouse: Warehouse, reports: Iterable[str]) -> DataFrame:
+    """Each delivered report with the layer it was made from and the rows in its files."""
+    one_row = warehouse.spark.range(0, 1, 1, 1)
+    names = list(reports)
+    listed = one_row.select(F.explode(F.lit(names)).alias("report"), F.lit(0).alias("rows"))
+    rows = [report_table(warehouse, name).read().select(F.lit(name), F.lit(1)) for name in names]
+    report = F.col("report")
+    layer = first_match((report == name, LAYER_OF[REPORTS[name].tables[0]]) for name in names)
+    return (
+        reduce(DataFrame.union, rows, listed)
+        .groupBy(report)
+        .agg(layer.alias("source_layer"), F.sum("rows").alias("row_count"))
+    )
+
+
 def read_report(warehouse: Warehouse, report: str) -> DataFrame:
     """A delivered report, in the order in which it was written."""
     rows = report_table(warehouse, report).read()
     return rows.orderBy("_metadata.file_name", "_metadata.row_index")
 
 
-def export_marts(
-    warehouse: Warehouse, marts: Mapping[str, DataFrame] | None = None
-) -> dict[str, str]:
-    """Export the marts, by default the stored ones, as CSV and return each one's folder.
+def export_csv(warehouse: Warehouse, results: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Write each result as CSV under its name, and return each one's folder.
 
     Null is an empty field and empty text a quoted one, so a dashboard tool can tell them apart. The
     new export replaces the last one only when it is complete.
     """
-    marts = marts or {name: warehouse.read(name) for name in MARTS}
 
     def export(name: str) -> str:
         table = export_table(warehouse, name)
-        log.info("export %s: %d rows", name, table.replace(marts[name]))
+        rows = table.replace(results[name])
+        log.info("export %s: %d rows", name, rows)
         return table.folders()[0]
 
-    return dict(zip(marts, side_by_side(warehouse.spark, export, marts)))
+    return dict(zip(results, side_by_side(warehouse.spark, export, results)))
+
+
+def export_marts(warehouse: Warehouse) -> dict[str, str]:
+    """Export the four stored marts, and return each one's folder."""
+    return export_csv(warehouse, {name: warehouse.read(name) for name in MARTS})

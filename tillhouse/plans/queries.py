@@ -13,9 +13,8 @@ from tillhouse.operators.queries import sales_cleaned, sales_enriched, sku_detai
 from tillhouse.plans import catalog, corrections, delivery, gold, silver
 from tillhouse.plans.bronze import StagedTable, load_bronze
 from tillhouse.plans.refresh import describe_tables
-from tillhouse.plans.reporting import STANDARD_REPORTS
 from tillhouse.plans.runs import Run
-from tillhouse.plans.warehouse import LAYER_OF, Warehouse
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports.estimates import assortment_reach
 from tillhouse.sources.inputs import input_path, read_input
 from tillhouse.sources.schemas import SALES_FIELDS
@@ -95,22 +94,14 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the fifteen standard reports from the stored layers; the rows of each."""
-    delivered = delivery.deliver_reports(_warehouse_with_marts(spark, data_dir))
-    reports = [
-        F.struct(
-            F.lit(report).alias("report"),
-            F.lit(LAYER_OF[STANDARD_REPORTS[report].tables[0]]).alias("source_layer"),
-            F.lit(rows).cast("long").alias("row_count"),
-        )
-        for report, rows in delivered.items()
-    ]
-    return spark.tvf.inline(F.array(*reports))
+    warehouse = _warehouse_with_marts(spark, data_dir)
+    return delivery.describe_reports(warehouse, delivery.deliver_reports(warehouse))
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four marts as CSV; the city mart as read back from its files."""
     warehouse, enriched = Warehouse.temporary(spark), sales_enriched(spark, data_dir)
-    delivery.export_marts(warehouse, {name: mart.build(enriched) for name, mart in MARTS.items()})
+    delivery.export_csv(warehouse, {name: mart.build(enriched) for name, mart in MARTS.items()})
     return delivery.export_table(warehouse, "city_performance").read()
 
 
