@@ -79,7 +79,9 @@ def mart_previews(
 ) -> DataFrame:
     """The first ``n`` rows of three marts in common columns, to look over a refresh."""
 
-    def preview(name: str, mart: DataFrame, period: str, subject: str, rank: str | None):
+    def preview(
+        name: str, mart: DataFrame, period: str, subject: str, rank: str | None
+    ) -> DataFrame:
         order = ["sale_year", rank, subject, period] if rank else [period, subject]
         return preview_top_n(mart, order, n).select(
             F.lit(name).alias("mart"),
