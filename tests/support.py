@@ -6,10 +6,13 @@ import importlib
 import inspect
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.runs import side_by_side
@@ -105,3 +108,15 @@ def check_each(spark: SparkSession, check: Callable[..., None], cases: Iterable[
             raise
 
     side_by_side(spark, run, cases)
+
+
+@contextmanager
+def started_early(
+    request: pytest.FixtureRequest, work: Callable[[str], object]
+) -> Iterator[dict[str, Future]]:
+    """Begin the ``work`` for each ``name`` of the selected tests that use the asking fixture."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(8) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        yield {name: pool.submit(work, name) for name in names}
+        pool.shutdown(cancel_futures=True)

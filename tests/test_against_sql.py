@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, check_each, query_functions
+from tests.support import assert_matches_sql, query_functions, started_early
 from tillhouse.expected_sql import expected_sql
 
 QUERIES = query_functions("operators", "quality", "reports", "models", "plans", "streaming")
@@ -25,12 +25,19 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, name, small_dir, odd_dir, empty_dir):
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+    def compare(name: str) -> None:
+        for data_dir in (small_dir, odd_dir, empty_dir):
+            assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+
+    with started_early(request, compare) as outcomes:
+        yield outcomes
 
-    check_each(spark, compare, [(small_dir,), (odd_dir,), (empty_dir,)])
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"bronze_load", "approx_raw_profile"}))

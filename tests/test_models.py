@@ -124,6 +124,18 @@ def test_no_other_prior_is_more_likely(spark, request, folder):
         assert low - 1e-12 <= row.shrunk_rate <= high + 1e-12
 
 
+def test_binning_large_counts_leaves_the_prior_as_it_is(spark):
+    chance = np.random.default_rng(2)
+    known = chance.integers(10_000, 10**7, 5000)
+    returned = chance.binomial(known, chance.beta(2, 38, len(known)))
+    counts = pd.DataFrame({"returned": returned, "kept": known - returned, "known": known})
+    unbinned = [shrinkage.Counts(counts[name].to_numpy(), np.ones(len(known))) for name in counts]
+    binned = shrinkage.histograms(spark.createDataFrame(counts), list(map(F.col, counts)))
+    assert len(binned[2].values) < 3000
+    assert shrinkage.fit_prior(*binned) == pytest.approx(shrinkage.fit_prior(*unbinned), rel=1e-6)
+    assert shrinkage.fit_prior(*binned) == pytest.approx((0.05, 40), rel=0.05)
+
+
 @pytest.mark.parametrize(
     "flags_by_city, prior",
     [

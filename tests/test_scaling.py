@@ -1,15 +1,13 @@
 """The properties that decide whether a job still works on a large cluster."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, query_functions, values
+from tests.support import assert_matches_sql, bag, query_functions, started_early, values
 from tillhouse.expected_sql import expected_sql
 from tillhouse.operators.audit import audit_columns
 from tillhouse.operators.joins import BROADCAST_LIMIT, fits_broadcast, salted_join
@@ -23,15 +21,21 @@ SEVERAL_TABLES = {"layer_reconciliation", "mart_previews"}
 
 def final_plan(result) -> str:
     result.collect()
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.fixture(scope="module")
+def plans(request, spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with started_early(request, lambda name: final_plan(QUERIES[name](session, small_dir))) as jobs:
+        yield jobs
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SEVERAL_TABLES])
-def test_a_query_scans_the_sales_once_and_stays_in_the_jvm(spark, small_dir, configure, name):
-    configure("spark.sql.maxMetadataStringLength", 1000)
-    plan = final_plan(QUERIES[name](spark, small_dir))
+def test_a_query_scans_the_sales_once_and_stays_in_the_jvm(plans, name):
+    plan = plans[name].result()
+    assert re.search(r"Location: \S+ paths\)\[[^\]]*(\.parquet|/rows)\]", plan)
     assert plan.count("sales_raw.parquet") <= 1
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
@@ -27,12 +27,7 @@ def return_rate_shrinkage(enriched: DataFrame) -> DataFrame:
     )
     known, returns = F.col("known_sales"), F.col("returns")
     segments = materialize(counted.where(known > 0))
-
-    # The likelihood needs only how many segments have each count of returned, kept and known
-    # sales. Different counts add up to at most all N sales, so there are at most about sqrt(2N).
-    counts = segments.select(F.posexplode(F.array(returns, known - returns, known)))
-    table = np.array(sorted(counts.groupBy("pos", "col").count().collect()), float).reshape(-1, 3)
-    prior = fit_prior(*(Counts(*table[table[:, 0] == kind, 1:].T) for kind in range(3)))
+    prior = fit_prior(*histograms(segments, [returns, known - returns, known]))
     rate, strength = (F.lit(value).cast("double") for value in prior)
     return segments.select(
         "*",
@@ -59,6 +54,21 @@ class Counts:
         return self.segments @ (_digamma(start + self.values) - _digamma(start))
 
 
+def histograms(segments: DataFrame, counts: list[Column]) -> list[Counts]:
+    """How many segments have each value of each count, which is all that the likelihood needs.
+
+    Values above a thousand share a bin with those within 0.1 percent, which enters at its mean.
+    That moves the fit by under a millionth, and fixes the number of bins however many segments
+    there are.
+    """
+    bins = segments.select(F.posexplode(F.array(*counts)).alias("kind", "value")).groupBy(
+        "kind", F.floor(F.log1p("value") * 1000)
+    )
+    rows = sorted(bins.agg(F.avg("value"), F.count("*")).collect())
+    table = np.array(rows, float).reshape(-1, 4)
+    return [Counts(*table[table[:, 0] == kind, 2:].T) for kind in range(len(counts))]
+
+
 def fit_prior(returned: Counts, kept: Counts, known: Counts) -> tuple[float | None, float | None]:
     """The beta distribution's most likely mean and parameter sum."""
     if not (returned.values.any() and kept.values.any() and known.values.max() > 1):
