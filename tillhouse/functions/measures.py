@@ -12,10 +12,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.reuse import built_once
+
 AMOUNT = "decimal(13,2)"
 MONEY = "decimal(38,2)"
 
 
+@built_once
 def money_sum(amount: str) -> Column:
     """The exact total of a per-sale amount. Totals of totals need only ``F.sum``.
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, labels, parsing
+from tillhouse.functions.reuse import built_once
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.schemas import SALES_FIELDS
 
@@ -37,16 +37,13 @@ ANOMALY_FLAGS = ("delivery_anomaly", "cod_instore_anomaly")
 CLEANED_COLUMNS = (*CALENDAR_COLUMNS, "sku", *NORMALIZED_COLUMNS, *ANOMALY_FLAGS, "_row_id")
 CATALOG_COLUMNS = ("sku", "sku_name", "sku_price", "product_family", "price_tier")
 
-# Building these expressions takes hundreds of calls into the JVM, and nearly every job needs them.
-_per_rules = lru_cache(maxsize=8)
 
-
-@_per_rules
+@built_once
 def _sale_date(rules: Rules) -> Column:
     return parsing.parse_date(F.col("date"), rules.extra_date_formats)
 
 
-@_per_rules
+@built_once
 def _calendar(rules: Rules) -> dict[str, Column]:
     day = F.col("sale_date")
     return {
@@ -56,7 +53,7 @@ def _calendar(rules: Rules) -> dict[str, Column]:
     }
 
 
-@_per_rules
+@built_once
 def _labels_and_flags(rules: Rules) -> dict[str, Column]:
     charges = list(rules.proper_charges.values())
     return {
@@ -69,7 +66,7 @@ def _labels_and_flags(rules: Rules) -> dict[str, Column]:
     }
 
 
-@_per_rules
+@built_once
 def _anomaly_flags(rules: Rules) -> dict[str, Column]:
     channel = F.col("channel")
     return {
@@ -78,7 +75,7 @@ def _anomaly_flags(rules: Rules) -> dict[str, Column]:
     }
 
 
-@_per_rules
+@built_once
 def _product_details(rules: Rules) -> dict[str, Column]:
     sku, price = labels.normalize_sku(F.col("sku")), parsing.parse_price(F.col("sku_price"))
     return {

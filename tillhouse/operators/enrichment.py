@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import AMOUNT
+from tillhouse.functions.reuse import built_once
 from tillhouse.operators.joins import join_lookup
 
 PRODUCT_COLUMNS = ("sku", "sku_name", "product_family", "price_tier", "sku_price")
@@ -36,7 +36,7 @@ ENRICHED_COLUMNS = (
 )
 
 
-@cache
+@built_once
 def revenue_measures() -> dict[str, Column]:
     """What one sale of one unit earns.
 
