@@ -176,6 +176,17 @@ def test_segments_are_the_best_of_all_groupings(spark):
     assert (cities.transactions * cities.distance**2).sum() == pytest.approx(best)
 
 
+def test_the_search_finds_the_best_grouping_of_very_uneven_cities():
+    chance = np.random.default_rng(0)
+    members = np.eye(4)[[g for g in itertools.product([0], *[range(4)] * 7) if len(set(g)) == 4], :]
+    for _ in range(100):
+        points, weights = chance.random((8, 5)), np.round(10 ** chance.uniform(0, 4, 8))
+        mass = np.einsum("gnk,n->gk", members, weights)
+        moments = np.einsum("gnk,nd->gkd", members, weights[:, None] * points)
+        costs = weights @ (points**2).sum(axis=1) - ((moments**2).sum(axis=2) / mass).sum(axis=1)
+        assert segments.search_centres(points, weights, 4)[0] <= 1.05 * costs.min()
+
+
 @pytest.mark.parametrize("seed_profiles", [4096, 24])
 def test_every_city_is_nearest_to_its_own_centre(spark, data_dir, seed_profiles):
     sales = sales_cleaned(spark, data_dir)

@@ -19,14 +19,17 @@ SHARES = {
     "bank_transfer_share": ("payment_method", BANK_TRANSFER),
 }
 
-_RESTARTS = 48
+_RESTARTS = 64
 _MAX_PASSES = 300
 
+# A weighted sum of squared distances, and the centres that give it.
+Solution = tuple[float, list[list[float]]]
+
 
 def city_segments(cleaned: DataFrame, k: int = 4, seed_profiles: int = 4096) -> DataFrame:
     """Each city's profile, its ``segment`` from 1 to ``k``, and its ``distance`` from that centre.
 
-    Cities weigh as much as they sell. Good starting centres are found by many restarts on at most
+    Cities weigh as much as they sell. Good starting centres are searched for among at most
     ``seed_profiles`` profiles. Spark then moves the centres over all cities until none changes.
     Centres are quotients of whole counts, so the same input always gives the same groups.
     """
@@ -70,7 +73,7 @@ def _settle(cities: DataFrame, centres: list[list[float]]) -> list[list[float]]:
 
 
 def _starting_centres(cities: DataFrame, k: int, size: int) -> list[list[float]]:
-    """The best of many k-means++ runs on all profiles, or on a priority sample of ``size``."""
+    """Good centres for all profiles, or for a priority sample of ``size`` if there are more."""
     profiles = cities.groupBy("profile").agg(F.sum("transactions").alias("weight"))
     chance = (F.shiftrightunsigned(F.xxhash64("profile"), 12) + 1) / 2**52
     ranked = profiles.withColumn("priority", F.col("weight") / chance)
@@ -80,26 +83,53 @@ def _starting_centres(cities: DataFrame, k: int, size: int) -> list[list[float]]
     threshold = sample.pop().priority if len(sample) > size else 0
     points = np.array([row.profile for row in sample])
     weights = np.array([max(row.weight, threshold) for row in sample], float)
+    return search_centres(points, weights, k)[1]
+
+
+def search_centres(points: np.ndarray, weights: np.ndarray, k: int) -> Solution:
+    """The best of many runs of k-means on different, weighted points."""
     random = np.random.default_rng(0)
-    _, centres = min(_k_means(points, weights, k, random) for _ in range(_RESTARTS))
-    return centres
+    return min(_k_means(points, weights, k, random) for _ in range(_RESTARTS))
 
 
 def _k_means(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[list[float]]]:
+) -> Solution:
+    """Pick centres by k-means++, and regroup the points until no single one gains by moving."""
+
     def squares(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(axis=2)
 
-    centres, pull = points[:0], weights
-    for _ in range(k):
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
+    centres = np.array([random.choice(points, p=weights / weights.sum())])
+    while len(centres) < k:
         pull = weights * squares(centres).min(axis=1)
+        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
+    groups = squares(centres).argmin(axis=1)
     for _ in range(_MAX_PASSES):
-        members = np.eye(k)[squares(centres).argmin(axis=1)].T * weights
-        mass = members.sum(axis=1, keepdims=True)
-        moved = np.divide(members @ points, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(moved, centres):
+        members = np.eye(k)[groups].T * weights
+        mass = members.sum(axis=1)
+        centres = np.divide(members @ points, mass[:, None], out=centres, where=mass[:, None] > 0)
+        distances = squares(centres)
+        regrouped = distances.argmin(axis=1)
+        if np.array_equal(regrouped, groups):
+            regrouped = _best_transfer(groups, distances, weights, mass)
+        if np.array_equal(regrouped, groups):
             break
-        centres = moved
-    return float(weights @ squares(centres).min(axis=1)), sorted(centres.tolist())
+        groups = regrouped
+    return float(weights @ distances.min(axis=1)), sorted(centres.tolist())
+
+
+def _best_transfer(
+    groups: np.ndarray, squares: np.ndarray, weights: np.ndarray, mass: np.ndarray
+) -> np.ndarray:
+    """Hartigan's step: a point may gain by joining a farther group, whose centre follows it."""
+    own = np.arange(len(groups)), groups
+    rest = mass[groups] - weights
+    saved = np.divide(mass[groups] * squares[own], rest, out=np.zeros(len(rest)), where=rest > 0)
+    gains = weights[:, None] * (saved[:, None] - mass * squares / (mass + weights[:, None]))
+    gains[own] = 0
+    point, group = np.unravel_index(gains.argmax(), gains.shape)
+    moved = groups.copy()
+    if gains[point, group] > 1e-12:
+        moved[point] = group
+    return moved
