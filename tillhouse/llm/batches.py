@@ -15,25 +15,29 @@ from pyspark.sql.types import StructType
 _PIECE_LENGTH = 2**19
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str | int) -> Iterator[pa.RecordBatch]:
-    """The same rows in small batches, sized by a column of texts or lists. No value is cut."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], column: str | int, length: int = _PIECE_LENGTH
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of about ``length`` bytes or list items of ``column``."""
     for batch in batches:
         values = batch.column(column)
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        piece = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // _PIECE_LENGTH
+        piece = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // length
         starts = np.flatnonzero(np.diff(piece, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 
 
-def append_columns(
+def derive_columns(
     rows: DataFrame,
     inputs: Sequence[str],
     compute: Callable[..., Sequence[pa.Array]],
     fields: str,
-    keep_inputs: bool = True,
+    *,
+    keep_inputs: bool = False,
+    piece_length: int = _PIECE_LENGTH,
 ) -> DataFrame:
-    """Add the DDL ``fields``, which ``compute`` derives from Arrow arrays of the ``inputs``.
+    """Replace the ``inputs`` by the DDL ``fields`` that ``compute`` derives from them as arrays.
 
     The first input sizes the pieces. A column that has the name of a new field is replaced.
     """
@@ -45,7 +49,7 @@ def append_columns(
     schema = StructType([*carried.schema, *added])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, read[0]):
+        for piece in pieces(batches, read[0], piece_length):
             computed = compute(*piece.select(read).columns)
             yield pa.record_batch([*piece.select(passed).columns, *computed], names=schema.names)
 
