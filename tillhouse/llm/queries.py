@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import mixing, quality_rules, sharding, web_archives
+from tillhouse.llm import mixing, quality_rules, sharding, tokenizing, web_archives
+from tillhouse.llm.additive_model import AdditiveModel
+from tillhouse.llm.embedding_duplicates import find_embedding_duplicates
+from tillhouse.llm.main_text import extract_main_text
+from tillhouse.llm.near_duplicates import find_near_duplicates
+from tillhouse.llm.quality_classifier import score_quality, train_quality_model
+from tillhouse.llm.repeated_passages import remove_repeated_passages
 from tillhouse.sources.inputs import input_path
 from tillhouse.sources.scratch import materialize, scratch_folder
 
 SHARDS = 24
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -22,6 +29,52 @@ def production_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, weights=(5, 2, 1), budget=1.5, max_repeats=2)
 
 
+def production_quality_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
+    """The model learnt from the data folder's labels, less the fifth that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return tokenizing.encode(_texts(spark, data_dir), tokenizing.load_transducer())
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, 75 percent alike."""
+    return find_near_duplicates(_texts(spark, data_dir))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages of fifty words or more that occurred before."""
+    return remove_repeated_passages(_texts(spark, data_dir))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95."""
+    return find_embedding_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's learnt quality score, and whether its label was held out from training."""
+    scored = score_quality(_texts(spark, data_dir), production_quality_model(spark, data_dir))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document."""
     return production_mix(read_table(spark, data_dir, "documents"))
