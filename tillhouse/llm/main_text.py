@@ -21,16 +21,16 @@ from tillhouse.llm.min_cut import best_labels
 
 # Set by hand. Declared furniture outweighs all else that can speak for a block, neighbours included.
 WEIGHTS = Features(
-    constant=-2.0,
+    constant=-2.5,
     length=1.5,
     ends_sentence=0.4,
     link_share=-5.0,
     headline=2.0,
-    notice_wording=-3.0,
+    notice_wording=-5.0,
     in_furniture=-20.0,
     in_content=0.5,
     outside_landmark=-3.0,
-    in_main_region=5.0,
+    in_main_region=5.5,
 )
 
 # Blocks more than this many steps apart in the DOM are all equally far.
