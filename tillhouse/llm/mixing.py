@@ -76,7 +76,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """
     taken = plan.where("copies > 0").groupBy("source", "doc_id")
     counts = taken.agg(F.max("copies").alias("copy_number"))
-    worded = docs.where(F.col("text").rlike(r"\S"))
+    worded = docs.drop("copy_number").where(F.col("text").rlike(r"\S"))
     return _join_null_safe(worded, counts, ["source", "doc_id"]).withColumn(
         "copy_number", F.explode(F.sequence(F.lit(1), "copy_number"))
     )
