@@ -113,7 +113,10 @@ def _tree(sums: np.ndarray, depth: int) -> np.ndarray:
     if depth == 0 or sums.shape[1] == 1:
         return np.repeat(_step(total), sums.shape[1])
     below = sums.cumsum(axis=1)[:, :-1]
-    cut = 1 + np.argmax(_gain(below) + _gain(total - below))
+    gains = _gain(below) + _gain(total - below)
+    # Cuts through empty bins are equally good. The middle one leaves both sides the most room.
+    best = np.flatnonzero(gains == gains.max())
+    cut = 1 + best[len(best) // 2]
     return np.concatenate([_tree(sums[:, :cut], depth - 1), _tree(sums[:, cut:], depth - 1)])
 
 
