@@ -10,6 +10,7 @@ from tests.builders import enriched, sale
 from tests.support import values
 from tillhouse.models import forecasts
 from tillhouse.operators.queries import sales_enriched
+from tillhouse.sources.scratch import materialize
 
 SEASON = [2, 1, 1, 1, 1, 2, 1, 1, 1, 2, 5, 4]
 
@@ -24,6 +25,21 @@ def doubling(years: int) -> list[dict]:
     ]
 
 
+@pytest.fixture(scope="module")
+def sample(spark, data_dir):
+    return materialize(sales_enriched(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def undisturbed(sample):
+    return total_forecast(sample)
+
+
+def total_forecast(sales, **options):
+    total = forecasts.seasonal_forecast(sales, **options).where("scope = 'total'")
+    return total.orderBy("forecast_month").toPandas()
+
+
 def test_a_trend_line_counts_missing_months_as_zero(spark):
     sales = [sale("2024-01-09"), *[sale("2024-03-09")] * 5, sale("2024-04-01", channel="instore")]
     lines = forecasts.trend_forecast(enriched(spark, sales)).where("forecast_month = '2024-05-01'")
@@ -71,8 +87,33 @@ def test_the_bands_hold_most_held_out_months(spark, data_dir):
     assert 0.9 < joined.agg(F.avg(inside.cast("int"))).first()[0] < 0.995
 
 
-def test_the_backtest_beats_last_year_and_the_trend_line(spark, data_dir):
-    sales = sales_enriched(spark, data_dir)
+@pytest.mark.parametrize("stray_day", ["2013-06-15", "2026-01-02", "2052-06-15"])
+def test_a_stray_date_leaves_the_forecast_as_it_is(spark, sample, undisturbed, stray_day):
+    found = total_forecast(sample.unionByName(enriched(spark, [sale(stray_day)])))
+    assert found.forecast_month.equals(undisturbed.forecast_month)
+    assert "none" not in set(found.season)
+    for figure in ("forecast_revenue", "lower_revenue", "upper_revenue"):
+        assert np.allclose(found[figure], undisturbed[figure], rtol=0.01)
+
+
+def test_a_running_month_is_forecast_or_else_scaled_up(spark):
+    days = [date(2024, month, day) for month in (1, 3, 5, 7) for day in range(1, 21)]
+    days += [date(2024, month, day) for month in (2, 4, 6) for day in range(5, 25)]
+    sales = enriched(spark, [sale(str(day)) for day in days if day <= date(2024, 7, 8)])
+    for origin, first_month in [(None, 7), (date(2024, 7, 1), 8), (date(2024, 3, 31), 4)]:
+        found = total_forecast(sales, origin=origin)
+        assert found.forecast_month[0] == date(2024, first_month, 1)
+        assert np.allclose(found.forecast_revenue, 20 * 3499)
+
+
+def test_history_of_any_age_is_fitted(spark):
+    sales = [sale(f"{year}-{month}-15") for year in range(2000, 2020) for month in range(1, 13)]
+    assert set(total_forecast(enriched(spark, sales)).weighted_months) == {240}
+
+
+@pytest.mark.parametrize("stray_day", [None, "2013-06-15", "2021-06-15"])
+def test_the_backtest_beats_last_year_and_the_trend_line(spark, sample, stray_day):
+    sales = sample.unionByName(enriched(spark, [sale(stray_day)]))
     tested = forecasts.seasonal_backtest(sales).toPandas()
     earlier = sales.where(F.col("month_start") < tested.month_start.min())
     lines = forecasts.trend_forecast(earlier).where("scope = 'family'").toPandas()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from tillhouse.functions.dates import month_from_number, month_number
 from tillhouse.functions.measures import money_sum, or_zero
 from tillhouse.functions.windows import group_total
 from tillhouse.models.smoothing import CHOICES, SERIES, TOTAL, fill_months, smoothed_forecasts
+from tillhouse.models.trading_months import TradingMonths
 from tillhouse.reports.dashboards import in_each_scope
 from tillhouse.sources.scratch import materialize
 
@@ -20,15 +22,16 @@ _MIN_TRAINING_MONTHS = 24
 
 
 def monthly_series(enriched: DataFrame, scopes: Mapping[str, str]) -> DataFrame:
-    """``revenue`` per numbered ``month`` with sales: in total, and per value of each scope."""
+    """``revenue`` and ``days`` with sales per numbered ``month``: in total, and in each scope."""
     cells = enriched.groupBy("month_start", *scopes.values()).agg(
-        or_zero(money_sum("total_revenue")).alias("revenue")
+        or_zero(money_sum("total_revenue")).alias("revenue"),
+        F.expr("bit_or(shiftleft(1L, day(sale_date)))").alias("days"),
     )
     return (
         in_each_scope(cells, TOTAL, scopes)
         .where((F.col("scope") == TOTAL) | F.col("scope_value").isNotNull())
         .groupBy(*SERIES, month_number(F.col("month_start")).alias("month"))
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("revenue").alias("revenue"), F.bit_count(F.bit_or("days")).alias("days"))
     )
 
 
@@ -80,24 +83,34 @@ def _add_up(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_forecast(enriched: DataFrame, horizon: int = 12, coverage: float = 0.95) -> DataFrame:
+def seasonal_forecast(
+    enriched: DataFrame, horizon: int = 12, coverage: float = 0.95, origin: date | None = None
+) -> DataFrame:
     """The next months' revenue in total and per channel, family and city, with prediction bands.
 
     Each series gets the model that suits it best, which ``season``, ``growth`` and ``smoothing``
     describe. In every month the channels, the families and the cities each add up to the total.
-    The last month with sales is taken to be complete.
+
+    The forecast begins after the month of ``origin``. By default that is the last complete month of
+    trading, whatever single sales are dated later. If the history ends in a month that is still
+    running, that month is scaled up by the days it lacks.
     """
     scopes = {"channel": "channel", "family": "product_family", "city": "city"}
     monthly = materialize(monthly_series(enriched, scopes))
-    _, last = _span(monthly)
+    calendar = TradingMonths.of(monthly.where(F.col("scope") == TOTAL))
+    last = calendar.last_complete() if origin is None else 12 * origin.year + origin.month - 1
+    latest, covered = calendar.latest()
+    whole = F.col("revenue") / F.when(F.col("month") == latest, covered).otherwise(1.0)
+    forecasts = smoothed_forecasts(monthly.withColumn("revenue", whole), last, horizon)
     forecast, margin = F.col("forecast"), F.col("error") * NormalDist().inv_cdf((1 + coverage) / 2)
-    return _add_up(smoothed_forecasts(monthly, last, horizon)).select(
+    return _add_up(forecasts).select(
         *SERIES,
         month_from_number(F.col("month")).alias("forecast_month"),
         forecast.alias("forecast_revenue"),
         F.greatest(forecast - margin, F.lit(0.0)).alias("lower_revenue"),
         (forecast + margin).alias("upper_revenue"),
         "history_months",
+        "weighted_months",
         *CHOICES,
     )
 
@@ -111,9 +124,7 @@ def seasonal_backtest(enriched: DataFrame) -> DataFrame:
     monthly = materialize(monthly_series(enriched, {"family": "product_family"}))
     first, last = _span(monthly)
     month, last_known = F.col("month"), last - _TEST_MONTHS
-    forecasts = _add_up(
-        smoothed_forecasts(monthly.where(month <= last_known), last_known, _TEST_MONTHS)
-    )
+    forecasts = _add_up(smoothed_forecasts(monthly, last_known, _TEST_MONTHS))
     families = monthly.where(F.col("scope") != TOTAL)
     year_before = F.lag("revenue", 12).over(Window.partitionBy(*SERIES).orderBy(month))
     enough_history = F.lit(last_known - first + 1 >= _MIN_TRAINING_MONTHS)

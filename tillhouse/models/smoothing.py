@@ -9,13 +9,15 @@ Exponential Smoothing", 2008).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_match
 from tillhouse.functions.measures import or_zero
-from tillhouse.functions.windows import value_before
+from tillhouse.models.trading_months import TradingMonths
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import first_per_group
+from tillhouse.sources.scratch import materialize
 
 SERIES = ("scope", "scope_value")
 TOTAL = "total"
@@ -25,12 +27,11 @@ _SOURCES = ["none", TOTAL, "own"]
 _SMOOTHING = [0.0, 0.1, 0.25, 0.5, 0.9]
 _PARAMETERS = {"season": 11, "growth": 1}
 
-# The months that set the first level, that a pattern needs, and that a model looks back.
-_OPENING_MONTHS, _PATTERN_MONTHS, _MEMORY_MONTHS = 6, 24, 120
+# The months of trading that set the first level, and that a pattern needs.
+_OPENING_MONTHS, _PATTERN_MONTHS = 6, 24
 
 # A year's growth factor and a month's seasonal factor are kept within these bounds.
 _MIN_GROWTH, _MAX_GROWTH, _MIN_SEASON = 0.25, 4.0, 0.01
-_FREAK_FACTOR = 3
 
 
 def fill_months(monthly: DataFrame, first: Column, last: int) -> DataFrame:
@@ -47,47 +48,42 @@ def fill_months(monthly: DataFrame, first: Column, last: int) -> DataFrame:
 def smoothed_forecasts(monthly: DataFrame, last: int, horizon: int) -> DataFrame:
     """Each series' ``forecast`` and its standard ``error`` for the months after ``last``.
 
-    ``monthly`` has a ``revenue`` per series and numbered ``month``, and includes the total. A
-    model looks back ten years, so one sale misdated by a century does not flatten it.
+    ``monthly`` has the ``revenue`` and trading ``days`` per series and numbered ``month``, and
+    includes the total. Every month up to ``last`` enters the fit, by the weight that
+    ``TradingMonths`` gives it; ``weighted_months`` is the sum of those weights. Growth is continued
+    at no less than a quarter and no more than four times a year.
     """
-    telling = (F.col("month") <= last) & ~F.col("month").isin(_freak_months(monthly))
-    known = F.when(telling, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
-    first = F.greatest(F.min("month"), F.lit(last - _MEMORY_MONTHS + 1))
+    spark, monthly = monthly.sparkSession, monthly.where(F.col("month") <= last)
+    calendar = TradingMonths.of(monthly.where(F.col("scope") == TOTAL), last).frame(spark, horizon)
+    known = F.when(F.col("month") <= last, F.greatest(F.col("revenue").cast("double"), F.lit(0.0)))
+
+    def with_own_patterns(series: DataFrame) -> DataFrame:
+        months = fill_months(series, F.min("month"), last + horizon).withColumn("revenue", known)
+        return _with_patterns(join_lookup(months, calendar, ["month"], "inner"))
+
+    total = with_own_patterns(monthly.where(F.col("scope") == TOTAL)).selectExpr(
+        "month", "own_growth total_growth", "own_season total_season", "volume total_volume"
+    )
     # Spark sizes tasks by their input, which here is tiny compared with the fitting it leads to.
-    spread = monthly.repartition(monthly.sparkSession.sparkContext.defaultParallelism, *SERIES)
-    months = fill_months(spread, first, last + horizon).withColumn("revenue", known)
-    fitted = _fit_levels(_candidates(_with_patterns(months, last), last))
+    own = with_own_patterns(monthly.repartition(spark.sparkContext.defaultParallelism, *SERIES))
+    fitted = _fit_levels(_candidates(join_lookup(own, materialize(total), ["month"], "inner"), last))
     best = first_per_group(fitted, SERIES, ["criterion", "parameters", *CHOICES])
     forecast = F.col("fit.level") * F.col("ahead.pattern")
-    error = F.when(F.col("history_months") > 1, _standard_error()).otherwise(forecast)
+    error = F.when(F.col("weighted_months") > 1.5, _standard_error()).otherwise(forecast)
     return best.select("*", F.posexplode("future").alias("step", "ahead")).select(
         *SERIES,
         "ahead.month",
         forecast.alias("forecast"),
         error.alias("error"),
         "history_months",
+        "weighted_months",
         *CHOICES,
     )
 
 
-def _freak_months(monthly: DataFrame) -> list[int]:
-    """The months whose total dwarfs both their neighbours and the same month of adjacent years.
-
-    A one-off like that, such as a mass of misdated sales, says nothing about growth or season.
-    """
-    month = F.col("month")
-    beside, other_years = (
-        F.greatest(value_before("revenue", month, apart), value_before("revenue", month, -apart))
-        for apart in (1, 12)
-    )
-    usual = F.when(other_years.isNotNull(), F.greatest(beside, other_years, F.lit(0)))
-    total = monthly.where(F.col("scope") == TOTAL).withColumn("usual", usual)
-    return [row.month for row in total.where(f"revenue > {_FREAK_FACTOR} * usual").collect()]
-
-
 def _standard_error() -> Column:
     """The past misses' size, widened by what else is uncertain ``step`` months further on."""
-    months, estimated, step = F.col("history_months"), F.col("estimated"), F.col("step")
+    months, estimated, step = F.col("weighted_months"), F.col("estimated"), F.col("step")
     noise = F.col("fit.squares") / F.greatest(months - estimated, F.lit(1))
     drift = step * F.col("smoothing") ** 2
     from_middle = step + (months + 1) / 2
@@ -95,36 +91,35 @@ def _standard_error() -> Column:
     return F.col("ahead.scale") * F.sqrt(noise * (1 + estimated / months + drift + extrapolation))
 
 
-def _with_patterns(months: DataFrame, last: int) -> DataFrame:
-    """Add each month's growth and seasonal factor, of its own series and of the total.
+def _with_patterns(months: DataFrame) -> DataFrame:
+    """Add each month's growth and seasonal factor, and whether it ``opens`` its series.
 
-    The factors are null for a series with less than two years of history or without revenue.
+    The factors are null for a series with less than two years of trading or without revenue.
     """
-    series, revenue = Window.partitionBy(*SERIES), F.col("revenue")
-    before = F.when(revenue.isNotNull(), F.lag(revenue, 12).over(series.orderBy("month")))
-    since = F.sum(F.when(F.col("before").isNotNull(), revenue)).over(series)
-    yearly = F.coalesce(F.try_divide(since, F.sum("before").over(series)), F.lit(1.0))
+    series, revenue, weight = Window.partitionBy(*SERIES), F.col("revenue"), F.col("weight")
+    in_order, same_month = series.orderBy("month"), Window.partitionBy(*SERIES, F.col("month") % 12)
+    lagged = {
+        "before": F.lag(revenue, 12).over(in_order),
+        "pair_weight": weight * F.lag(weight, 12).over(in_order),
+        "opens": F.round(F.sum(weight).over(in_order)) <= _OPENING_MONTHS,
+        "volume": F.sum(weight * revenue).over(series),
+    }
+    since, before = (F.sum(F.col("pair_weight") * F.col(name)) for name in ("revenue", "before"))
+    yearly = F.coalesce(F.try_divide(since.over(series), before.over(series)), F.lit(1.0))
     bounded = F.least(F.greatest(yearly, F.lit(_MIN_GROWTH)), F.lit(_MAX_GROWTH))
-    length = last - F.min("month").over(series) + 1
+    length = F.round(F.sum("openness").over(series))
     has_pattern = (length >= _PATTERN_MONTHS) & (F.col("volume") > 0)
-    growth = F.when(has_pattern, bounded ** ((F.col("month") - last) / 12))
-
-    level = F.avg(revenue / F.col("own_growth"))
-    same_month = Window.partitionBy(*SERIES, F.col("month") % 12)
-    season = F.try_divide(level.over(same_month), level.over(series))
-    own = (
-        months.withColumns({"before": before, "volume": F.sum(revenue).over(series)})
-        .withColumn("own_growth", growth)
-        .withColumn("own_season", F.when(season < _MIN_SEASON, _MIN_SEASON).otherwise(season))
-    )
-    total = own.where(F.col("scope") == TOTAL).select(
-        "month",
-        F.col("own_growth").alias("total_growth"),
-        F.col("own_season").alias("total_season"),
-        F.col("volume").alias("total_volume"),
+
+    def level(within: WindowSpec) -> Column:
+        levels = F.sum(weight * revenue / F.col("own_growth"))
+        return F.try_divide(levels.over(within), F.sum(weight).over(within))
+
+    season = F.coalesce(F.try_divide(level(same_month), level(series)), F.lit(1.0))
+    return (
+        months.withColumns(lagged)
+        .withColumn("own_growth", F.when(has_pattern, bounded ** (F.col("elapsed") / 12)))
+        .withColumn("own_season", F.when(has_pattern, F.greatest(season, F.lit(_MIN_SEASON))))
     )
-    # The total has one row for each month of the models' memory and horizon.
-    return own.join(F.broadcast(total), "month")
 
 
 def _candidates(months: DataFrame, last: int) -> DataFrame:
@@ -135,7 +130,7 @@ def _candidates(months: DataFrame, last: int) -> DataFrame:
         return first_match(cases, 1.0)
 
     def listed(condition: Column) -> Column:
-        month = F.struct("month", "revenue", "pattern", "scale")
+        month = F.struct("month", "revenue", "pattern", "scale", "weight", "opens")
         return F.sort_array(F.collect_list(F.when(condition, month)))
 
     # Errors grow with the business. Measuring them all on one scale keeps the models comparable.
@@ -150,6 +145,7 @@ def _candidates(months: DataFrame, last: int) -> DataFrame:
             listed(F.col("revenue").isNotNull()).alias("past"),
             listed(F.col("month") > last).alias("future"),
             F.count("revenue").cast("int").alias("history_months"),
+            F.sum("weight").alias("weighted_months"),
             or_zero(F.max(F.try_divide("volume", "total_volume"))).alias("share"),
         )
     )
@@ -157,20 +153,19 @@ def _candidates(months: DataFrame, last: int) -> DataFrame:
 
 def _fit_levels(candidates: DataFrame) -> DataFrame:
     """Run each candidate through its past with every smoothing weight, and score the ``fit``."""
-    smoothing, n = F.col("smoothing"), F.col("history_months")
+    smoothing, n = F.col("smoothing"), F.col("weighted_months")
 
     def state(level: Column, squares: Column) -> Column:
         return F.struct(level.alias("level"), squares.alias("squares"))
 
     def advance(fit: Column, month: Column) -> Column:
         miss = month.revenue - fit.level * month.pattern
-        level = fit.level + smoothing * miss / month.pattern
-        return state(level, fit.squares + (miss / month.scale) ** 2)
+        level = fit.level + smoothing * month.weight * miss / month.pattern
+        return state(level, fit.squares + month.weight * (miss / month.scale) ** 2)
 
     def opening_sum(field: str) -> Column:
-        length = F.when(smoothing == 0, n).otherwise(_OPENING_MONTHS)
-        opening = F.slice(F.col(f"past.{field}"), 1, length)
-        return F.aggregate(opening, F.lit(0.0), lambda total, value: total + value)
+        opening = F.filter("past", lambda month: month.opens | (smoothing == 0))
+        return F.aggregate(opening, F.lit(0.0), lambda sum_, month: sum_ + month.weight * month[field])
 
     def parameters(borrowed_weight: Column) -> Column:
         count = 1 + (smoothing > 0).cast("int")
