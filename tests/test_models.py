@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,15 @@ from pyspark.sql import functions as F
 from tests.builders import cleaned, enriched, products, sale
 from tests.support import bag, connect, values
 from tillhouse.expected_sql import expected_sql
-from tillhouse.models import event_effects, payments, queries, return_risk, segments, shrinkage
+from tillhouse.models import (
+    event_effects,
+    k_means,
+    payments,
+    queries,
+    return_risk,
+    segments,
+    shrinkage,
+)
 from tillhouse.operators.queries import sales_cleaned, sku_details_cleaned
 
 
@@ -124,16 +133,21 @@ def test_no_other_prior_is_more_likely(spark, request, folder):
         assert low - 1e-12 <= row.shrunk_rate <= high + 1e-12
 
 
-def test_binning_large_counts_leaves_the_prior_as_it_is(spark):
+def test_the_prior_is_exact_for_counts_in_the_millions(spark):
     chance = np.random.default_rng(2)
     known = chance.integers(10_000, 10**7, 5000)
     returned = chance.binomial(known, chance.beta(2, 38, len(known)))
     counts = pd.DataFrame({"returned": returned, "kept": known - returned, "known": known})
-    unbinned = [shrinkage.Counts(counts[name].to_numpy(), np.ones(len(known))) for name in counts]
-    binned = shrinkage.histograms(spark.createDataFrame(counts), list(map(F.col, counts)))
-    assert len(binned[2].values) < 3000
-    assert shrinkage.fit_prior(*binned) == pytest.approx(shrinkage.fit_prior(*unbinned), rel=1e-6)
-    assert shrinkage.fit_prior(*binned) == pytest.approx((0.05, 40), rel=0.05)
+    terms = shrinkage.likelihood_terms(spark.createDataFrame(counts), list(map(F.col, counts)))
+    rate, strength = shrinkage.fit_prior(*terms)
+    assert (rate, strength) == pytest.approx((0.05, 40), rel=0.05)
+    # At the maximum these three derivatives, here added up sale by sale, are equal.
+    starts = {"returned": rate * strength, "kept": (1 - rate) * strength, "known": strength}
+    slopes = [
+        np.cumsum(1 / (start + np.arange(10**7)))[counts[name] - 1].sum()
+        for name, start in starts.items()
+    ]
+    assert slopes == pytest.approx([slopes[0]] * 3, rel=1e-10)
 
 
 @pytest.mark.parametrize(
@@ -184,18 +198,40 @@ def test_the_search_finds_the_best_grouping_of_very_uneven_cities():
         mass = np.einsum("gnk,n->gk", members, weights)
         moments = np.einsum("gnk,nd->gkd", members, weights[:, None] * points)
         costs = weights @ (points**2).sum(axis=1) - ((moments**2).sum(axis=2) / mass).sum(axis=1)
-        assert segments.search_centres(points, weights, 4)[0] <= 1.05 * costs.min()
+        counts = np.column_stack([weights, weights[:, None] * points])
+        exact = partial(k_means.tally, np.round(counts * 2**20).astype(int))
+        assert k_means.best_centres(exact, 4, 5)[0] / 2**20 <= 1.05 * costs.min()
+
+
+def test_a_few_small_far_off_cities_among_thousands_get_their_own_segment(spark):
+    # Three crowded kinds of market and three lone cities, as counts of sales out of 60.
+    chance = np.random.default_rng(1)
+    kinds = np.append(chance.integers(3, size=9000), [3, 3, 3])
+    typical = np.array([[5, 40, 5, 5], [30, 5, 40, 5], [55, 5, 5, 40], [57, 3, 3, 3]])
+    counts = pd.DataFrame(typical[kinds] + chance.integers(-3, 4, (len(kinds), 4)))
+    sales = (
+        spark.createDataFrame(counts.reset_index(), ["city", "online", "cash", "card", "cod"])
+        .selectExpr("*", "explode(sequence(0, if(city < 9000, 59, 59999))) AS number")
+        .selectExpr(
+            "city",
+            "if(number % 60 < online, 'Online', 'In-Store') AS channel",
+            """CASE WHEN number % 60 < cash THEN 'Cash' WHEN number % 60 < cash + card THEN 'Card'
+            WHEN number % 60 < cash + card + cod THEN 'COD' ELSE 'Bank Transfer' END payment_method""",
+        )
+    )
+    cities = segments.city_segments(sales).orderBy("city").toPandas()
+    assert len(cities.drop_duplicates(list(segments.SHARES))) > 4096
+    assert (cities.transactions * cities.distance**2).sum() <= 1.1 * segment_cost(cities, kinds)[0]
 
 
-@pytest.mark.parametrize("seed_profiles", [4096, 24])
-def test_every_city_is_nearest_to_its_own_centre(spark, data_dir, seed_profiles):
+def test_every_city_is_nearest_to_its_own_centre(spark, data_dir):
     sales = sales_cleaned(spark, data_dir)
-    result = segments.city_segments(sales, seed_profiles=seed_profiles)
+    result = segments.city_segments(sales)
     cities = result.toPandas()
     _, distances = segment_cost(cities, cities.segment.to_numpy() - 1)
     assert sorted(set(cities.segment)) == [1, 2, 3, 4]
     assert np.allclose(cities.distance, distances.min(axis=1))
-    reordered = segments.city_segments(sales.repartition(3, "sku"), seed_profiles=seed_profiles)
+    reordered = segments.city_segments(sales.repartition(3, "sku"))
     assert bag(reordered) == bag(result)
 
 

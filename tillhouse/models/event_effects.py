@@ -141,8 +141,8 @@ def event_multiplier(sales: np.ndarray, days: np.ndarray) -> float | None:
         step = np.linalg.lstsq(curvature, slope, rcond=1e-14)[0]
         effects += step / max(1.0, 2 * np.abs(step).max())
         if np.abs(slope).max() < 1e-12 * sales.sum():
-            break
-    return float(np.exp(effects[-1]))
+            return float(np.exp(effects[-1]))
+    raise RuntimeError(f"the event multiplier did not settle in {_NEWTON_STEPS} steps")
 
 
 def _event_sales_could_move(sales: np.ndarray, days: np.ndarray, direction: int) -> bool:

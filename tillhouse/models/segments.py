@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import named
+from tillhouse.models.k_means import best_centres, pass_over
 from tillhouse.rules import BANK_TRANSFER, CARD, CASH, COD, ONLINE
 from tillhouse.sources.scratch import materialize
 
@@ -19,19 +19,12 @@ SHARES = {
     "bank_transfer_share": ("payment_method", BANK_TRANSFER),
 }
 
-_RESTARTS = 64
-_MAX_PASSES = 300
 
-# A weighted sum of squared distances, and the centres that give it.
-Solution = tuple[float, list[list[float]]]
-
-
-def city_segments(cleaned: DataFrame, k: int = 4, seed_profiles: int = 4096) -> DataFrame:
+def city_segments(cleaned: DataFrame, k: int = 4) -> DataFrame:
     """Each city's profile, its ``segment`` from 1 to ``k``, and its ``distance`` from that centre.
 
-    Cities weigh as much as they sell. Good starting centres are searched for among at most
-    ``seed_profiles`` profiles. Spark then moves the centres over all cities until none changes.
-    Centres are quotients of whole counts, so the same input always gives the same groups.
+    Cities weigh as much as they sell, and all of them take part in every restart of the search.
+    There are fewer segments only if there are fewer different profiles.
     """
     counts = {name: F.count_if(F.col(column) == label) for name, (column, label) in SHARES.items()}
     totals = materialize(
@@ -39,7 +32,9 @@ def city_segments(cleaned: DataFrame, k: int = 4, seed_profiles: int = 4096) ->
     )
     shares = {name: F.col(name) / F.col("transactions") for name in SHARES}
     cities = totals.withColumn("profile", F.array(*shares.values()))
-    centres = _settle(cities, _starting_centres(cities, k, max(k, seed_profiles)))
+    centres = sorted(row.profile for row in cities.select("profile").distinct().take(k + 1))
+    if len(centres) > k:
+        centres = best_centres(pass_over(totals.drop("city")), k, len(SHARES))[1].tolist()
     return cities.withColumn("nearest", _nearest(centres)).select(
         "city", "transactions", *named(shares), "nearest.segment", "nearest.distance"
     )
@@ -54,82 +49,3 @@ def _nearest(centres: list[list[float]]) -> Column:
         return F.struct(distance.alias("distance"), (index + 1).alias("segment"))
 
     return F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), measure))
-
-
-def _settle(cities: DataFrame, centres: list[list[float]]) -> list[list[float]]:
-    """Lloyd's iterations over all cities. An emptied group restarts at the worst-served city."""
-    mean = F.array(*(F.sum(name) / F.sum("transactions") for name in SHARES))
-    for _ in range(_MAX_PASSES):
-        assigned = cities.withColumn("nearest", _nearest(centres))
-        moved = [row[1] for row in sorted(assigned.groupBy("nearest.segment").agg(mean).collect())]
-        if len(moved) < len(centres):
-            worst = assigned.select("nearest.distance", "profile").distinct()
-            spare = worst.orderBy(F.desc("distance"), "profile").take(len(centres) - len(moved))
-            moved += [row.profile for row in spare]
-        elif np.allclose(moved, centres, rtol=0, atol=1e-12):
-            return moved
-        centres = moved
-    raise RuntimeError(f"the city segments did not settle in {_MAX_PASSES} passes")
-
-
-def _starting_centres(cities: DataFrame, k: int, size: int) -> list[list[float]]:
-    """Good centres for all profiles, or for a priority sample of ``size`` if there are more."""
-    profiles = cities.groupBy("profile").agg(F.sum("transactions").alias("weight"))
-    chance = (F.shiftrightunsigned(F.xxhash64("profile"), 12) + 1) / 2**52
-    ranked = profiles.withColumn("priority", F.col("weight") / chance)
-    sample = ranked.orderBy(F.desc("priority"), "profile").take(size + 1)
-    if len(sample) <= k:
-        return sorted(row.profile for row in sample)
-    threshold = sample.pop().priority if len(sample) > size else 0
-    points = np.array([row.profile for row in sample])
-    weights = np.array([max(row.weight, threshold) for row in sample], float)
-    return search_centres(points, weights, k)[1]
-
-
-def search_centres(points: np.ndarray, weights: np.ndarray, k: int) -> Solution:
-    """The best of many runs of k-means on different, weighted points."""
-    random = np.random.default_rng(0)
-    return min(_k_means(points, weights, k, random) for _ in range(_RESTARTS))
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> Solution:
-    """Pick centres by k-means++, and regroup the points until no single one gains by moving."""
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-    centres = np.array([random.choice(points, p=weights / weights.sum())])
-    while len(centres) < k:
-        pull = weights * squares(centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(points, p=pull / pull.sum())])
-    groups = squares(centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        members = np.eye(k)[groups].T * weights
-        mass = members.sum(axis=1)
-        centres = np.divide(members @ points, mass[:, None], out=centres, where=mass[:, None] > 0)
-        distances = squares(centres)
-        regrouped = distances.argmin(axis=1)
-        if np.array_equal(regrouped, groups):
-            regrouped = _best_transfer(groups, distances, weights, mass)
-        if np.array_equal(regrouped, groups):
-            break
-        groups = regrouped
-    return float(weights @ distances.min(axis=1)), sorted(centres.tolist())
-
-
-def _best_transfer(
-    groups: np.ndarray, squares: np.ndarray, weights: np.ndarray, mass: np.ndarray
-) -> np.ndarray:
-    """Hartigan's step: a point may gain by joining a farther group, whose centre follows it."""
-    own = np.arange(len(groups)), groups
-    rest = mass[groups] - weights
-    saved = np.divide(mass[groups] * squares[own], rest, out=np.zeros(len(rest)), where=rest > 0)
-    gains = weights[:, None] * (saved[:, None] - mass * squares / (mass + weights[:, None]))
-    gains[own] = 0
-    point, group = np.unravel_index(gains.argmax(), gains.shape)
-    moved = groups.copy()
-    if gains[point, group] > 1e-12:
-        moved[point] = group
-    return moved

@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
+from numpy.polynomial.chebyshev import Chebyshev, chebpts1
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from tillhouse.sources.scratch import materialize
 
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 10_000.0
 
+# The error of interpolating the likelihood nearly halves with each node, and is below the rounding
+# error of a double from about sixty on.
+_NODES = 64
+
 
 def return_rate_shrinkage(enriched: DataFrame) -> DataFrame:
     """Each city and family's return rate, drawn towards the common rate the fewer sales it has.
@@ -27,7 +32,7 @@ def return_rate_shrinkage(enriched: DataFrame) -> DataFrame:
     )
     known, returns = F.col("known_sales"), F.col("returns")
     segments = materialize(counted.where(known > 0))
-    prior = fit_prior(*histograms(segments, [returns, known - returns, known]))
+    prior = fit_prior(*likelihood_terms(segments, [returns, known - returns, known]))
     rate, strength = (F.lit(value).cast("double") for value in prior)
     return segments.select(
         "*",
@@ -39,39 +44,54 @@ def return_rate_shrinkage(enriched: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Counts:
-    """Different ``values`` of a count, and the number of ``segments`` that have each."""
+    """What one count of all segments adds to the log likelihood, for any parameter ``start``.
+
+    Each of the ``positive`` counts gives log(start) for its first unit. ``rest`` is the derivative
+    of what all further units give, by log(1 + start).
+    """
 
-    values: np.ndarray
-    segments: np.ndarray
+    positive: int
+    largest: int
+    rest: Chebyshev
 
     def log_rising(self, start: float) -> float:
-        """The sum over all segments of log(gamma(start + count) / gamma(start))."""
-        terms = [math.lgamma(start + value) - math.lgamma(start) for value in self.values]
-        return self.segments @ terms
+        """The sum over all segments of log(gamma(start + count) / gamma(start)), less a constant."""
+        return self.positive * math.log(start) + self.rest.integ()(math.log1p(start))
 
     def slope(self, start: float) -> float:
         """The derivative of ``log_rising``."""
-        return self.segments @ (_digamma(start + self.values) - _digamma(start))
+        return self.positive / start + self.rest(math.log1p(start)) / (1 + start)
 
 
-def histograms(segments: DataFrame, counts: list[Column]) -> list[Counts]:
-    """How many segments have each value of each count, which is all that the likelihood needs.
+def likelihood_terms(segments: DataFrame, counts: list[Column]) -> list[Counts]:
+    """Sum the exact terms of all segments in one pass, at Chebyshev nodes of the parameter's range.
 
-    Values above a thousand share a bin with those within 0.1 percent, which enters at its mean.
-    That moves the fit by under a millionth, and fixes the number of bins however many segments
-    there are.
+    The sums are so smooth that those few values fix them everywhere, however many segments there
+    are and however large their counts.
     """
-    bins = segments.select(F.posexplode(F.array(*counts)).alias("kind", "value")).groupBy(
-        "kind", F.floor(F.log1p("value") * 1000)
+    reach = math.log1p(MAX_STRENGTH)
+    nodes = (chebpts1(_NODES) + 1) * reach / 2
+    start, value, times = F.col("start"), F.col("value"), F.col("count")
+    term = (1 + start) * (_digamma(start + value) - _digamma(start + 1))
+    sums = (
+        segments.select(F.posexplode(F.array(*counts)).alias("kind", "value"))
+        .where(value > 0)
+        .groupBy("kind", "value")
+        .count()
+        .withColumn("start", F.explode(F.lit(np.expm1(nodes))))
+        .groupBy("kind", "start")
+        .agg(F.sum(times * term), F.sum(times), F.max(value))
     )
-    rows = sorted(bins.agg(F.avg("value"), F.count("*")).collect())
-    table = np.array(rows, float).reshape(-1, 4)
-    return [Counts(*table[table[:, 0] == kind, 2:].T) for kind in range(len(counts))]
+    terms = [Counts(0, 0, Chebyshev(0))] * len(counts)
+    for kind, rows in groupby(sorted(sums.collect()), lambda row: row.kind):
+        _, _, rest, positive, largest = zip(*rows)
+        terms[kind] = Counts(positive[0], largest[0], Chebyshev.fit(nodes, rest, _NODES - 1, [0, reach]))
+    return terms
 
 
 def fit_prior(returned: Counts, kept: Counts, known: Counts) -> tuple[float | None, float | None]:
     """The beta distribution's most likely mean and parameter sum."""
-    if not (returned.values.any() and kept.values.any() and known.values.max() > 1):
+    if not (returned.positive and kept.positive and known.largest > 1):
         return None, None
 
     def best_rate(strength: float) -> float:
@@ -110,9 +130,9 @@ def _peak(slope: Callable[[float], float], low: float, high: float) -> float:
     return math.sqrt(low * high)
 
 
-def _digamma(x: np.ndarray | float) -> np.ndarray | float:
+def _digamma(x: Column) -> Column:
     """The derivative of log gamma, by its asymptotic series ten steps further up."""
     far = x + 10
     square = 1 / (far * far)
     tail = square * (1 / 12 - square * (1 / 120 - square * (1 / 252 - square / 240)))
-    return np.log(far) - 0.5 / far - tail - sum(1 / (x + step) for step in range(10))
+    return F.log(far) - 0.5 / far - tail - sum(1 / (x + step) for step in range(10))
