@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import normalize_channel, normalize_payment
@@ -13,10 +13,6 @@ from tillhouse.operators.ranking import first_per_group
 from tillhouse.rules import DEFAULT_RULES, OTHER, UNKNOWN, Rules
 from tillhouse.sources.scratch import materialize
 
-# The lengths of text that can be a mistyped name. One slip turns a shorter name into another, and
-# a longer text is an address.
-_MIN_NAME, _MAX_NAME = 5, 80
-
 
 def unmapped_codes(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The channel and payment codes that end up as ``Unknown`` or ``Other``, most frequent first.
@@ -42,12 +38,16 @@ def unmapped_codes(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def city_spelling_variants(cleaned: DataFrame, dominance: int = 20) -> DataFrame:
+def city_spelling_variants(
+    cleaned: DataFrame, dominance: int = 20, min_common_letters: int = 4
+) -> DataFrame:
     """City names that look like another spelling of a busier city, and so split its figures.
 
     ``match`` is ``case`` if only case, accents or spaces differ, ``typo`` if about one letter does,
     and ``address`` if more text follows the name after a comma. The last two count only if the
     ``likely_city`` sells ``dominance`` times as much, since real towns can have similar names.
+    A typo must also leave ``min_common_letters`` intact, because one slip turns any very short name
+    into another. Names of every length are searched.
 
     Names meet through shared forms, such as the name less one letter. Each form keeps only its
     busiest city, so no pairs of names are ever listed.
@@ -55,7 +55,7 @@ def city_spelling_variants(cleaned: DataFrame, dominance: int = 20) -> DataFrame
     counts = cleaned.groupBy("city").agg(F.count("*").alias("transactions"))
     cities = materialize(counts).where((F.col("city") != UNKNOWN) & (F.trim("city") != ""))
     tasks = cleaned.sparkSession.sparkContext.defaultParallelism
-    forms = cities.repartition(tasks, "city").select("*", F.inline(_forms(F.trim("city"))))
+    forms = _with_forms(cities.repartition(tasks, "city"), min_common_letters)
     kind, whole_name, match = F.col("kind"), F.col("whole_name"), F.col("match")
     busiest = first_per_group(
         forms.where(kind != "address"), ["form"], [F.desc("transactions"), "city", kind]
@@ -77,19 +77,18 @@ def city_spelling_variants(cleaned: DataFrame, dominance: int = 20) -> DataFrame
     return best.select("city", "transactions", "likely_city", "likely_transactions", "match")
 
 
-def _forms(name: Column) -> Column:
-    """The name, its part before a comma and its slips, as texts that ignore case and accents."""
-
-    def form(kind: str, text: Column) -> Column:
-        blind = F.collate(F.trim(text), "UNICODE_CI_AI")
-        return F.struct(F.lit(kind).alias("kind"), blind.alias("form"))
-
-    def without_letter(at: Column) -> Column:
-        return form("typo", F.overlay(name, F.lit(""), at, 1))
-
-    whole = F.array(form("case", name))
-    address = F.array(form("address", F.substring_index(name, ",", 1)))
-    named = F.when(name.contains(","), F.concat(whole, address)).otherwise(whole)
-    slips = F.transform(F.sequence(F.lit(1), F.length(name)), without_letter)
-    is_name = F.length(name).between(_MIN_NAME, _MAX_NAME)
-    return F.when(is_name, F.concat(named, slips)).otherwise(named)
+def _with_forms(cities: DataFrame, min_letters: int) -> DataFrame:
+    """A row for the name, its part before a comma and each slip, ignoring case and accents."""
+    name, at = F.trim("city"), F.col("at")
+    # A positive place is that of the letter left out; 0 stands for the name and -1 for its start.
+    first = F.when(name.contains(","), -1).otherwise(0)
+    last = F.when(F.length(name) > min_letters, F.length(name)).otherwise(0)
+    kind = F.when(at > 0, "typo").when(at < 0, "address").otherwise("case")
+    text = (
+        F.when(at > 0, F.overlay(name, F.lit(""), at, 1))
+        .when(at < 0, F.substring_index(name, ",", 1))
+        .otherwise(name)
+    )
+    return cities.withColumn("at", F.explode(F.sequence(first, last))).select(
+        *cities.columns, kind.alias("kind"), F.collate(F.trim(text), "UNICODE_CI_AI").alias("form")
+    )
