@@ -29,6 +29,7 @@ from tillhouse.streaming.corrections import keep_restated_revenue, match_returns
 
 Arguments = argparse.Namespace
 
+_LINE_ENDS = {"crlf": "\r\n", "lf": "\n", "cr": "\r"}
 _STREAMS = (
     "landing-files",
     "enriched-sales",
@@ -40,10 +41,10 @@ _STREAMS = (
 )
 
 
-def _source(csv: str | None, staging: str | None) -> Source | None:
+def _source(csv: str | None, staging: str | None, line_end: str) -> Source | None:
     if staging:
         return StagedTable(staging, posixpath.basename(staging.rstrip("/")))
-    return CsvFiles(csv) if csv else None
+    return CsvFiles(csv, _LINE_ENDS[line_end]) if csv else None
 
 
 def _raw(warehouse: Warehouse, args: Arguments) -> silver.RawReader:
@@ -59,8 +60,8 @@ def _refresh(warehouse: Warehouse, args: Arguments) -> None:
     raw = _raw(warehouse, args) if args.raw or args.merged else None
     refresh(
         warehouse,
-        _source(args.sales_csv, args.sales_staging),
-        _source(args.catalog_csv, args.catalog_staging),
+        _source(args.sales_csv, args.sales_staging, args.line_end),
+        _source(args.catalog_csv, args.catalog_staging, args.line_end),
         layers=args.layers,
         raw=corrections.with_merged_sales(warehouse, raw) if args.merged else raw,
         strict=args.strict,
@@ -183,7 +184,7 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
     products = partial(warehouse.read, "sku_details_cleaned")
     match args.name:
         case "landing-files":
-            job = loads.ingest_landing_files(warehouse, args.folder)
+            job = loads.ingest_landing_files(warehouse, args.folder, _LINE_ENDS[args.line_end])
         case "enriched-sales":
             job = loads.enrich_arriving_sales(warehouse, sales(), products())
         case "daily-sales":
@@ -260,6 +261,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("folder")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"')
+    for reader in (load, stream):
+        reader.add_argument("--line-end", choices=_LINE_ENDS, default="crlf", help="of CSV files")
     return parser
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.audit import audit_columns
 from tillhouse.plans.runs import Run, log, side_by_side
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.csv_files import MALFORMED_LINE, read_delivered_csv
+from tillhouse.sources import csv_files
+from tillhouse.sources.csv_files import CRLF, MALFORMED_LINE
 from tillhouse.sources.schemas import CATALOG_FIELDS, SALES_FIELDS
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.staging import staged_fields_as_text
@@ -36,7 +37,8 @@ def sort_out_lines(
     lines: DataFrame, fields: Sequence[str], ids_after: int = 0
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Parse delivered lines once, and give the raw rows and the malformed lines to be stored."""
-    marked = lines.withColumn("_sound", F.isnull(MALFORMED_LINE))
+    split = csv_files.parse_delivered_lines(lines, fields)
+    marked = split.withColumn("_sound", F.isnull(MALFORMED_LINE))
     with materialized(marked, split_by="_sound") as parsed:
         sound, source = F.col("_sound"), F.col("_source_file")
         malformed = parsed.where(~sound).select(
@@ -51,11 +53,12 @@ class CsvFiles:
     """Delivered CSV files: one file, a pattern, or a folder with its subfolders."""
 
     path: str
+    line_end: str = CRLF
 
     def loader(self, warehouse: Warehouse, raw: RawTable) -> Callable[..., int]:
         """Check that the files are there, and return the function that replaces the raw table."""
-        reader = warehouse.spark.read.option("recursiveFileLookup", True)
-        lines = read_delivered_csv(reader, self.path, raw.fields)
+        csv_files.refuse_hidden_files(warehouse.spark, self.path)
+        lines = csv_files.read_delivered_lines(warehouse.spark.read, self.path, self.line_end)
 
         def load(**notes: object) -> int:
             with sort_out_lines(lines, raw.fields) as (rows, malformed):

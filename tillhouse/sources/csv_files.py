@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.sources.schemas import text_schema
+from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import FileFormat
 
+log = logging.getLogger("tillhouse")
+
 MALFORMED_LINE = "_malformed_line"
+CRLF = "\r\n"
+
+# A quoted or a plain field and its comma, right where the field before it ended.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 # UTF-8 with a header; a quote inside a quoted field is doubled.
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
@@ -30,24 +39,80 @@ LOSSLESS_CSV = FileFormat(
 )
 
 
-def read_delivered_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, fields: Sequence[str]
+def read_delivered_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, line_end: str = CRLF
 ) -> DataFrame:
-    """Every data line of the files at ``path``, split into ``fields``, with its ``_source_file``.
+    """Every line of the files at ``path``, for ``parse_delivered_lines``. Large files are split.
 
-    Pass ``spark.read`` or ``spark.readStream``. Each file's header and all blank lines are skipped.
-    Empty fields are null, and other text is only unquoted. A line with another number of fields
-    has its whole text in ``MALFORMED_LINE``. No record spans lines, so large files are split.
-    Files whose names begin with a dot or an underscore count as unfinished and are not read.
+    Pass ``spark.read`` or ``spark.readStream``. Only ``line_end`` ends a line, so a bare CR or LF
+    stays inside its field. A file without any such end is instead cut at its line feeds, by one task.
     """
-    lines = reader.options(
-        **_DIALECT,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=MALFORMED_LINE,
-        # Spark fails the whole job on a junk line with more fields than this.
-        maxColumns=1_000_000,
-    )
+    text, file = F.col("value"), F.col("_metadata")
+    # The reader has removed the three bytes of a byte order mark, if there was one.
+    is_whole_file = (file.file_size - F.octet_length(text)).isin(0, 3)
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    parsed = lines.csv(path, schema=text_schema([*fields, MALFORMED_LINE]))
-    return parsed.select(*fields, MALFORMED_LINE, name.alias("_source_file"))
+    name = F.url_decode(F.replace(file.file_name, F.lit("+"), F.lit("%2B")))
+    return reader.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+        text.alias("line"),
+        name.alias("_source_file"),
+        F.when(file.file_block_start == 0, F.xxhash64(file.file_path)).otherwise(0).alias("opened"),
+        is_whole_file.alias("is_whole_file"),
+    )
+
+
+def parse_delivered_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The data lines among ``lines``, in the order read, as ``fields`` and ``_source_file``.
+
+    Exactly the first line of each file is skipped, and so are lines of nothing but spaces. Empty
+    fields are null, and other text is only unquoted. A line with another number of fields, or with
+    a stray quote, has its whole text in ``MALFORMED_LINE``.
+    """
+    line, parts = F.col("line"), F.col("parts")
+    marked = lines.mapInArrow(_mark_first_lines, f"{lines.schema.toDDL()}, is_first boolean")
+    own_lines = F.when(F.col("is_first") & F.col("is_whole_file"), F.split(line, "\n"))
+    data = (
+        marked.select("_source_file", "is_first", F.posexplode(own_lines.otherwise(F.array(line))))
+        .where("(pos > 0 OR NOT is_first) AND trim(col) != ''")
+        .select("_source_file", F.col("col").alias("line"), _split(F.col("col")).alias("parts"))
+    )
+    is_sound = F.array_size(parts).eqNullSafe(len(fields))
+    return data.select(
+        *(F.nullif(F.get(parts, at), F.lit("")).alias(name) for at, name in enumerate(fields)),
+        F.when(~is_sound, line).alias(MALFORMED_LINE),
+        "_source_file",
+    )
+
+
+def refuse_hidden_files(spark: SparkSession, path: str) -> None:
+    """Spark reads no name that begins with a dot or an underscore, so make sure none is lost.
+
+    Such a CSV file raises ``ValueError``. Anything else, such as an unfinished upload, is logged.
+    """
+    hidden = Folder(spark, path).hidden_paths()
+    if refused := [found for found in hidden if found.lower().endswith(".csv")]:
+        raise ValueError(f"rename these files without their leading '.' or '_': {refused}")
+    for found in hidden:
+        log.warning("%s is hidden by its name and is not loaded", found)
+
+
+def _mark_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text rows have no position in Spark, so this looks for where a task opens another file."""
+    opened = [0]
+    for batch in batches:
+        opened = np.append(opened[-1], batch["opened"])
+        is_first = (opened[1:] != opened[:-1]) & (opened[1:] != 0)
+        yield batch.append_column("is_first", pa.array(is_first))
+
+
+def _split(line: Column) -> Column:
+    """The unquoted fields of a line, or null if its quotes are out of order."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    closed = F.concat(line, F.lit(","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        F.regexp_replace(closed, _FIELD, "") == "",
+        F.transform(F.regexp_extract_all(closed, F.lit(_FIELD)), unquoted),
+    )

@@ -17,7 +17,7 @@ class Folder:
     """A folder on the session's Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
+        self._spark, self.path = spark, path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,6 +42,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at()))
 
+    def hidden_paths(self) -> list[str]:
+        """All that begins with a dot or an underscore at or below the path, which may be a pattern."""
+        found, level = list(self._fs.globStatus(self._at()) or []), self.path
+        while self._fs.globStatus(self._hadoop_path(join(level, "*"))):
+            found += self._fs.globStatus(self._hadoop_path(join(level, "[._]*")))
+            level = join(level, "*")
+        paths = (status.getPath().toString() for status in found)
+        return [path for path in paths if posixpath.basename(path).startswith((".", "_"))]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
@@ -74,6 +83,14 @@ class OwnFolder(Folder):
         self._fs.delete(self._at(), True)
         self._fs.cancelDeleteOnExit(self._at())
 
+    def hand_over(self, name: str, target: Folder, new_name: str) -> None:
+        """Make one of this folder's files the content of ``new_name`` in ``target``, in one step."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        replacing = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        files.rename(*map(self._fs.makeQualified, (self._at(name), target._at(new_name))), replacing)
+
     def remove_on_exit(self) -> None:
         """Make the folder now and remove it when the Spark application ends."""
         self.create()

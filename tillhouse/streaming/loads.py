@@ -9,7 +9,7 @@ from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.plans.bronze import SALES, sort_out_lines
 from tillhouse.plans.runs import side_by_side
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.csv_files import read_delivered_csv
+from tillhouse.sources.csv_files import CRLF, read_delivered_lines, refuse_hidden_files
 from tillhouse.sources.inputs import file_stream_reader
 from tillhouse.streaming.batches import StreamJob, append_once
 
@@ -21,15 +21,19 @@ def _append_all(warehouse: Warehouse, outputs: dict[str, DataFrame], batch: int)
     side_by_side(warehouse.spark, append, outputs)
 
 
-def ingest_landing_files(warehouse: Warehouse, folder: str, **options: object) -> StreamJob:
+def ingest_landing_files(
+    warehouse: Warehouse, folder: str, line_end: str = CRLF, **options: object
+) -> StreamJob:
     """Append the sales CSV files that land in ``folder`` to the raw sales, continuing their ids.
 
-    Malformed lines are set aside as in a batch load. A file must be complete when it appears.
+    Malformed lines and hidden names are treated as in a batch load. A file must be complete when
+    it appears, so upload it under a name such as ``.till.csv.part`` first.
     """
-    reader = file_stream_reader(warehouse.spark, recursiveFileLookup=True, **options)
-    lines = read_delivered_csv(reader, folder, SALES.fields)
+    refuse_hidden_files(warehouse.spark, folder)
+    lines = read_delivered_lines(file_stream_reader(warehouse.spark, **options), folder, line_end)
 
     def store(arrived: DataFrame, batch: int) -> None:
+        refuse_hidden_files(warehouse.spark, folder)
         last_id = warehouse.table(SALES.name).version().rows_written
         with sort_out_lines(arrived, SALES.fields, last_id) as (rows, malformed):
             _append_all(warehouse, {SALES.name: rows, SALES.malformed: malformed}, batch)
