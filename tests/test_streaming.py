@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import add_file, odd_tables, products, sale
 from tests.support import assert_matches_sql, check_each, connect, crashing, values
 from tillhouse.expected_sql import expected_sql
+from tillhouse.operators.joins import BROADCAST_LIMIT
 from tillhouse.operators.queries import sku_details_cleaned
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import read_input, stream_input
@@ -107,6 +109,19 @@ def test_a_running_stream_keeps_a_small_state_current(spark, warehouse, tmp_path
         running.stop()
 
 
+def test_a_large_catalog_is_joined_in_more_tasks_than_the_state_has(warehouse, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 40)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_LIMIT, -1)
+    add_file(tmp_path, "sales_raw", [sale()])
+    arriving = stream_input(warehouse.spark, str(tmp_path), "sales_raw")
+    running = aggregates.keep_daily_sales(warehouse, arriving, products(warehouse.spark)).start()
+    running.awaitTermination()
+    plan = running._jsq.explainInternal(False)
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#.*, (\d+)\), ", plan)
+    assert sorted(shuffles) == [("sale_date", "16"), ("sku", "40"), ("sku", "40")]
+
+
 @pytest.mark.parametrize("stop_at", ["sales_raw", "malformed_sales_lines"])
 def test_landing_files_are_appended_once_with_continuing_ids(warehouse, tmp_path, stop_at):
     landing = tmp_path / "landing"

@@ -73,6 +73,10 @@ def salted_join(
         facts, lookup = (side.join(F.broadcast(hot), keys, "left") for side in (facts, lookup))
         slices = F.coalesce("_slices", F.lit(1))
     sliced = facts.withColumn("_slice", F.spark_partition_id() % slices)
+    if facts.isStreaming:
+        # A stream runs all its shuffles with as few partitions as its state has, unless told more.
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sliced = sliced.repartition(tasks, *keys, "_slice")
     repeated = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     joined = sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"], how)
     return joined.drop("_slice")
