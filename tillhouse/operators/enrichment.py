@@ -62,3 +62,13 @@ def enrich_sales(cleaned: DataFrame, catalog: DataFrame, carry: Sequence[str] =
     """
     priced = join_lookup(cleaned, catalog.select(*PRODUCT_COLUMNS), ["sku"])
     return priced.withColumns(revenue_measures()).selectExpr(*ENRICHED_COLUMNS, *carry)
+
+
+def sales_before_enrichment(product_totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each product's cleaned ``transactions``, from its ``total_transactions`` under ``catalog``.
+
+    Enrichment repeats a sale once for each catalogue entry, so undoing that needs no further scan.
+    """
+    sold = product_totals.groupBy("sku").agg(F.sum("total_transactions").alias("enriched"))
+    listed = sold.join(catalog.groupBy("sku").count(), "sku", "left")
+    return listed.selectExpr("sku", "enriched DIV coalesce(count, 1) AS transactions")

@@ -6,7 +6,7 @@ skew. Rates, labels and ranks are then derived from those totals alone.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,7 @@ from tillhouse.functions.windows import rank_within_group
 from tillhouse.operators.enrichment import PRODUCT_COLUMNS
 from tillhouse.operators.ranking import most_popular_per_group
 from tillhouse.rules import BANK_TRANSFER, CASH, COD, IN_STORE, ONLINE
+from tillhouse.sources.scratch import materialize
 
 _CITY_YEAR = ("city", "sale_year")
 _EVENT_GROUP = ("is_event_day", "product_family", "channel", "city")
@@ -239,3 +240,25 @@ MARTS = {
     "city_performance": CITIES,
     "event_return_analysis": EVENTS,
 }
+
+
+def shared_totals(enriched: DataFrame, names: Iterable[str] = tuple(MARTS)) -> dict[str, DataFrame]:
+    """The totals of several marts from one pass, for sales that are not stored but cleaned anew."""
+    marts = {name: MARTS[name] for name in names}
+    keys = sorted({key for mart in marts.values() for key in mart.keys})
+    # Measures of the same name mean the same in every mart.
+    measures = {name: value for mart in marts.values() for name, value in mart.measures().items()}
+    blocked = enriched.withColumn("day_block", dates.day_block(F.col("sale_date")))
+    grouped = blocked.groupingSets([mart.keys for mart in marts.values()], *keys)
+    totals = materialize(grouped.agg(F.grouping_id().alias("unused_keys"), *named(measures)))
+
+    def own(mart: Mart) -> DataFrame:
+        unused = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in mart.keys)
+        return totals.where(F.col("unused_keys") == unused).select(*mart.keys, *mart.measures())
+
+    return {name: own(mart) for name, mart in marts.items()}
+
+
+def finish_marts(totals: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The marts of these ``shared_totals``."""
+    return {name: MARTS[name].finish(own) for name, own in totals.items()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import marts
+from tillhouse.operators.enrichment import sales_before_enrichment
 from tillhouse.operators.queries import sales_cleaned, sales_enriched, sku_details_cleaned
 from tillhouse.quality import loads, profiles, reconciliation, spellings, violations
 from tillhouse.sources.inputs import read_input
@@ -47,12 +48,12 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue traced from the raw table to each mart."""
-    enriched = sales_enriched(spark, data_dir)
+    totals = marts.shared_totals(sales_enriched(spark, data_dir))
     return reconciliation.layer_reconciliation(
         read_input(spark, data_dir, "sales_raw"),
-        sales_cleaned(spark, data_dir),
-        enriched,
-        *(mart.build(enriched) for mart in marts.MARTS.values()),
+        sales_before_enrichment(totals["sku_performance"], sku_details_cleaned(spark, data_dir)),
+        totals["sku_performance"],
+        *marts.finish_marts(totals).values(),
     )
 
 
@@ -64,10 +65,9 @@ def catalog_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the daily, product and city marts."""
-    sales = sales_enriched(spark, data_dir)
-    return reconciliation.mart_previews(
-        marts.daily_sales(sales), marts.sku_performance(sales), marts.city_performance(sales)
-    )
+    names = "daily_sales", "sku_performance", "city_performance"
+    totals = marts.shared_totals(sales_enriched(spark, data_dir), names)
+    return reconciliation.mart_previews(*marts.finish_marts(totals).values())
 
 
 def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:

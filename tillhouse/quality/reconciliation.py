@@ -19,27 +19,28 @@ def layer_reconciliation(
 
     Cleaning loses the rejected sales, enrichment gains through products listed twice, and the city
     mart gains through tied best sellers. Any other difference is a fault. The marts come in the
-    order of ``MARTS``.
+    order of ``MARTS``. Like a mart, any table may be given as totals with a count of transactions.
     """
 
-    def figures(name: str, source: str | None, sales: Column, revenue: Column) -> list[Column]:
-        return [
+    def figures(name: str, source: str | None, table: DataFrame) -> DataFrame:
+        counts = {"transactions", "total_transactions"}.intersection(table.columns)
+        if "total_revenue" not in table.columns:
+            revenue = F.lit(None)
+        else:
+            revenue = (F.sum if counts else money_sum)("total_revenue")
+        return table.agg(
             F.lit(name).alias("table_name"),
             F.lit(source).cast("string").alias("source_table"),
-            or_zero(sales).alias("transactions"),
+            or_zero(F.sum(*counts) if counts else F.count("*")).alias("transactions"),
             revenue.cast(MONEY).alias("total_revenue"),
-        ]
+        )
 
-    rows, unpriced = F.count("*"), F.lit(None)
     totals = [
-        raw.agg(*figures("sales_raw", None, rows, unpriced)),
-        cleaned.agg(*figures("sales_cleaned", "sales_raw", rows, unpriced)),
-        enriched.agg(*figures("sales_enriched", "sales_cleaned", rows, money_sum("total_revenue"))),
+        figures("sales_raw", None, raw),
+        figures("sales_cleaned", "sales_raw", cleaned),
+        figures("sales_enriched", "sales_cleaned", enriched),
+        *(figures(name, "sales_enriched", mart) for name, mart in zip(MARTS, marts, strict=True)),
     ]
-    for name, mart in zip(MARTS, marts, strict=True):
-        sales = F.sum("transactions" if "transactions" in mart.columns else "total_transactions")
-        totals.append(mart.agg(*figures(name, "sales_enriched", sales, F.sum("total_revenue"))))
-
     entry = F.struct("table_name", F.struct("transactions", "total_revenue"))
     by_name = F.map_from_entries(F.collect_list(entry).over(Window.partitionBy()))
     tables = reduce(DataFrame.unionByName, totals)

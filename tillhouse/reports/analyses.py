@@ -1,4 +1,7 @@
-"""The standard analyses that need single sales, and so read the enriched table."""
+"""The standard analyses that need more detail than the marts have.
+
+Each takes the enriched ``sales``, or their ``analysis_cells`` if several are to share one scan.
+"""
 
 from __future__ import annotations
 
@@ -8,90 +11,127 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label
 from tillhouse.functions.measures import (
     flag_count,
-    known_return_rate,
     leader,
-    money_mean,
     money_sum,
+    named,
+    or_zero,
     percent,
     ratio,
-    return_rate,
     sums,
-    volume_and_revenue,
 )
+from tillhouse.functions.reuse import built_once
 from tillhouse.functions.windows import share_of_total
 from tillhouse.rules import BANK_TRANSFER, CARD, CASH, COD
 
+_CELL_KEYS = (
+    "month_start",
+    "product_family",
+    "price_tier",
+    "city",
+    "channel",
+    "payment_method",
+    "is_event_day",
+    "is_returned",
+)
+
+
+def analysis_cells(enriched: DataFrame) -> DataFrame:
+    """Totals that are fine enough for every analysis here, but do not grow with the sales."""
+    return _totals(enriched, *_CELL_KEYS)
+
+
+@built_once
+def _measures() -> dict[str, Column]:
+    return {
+        "transactions": F.count("*"),
+        "total_revenue": money_sum("total_revenue"),
+        "gross_revenue": money_sum("gross_revenue"),
+        "total_refund_value": money_sum("refund_amount"),
+        "revenue_rows": F.count("total_revenue"),
+        "prices": money_sum("sku_price"),
+        "priced": F.count("sku_price"),
+        "returns": flag_count("is_returned"),
+        "known_flags": F.count("is_returned"),
+    }
+
+
+def _totals(sales: DataFrame, *keys: str) -> DataFrame:
+    """All measures per group. Spark drops those that an analysis does not go on to use."""
+    are_cells = "transactions" in sales.columns
+    return sales.groupBy(*keys).agg(*(sums(*_measures()) if are_cells else named(_measures())))
+
+
+def _known_return_rate() -> Column:
+    return percent(F.col("returns"), F.col("known_flags")).alias("return_rate_pct")
+
 
 def _return_measures() -> list[Column]:
     return [
-        F.count("*").alias("total_units"),
-        flag_count("is_returned").alias("returned_units"),
-        return_rate().alias("return_rate_pct"),
-        money_sum("refund_amount").alias("total_refund_value"),
+        F.col("transactions").alias("total_units"),
+        F.col("returns").alias("returned_units"),
+        percent(F.col("returns"), F.col("transactions")).alias("return_rate_pct"),
+        F.col("total_refund_value"),
     ]
 
 
-def channel_distribution(enriched: DataFrame) -> DataFrame:
+def channel_distribution(sales: DataFrame) -> DataFrame:
     """Each channel's volume, share, revenue and mean list price, busiest first."""
-    channels = enriched.groupBy("channel").agg(
-        *volume_and_revenue(), money_mean("sku_price", places=0).alias("avg_price_pkr")
+    channels = _totals(sales, "channel").select(
+        "channel",
+        "transactions",
+        share_of_total("transactions").alias("pct_of_total"),
+        "total_revenue",
+        ratio(F.col("prices"), F.col("priced"), places=0).alias("avg_price_pkr"),
     )
-    share = share_of_total("transactions").alias("pct_of_total")
-    return channels.select(
-        "channel", "transactions", share, "total_revenue", "avg_price_pkr"
-    ).orderBy(F.desc("transactions"))
+    return channels.orderBy(F.desc("transactions"))
 
 
-def monthly_trend(enriched: DataFrame) -> DataFrame:
+def monthly_trend(sales: DataFrame) -> DataFrame:
     """Volume, revenue and returns in month order. The rate leaves out unknown return flags."""
     month = F.col("month_start")
-    return (
-        enriched.groupBy(month)
-        .agg(
-            F.year(month).alias("sale_year"),
-            month_label(month).alias("month_label"),
-            *volume_and_revenue(),
-            flag_count("is_returned").alias("returns"),
-            known_return_rate().alias("return_rate_pct"),
-        )
-        .orderBy(month)
+    months = _totals(sales, "month_start").select(
+        month,
+        F.year(month).alias("sale_year"),
+        month_label(month).alias("month_label"),
+        "transactions",
+        "total_revenue",
+        "returns",
+        _known_return_rate(),
     )
+    return months.orderBy(month)
 
 
-def returns_by_family_tier(enriched: DataFrame) -> DataFrame:
+def returns_by_family_tier(sales: DataFrame) -> DataFrame:
     """Returns and refunds per product family and price tier, highest return rate first."""
-    groups = enriched.groupBy("product_family", "price_tier").agg(*_return_measures())
+    keys = "product_family", "price_tier"
+    groups = _totals(sales, *keys).select(*keys, *_return_measures())
     return groups.orderBy(F.desc("return_rate_pct"))
 
 
-def net_negative_segments(enriched: DataFrame) -> DataFrame:
+def net_negative_segments(sales: DataFrame) -> DataFrame:
     """The families whose refunds in a city are at least their gross revenue there."""
     return (
-        enriched.groupBy("product_family", "city")
-        .agg(*_return_measures(), money_sum("gross_revenue").alias("gross_revenue"))
+        _totals(sales, "product_family", "city")
+        .select("product_family", "city", *_return_measures(), "gross_revenue")
         .where(F.col("total_refund_value") >= F.col("gross_revenue"))
         .orderBy(F.desc("return_rate_pct"))
     )
 
 
-def event_day_impact(enriched: DataFrame) -> DataFrame:
+def event_day_impact(sales: DataFrame) -> DataFrame:
     """Volume, revenue and returns by each sale's own event flag."""
-    return enriched.groupBy("is_event_day").agg(
-        *volume_and_revenue(),
-        money_mean("total_revenue").alias("avg_revenue_per_txn"),
-        known_return_rate().alias("return_rate_pct"),
+    return _totals(sales, "is_event_day").select(
+        "is_event_day",
+        "transactions",
+        "total_revenue",
+        ratio(F.col("total_revenue"), F.col("revenue_rows")).alias("avg_revenue_per_txn"),
+        _known_return_rate(),
     )
 
 
-def city_revenue_ranking(enriched: DataFrame) -> DataFrame:
+def city_revenue_ranking(sales: DataFrame) -> DataFrame:
     """Cities by revenue, with basket value, return rate and most used payment method."""
-    by_payment = enriched.groupBy("city", "payment_method").agg(
-        *volume_and_revenue(),
-        money_sum("sku_price").alias("prices"),
-        F.count("sku_price").alias("priced"),
-        flag_count("is_returned").alias("returns"),
-        F.count("is_returned").alias("known_flags"),
-    )
+    by_payment = _totals(sales, "city", "payment_method")
     cities = by_payment.groupBy("city").agg(
         *sums("transactions", "total_revenue"),
         ratio(F.sum("prices"), F.sum("priced")).alias("avg_basket_value_pkr"),
@@ -101,16 +141,23 @@ def city_revenue_ranking(enriched: DataFrame) -> DataFrame:
     return cities.orderBy(F.desc("total_revenue"))
 
 
-def event_return_crosstab(enriched: DataFrame) -> DataFrame:
+def event_return_crosstab(sales: DataFrame) -> DataFrame:
     """Sales by event flag and return flag, with each count's share of its event group."""
-    counts = enriched.groupBy("is_event_day", "is_returned").count()
-    shares = counts.withColumn("pct_within_event_group", share_of_total("count", "is_event_day"))
-    return shares.orderBy("is_event_day", "is_returned")
+    keys = "is_event_day", "is_returned"
+    shares = _totals(sales, *keys).select(
+        *keys,
+        F.col("transactions").alias("count"),
+        share_of_total("transactions", "is_event_day").alias("pct_within_event_group"),
+    )
+    return shares.orderBy(*keys)
 
 
-def payment_crosstab(enriched: DataFrame) -> DataFrame:
+def payment_crosstab(sales: DataFrame) -> DataFrame:
     """Each city's sales by payment method, one column per known method, in city order."""
     columns = {"cash_txns": CASH, "card_txns": CARD, "cod_txns": COD, "bt_txns": BANK_TRANSFER}
-    payment = F.col("payment_method")
-    counts = [F.count_if(payment == label).alias(name) for name, label in columns.items()]
-    return enriched.groupBy("city").agg(*counts).orderBy("city")
+    size = F.col("transactions") if "transactions" in sales.columns else F.lit(1)
+    counts = {
+        name: or_zero(F.sum(F.when(F.col("payment_method") == label, size)))
+        for name, label in columns.items()
+    }
+    return sales.groupBy("city").agg(*named(counts)).orderBy("city")
