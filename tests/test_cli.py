@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import CATALOG, data_folder, sale
+from tests.builders import CATALOG, add_file, data_folder, odd_tables, sale
 from tests.support import assert_matches_sql, values
 from tillhouse.cli import main
 from tillhouse.expected_sql import expected_sql
+from tillhouse.operators.marts import MARTS
 from tillhouse.plans.delivery import read_report
 from tillhouse.plans.reporting import REPORTS
+from tillhouse.plans.warehouse import LAYERS
 
 
 @pytest.fixture
@@ -47,12 +49,13 @@ def test_every_report_can_be_delivered_from_a_loaded_warehouse(run, warehouse, o
 
 def test_updates_reach_the_mart_either_way(run, warehouse, odd_dir):
     def assert_mart_is_updated() -> None:
-        expected = expected_sql("daily_sales_incremental")
-        assert_matches_sql(warehouse.read("daily_sales"), expected, odd_dir)
+        for name in ("daily_sales", "sku_performance"):
+            assert_matches_sql(warehouse.read(name), expected_sql(f"{name}_incremental"), odd_dir)
 
     run("refresh", "--raw", odd_dir, "--layers", "silver", "gold")
-    run("update-mart", odd_dir, "--raw", odd_dir)
+    run("update-mart", odd_dir, "--raw", odd_dir, "--marts", "daily_sales", "sku_performance")
     assert_mart_is_updated()
+    run("update-mart", odd_dir, "--raw", odd_dir, status=1)
     run("merge-sales", odd_dir, "--raw", odd_dir)
     run("refresh", "--raw", odd_dir, "--layers", "silver", "gold", "--merged")
     assert_mart_is_updated()
@@ -78,6 +81,52 @@ def test_the_nightly_load_takes_new_files_to_the_marts(run, warehouse, tmp_path)
         assert values(warehouse.read("city_performance"), "total_revenue") == [600 * night]
 
 
+def test_a_stream_continues_a_refresh_without_doubling_a_sale(run, warehouse, odd_dir, tmp_path):
+    tables = odd_tables()
+    sales, catalog = tables["sales_raw"], tables["sku_details_raw"]
+    raw = data_folder(tmp_path / "raw", sales_raw=sales[::2], sku_details_raw=catalog)
+    run("refresh", "--raw", raw, "--layers", "silver")
+    run("quarantine", "--raw", raw)
+    add_file(tmp_path / "raw", "sales_raw", sales[1::2])
+    run("stream", "enriched-sales", raw)
+    run("refresh", "--layers", "gold")
+    for name in (*MARTS, "rejected_sales"):
+        assert_matches_sql(warehouse.read(name), expected_sql(name), odd_dir)
+
+
+def test_published_addresses_follow_every_load(run, spark, tmp_path):
+    def assert_dashboards_show(sales: int, revenue: int) -> None:
+        reader = spark.newSession()
+        exported = reader.read.csv(str(tmp_path / "out" / "daily_sales"), header=True)
+        assert reader.table("silver.anomalies").count() == sales
+        assert values(reader.table("gold.daily_sales"), "total_revenue") == [revenue]
+        assert values(exported, "total_revenue") == [f"{revenue}.00"]
+
+    def deliver(name: str, *lines: str) -> str:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\r\n".join(["header", *lines]))
+        return str(tmp_path / name)
+
+    # Price lists and till exports, made up for the test.
+    line = "2024-03-01,SKU0001,online,Arden,card,0,0,0"
+    load = ["refresh", "--catalog-csv", deliver("list.csv", "SKU0001,Plug,100"), "--sales-csv"]
+    run(*load, deliver("first.csv", line))
+    try:
+        run("publish", "--exports", str(tmp_path / "out"))
+        assert_dashboards_show(1, 100)
+        run(*load, deliver("second.csv", line, line))
+        assert_dashboards_show(2, 200)
+        run("stream", "landing-files", str(Path(deliver("landing/third.csv", line)).parent))
+        run("extend")
+        assert_dashboards_show(3, 300)
+        effects = run("reprice", deliver("new.csv", "SKU0001,Plug,110"))
+        assert "|SKU0001|changed|3|300.00|330.00|0.00|0.00|" in effects.replace(" ", "")
+        assert_dashboards_show(3, 330)
+    finally:
+        for layer in LAYERS:
+            spark.sql(f"DROP DATABASE IF EXISTS {layer} CASCADE")
+
+
 def test_rules_come_from_a_file(run, warehouse, tmp_path):
     (tmp_path / "rules.json").write_text('{"proper_charges": {"Online": 300}}')
     raw = data_folder(tmp_path / "raw", sales_raw=[sale()], sku_details_raw=CATALOG)

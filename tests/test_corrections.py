@@ -12,7 +12,7 @@ from tillhouse.expected_sql import expected_sql
 from tillhouse.operators.queries import sku_details_cleaned
 from tillhouse.operators.versions import IdBlocks, near_ids
 from tillhouse.plans import catalog, corrections
-from tillhouse.plans.corrections import IncrementalDailyMart
+from tillhouse.plans.corrections import IncrementalMarts
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.schemas import SALES_FIELDS
@@ -25,9 +25,9 @@ def batches(spark):
     return [frame(spark, "sales_updates", updates[part::3]) for part in range(3)]
 
 
-def odd_mart(warehouse, odd_dir) -> IncrementalDailyMart:
+def odd_mart(warehouse, odd_dir) -> IncrementalMarts:
     raw = read_input(warehouse.spark, odd_dir, "sales_raw")
-    return IncrementalDailyMart(warehouse, raw, sku_details_cleaned(warehouse.spark, odd_dir))
+    return IncrementalMarts(warehouse, raw, sku_details_cleaned(warehouse.spark, odd_dir))
 
 
 def test_merged_sales_survive_shuffled_repeated_and_stopped_batches(warehouse, odd_dir, batches):
@@ -85,7 +85,7 @@ def test_the_daily_mart_equals_a_rebuild_wherever_an_update_stops(spark, odd_dir
 
 def test_corrections_move_void_repair_and_empty_groups(spark, warehouse):
     raw = [sale(day) for day in ("2022-01-01", "2024-03-01", "2024-03-02", "junk", "2024-03-05")]
-    mart = IncrementalDailyMart(warehouse, frame(spark, "sales_raw", raw), products(spark))
+    mart = IncrementalMarts(warehouse, frame(spark, "sales_raw", raw), products(spark))
     mart.start()
     (untouched,) = [f for f in warehouse.table("daily_sales").folders() if f.endswith("=2022")]
     updates = [
@@ -106,11 +106,11 @@ def test_corrections_move_void_repair_and_empty_groups(spark, warehouse):
 
 
 def test_updates_are_refused_when_the_mart_rests_on_other_sales_or_prices(spark, warehouse):
-    def mart(sales: int, listed: list[dict] = CATALOG) -> IncrementalDailyMart:
+    def mart(sales: int, listed: list[dict] = CATALOG) -> IncrementalMarts:
         raw = frame(spark, "sales_raw", [sale()] * sales)
-        return IncrementalDailyMart(warehouse, raw, products(spark, listed))
+        return IncrementalMarts(warehouse, raw, products(spark, listed))
 
-    def assert_refused(job: IncrementalDailyMart) -> None:
+    def assert_refused(job: IncrementalMarts) -> None:
         with pytest.raises(ValueError, match="not started"):
             job.apply(frame(spark, "sales_updates", [sale(_row_id=1, return_flag="1")]))
 
@@ -123,6 +123,37 @@ def test_updates_are_refused_when_the_mart_rests_on_other_sales_or_prices(spark,
     assert values(warehouse.read("daily_sales"), "total_revenue") == [3499]
 
 
+@pytest.mark.parametrize("stored", [True, False])
+def test_updates_are_refused_after_a_reload_of_as_many_sales(spark, warehouse, stored):
+    def mart(reloaded: dict) -> IncrementalMarts:
+        warehouse.table("sales_raw").replace(raw := frame(spark, "sales_raw", [reloaded]))
+        raw = warehouse.read("sales_raw") if stored else raw
+        return IncrementalMarts(warehouse, raw, products(spark))
+
+    mart(sale()).start()
+    with pytest.raises(ValueError, match="not started"):
+        mart(sale(sku="SKU0011")).apply(frame(spark, "sales_updates", [sale(_row_id=1, sku=None)]))
+    assert values(warehouse.read("daily_sales"), "total_revenue") == [3499]
+
+
+def test_the_product_mart_is_ranked_anew_in_any_batches_and_after_a_stop(spark, odd_dir, batches):
+    raw, listed = read_input(spark, odd_dir, "sales_raw"), sku_details_cleaned(spark, odd_dir)
+
+    def check(stop_at: str) -> None:
+        warehouse = Warehouse.temporary(spark)
+        job = IncrementalMarts(warehouse, raw, listed, ["sku_performance"])
+        job.start()
+        doomed = IncrementalMarts(crashing(warehouse, stop_at), raw, listed, ["sku_performance"])
+        with pytest.raises(Stopped):
+            doomed.apply(batches[0])
+        for batch in reversed(batches):
+            job.apply(batch)
+        expected = expected_sql("sku_performance_incremental")
+        assert_matches_sql(warehouse.read("sku_performance"), expected, odd_dir)
+
+    check_each(spark, check, [("restated_product_totals",), ("sku_performance",)])
+
+
 def test_only_a_newer_notice_changes_the_catalog(spark, warehouse):
     def listed(month: int | None, entry: dict) -> dict:
         return entry | {"_loaded_at": month and datetime(2024, month, 1)}

@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -184,11 +185,15 @@ def test_reports_are_delivered_whole_and_in_order(built, odd_dir):
 
 
 def test_a_second_export_replaces_the_first_and_loses_nothing(built):
-    first, second = delivery.export_marts(built), delivery.export_marts(built)
+    delivery.export_csv(built, {name: built.read(name).repartition(3) for name in MARTS})
+    folders = delivery.export_marts(built)
     for name in MARTS:
-        table = delivery.export_table(built, name)
-        assert (table.stale_folders(), table.folders()) == ([first[name]], [second[name]])
-        assert bag(table.read()) == bag(built.read(name))
+        export, mart = delivery.csv_export(built, name), built.read(name)
+        assert folders[name] == export.path == f"{built.root}/exports/{name}"
+        assert bag(export.read(mart.schema)) == bag(mart)
+        files = [pd.read_csv(file, dtype=str) for file in Path(export.path).glob("*.csv")]
+        assert pd.concat(files).shape == (mart.count(), len(mart.columns))
+    assert {path.name for path in Path(built.root, "exports").iterdir()} == set(MARTS)
 
 
 def test_a_date_filter_skips_the_other_dates_of_a_clustered_table(warehouse, data_dir, configure):

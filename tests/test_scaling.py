@@ -16,7 +16,24 @@ from tillhouse.sources.scratch import materialize, scratch_folder
 
 QUERIES = query_functions("operators", "quality", "reports")
 JOBS = query_functions("plans", "streaming")
-SEVERAL_TABLES = {"layer_reconciliation", "mart_previews"}
+BATCH_QUERIES = QUERIES | query_functions("models", "plans")
+
+# The scans of single sales, raw or stored, that a query needs if one is not enough.
+SCANS = {
+    # To learn from the sales, and then to pick or score them.
+    "duplicate_load_check": 2,
+    "sales_sample_extract": 2,
+    "payment_method_imputation": 2,
+    "return_risk_model": 2,
+    # To build the mart, and then to look up the updated sales.
+    "daily_sales_incremental": 2,
+    "sku_performance_incremental": 2,
+    # To store the sales, and then a few columns of them for each mart or set of control figures.
+    "clustered_write": 2,
+    "silver_load": 5,
+    "gold_load": 5,
+    "analysis_reports": 6,
+}
 
 
 def final_plan(result) -> str:
@@ -26,18 +43,32 @@ def final_plan(result) -> str:
 
 @pytest.fixture(scope="module")
 def plans(request, spark, small_dir):
-    session = spark.newSession()
+    """The plans of all Spark jobs that each query runs, also those behind stored results."""
+
+    def run(name: str) -> list[str]:
+        spark.sparkContext.setJobDescription(f"plans of {name}")
+        BATCH_QUERIES[name](session, small_dir).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty(600_000)
+        executions = store.executionsList().iterator()
+        every = (executions.next() for _ in iter(executions.hasNext, False))
+        own = [one for one in every if one.description() == f"plans of {name}"]
+        return [one.physicalPlanDescription().split("== Initial Plan ==")[0] for one in own]
+
+    session, store = spark.newSession(), spark._jsparkSession.sharedState().statusStore()
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    with started_early(request, lambda name: final_plan(QUERIES[name](session, small_dir))) as jobs:
+    session.conf.set("spark.sql.ui.explainMode", "simple")
+    with started_early(request, run) as jobs:
         yield jobs
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SEVERAL_TABLES])
-def test_a_query_scans_the_sales_once_and_stays_in_the_jvm(plans, name):
-    plan = plans[name].result()
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_a_query_scans_the_sales_no_more_often_than_it_must(plans, name):
+    plan = "\n".join(plans[name].result())
     assert re.search(r"Location: \S+ paths\)\[[^\]]*(\.parquet|/rows)\]", plan)
-    assert plan.count("sales_raw.parquet") <= 1
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
+    sales = r"(?:sales_raw\.parquet|/sales_(?:raw|cleaned|enriched)/)"
+    assert len(re.findall(rf"FileScan.*{sales}.*ReadSchema: struct<\w", plan)) <= SCANS.get(name, 1)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
+    assert name not in QUERIES or not re.search("InPandas|InArrow", plan)
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, small_dir):

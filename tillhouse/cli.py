@@ -19,6 +19,7 @@ from tillhouse.plans.bronze import CsvFiles, Source, StagedTable
 from tillhouse.plans.increments import extend_layers
 from tillhouse.plans.refresh import describe_tables, refresh
 from tillhouse.plans.reporting import REPORTS, STANDARD_REPORTS
+from tillhouse.plans.repricing import roll_out_price_list
 from tillhouse.plans.runs import log
 from tillhouse.plans.warehouse import LAYER_OF, LAYERS, Warehouse
 from tillhouse.rules import DEFAULT_RULES, Rules
@@ -84,9 +85,9 @@ def _export(warehouse: Warehouse, args: Arguments) -> None:
     """Export the four marts, or some reports, as CSV and print their folders."""
     if args.reports:
         results = {name: REPORTS[name].run(warehouse) for name in args.reports}
-        folders = delivery.export_csv(warehouse, results)
+        folders = delivery.export_csv(warehouse, results, args.to)
     else:
-        folders = delivery.export_marts(warehouse)
+        folders = delivery.export_marts(warehouse, args.to)
     for name, folder in folders.items():
         print(name, folder)
 
@@ -115,10 +116,10 @@ def _sql(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _publish(warehouse: Warehouse, args: Arguments) -> None:
-    """Define the tables as views in the metastore's databases bronze, silver and gold."""
+    """Keep views in the databases bronze, silver and gold, and CSV exports, current from now on."""
     if warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
         log.warning("no metastore is configured, so the views will end with this command")
-    warehouse.publish_to_catalog()
+    delivery.publish(warehouse, args.exports)
 
 
 def _quarantine(warehouse: Warehouse, args: Arguments) -> None:
@@ -160,10 +161,10 @@ def _merge_sales(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _update_mart(warehouse: Warehouse, args: Arguments) -> None:
-    """Apply a data folder's sales_updates to the stored daily mart."""
+    """Apply a data folder's sales_updates to the stored daily mart, product mart or both."""
     raw, products = _raw(warehouse, args)("sales_raw"), warehouse.read("sku_details_cleaned")
-    mart = corrections.IncrementalDailyMart(warehouse, raw, products)
-    if args.start or not warehouse.table("restated_totals").exists():
+    mart = corrections.IncrementalMarts(warehouse, raw, products, args.marts)
+    if args.start or not warehouse.table("updated_sales").exists():
         mart.start()
     mart.apply(read_input(warehouse.spark, args.folder, "sales_updates"))
 
@@ -176,6 +177,12 @@ def _merge_prices(warehouse: Warehouse, args: Arguments) -> None:
     catalog.store_price_history(warehouse, notices)
 
 
+def _reprice(warehouse: Warehouse, args: Arguments) -> None:
+    """Apply a new price list to all past sales, and print the products whose figures it rewrites."""
+    roll_out_price_list(warehouse, CsvFiles(args.price_list, _LINE_ENDS[args.line_end]))
+    _show(warehouse.read("price_list_effects").where("change != 'unchanged'").orderBy("sku"), args)
+
+
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Keep a table current from CSV files that land in a folder, or from a data folder."""
     sales = partial(stream_input, warehouse.spark, args.folder, "sales_raw")
@@ -202,7 +209,8 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
 
 def _stale(warehouse: Warehouse, args: Arguments) -> None:
     """List the folders that no table uses any more, for a retention job to remove."""
-    for table in [*map(warehouse.table, LAYER_OF), *delivery.delivered_tables(warehouse)]:
+    reports = [delivery.report_table(warehouse, name) for name in REPORTS]
+    for table in [*map(warehouse.table, LAYER_OF), *reports]:
         for folder in table.stale_folders():
             print(folder)
 
@@ -237,8 +245,13 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="refuse malformed values")
     load.add_argument("--resume", action="store_true", help="finish the last run")
 
-    for run in (_deliver, _export):
-        command(run).add_argument("--reports", nargs="+", choices=REPORTS, metavar="NAME")
+    deliver, export = command(_deliver), command(_export)
+    for writer in (deliver, export):
+        writer.add_argument("--reports", nargs="+", choices=REPORTS, metavar="NAME")
+    export.add_argument("--to", metavar="FOLDER", help="instead of the warehouse's exports folder")
+    command(_publish).add_argument("--exports", metavar="FOLDER", help="where to export the marts")
+    reprice = command(_reprice, rows=100)
+    reprice.add_argument("price_list", metavar="CSV")
     report = command(_report, rows=100)
     report.formatter_class = argparse.RawDescriptionHelpFormatter
     report.epilog = "\n".join(f"{name}\n    {entry.summary()}" for name, entry in REPORTS.items())
@@ -248,7 +261,7 @@ def build_parser() -> argparse.ArgumentParser:
     preview.add_argument("table", choices=[*LAYER_OF, "anomalies"])
     preview.add_argument("--order-by", nargs="+", default=(), metavar="COLUMN")
     command(_sql, rows=100).add_argument("statement")
-    for run in (_extend, _status, _publish, _cluster, _sketch, _train, _stale):
+    for run in (_extend, _status, _cluster, _sketch, _train, _stale):
         command(run)
     command(_compact).add_argument("table", choices=LAYER_OF)
     command(_quarantine, reads_raw=True)
@@ -257,11 +270,14 @@ def build_parser() -> argparse.ArgumentParser:
         merge = command(run, reads_raw=True)
         merge.add_argument("folder")
         merge.add_argument("--start", action="store_true", help="first forget all earlier updates")
+        if run is _update_mart:
+            restated = corrections.RESTATED_TOTALS
+            merge.add_argument("--marts", nargs="+", choices=restated, default=["daily_sales"])
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("folder")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, such as "1 minute"')
-    for reader in (load, stream):
+    for reader in (load, reprice, stream):
         reader.add_argument("--line-end", choices=_LINE_ENDS, default="crlf", help="of CSV files")
     return parser
 

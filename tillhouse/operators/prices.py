@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import MONEY
+from tillhouse.functions.measures import MONEY, or_zero
 from tillhouse.operators.cleaning import clean_catalog
+from tillhouse.operators.enrichment import sales_before_enrichment
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.rules import DEFAULT_RULES, Rules
 
@@ -89,3 +90,38 @@ def revenue_at_historic_prices(cleaned: DataFrame, history: DataFrame) -> DataFr
         total(price * F.col("charged") + F.col("charges"), "returned").alias("total_revenue"),
         total(price * F.col("returned"), "kept").alias("total_refunds"),
     )
+
+
+def price_list_effects(
+    old_catalog: DataFrame, old_mart: DataFrame, new_catalog: DataFrame, new_mart: DataFrame
+) -> DataFrame:
+    """Per product of either catalogue: its ``change``, and its figures in each one's product mart.
+
+    A product is ``unchanged`` if it has the same names and prices as before, each equally often.
+    """
+    sides = [
+        catalog.select("sku", "sku_name", "sku_price", F.lit(is_new).alias("is_new"))
+        for catalog, is_new in ((old_catalog, False), (new_catalog, True))
+    ]
+    entries = sides[0].union(sides[1]).where("sku IS NOT NULL").groupBy("sku", "sku_name", "sku_price")
+    counted = entries.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    change = (
+        F.when(F.sum("old") == 0, "added")
+        .when(F.sum("new") == 0, "removed")
+        .when(F.every(F.col("old") == F.col("new")), "unchanged")
+        .otherwise("changed")
+    )
+    effects = counted.groupBy("sku").agg(change.alias("change"))
+    for mart, when in ((old_mart, "before"), (new_mart, "after")):
+        figures = mart.groupBy("sku").agg(
+            F.sum("total_revenue").alias(f"revenue_{when}"),
+            F.sum("total_refund_cost").alias(f"refunds_{when}"),
+        )
+        effects = effects.join(figures, "sku", "left")
+    money = ("revenue_before", "revenue_after", "refunds_before", "refunds_after")
+    return effects.join(sales_before_enrichment(new_mart, new_catalog), "sku", "left").select(
+        "sku",
+        "change",
+        or_zero("transactions").alias("sales_rows"),
+        *(or_zero(name).alias(name) for name in money),
+    )

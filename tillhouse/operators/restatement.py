@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import MONEY, or_zero, sums
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import enrich_sales
-from tillhouse.operators.marts import DAILY
+from tillhouse.operators.marts import Mart
 from tillhouse.operators.versions import first_versions, latest_versions, near_ids, sale_changes
 from tillhouse.rules import DEFAULT_RULES, Rules
 from tillhouse.sources.scratch import materialize
@@ -20,27 +20,31 @@ _NULLABLE_SUMS = {
     "total_delivery_income": "delivery_charges",
     "total_returns": "is_returned",
     "total_refunds": "refund_amount",
+    "returns": "is_returned",
+    "total_refund_cost": "refund_amount",
 }
 
 
-def signed_daily_totals(enriched: DataFrame) -> DataFrame:
-    """Daily totals of enriched sales with a ``sign``: 1 adds a sale and -1 takes it back.
+def signed_totals(mart: Mart, enriched: DataFrame) -> DataFrame:
+    """A mart's totals of enriched sales with a ``sign``: 1 adds a sale and -1 takes it back.
 
-    A sum in the daily mart is null, not zero, when it has no values. To know when taking a sale
-    back empties a sum, each such sum is kept with the number of rows that feed it.
+    A sum in a mart is null, not zero, when it has no values. To know when taking a sale back
+    empties a sum, each such sum is kept with the number of rows that feed it.
     """
-    feeding = {f"{total}_rows": F.count(column) for total, column in _NULLABLE_SUMS.items()}
-    measures = DAILY.measures() | feeding
+    measures = mart.measures()
+    nullable = [total for total in measures if total in _NULLABLE_SUMS]
+    measures = measures | {f"{total}_rows": F.count(_NULLABLE_SUMS[total]) for total in nullable}
     signed = [(measure * F.col("sign")).alias(name) for name, measure in measures.items()]
-    return enriched.groupBy(*DAILY.keys, "sign").agg(*signed).drop("sign")
+    return enriched.groupBy(*mart.keys, "sign").agg(*signed).drop("sign")
 
 
-def add_daily_totals(totals: DataFrame) -> DataFrame:
-    """Add up the rows of each date and channel, and keep the latest ``batch`` among them."""
-    additive = totals.drop(*DAILY.keys, "batch").columns
-    added = totals.groupBy(*DAILY.keys).agg(*sums(*additive), F.max("batch").alias("batch"))
+def add_signed_totals(mart: Mart, totals: DataFrame) -> DataFrame:
+    """Add up the rows of each of the mart's groups, and keep the latest ``batch`` among them."""
+    additive = totals.drop(*mart.keys, "batch").columns
+    added = totals.groupBy(*mart.keys).agg(*sums(*additive), F.max("batch").alias("batch"))
+    nullable = [name for name in additive if name in _NULLABLE_SUMS]
     return added.withColumns(
-        {name: F.when(F.col(f"{name}_rows") > 0, F.col(name)) for name in _NULLABLE_SUMS}
+        {name: F.when(F.col(f"{name}_rows") > 0, F.col(name)) for name in nullable}
     )
 
 

@@ -5,9 +5,11 @@ Updates may come in any batches and any order, and again after a stop: the resul
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
-from functools import cached_property
+from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,20 @@ from tillhouse.operators import restatement, versions
 from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.operators.joins import broadcast_limit
-from tillhouse.operators.marts import DAILY
+from tillhouse.operators.marts import DAILY, MARTS
 from tillhouse.operators.versions import IdBlocks
 from tillhouse.plans.runs import log, side_by_side
 from tillhouse.plans.silver import RawReader
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.schemas import SALES_FIELDS
 from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import StoredTable
 
 _ID_BYTES = 8
 
+# The marts from which sales can be taken back, each with the table of its signed totals.
+RESTATED_TOTALS = {"daily_sales": "restated_totals", "sku_performance": "restated_product_totals"}
+
 
 def _start_versions(table: StoredTable, raw: DataFrame, blocks: IdBlocks, **notes: object) -> int:
     columns = {"change": F.lit("kept"), "id_block": blocks.block()}
@@ -68,73 +74,103 @@ def with_merged_sales(warehouse: Warehouse, raw: RawReader) -> RawReader:
     return lambda name: warehouse.read("merged_sales") if name == "sales_raw" else raw(name)
 
 
-class IncrementalDailyMart:
-    """Keeps the stored daily mart equal to a rebuild from the raw sales with all updates applied.
+def _checksum(rows: DataFrame) -> str:
+    return str(rows.agg(F.sum(row_hash(rows.columns).cast("decimal(28,0)"))).first()[0])
+
+
+def _identity(raw: DataFrame) -> str:
+    """Tells one load of raw sales from another: by its files, unread, or else by its content."""
+    try:
+        file = raw.metadataColumn("_metadata")
+    except AnalysisException:
+        return _checksum(raw.select("_row_id", *SALES_FIELDS))
+    facts = [file[fact].alias(fact) for fact in ("file_name", "file_size", "file_modification_time")]
+    return _checksum(raw.groupBy(*facts).count())
+
+
+class IncrementalMarts:
+    """Keeps stored marts equal to a rebuild from the raw sales with all updates applied.
 
     The raw sales are never rewritten or aggregated again. For each batch, the versions that it
-    replaces are looked up and taken back from stored daily totals, and the new ones are added.
+    replaces are looked up and taken back from stored totals, and the new ones are added.
     A batch's changes are stored first, and each table notes the last batch it has absorbed, so
     after a stop exactly the missing steps are made up.
 
-    A sale must be taken back at the value it was added with. So when ``raw`` or the cleaned
-    ``catalog`` changes, or a refresh replaces the mart, updates are refused until a new ``start``.
+    A sale must be taken back at the value it was added with. So when ``raw`` is reloaded, a price
+    in the cleaned ``catalog`` changes, a refresh replaces a mart, or other ``marts`` are named,
+    updates are refused until a new ``start``.
     """
 
-    def __init__(self, warehouse: Warehouse, raw: DataFrame, catalog: DataFrame) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        raw: DataFrame,
+        catalog: DataFrame,
+        marts: Sequence[str] = ("daily_sales",),
+    ) -> None:
         self._warehouse, self._raw, self._catalog = warehouse, raw, catalog
         self._changes = warehouse.table("last_sale_changes")
         self._updated = warehouse.table("updated_sales")
-        self._totals = warehouse.table("restated_totals")
-        self._mart = warehouse.table("daily_sales")
+        self._totals = {name: warehouse.table(RESTATED_TOTALS[name]) for name in marts}
 
     @cached_property
     def _basis(self) -> dict[str, object]:
-        prices = self._catalog.agg(F.sum(row_hash(["sku", "sku_price"]).cast("decimal(20,0)")))
-        return {"raw_rows": self._raw.count(), "prices": str(prices.first()[0])}
+        prices = _checksum(self._catalog.select("sku", "sku_name", "sku_price"))
+        return {"raw": _identity(self._raw), "prices": prices, "marts": sorted(self._totals)}
 
     def start(self) -> None:
-        """Build the mart from the raw sales alone, forgetting any earlier updates."""
-        batch = self._changes.version().number
-        notes = {"batch": batch, "start": self._totals.version().number}
-        sales = self._raw.withColumn("sign", F.lit(1))
-        self._totals.replace(self._signed_totals(sales, batch), **notes)
-        blocks = IdBlocks.for_rows(self._basis["raw_rows"])
+        """Build the marts from the raw sales alone, forgetting any earlier updates."""
+        batch, sales = self._changes.version().number, self._raw.withColumn("sign", F.lit(1))
+        for name, totals in self._totals.items():
+            start = totals.version().number
+            totals.replace(self._signed_totals(name, sales, batch), batch=batch, start=start)
+        blocks = IdBlocks.for_rows(self._raw.count())
         _start_versions(self._updated, self._raw.where(F.lit(False)), blocks, batch=batch)
-        self._mart.replace(DAILY.finish(self._totals.read()), basis=self._basis, **notes)
+        for name, totals in self._totals.items():
+            rows, notes = MARTS[name].finish(totals.read()), totals.version().notes
+            self._warehouse.table(name).replace(rows, basis=self._basis, **notes)
 
     def apply(self, updates: DataFrame) -> None:
-        """Bring the mart up to date with a batch of updates."""
-        started = self._mart.note("start") == self._totals.note("start")
-        if not started or self._mart.note("basis") != self._basis:
-            raise ValueError("the daily mart was not started from these raw sales and prices")
+        """Bring the marts up to date with a batch of updates."""
+        for name, totals in self._totals.items():
+            mart = self._warehouse.table(name)
+            if mart.note("start") != totals.note("start") or mart.note("basis") != self._basis:
+                raise ValueError(f"{name} was not started from these raw sales, prices and marts")
         self._absorb_changes()
         with materialized(versions.latest_versions(updates)) as newest:
             updated = self._updated.read().select(*versions.VERSION_COLUMNS)
             known = versions.first_versions(self._raw).unionByName(updated)
             nearby = known.where(versions.near_ids(newest))
             rows = self._changes.replace(versions.sale_changes(nearby, newest))
-        log.info("gold.daily_sales: %d sale versions to add or take back", rows)
+        log.info("%d sale versions to add or take back", rows)
         self._absorb_changes()
 
-    def _signed_totals(self, sales: DataFrame, batch: int) -> DataFrame:
+    def _signed_totals(self, name: str, sales: DataFrame, batch: int) -> DataFrame:
         cleaned = clean_sales(sales, self._warehouse.rules, carry=["sign"])
         enriched = enrich_sales(cleaned, self._catalog, carry=["sign"])
-        return restatement.signed_daily_totals(enriched).withColumn("batch", F.lit(batch))
+        return restatement.signed_totals(MARTS[name], enriched).withColumn("batch", F.lit(batch))
 
     def _absorb_changes(self) -> None:
         batch = self._changes.version().number
-        steps = [self._restate_mart, self._remember_versions]
+        steps = [self._remember_versions, *(partial(self._restate, name) for name in self._totals)]
         side_by_side(self._warehouse.spark, lambda step: step(batch), steps)
 
-    def _restate_mart(self, batch: int) -> None:
-        if self._totals.note("batch") < batch:
-            difference = self._signed_totals(self._changes.read(), batch)
-            totals = restatement.add_daily_totals(self._totals.read().unionByName(difference))
-            self._totals.replace(totals, batch=batch, start=self._totals.note("start"))
-        if self._mart.note("batch") < batch:
-            touched = DAILY.finish(self._totals.read().where(F.col("batch") == batch))
-            has_sales = F.col("total_transactions") > 0
-            self._mart.upsert(touched, ["sale_date", "channel"], keep=has_sales, batch=batch)
+    def _restate(self, name: str, batch: int) -> None:
+        mart, stored, totals = MARTS[name], self._warehouse.table(name), self._totals[name]
+        if totals.note("batch") < batch:
+            both = totals.read().unionByName(self._signed_totals(name, self._changes.read(), batch))
+            added = restatement.add_signed_totals(mart, both)
+            totals.replace(added, batch=batch, start=totals.note("start"))
+        if stored.note("batch") == batch:
+            return
+        has_sales = F.col("total_transactions") > 0
+        if mart is DAILY:
+            touched = mart.finish(totals.read().where(F.col("batch") == batch))
+            stored.upsert(touched, ["sale_date", "channel"], keep=has_sales, batch=batch)
+        else:
+            # A changed group can move the rank of any other.
+            notes = {**stored.version().notes, "batch": batch}
+            stored.replace(mart.finish(totals.read().where(has_sales)), **notes)
 
     def _remember_versions(self, batch: int) -> None:
         if self._updated.note("batch") < batch:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,41 +11,44 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import first_match
 from tillhouse.operators.marts import MARTS
-from tillhouse.plans.reporting import REPORTS, STANDARD_REPORTS
+from tillhouse.plans.reporting import ANALYSES, REPORTS, STANDARD_REPORTS
 from tillhouse.plans.runs import log, side_by_side
 from tillhouse.plans.warehouse import LAYER_OF, Warehouse
-from tillhouse.sources.csv_files import LOSSLESS_CSV
-from tillhouse.sources.files import join
+from tillhouse.reports.analyses import analysis_cells
+from tillhouse.sources.exports import CsvExport
+from tillhouse.sources.files import Folder, join
+from tillhouse.sources.scratch import materialized
 from tillhouse.sources.tables import Layout, StoredTable
 
+_EXPORT_ROOTS = "_export_roots"
+
 
 def report_table(warehouse: Warehouse, report: str) -> StoredTable:
     """Where a report is delivered."""
     return warehouse.table_at(join("reports", report), Layout())
 
 
-def export_table(warehouse: Warehouse, name: str) -> StoredTable:
-    """Where a mart or report is exported. Its ``folders()`` name the one with the current files."""
-    return warehouse.table_at(join("exports", name), Layout(file_format=LOSSLESS_CSV))
-
-
-def delivered_tables(warehouse: Warehouse) -> list[StoredTable]:
-    """Every place to which a report or an export can be delivered."""
-    reports = [report_table(warehouse, report) for report in REPORTS]
-    return reports + [export_table(warehouse, name) for name in (*MARTS, *REPORTS)]
-
-
 def deliver_reports(
     warehouse: Warehouse, reports: Collection[str] = tuple(STANDARD_REPORTS)
 ) -> dict[str, int]:
-    """Run reports on the stored layers, store each under its name, and return their row counts."""
+    """Run reports on the stored layers, store each under its name, and return their row counts.
+
+    The standard analyses of the enriched sales share one scan of them.
+    """
+    sharing = ANALYSES.keys() & reports
 
-    def deliver(report: str) -> int:
-        rows = report_table(warehouse, report).replace(REPORTS[report].run(warehouse))
-        log.info("report %s: %d rows", report, rows)
+    def deliver(name: str) -> int:
+        report = REPORTS[name]
+        result = report.build(cells) if name in sharing else report.run(warehouse)
+        rows = report_table(warehouse, name).replace(result)
+        log.info("report %s: %d rows", name, rows)
         return rows
 
-    return dict(zip(reports, side_by_side(warehouse.spark, deliver, reports)))
+    with ExitStack() as scratch:
+        if sharing:
+            totals = analysis_cells(warehouse.read("sales_enriched"))
+            cells = scratch.enter_context(materialized(totals))
+        return dict(zip(reports, side_by_side(warehouse.spark, deliver, reports)))
 
 
 def describe_reports(warehouse: Warehouse, reports: Iterable[str]) -> DataFrame:
@@ -68,22 +72,47 @@ def read_report(warehouse: Warehouse, report: str) -> DataFrame:
     return rows.orderBy("_metadata.file_name", "_metadata.row_index")
 
 
-def export_csv(warehouse: Warehouse, results: Mapping[str, DataFrame]) -> dict[str, str]:
-    """Write each result as CSV under its name, and return each one's folder.
+def csv_export(warehouse: Warehouse, name: str, root: str | None = None) -> CsvExport:
+    """Where a mart or report is exported: below ``root``, or else the warehouse's ``exports``."""
+    return CsvExport(warehouse.spark, root or join(warehouse.root, "exports"), name)
 
-    Null is an empty field and empty text a quoted one, so a dashboard tool can tell them apart. The
-    new export replaces the last one only when it is complete.
-    """
+
+def export_csv(
+    warehouse: Warehouse, results: Mapping[str, DataFrame], root: str | None = None
+) -> dict[str, str]:
+    """Replace each result's CSV export, and return the folders, which are the same every time."""
 
     def export(name: str) -> str:
-        table = export_table(warehouse, name)
-        rows = table.replace(results[name])
-        log.info("export %s: %d rows", name, rows)
-        return table.folders()[0]
+        files = csv_export(warehouse, name, root)
+        files.replace(results[name])
+        log.info("export %s: written to %s", name, files.path)
+        return files.path
 
     return dict(zip(results, side_by_side(warehouse.spark, export, results)))
 
 
-def export_marts(warehouse: Warehouse) -> dict[str, str]:
+def export_marts(warehouse: Warehouse, root: str | None = None) -> dict[str, str]:
     """Export the four stored marts, and return each one's folder."""
-    return export_csv(warehouse, {name: warehouse.read(name) for name in MARTS})
+    marts = {name: warehouse.read(name).hint("rebalance") for name in MARTS}
+    return export_csv(warehouse, marts, root)
+
+
+def publish(warehouse: Warehouse, export_root: str | None = None) -> None:
+    """Give dashboards fixed addresses, which later jobs keep current without being asked.
+
+    These are the tables' names in the metastore and, if an ``export_root`` is given, the CSV exports
+    of the marts below it. Views follow every change; exports follow each load of the mart layer.
+    """
+    warehouse.publish_to_catalog()
+    if export_root:
+        settings = Folder(warehouse.spark, join(warehouse.root, _EXPORT_ROOTS))
+        settings.write_next_text(Folder(warehouse.spark, export_root).uri())
+        if all(warehouse.table(name).exists() for name in MARTS):
+            update_exports(warehouse)
+
+
+def update_exports(warehouse: Warehouse) -> None:
+    """Export the marts again to where they were last published, if they ever were."""
+    settings = Folder(warehouse.spark, join(warehouse.root, _EXPORT_ROOTS))
+    if latest := settings.last_number():
+        export_marts(warehouse, settings.read_text(str(latest)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models.return_risk import fit_on_earlier_years
 from tillhouse.operators.marts import MARTS
+from tillhouse.plans.delivery import update_exports
 from tillhouse.plans.runs import Run, log, side_by_side
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.reports.estimates import assortment_sketches
@@ -22,6 +23,7 @@ def load_gold(run: Run) -> None:
             run.store(name, lambda: MARTS[name].build(enriched), ["sales_enriched"])
 
         side_by_side(warehouse.spark, store, MARTS)
+        update_exports(warehouse)
         for row in event_uplift_check(warehouse.read("event_return_analysis")).collect():
             log.info("event uplift check: %s", row.asDict())
 

@@ -7,10 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.operators.marts import MARTS
+from tillhouse.plans.delivery import update_exports
 from tillhouse.plans.runs import Run, TableLoad, side_by_side
-from tillhouse.plans.silver import stamped_catalog, stamped_sales
+from tillhouse.plans.silver import identified_sales, stamped_catalog, stamped_sales
 from tillhouse.plans.warehouse import Warehouse
 
 
@@ -24,7 +24,7 @@ def extend_layers(warehouse: Warehouse) -> list[TableLoad]:
     run, rules = Run(warehouse), warehouse.rules
 
     def enrich(sales: DataFrame) -> DataFrame:
-        return enrich_sales(sales, warehouse.read("sku_details_cleaned"))
+        return identified_sales(sales, warehouse.read("sku_details_cleaned"))
 
     def extend_mart(name: str) -> None:
         mart, totals = MARTS[name], f"{name}_totals"
@@ -38,6 +38,7 @@ def extend_layers(warehouse: Warehouse) -> list[TableLoad]:
         warehouse.register_views("anomalies")
     with run.stage("gold layer"):
         side_by_side(warehouse.spark, extend_mart, MARTS)
+        update_exports(warehouse)
     return run.loads
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sums, volume_and_revenue
-from tillhouse.operators.marts import MARTS
+from tillhouse.operators.marts import MARTS, finish_marts, shared_totals
 from tillhouse.operators.queries import sales_cleaned, sales_enriched, sku_details_cleaned
 from tillhouse.plans import catalog, corrections, delivery, gold, silver
 from tillhouse.plans.bronze import StagedTable, load_bronze
@@ -100,9 +100,10 @@ def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the four marts as CSV; the city mart as read back from its files."""
-    warehouse, enriched = Warehouse.temporary(spark), sales_enriched(spark, data_dir)
-    delivery.export_csv(warehouse, {name: mart.build(enriched) for name, mart in MARTS.items()})
-    return delivery.export_table(warehouse, "city_performance").read()
+    warehouse = Warehouse.temporary(spark)
+    marts = finish_marts(shared_totals(sales_enriched(spark, data_dir)))
+    delivery.export_csv(warehouse, marts)
+    return delivery.csv_export(warehouse, "city_performance").read(marts["city_performance"].schema)
 
 
 def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,15 +114,22 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("merged_sales").select("_row_id", *SALES_FIELDS, "update_id", "change")
 
 
+def _updated_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    warehouse, raw = Warehouse.temporary(spark), read_input(spark, data_dir, "sales_raw")
+    job = corrections.IncrementalMarts(warehouse, raw, sku_details_cleaned(spark, data_dir), [name])
+    job.start()
+    job.apply(read_input(spark, data_dir, "sales_updates"))
+    return warehouse.read(name)
+
+
 def daily_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily mart, then apply the late and corrected sales to it; the updated mart."""
-    warehouse = Warehouse.temporary(spark)
-    mart = corrections.IncrementalDailyMart(
-        warehouse, read_input(spark, data_dir, "sales_raw"), sku_details_cleaned(spark, data_dir)
-    )
-    mart.start()
-    mart.apply(read_input(spark, data_dir, "sales_updates"))
-    return warehouse.read("daily_sales")
+    return _updated_mart(spark, data_dir, "daily_sales")
+
+
+def sku_performance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the product mart, then apply the late and corrected sales; the mart, ranked anew."""
+    return _updated_mart(spark, data_dir, "sku_performance")
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ _RAW, _CLEANED, _ENRICHED = ["sales_raw"], ["sales_cleaned"], ["sales_enriched"]
 _DAILY, _PRODUCTS, _EVENTS = ["daily_sales"], ["sku_performance"], ["event_return_analysis"]
 _SALES_AND_CATALOG = ["sales_cleaned", "sku_details_cleaned"]
 
-STANDARD_REPORTS = {
+ANALYSES = {
     "channel_distribution": Report(analyses.channel_distribution, _ENRICHED),
     "monthly_trend": Report(analyses.monthly_trend, _ENRICHED),
     "returns_by_family_tier": Report(analyses.returns_by_family_tier, _ENRICHED),
@@ -56,6 +56,10 @@ STANDARD_REPORTS = {
     "city_revenue_ranking": Report(analyses.city_revenue_ranking, _ENRICHED),
     "event_return_crosstab": Report(analyses.event_return_crosstab, _ENRICHED),
     "payment_crosstab": Report(analyses.payment_crosstab, _ENRICHED),
+}
+
+STANDARD_REPORTS = {
+    **ANALYSES,
     "annual_channel_summary": Report(summaries.annual_channel_summary, _DAILY),
     "monthly_channel_summary": Report(summaries.monthly_channel_summary, _DAILY),
     "top_skus_per_year": Report(summaries.top_skus_per_year, _PRODUCTS),

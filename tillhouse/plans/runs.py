@@ -54,10 +54,9 @@ class Run:
         self.warehouse = warehouse
         self.loads: list[TableLoad] = []
         started = Folder(warehouse.spark, join(warehouse.root, "_runs"))
-        self.number = max((int(name) for name in started.names() if name.isdigit()), default=0)
+        self.number = started.last_number()
         if not (resume and self.number):
-            self.number += 1
-            started.write_new_text(str(self.number), time.strftime("%Y-%m-%d %H:%M:%S %z"))
+            self.number = started.write_next_text(time.strftime("%Y-%m-%d %H:%M:%S %z"))
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
@@ -80,6 +79,7 @@ class Run:
         load = TableLoad(LAYER_OF[name], name, rows, time.monotonic() - start)
         self.loads.append(load)
         if rows is None:
+            self.warehouse.update_view(name)
             log.info("%s.%s: kept from the stopped run", load.layer, name)
         else:
             log.info("%s.%s: %d rows in %.1f s", load.layer, name, rows, load.seconds)

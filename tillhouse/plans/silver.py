@@ -48,10 +48,16 @@ def stamped_sales(rules: Rules, raw: DataFrame) -> DataFrame:
     return cleaning.clean_sales(raw, rules).withColumn("_silver_loaded_at", F.localtimestamp())
 
 
-def load_silver(run: Run, raw: RawReader | None = None) -> None:
+def identified_sales(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The enriched sales as they are stored: with the id by which a stream knows them again."""
+    return enrich_sales(cleaned, catalog, carry=["_row_id"])
+
+
+def load_silver(run: Run, raw: RawReader | None = None, keep_cleaned_sales: bool = False) -> None:
     """Replace the three cleaned tables and offer the ``anomalies`` view.
 
-    Malformed flags, charges and prices become null; ``load_silver_strict`` refuses them.
+    Malformed flags, charges and prices become null; ``load_silver_strict`` refuses them. When
+    only the catalogue is new, ``keep_cleaned_sales`` saves cleaning the sales again.
     """
     warehouse, read = run.warehouse, raw or run.warehouse.read
     cleaners = {
@@ -64,10 +70,11 @@ def load_silver(run: Run, raw: RawReader | None = None) -> None:
         run.store(name, lambda: clean(warehouse.rules, read(source)), [] if raw else [source])
 
     def enriched() -> DataFrame:
-        return enrich_sales(warehouse.read("sales_cleaned"), warehouse.read("sku_details_cleaned"))
+        return identified_sales(*map(warehouse.read, ("sales_cleaned", "sku_details_cleaned")))
 
     with run.stage("silver layer"):
-        side_by_side(warehouse.spark, store_cleaned, cleaners)
+        renewed = ["sku_details_cleaned"] if keep_cleaned_sales else cleaners
+        side_by_side(warehouse.spark, store_cleaned, renewed)
         run.store("sales_enriched", enriched, list(cleaners))
         warehouse.register_views("anomalies")
 

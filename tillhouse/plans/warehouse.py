@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tillhouse.sources.tables import Layout, StoredTable
 
 LAYERS = ("bronze", "silver", "gold")
 
+# Marks a warehouse whose tables have views in the metastore.
+_PUBLISHED = "_published"
+
 
 def _by_year(*sort_by: str) -> Layout:
     return Layout("sale_year", sort_by)
@@ -58,8 +62,10 @@ TABLES = {
         "sku_performance_totals": Layout(),
         "city_performance_totals": Layout(),
         "event_return_analysis_totals": Layout(),
-        # The daily mart in a form from which sales can be taken back.
+        # The daily and the product mart in a form from which sales can be taken back.
         "restated_totals": _sorted_by("sale_date"),
+        "restated_product_totals": _sorted_by("sale_year", "sku"),
+        "price_list_effects": _sorted_by("sku"),
         "restated_revenue": _sorted_by("month_start"),
         "anomaly_alerts": _by_year("week_start", "city"),
         # Sales per product and day, from which the trending products are ranked.
@@ -92,12 +98,14 @@ class Warehouse:
     def table(self, name: str) -> StoredTable:
         """One of the ``TABLES``, whether or not it has been written yet."""
         layer = LAYER_OF[name]
-        return self.table_at(join(layer, name), TABLES[layer][name])
+        update_view = partial(self.update_view, name)
+        return self.table_at(join(layer, name), TABLES[layer][name], on_change=update_view)
 
-    def table_at(self, folder: str, layout: Layout) -> StoredTable:
+    def table_at(self, folder: str, layout: Layout, **options: object) -> StoredTable:
         """The table in this folder below the root."""
         if folder not in self._tables:
-            self._tables[folder] = StoredTable(self.spark, join(self.root, folder), layout)
+            path = join(self.root, folder)
+            self._tables[folder] = StoredTable(self.spark, path, layout, **options)
         return self._tables[folder]
 
     def read(self, name: str) -> DataFrame:
@@ -128,15 +136,21 @@ class Warehouse:
     def publish_to_catalog(self) -> None:
         """Define each table as a view in a database named after its layer, as ``gold.daily_sales``.
 
-        With a shared metastore, other sessions and dashboard tools then find them. A view names the
-        files that are current now, so publish again after a load.
+        With a shared metastore, other sessions and dashboard tools then find them. From now on,
+        every job that changes a table also brings its view up to date.
         """
-        for layer, tables in TABLES.items():
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            for name in tables:
-                if self.table(name).exists():
-                    statement = self.table(name).select_statement()
-                    self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {statement}")
-        if self.table("sales_cleaned").exists():
-            statement = ANOMALIES_SQL.format(cleaned="silver.sales_cleaned")
-            self.spark.sql(f"CREATE OR REPLACE VIEW silver.anomalies AS {statement}")
+        if not (root := Folder(self.spark, self.root)).has(_PUBLISHED):
+            root.write_new_text(_PUBLISHED, "")
+        for name in LAYER_OF:
+            self.update_view(name)
+
+    def update_view(self, name: str) -> None:
+        """Point the table's view at its current files, if the warehouse is published."""
+        if Folder(self.spark, self.root).has(_PUBLISHED) and self.table(name).exists():
+            views = {name: self.table(name).select_statement()}
+            if name == "sales_cleaned":
+                views["anomalies"] = ANOMALIES_SQL.format(cleaned="silver.sales_cleaned")
+            for layer in LAYERS:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            for view, statement in views.items():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {LAYER_OF[name]}.{view} AS {statement}")

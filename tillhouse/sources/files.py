@@ -70,6 +70,15 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{join(self.path, name)} was written by another job")
 
+    def last_number(self) -> int:
+        """The highest name that is a number, or 0."""
+        return max((int(name) for name in self.names() if name.isdigit()), default=0)
+
+    def write_next_text(self, text: str) -> int:
+        """Add a small file named by the next number, and return that."""
+        self.write_new_text(str(number := self.last_number() + 1), text)
+        return number
+
 
 class OwnFolder(Folder):
     """A new, uniquely named folder below ``parent``: the only kind that the library removes."""

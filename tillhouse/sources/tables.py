@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -70,10 +70,15 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout = Layout(), grace_seconds: int = 3600
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout = Layout(),
+        grace_seconds: int = 3600,
+        on_change: Callable[[], None] = lambda: None,
     ) -> None:
         self.spark, self.path, self.layout = spark, path, layout
-        self._grace_seconds = grace_seconds
+        self._grace_seconds, self._on_change = grace_seconds, on_change
         self._versions = Folder(spark, join(path, "_versions"))
         self._seen = Version()
         self._last_used: dict[OwnFolder, float] = {}
@@ -208,6 +213,7 @@ class StoredTable:
         count, schema = written.get["rows"], rows.schema.jsonValue()
         folders = [*kept.folders, *self._folders_of(target.name)]
         self.publish(Version(number, schema, folders, kept.notes, kept.rows_written + count))
+        self._on_change()
         self._last_used[target] = time.monotonic()
         self._expire_own_writes(in_use=_writes_of([*folders, *current.folders]))
         return count

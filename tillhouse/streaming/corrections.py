@@ -17,7 +17,7 @@ from tillhouse.operators.cleaning import clean_sales
 from tillhouse.operators.joins import fits_broadcast, salted_join
 from tillhouse.operators.restatement import monthly_revenue
 from tillhouse.operators.versions import near_ids
-from tillhouse.plans.corrections import IncrementalDailyMart
+from tillhouse.plans.corrections import IncrementalMarts
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.scratch import materialized
 from tillhouse.streaming.batches import StreamJob, append_once
@@ -33,7 +33,7 @@ def keep_restated_revenue(
 
     The static ``raw`` sales are the starting state, which the first call stores.
     """
-    mart = IncrementalDailyMart(warehouse, raw, catalog)
+    mart = IncrementalMarts(warehouse, raw, catalog)
 
     def publish() -> None:
         warehouse.table("restated_revenue").replace(monthly_revenue(warehouse.read("daily_sales")))

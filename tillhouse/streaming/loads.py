@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.cleaning import clean_sales, rejected_sales
-from tillhouse.operators.enrichment import enrich_sales
+from tillhouse.operators.versions import near_ids
 from tillhouse.plans.bronze import SALES, sort_out_lines
 from tillhouse.plans.runs import side_by_side
+from tillhouse.plans.silver import identified_sales
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.csv_files import CRLF, read_delivered_lines, refuse_hidden_files
 from tillhouse.sources.inputs import file_stream_reader
@@ -42,14 +43,23 @@ def ingest_landing_files(
 
 
 def enrich_arriving_sales(warehouse: Warehouse, raw: DataFrame, catalog: DataFrame) -> StreamJob:
-    """Append each raw sale to ``sales_enriched``, with its id, or else to ``rejected_sales``."""
+    """Append each raw sale to ``sales_enriched``, or else to ``rejected_sales``.
+
+    A sale whose ``_row_id`` the table already holds, such as from a refresh, is not added again. So
+    the stream must number its sales as the raw table does from which the warehouse is refreshed.
+    """
 
     def store(arrived: DataFrame, batch: int) -> None:
-        cleaned = clean_sales(arrived, warehouse.rules)
         outputs = {
-            "sales_enriched": enrich_sales(cleaned, catalog, carry=["_row_id"]),
+            "sales_enriched": identified_sales(clean_sales(arrived, warehouse.rules), catalog),
             "rejected_sales": rejected_sales(arrived, warehouse.rules).hint("rebalance"),
         }
+        nearby = near_ids(arrived)
+        for name, rows in outputs.items():
+            if warehouse.table(name).exists():
+                held = warehouse.read(name).where(nearby).select("_row_id")
+                if not held.isEmpty():
+                    outputs[name] = rows.join(held, "_row_id", "left_anti").select(*rows.columns)
         _append_all(warehouse, outputs, batch)
 
     return StreamJob(warehouse, "sales_enriched", raw, store)
