@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import FileFormat
+from tillhouse.sources.workers import map_batches
 
 log = logging.getLogger("tillhouse")
 
@@ -68,7 +69,7 @@ def parse_delivered_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     a stray quote, has its whole text in ``MALFORMED_LINE``.
     """
     line, parts = F.col("line"), F.col("parts")
-    marked = lines.mapInArrow(_mark_first_lines, f"{lines.schema.toDDL()}, is_first boolean")
+    marked = map_batches(lines, _mark_first_lines, f"{lines.schema.toDDL()}, is_first boolean")
     own_lines = F.when(F.col("is_first") & F.col("is_whole_file"), F.split(line, "\n"))
     data = (
         marked.select("_source_file", "is_first", F.posexplode(own_lines.otherwise(F.array(line))))

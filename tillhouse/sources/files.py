@@ -60,11 +60,15 @@ class Folder:
             stream.close()
 
     def write_new_text(self, name: str, text: str) -> None:
-        """Add a small UTF-8 file that readers see either whole or not at all."""
+        """``write_new`` for a text, in UTF-8."""
+        self.write_new(name, text.encode("utf-8"))
+
+    def write_new(self, name: str, content: bytes) -> None:
+        """Add a small file that readers see either whole or not at all."""
         draft, target = self._at(f".draft-{uuid.uuid4().hex}"), self._at(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, target):
