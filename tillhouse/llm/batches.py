@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.workers import map_batches
+
 # Keeps the arrays that are derived from a piece within the processor's cache.
 _PIECE_LENGTH = 2**19
 
@@ -54,7 +56,7 @@ def derive_columns(
             yield pa.record_batch([*piece.select(passed).columns, *computed], names=schema.names)
 
     # Numbered columns cannot be ambiguous, whatever the caller's are called.
-    return rows.toDF(*(f"_{index}" for index in range(len(names)))).mapInArrow(extend, schema)
+    return map_batches(rows.toDF(*(f"_{index}" for index in range(len(names)))), extend, schema)
 
 
 def utf8(texts: pa.Array) -> list[bytes]:

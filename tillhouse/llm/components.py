@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.workers import map_batches
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
@@ -46,7 +47,7 @@ def _components(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = materialize(ordered.where("a < b").distinct())
     if links.count() <= links_per_task:
-        return materialize(links.coalesce(1).mapInArrow(_resolve, "node long, component long"))
+        return materialize(map_batches(links.coalesce(1), _resolve, "node long, component long"))
 
     def rank(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(depth)).alias("rank"), F.col(node).alias("node"))

@@ -22,6 +22,7 @@ from tillhouse.functions.measures import or_zero
 from tillhouse.llm.batches import derive_columns, pieces
 from tillhouse.llm.components import connected_components, merge_labels, with_components
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.workers import map_batches
 
 _TALLIES = "key long, links long, a long, b long"
 
@@ -85,7 +86,7 @@ def principal_axes(vectors: DataFrame, length: int) -> np.ndarray:
             total += units.T @ units
         yield pa.record_batch({"cell": np.arange(total.size), "moment": total.ravel()})
 
-    partial = vectors.select("vector").mapInArrow(moments, "cell long, moment double")
+    partial = map_batches(vectors.select("vector"), moments, "cell long, moment double")
     summed = partial.groupBy("cell").agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")
     return np.linalg.eigh(summed["moment"].to_numpy().reshape(length, length))[1][:, ::-1].copy()
 

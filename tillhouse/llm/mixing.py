@@ -20,6 +20,7 @@ from tillhouse.functions.labels import first_match
 from tillhouse.functions.measures import or_zero
 from tillhouse.llm.words import words_of
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.workers import map_batches
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -139,7 +140,7 @@ def _round_up_the_tree(undecided: DataFrame, width: int, fan_in: int, seed: int)
             .sortWithinPartitions("source", "node", F.desc("size"), luck, "doc_id")
             .withColumn("chance", F.shiftrightunsigned(F.xxhash64(luck), 11) / 2**53)
         )
-        outcome = materialize(queue.mapInArrow(_play_off, undecided.schema))
+        outcome = materialize(map_batches(queue, _play_off, undecided.schema))
         decided = decided.union(outcome.where("copies = floor(copies)"))
         undecided = outcome.where("copies > floor(copies)").withColumn(
             "node", F.floor(F.col("node") / fan_in)

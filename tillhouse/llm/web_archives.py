@@ -41,6 +41,7 @@ from tillhouse.llm.zip_directory import STORED, read_directory
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.files import Folder, join
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.workers import map_batches
 
 INDEX_SCHEMA = pa.schema(
     {
@@ -107,7 +108,7 @@ def write_archives(
                 written = _fill_package(package, name, chain([first], rows), date, member_bytes)
             yield pa.record_batch({"records": [written]})
 
-    counts = _with_originals(pages, min_revisit_bytes).mapInArrow(write, "records long")
+    counts = map_batches(_with_originals(pages, min_revisit_bytes), write, "records long")
     return counts.agg(F.sum("records")).first()[0] or 0
 
 
@@ -126,7 +127,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, INDEX_SCHEMA)
 
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{wacz,zip}")
-    return files.select("path").mapInArrow(entries, from_arrow_schema(INDEX_SCHEMA))
+    return map_batches(files.select("path"), entries, from_arrow_schema(INDEX_SCHEMA))
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -146,7 +147,7 @@ def read_records(index: DataFrame) -> DataFrame:
         F.floor(F.col("offset") / _STRETCH_BYTES).alias("stretch"),
     )
     dealt = ranges.repartition("package", "stretch").sortWithinPartitions("package", "offset")
-    return dealt.mapInArrow(fetch, from_arrow_schema(RECORD_SCHEMA))
+    return map_batches(dealt, fetch, from_arrow_schema(RECORD_SCHEMA))
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
