@@ -27,12 +27,20 @@ LAYOUTS = {
         <div class="x3">{STORY}</div><div class="x4">{f'<div class="x5"><p>{NOISE}</div>' * 4}</div>
         <div class="x6">© Site</div>""",
     "a table": f"<table><tr><td>{MENU}<td>{STORY}<td>Buy it now.<tr><td>© Site</table>",
-    "line breaks": f"<div>{MENU}</div><div>Title<br>{ONE}<br><br>Yes.<br/>{TWO}</div><div>Bye</div>",
+    "line breaks": f"""<div>{MENU}</div><div>Title<br>{ONE}<br><br>Yes.<br/>{TWO}</div>
+        <div>Bye</div>""",
     "bare body": f"{MENU}{STORY}{MENU}<p>© Site. All rights reserved",
     "a form around all": f'<form><div class="sidebar-left"><nav>{MENU}</nav>{STORY}</div></form>',
     "furniture inside": f"""<article><header><h1><a href="/">Title</a></h1></header><p>{ONE}
         <div class="ad">{NOISE}</div><p>Yes.<form><label>Mail<input><button>Go</button></form>
         <p hidden>{NOISE}<p>{TWO}<div style="display: none">{NOISE}</div>{MENU}</article>""",
+    "unlike parts": f"""{MENU}<div class="a"><div class="b"><h1>Title</h1></div><div class="c">{ONE}
+        </div><table><tr><td>Yes.</table><div class="d"><p>{TWO}</div></div><div>{NOISE}</div>""",
+    "the site as headline": f"""<div><h1 class="masthead">Site</h1>{MENU}<div><h2>Title</h2><p>{ONE}
+        <p>Yes.<p>{TWO}</div><div>{NOISE}</div></div>""",
+    "a misleading wrapper": f"""<div class="content-sidebar-wrap"><article><h2>Title</h2><p>{ONE}
+        <p>Yes.<p>{TWO}</article><div class="sidebar">{NOISE}</div></div>""",
+    "teasers": f"<div>{STORY}</div><div>{'<article><h3>More</h3>Read on.</article>' * 3}</div>",
     "sections": f"""<div><h1>Title</h1><section><p>{ONE}<p>Yes.</section><section><p>{TWO}</section>
         </div><div><div><p>{NOISE}</div></div>""",
 }

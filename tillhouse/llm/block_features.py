@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from typing import NamedTuple
 
 from tillhouse.llm.html_blocks import TEXT_TAGS, Block, Element
@@ -17,16 +17,21 @@ _FURNITURE_ROLES = frozenset(
 _LANDMARK_ROLES = frozenset(["article", "articleBody", "main"])
 
 # Words in class names and ids that suggest the same.
-_FURNITURE_NAMES = frozenset(
+_DISCUSSION_NAMES = frozenset(
+    "comment commentlist comments discussion disqus replies reply respond responses".split()
+)
+_FURNITURE_NAMES = _DISCUSSION_NAMES.union(
     """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
-    breadcrumbs byline comment commentlist comments consent cookie cookies copyright discussion
-    disqus foot footer form gdpr legal login masthead menu modal nav navbar navigation newsletter
-    notice overlay pager pagination popular popup promo recommended related replies reply respond
-    share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar
-    trending widget""".split()
+    breadcrumbs byline consent cookie cookies copyright foot footer form gdpr legal login masthead
+    menu modal nav navbar navigation newsletter notice overlay pager pagination popular popup promo
+    recommended related share sharing side sidebar signup social sponsor sponsored subscribe tags
+    teaser toolbar topbar trending widget""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post prose story".split())
 
+_PAGE_TAGS = frozenset(["html", "body"])
+_RUNNING_TAGS = TEXT_TAGS | {"dl", "ol", "ul"}
+
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names such as has-sidebar or tag-social describe a state or a topic, not the element.
 _STATE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -34,7 +39,7 @@ _NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|terms of (?:
 _SENTENCE_ENDS = tuple(".!?。！？")
 _FULL_PARAGRAPH = 200
 
-# How much more the text of a region counts if the page's headline introduces it.
+# Text that a headline introduces wins against up to this many times as much text elsewhere.
 _HEADLINE_PULL = 5
 
 
@@ -66,8 +71,9 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
     """The features of each block, in time linear in the size of the page."""
     contexts = _contexts(elements, blocks)
     prose = [block for block in blocks if not contexts[block.element].furniture]
-    declared = [block for block in prose if contexts[block.element].landmark]
-    main_region = _main_region(elements, declared or prose, contexts)
+    declared = _declared_content(prose, contexts)
+    links = _totals(elements, blocks, lambda block: len(block.text) * block.link_share)
+    main_region = _main_region(elements, declared or prose, contexts, links)
     return [
         Features(
             constant=1,
@@ -75,7 +81,7 @@ def describe_blocks(elements: Sequence[Element], blocks: Sequence[Block]) -> lis
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             link_share=block.link_share * (not _is_headline(block)),
             headline=_is_headline(block),
-            notice_wording=not contexts[block.element].content and _is_notice(block.text),
+            notice_wording=not contexts[block.element].landmark and _is_notice(block.text),
             in_furniture=contexts[block.element].furniture,
             in_content=contexts[block.element].content,
             outside_landmark=bool(declared) and not contexts[block.element].landmark,
@@ -98,7 +104,7 @@ def _prose_length(block: Block) -> float:
 
 
 def _names(element: Element) -> frozenset[str]:
-    if not element.attributes or element.tag in ("html", "body"):
+    if not element.attributes or element.tag in _PAGE_TAGS:
         return frozenset()
     # The id of a heading or paragraph is an anchor made of its own words.
     anchor = "" if element.tag in TEXT_TAGS else element.attributes.get("id", "")
@@ -106,29 +112,59 @@ def _names(element: Element) -> frozenset[str]:
     return frozenset(word.lower() for word in _NAME_WORD.findall(names))
 
 
-def _wrappers(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The elements around a headline and most of the prose, which no name can make furniture."""
-    lengths, headed = Counter(), {block.element for block in blocks if _is_headline(block)}
+def _totals(
+    elements: Sequence[Element], blocks: Sequence[Block], measure: Callable[[Block], float]
+) -> dict[Element, float]:
+    """The sum of a measure over the blocks inside each element."""
+    totals = dict.fromkeys(elements, 0.0)
     for block in blocks:
-        lengths[block.element] += _prose_length(block)
+        totals[block.element] += measure(block)
+    for element in reversed(elements[1:]):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _wrappers(
+    elements: Sequence[Element], blocks: Sequence[Block], names: dict[Element, frozenset[str]]
+) -> set[Element]:
+    """The elements around the story and most of the prose, which no name can make furniture."""
+    articles, around_main = Counter(), set()
     for element in reversed(elements):
-        lengths[element.parent] += lengths[element]
-        if element in headed or element.tag == "main":
-            headed.update((element, element.parent))
-    return {element for element in headed if 2 * lengths[element] > lengths[elements[0]]}
+        is_discussion = not names[element].isdisjoint(_DISCUSSION_NAMES)
+        articles[element] = 0 if is_discussion else articles[element] + (element.tag == "article")
+        articles[element.parent] += articles[element]
+        if element.tag == "main" or element in around_main:
+            around_main.update((element, element.parent))
+    prose, headlines = (_totals(elements, blocks, part) for part in (_prose_length, _is_headline))
+    page = elements[0]
+    return {
+        element
+        for element in elements
+        if 2 * prose[element] > prose[page]
+        if headlines[element] or element in around_main or articles[element] == articles[page] == 1
+    }
+
+
+def _declared_content(prose: Sequence[Block], contexts: dict[Element, _Context]) -> list[Block]:
+    """The blocks inside landmarks, unless those are mere teasers beside a headline's longer text."""
+    inside = [block for block in prose if contexts[block.element].landmark]
+    lack_headline = any(map(_is_headline, prose)) and not any(map(_is_headline, inside))
+    are_minor = 2 * sum(map(_prose_length, inside)) < sum(map(_prose_length, prose))
+    return [] if lack_headline and are_minor else inside
 
 
 def _contexts(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Element, _Context]:
-    wrappers, contexts = _wrappers(elements, blocks), {None: _Context()}
+    names = {element: _names(element) | {element.tag} for element in elements}
+    wrappers, contexts = _wrappers(elements, blocks, names), {None: _Context()}
     for element in elements:
-        outer, names = contexts[element.parent], _names(element) | {element.tag}
+        outer, own_names = contexts[element.parent], names[element]
         roles = element.tag, element.attributes.get("role"), element.attributes.get("itemprop")
         is_landmark = not _LANDMARK_ROLES.isdisjoint(roles)
-        suspect = names & _FURNITURE_NAMES or "header" in names and not outer.content
+        suspect = own_names & _FURNITURE_NAMES or "header" in own_names and not outer.content
         is_furniture = not _FURNITURE_ROLES.isdisjoint(roles) or suspect and element not in wrappers
         contexts[element] = _Context(
             furniture=outer.furniture or bool(is_furniture),
-            content=outer.content or is_landmark or not names.isdisjoint(_CONTENT_NAMES),
+            content=outer.content or is_landmark or not own_names.isdisjoint(_CONTENT_NAMES),
             landmark=outer.landmark or is_landmark,
             article=outer.article or (element if "article" in roles else None),
         )
@@ -136,22 +172,19 @@ def _contexts(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Elem
 
 
 def _main_region(
-    elements: Sequence[Element], blocks: Sequence[Block], contexts: dict[Element, _Context]
+    elements: Sequence[Element],
+    blocks: Sequence[Block],
+    contexts: dict[Element, _Context],
+    links: dict[Element, float],
 ) -> set[Element]:
-    """The elements in the article, or else in the run of like containers, with the most prose."""
-
-    def region(container: Element) -> Hashable:
-        if container.tag == "section" or container.attributes.get("class"):
-            return container.parent, container.tag, container.attributes.get("class")
-        return container
-
+    """The elements of the largest article, else of the story, else of the fullest containers."""
     containers = {}
     for element in elements:
-        holds_blocks = element is element.box and element.tag not in TEXT_TAGS | {"dl", "ol", "ul"}
+        holds_blocks = element is element.box and element.tag not in _RUNNING_TAGS
         containers[element] = element if holds_blocks else containers[element.parent]
     lengths, headed, after_headline = Counter(), set(), False
     for block in blocks:
-        home = contexts[block.element].article or region(containers[block.element])
+        home = contexts[block.element].article or _kin(containers[block.element])
         lengths[home] += _prose_length(block)
         if after_headline:
             headed.add(home)
@@ -159,7 +192,32 @@ def _main_region(
     for home in headed:
         lengths[home] *= _HEADLINE_PULL
     best, inside = max(lengths, key=lengths.get, default=None), set()
+    if best not in contexts or not contexts[best].article:
+        story = _story(elements, blocks)
+        # Around the site's name there is no story but the whole page, which its menus give away.
+        if story and (contexts[story].landmark or 2 * links[story] <= links[elements[0]]):
+            best = story
     for element in elements:
-        if element.parent in inside or best in (element, region(element)):
+        if element.parent in inside or best in (element, _kin(element)):
             inside.add(element)
     return inside
+
+
+def _kin(container: Element) -> Hashable:
+    """Equal for sibling containers that one text is spread over."""
+    if container.tag == "section" or container.attributes.get("class"):
+        return container.parent, container.tag, container.attributes.get("class")
+    return container
+
+
+def _story(elements: Sequence[Element], blocks: Sequence[Block]) -> Element | None:
+    """The innermost element below the body that has a headline and a fair share of the prose."""
+    headlines = _totals(elements, blocks, _is_headline)
+    prose = _totals(elements, [block for block in blocks if not _is_headline(block)], _prose_length)
+    fair_share = prose[elements[0]] / _HEADLINE_PULL
+    stories = (
+        element
+        for element in elements
+        if headlines[element] and prose[element] > fair_share and element.tag not in _PAGE_TAGS
+    )
+    return max(stories, key=lambda element: element.depth, default=None)
