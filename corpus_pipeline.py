@@ -55,7 +55,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents until each source has its share of the words.
 
-    A repeat is the same row again. Documents without words go, and a null source is one more source.
+    A repeat is the same row again. Documents without words go, and a null source is one more
+    source.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     return apply_mix(docs, queries.production_mix(docs)).select(DOCUMENT_COLUMNS)
@@ -78,8 +79,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of the data folder's ``documents``.
 
-    Each stage's result is written as Parquet to the shared scratch folder and read back by the next,
-    so a lost executor costs only its tasks of the current stage.
+    Each stage's result is written as Parquet to the shared scratch folder and read back by the
+    next, so a lost executor costs only its tasks of the current stage.
     """
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:

@@ -32,8 +32,8 @@ def with_clashing(rows: DataFrame, names: str) -> DataFrame:
 
 def prose(seed: object, count: int) -> list[str]:
     """Made-up words that practically never repeat, the same for the same seed."""
-    chance = random.Random(str(seed))
-    return ["".join(chance.choices("abcdéfghijklmnop", k=chance.randint(4, 9))) for _ in range(count)]
+    chance, letters = random.Random(str(seed)), "abcdéfghijklmnop"
+    return ["".join(chance.choices(letters, k=chance.randint(4, 9))) for _ in range(count)]
 
 
 def text(seed: object, count: int) -> str:

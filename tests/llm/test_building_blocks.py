@@ -35,6 +35,7 @@ def test_components_of_a_chain_a_hub_and_pairs(spark, links_per_task):
     chain = random.Random(1).sample(range(-100, 100), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 800))]
     links += [(2000, 2001), (2001, 2000), (2000, 2000)]
-    found = connected_components(frame(spark, [*links, (7, None)], "a long, b long"), links_per_task)
+    graph = frame(spark, [*links, (7, None)], "a long, b long")
+    found = connected_components(graph, links_per_task)
     nodes = {node for link in links for node in link}
     assert sorted(found.collect()) == sorted(smallest_reachable(nodes, links).items())

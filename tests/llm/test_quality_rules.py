@@ -25,7 +25,8 @@ def test_measurements_equal_a_plain_count(spark):
     ledger = rules.build_ledger(with_clashing(docs, "n_words failure_bits kept"))
     found = values(ledger, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert found == list(map(measured, texts))
-    assert not re.search("Python|Arrow|Exchange", ledger._jdf.queryExecution().sparkPlan().toString())
+    plan = ledger._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_each_kind_of_junk_fails_its_rules(spark):

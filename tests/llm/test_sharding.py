@@ -15,7 +15,9 @@ SCHEMA = "doc_id long, text string, x double, kind string"
 
 def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
     chance = random.Random(0)
-    rows = [(at, text(at, chance.randint(1, 9)), chance.random(), "ab"[at % 2]) for at in range(2000)]
+    rows = [
+        (at, text(at, chance.randint(1, 9)), chance.random(), "ab"[at % 2]) for at in range(2000)
+    ]
     rows += [(at, "one text for all these", 0.5, "a") for at in range(2000, 3000)]
     total = sum(len(row[1].encode()) + 8 for row in rows)
     docs = frame(spark, rows, SCHEMA)

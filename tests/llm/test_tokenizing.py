@@ -64,7 +64,8 @@ def test_any_text_gets_the_ids_of_the_library(transducer, library, texts):
 def test_sequences_of_pieces_get_the_ids_of_the_library(transducer, library):
     chance = random.Random(0)
     texts = [library.decode(chance.choices(range(259, 32_000), k=30)) for _ in range(2_000)]
-    assert transducer.encode([value.encode() for value in texts]).to_pylist() == library.encode(texts)
+    ids = transducer.encode([value.encode() for value in texts])
+    assert ids.to_pylist() == library.encode(texts)
 
 
 @pytest.mark.parametrize("model_type, seed", list(product([BPE, UNIGRAM], range(4))))

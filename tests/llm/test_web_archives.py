@@ -108,7 +108,8 @@ def test_only_the_indexed_ranges_of_a_foreign_zip64_package_are_read(spark, tmp_
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     (tmp_path / "a+b 100%.zip").write_bytes(zipped(foreign_members(), "indexes/index.cdx.gz"))
     records = read_records(read_index(spark, str(tmp_path)))
-    assert values(records, "record_type", "page_id", "payload") == [("resource", None, b"a\r\n\r\nb")]
+    found = values(records, "record_type", "page_id", "payload")
+    assert found == [("resource", None, b"a\r\n\r\nb")]
 
 
 def test_a_package_without_range_access_fails_the_job_by_name(spark, tmp_path):

@@ -34,7 +34,7 @@ def with_components(rows: DataFrame, components: DataFrame, node: str) -> DataFr
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Union-find on arrays: each index's label is the smallest index of its set, before and after."""
+    """Union-find on arrays: before and after, each label is the smallest index of its set."""
     while (apart := labels[left] != labels[right]).any():
         left, right = labels[left[apart]], labels[right[apart]]
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))

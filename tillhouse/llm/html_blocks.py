@@ -70,7 +70,7 @@ class Block:
 def parse_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and blocks in page order, with references decoded and white space squeezed."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\ufeff"))
     parser.close()
     parser.end_block()
     return parser.elements, parser.blocks

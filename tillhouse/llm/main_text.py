@@ -1,9 +1,9 @@
 """Extract the article from web pages by minimum-cut labelling of their blocks.
 
 A linear classifier gives each block the log odds of being content, which become its capacity to the
-source or to the sink. Blocks that follow each other, or are siblings in the DOM, are joined by edges
-that cost more to cut the closer they are. The minimum cut thus keeps a short line or a lone link
-between two paragraphs, and drops a sentence that stands among menus.
+source or to the sink. Blocks that follow each other, or are siblings in the DOM, are joined by
+edges that cost more to cut the closer they are. The minimum cut thus keeps a short line or a lone
+link between two paragraphs, and drops a sentence that stands among menus.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tillhouse.llm.block_features import Features, describe_blocks
 from tillhouse.llm.html_blocks import Block, Element, parse_blocks
 from tillhouse.llm.min_cut import best_labels
 
-# Set by hand. Declared furniture outweighs all else that can speak for a block, neighbours included.
+# Set by hand. Declared furniture outweighs all that can speak for a block, neighbours included.
 WEIGHTS = Features(
     constant=-2.5,
     length=1.5,

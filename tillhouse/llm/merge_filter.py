@@ -2,8 +2,9 @@
 
 Greedy merging is not the cheapest path by piece scores. But its result is the one sequence in which
 every piece can be built by merging and every two neighbours, merged on their own, stay apart
-(Berglund and others, "Constructing a BPE Tokenization DFA", 2024). So it is accepted by an automaton
-whose state is the last piece, with weight 0 on the allowed arcs and infinity on all others.
+(Berglund and others, "Constructing a BPE Tokenization DFA", 2024). So it is accepted by an
+automaton whose state is the last piece, with weight 0 on the allowed arcs and infinity on all
+others.
 """
 
 from __future__ import annotations
@@ -59,8 +60,8 @@ class MergeFilter:
         slots = arcs % _REMEMBERED_ARCS
         entries = self._known[slots]
         if len(missing := np.flatnonzero(entries >> 1 != arcs)):
-            entries[missing] = arcs[missing] << 1 | self._stay_apart(states[missing], pieces[missing])
-            self._known[slots[missing]] = entries[missing]
+            allowed = self._stay_apart(states[missing], pieces[missing])
+            entries[missing] = self._known[slots[missing]] = arcs[missing] << 1 | allowed
         return np.array([math.inf, 0.0])[entries & 1]
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,8 +76,8 @@ class MergeFilter:
             fused = (across > on_left) & (across >= on_right)
             apart[open_pairs[fused]] = False
             going = ~fused & (np.maximum(on_left, on_right) > -math.inf)
-            left, right = (left + (on_left >= on_right))[going], (right + (on_left < on_right))[going]
-            open_pairs = open_pairs[going]
+            left, right = left + (on_left >= on_right), right + (on_left < on_right)
+            left, right, open_pairs = left[going], right[going], open_pairs[going]
         return apart
 
 

@@ -97,7 +97,7 @@ def source_targets(
     )
     weight, ceiling = F.col("weight"), max_repeats * F.col("source_size")
     # Sources fill up in this order. Each row works out the words per unit of weight if just the
-    # earlier ones are full; a wrong guess can only give less, so the largest figure is the true one.
+    # earlier ones are full; a wrong guess can only give less, so the largest figure is right.
     order = Window.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "source")
     full = F.sum(ceiling).over(order.rowsBetween(Window.unboundedPreceding, -1))
     backwards = Window.orderBy(F.try_divide(ceiling, weight).desc_nulls_first(), F.desc("source"))

@@ -50,9 +50,9 @@ def find_near_duplicates(
         .select("digest", "first.*")
     )
     with materialized(_bucket_members(classes)) as members:
-        candidates = materialize(members.select("doc_id").distinct())
-        their_texts = join_lookup(docs.select("doc_id", "text"), candidates, ["doc_id"], "left_semi")
-        with materialized(their_texts.distinct()) as texts:
+        ids = materialize(members.select("doc_id").distinct())
+        candidates = join_lookup(docs.select("doc_id", "text"), ids, ["doc_id"], "left_semi")
+        with materialized(candidates.distinct()) as texts:
             components = _Comparison(texts, minhash, block_docs).components(members)
     labels = with_components(classes, components, "doc_id").select("digest", "component")
     component = F.coalesce("component", "doc_id")
@@ -123,8 +123,8 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
 class _Comparison:
     """Exact comparisons among the ``texts`` of the candidates.
 
-    They are ordered as rows of ``group``, ``doc_id``, ``n_bytes`` and ``probe``: each probe is to be
-    compared with all other members of its group.
+    They are requested by rows of ``group``, ``doc_id``, ``n_bytes`` and ``probe``: each probe is to
+    be compared with all other members of its group.
     """
 
     def __init__(self, texts: DataFrame, minhash: MinHash, block_docs: int) -> None:
@@ -225,6 +225,7 @@ class _Comparison:
             members.join(materialize(sizes), "group")
             .join(self.texts, "doc_id")
             .withColumn("partner", F.explode(F.array_remove(partners, block)))
-            .select("group", F.sort_array(F.array(block, "partner")).alias("tile"), "doc_id", "text")
+            .withColumn("tile", F.sort_array(F.array(block, "partner")))
+            .select("group", "tile", "doc_id", "text")
         )
         return tiles.groupBy("group", "tile").applyInArrow(compare, "a long, b long")

@@ -49,7 +49,7 @@ def text_features(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
     pair_times, pair_owners = frequencies(first * GOLDEN + second, owners[paired])
     commonest = np.zeros(count, np.int64)
     np.maximum.at(commonest, word_owners, word_times)
-    tallies = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
+    tallies = np.array([np.bincount(memoryview(text), minlength=256) for text in texts])
     byte_shares = tallies / np.maximum(tallies.sum(axis=1, keepdims=True), 1)
     return {
         "log_words": np.log1p(words.counts),

@@ -24,6 +24,7 @@ from tillhouse.sources.scratch import materialize, materialized
 # A range of a text's words, counted from 0 and without its end.
 Span = tuple[int, int]
 
+_FINDINGS = ("n_words", "removed_words", "removed_spans")
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _FLANKED_SPANS = pa.list_(
     pa.struct({"start": pa.int32(), "end": pa.int32(), "before": pa.binary(), "after": pa.binary()})
@@ -39,9 +40,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     with its new ``text``, its former ``n_words``, its ``removed_words``, and the ``removed_spans``
     as ranges of word numbers. Columns of those names are replaced, and all others are carried.
 
-    A text without such a passage, be it null, blank or very long, comes back unchanged. A whole copy
-    becomes empty. Rows equal in id and text are one document and are all cut alike; different texts
-    with the same id take turns by a hash. An empty table gives no rows.
+    A text without such a passage, be it null, blank or very long, comes back unchanged. A whole
+    copy becomes empty. Rows equal in id and text are one document and are all cut alike; different
+    texts with the same id take turns by a hash. An empty table gives no rows.
     """
     if min_words < 3 * GEAR_WORDS:
         raise ValueError(f"passages must have at least {3 * GEAR_WORDS} words")
@@ -52,11 +53,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     found = materialize(
         repeats.agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("runs"))
     )
-    rows = docs.drop("n_words", "removed_words", "removed_spans")
+    rows = docs.drop(*_FINDINGS)
     # The caller's columns travel inside a struct, where none of them can clash with these.
     packed = rows.select(F.struct("*").dropFields("text").alias("row"), "text", _identity())
     joined = packed.toDF("row", "text", "doc").join(found, "doc", "left").drop("doc")
-    cut = _cut(joined, min_words).select("row.*", "text", "n_words", "removed_words", "removed_spans")
+    cut = _cut(joined, min_words).select("row.*", "text", *_FINDINGS)
     return rows.limit(0).unionByName(cut, allowMissingColumns=True)
 
 

@@ -77,7 +77,7 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
         F.min(F.struct("shard", "slot")).alias("place")
     )
     rows = docs.drop("shard", "slot").select(F.struct("*").alias("doc"))
-    same = [F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), _crc("doc.text") == F.col("text_crc32")]
+    same = F.expr("doc.doc_id <=> doc_id") & (_crc("doc.text") == F.col("text_crc32"))
     placed = rows.join(places, same).select("doc.*", "place.*")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.parquet(path, partitionBy="shard")

@@ -36,9 +36,9 @@ def encode(docs: DataFrame, transducer: Transducer) -> DataFrame:
     ``round_trip`` tells whether decoding the ids gives the text back. It does not where the model
     normalises, or where the text holds the model's own space mark, U+2581.
 
-    Texts are encoded whole. A null or empty one has no ids and counts as a round trip. Repeated rows
-    all stay. Columns named like the new ones are replaced, and all others are carried. An empty
-    table gives no rows.
+    Texts are encoded whole. A null or empty one has no ids and counts as a round trip. Repeated
+    rows all stay. Columns named like the new ones are replaced, and all others are carried. An
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(transducer)
 

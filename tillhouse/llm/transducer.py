@@ -2,9 +2,9 @@
 
 The normaliser rewrites the text. The lexicon, a trie over characters, writes a piece's id at the
 weight of its negated score, and has a fallback arc for any character that is no piece. A BPE model
-adds its merge filter. Composing the cascade with an input gives an acyclic lattice, and the encoding
-is its shortest path in the tropical (min, +) semiring. All distinct words of a batch move through
-these steps together, as arrays.
+adds its merge filter. Composing the cascade with an input gives an acyclic lattice, and the
+encoding is its shortest path in the tropical (min, +) semiring. All distinct words of a batch move
+through these steps together, as arrays.
 """
 
 from __future__ import annotations
@@ -59,7 +59,9 @@ class Transducer:
         self._weights[self._unknown] = rarest + _UNKNOWN_PENALTY
         self._weights[by_kind[Kind.USER_DEFINED]] = _USER_DEFINED_WEIGHT
 
-        normal = [at for at in by_kind[Kind.NORMAL] if not self._filter or self._filter.buildable[at]]
+        normal = by_kind[Kind.NORMAL]
+        if self._filter:
+            normal = [at for at in normal if self._filter.buildable[at]]
         self._compile_lexicon({pieces[at].text: at for at in normal + by_kind[Kind.USER_DEFINED]})
         self._spans_words = any(" " in pieces[at].text.lstrip(" ") for at in normal)
         symbols = sorted((pieces[at].text.encode() for at in by_kind[Kind.USER_DEFINED]), key=len)
@@ -67,7 +69,8 @@ class Transducer:
 
         surfaces = {at: piece.text.encode() for at, piece in enumerate(pieces)}
         surfaces |= {at: bytes([value]) for value, at in byte_ids.items()}
-        surfaces |= dict.fromkeys(by_kind[Kind.CONTROL], b"") | {self._unknown: model.unknown_surface}
+        surfaces |= dict.fromkeys(by_kind[Kind.CONTROL], b"")
+        surfaces[self._unknown] = model.unknown_surface
         self._surfaces = pa.array(surfaces.values(), pa.binary())
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:

@@ -1,8 +1,8 @@
 """Web archives packaged as ZIP files in the WACZ layout: written by tasks, read by byte range.
 
-A package holds WARC files under ``archive/``, stored without ZIP compression, and CDXJ indexes under
-``indexes/``. The ZIP directory says where each WARC file lies in the package and the index says
-where each record lies in that, so any record can be fetched without extracting anything:
+A package holds WARC files under ``archive/``, stored without ZIP compression, and CDXJ indexes
+under ``indexes/``. The ZIP directory says where each WARC file lies in the package and the index
+says where each record lies in that, so any record can be fetched without extracting anything:
 
     index = read_index(spark, folder)
     records = read_records(index.where(index.url.contains("example.org")))
@@ -84,11 +84,11 @@ def write_archives(
 ) -> int:
     """Write a record for each page into a new or empty ``folder``, and return how many.
 
-    The payload is the ``html`` in UTF-8, whole, and empty for a null. Of pages with the same payload
-    of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is the response and the
-    others revisit it. Repeated rows each get a record, all of the same type. A page without an id
-    is always a response, and one without a ``url`` is filed under ``about:blank``. Other columns
-    are ignored, and no pages leave the folder empty.
+    The payload is the ``html`` in UTF-8, whole, and empty for a null. Of pages with the same
+    payload of at least ``min_revisit_bytes``, the one with the largest ``page_id`` is the response
+    and the others revisit it. Repeated rows each get a record, all of the same type. A page without
+    an id is always a response, and one without a ``url`` is filed under ``about:blank``. Other
+    columns are ignored, and no pages leave the folder empty.
 
     Each task writes one package and gives it its final name only when it is complete, so a task
     that is run again neither loses nor doubles records.
@@ -153,7 +153,8 @@ def read_records(index: DataFrame) -> DataFrame:
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each page's ``payload`` and ``digest``, and the ``original`` page if it is a revisit."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    hashed = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
+    digest = F.sha1(payload).alias("digest")
+    hashed = pages.select("page_id", "url", payload.alias("payload"), digest)
     originals = (
         hashed.where(F.length("payload") >= min_bytes)
         .groupBy("digest")
@@ -209,7 +210,8 @@ def _fill_package(
             original = row["original"] and Capture(**row["original"], digest=page.digest)
             record = gzip.compress(format_record(page, row["payload"], original, date), 1, mtime=0)
             place = {"filename": f"{member}.warc.gz", "offset": len(warc), "length": len(record)}
-            lines.append(_index_line(page, "warc/revisit" if original else "text/html", date, place))
+            mime = "warc/revisit" if original else "text/html"
+            lines.append(_index_line(page, mime, date, place))
             warc += record
             if len(warc) >= member_bytes:
                 break
