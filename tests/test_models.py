@@ -216,7 +216,8 @@ def test_a_few_small_far_off_cities_among_thousands_get_their_own_segment(spark)
             "city",
             "if(number % 60 < online, 'Online', 'In-Store') AS channel",
             """CASE WHEN number % 60 < cash THEN 'Cash' WHEN number % 60 < cash + card THEN 'Card'
-            WHEN number % 60 < cash + card + cod THEN 'COD' ELSE 'Bank Transfer' END payment_method""",
+            WHEN number % 60 < cash + card + cod THEN 'COD'
+            ELSE 'Bank Transfer' END payment_method""",
         )
     )
     cities = segments.city_segments(sales).orderBy("city").toPandas()

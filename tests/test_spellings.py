@@ -9,8 +9,8 @@ from tillhouse.quality.spellings import city_spelling_variants
 from tillhouse.rules import Rules
 
 TOWNS = {"Brookvale": 100, "Brookdale": 30, "Brookvale, East": 9}
-LONG_NAME = "Saint Mary by the White Hazel Hollow near the Rapid Whirlpool and the Red Cave of the Hill"
-LONG_NAME += " at the Sea"
+LONG_NAME = "Saint Mary by the White Hazel Hollow near the Rapid Whirlpool"
+LONG_NAME += " and the Red Cave of the Hill at the Sea"
 TOWNS |= {"Čerínov": 40, "Ash": 60, "Dale": 20, LONG_NAME: 20, None: 50}
 VARIANTS = {
     LONG_NAME.replace("Hazel", "Hasel"): (LONG_NAME, "typo"),

@@ -61,7 +61,8 @@ def test_the_product_mart_and_its_ends(mart):
         (WATCH, "Q1 2024", 1, 8002, None, None, 0, 0, 1, 0, 0, 1),
         (PLUG, "Q1 2024", 1, 0, 1, 100.0, 100, 1, 0, 1, 0, 2),
     )
-    top, bottom = summaries.top_skus_per_year(quarters, 1), summaries.bottom_skus_per_year(quarters, 2)
+    top = summaries.top_skus_per_year(quarters, 1)
+    bottom = summaries.bottom_skus_per_year(quarters, 2)
     expect(top, "sale_year sku", (2023, MOUSE), (2023, MOUSE), (2024, WATCH))
     expect(bottom, "sale_year sku", (2023, PLUG), (2024, PLUG), (2024, WATCH))
 
@@ -208,7 +209,8 @@ def test_the_dashboard_datasets(sales):
 def test_the_checks_of_the_raw_sales(spark):
     profile = raw_profile(frame(spark, "sales_raw", [*SALES, sale("3/9/2020", None, city=None)]))
     expect(profile, "", (10, 6, 3, 2, 1, 1, 1, 1, "2023-01-10", "3/9/2020"))
-    kiosks = [sale("2024-05-01", channel="Kiosk "), sale(channel="kiosk"), sale("?", channel="kiosk")]
+    kiosks = [sale("2024-05-01", channel="Kiosk "), sale(channel="kiosk")]
+    kiosks += [sale("?", channel="kiosk")]
     expect(
         unmapped_codes(frame(spark, "sales_raw", SALES + kiosks)),
         "",

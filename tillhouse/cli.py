@@ -178,7 +178,7 @@ def _merge_prices(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def _reprice(warehouse: Warehouse, args: Arguments) -> None:
-    """Apply a new price list to all past sales, and print the products whose figures it rewrites."""
+    """Apply a new price list to all past sales, and print the products that it changes."""
     roll_out_price_list(warehouse, CsvFiles(args.price_list, _LINE_ENDS[args.line_end]))
     _show(warehouse.read("price_list_effects").where("change != 'unchanged'").orderBy("sku"), args)
 

@@ -100,7 +100,9 @@ def best_centres(run: Pass, k: int, dimensions: int) -> tuple[float, np.ndarray]
     return cost, np.array(sorted(_means(sums).tolist()))
 
 
-def _descend(run: Pass, centres: np.ndarray, worthwhile: float) -> Iterator[tuple[float, np.ndarray]]:
+def _descend(
+    run: Pass, centres: np.ndarray, worthwhile: float
+) -> Iterator[tuple[float, np.ndarray]]:
     """Each restart's last cost and sums, after Lloyd's steps and, where those stall, Hartigan's."""
     masses = np.zeros(centres.shape[:2])
     for _ in range(_MAX_PASSES):

@@ -55,7 +55,7 @@ class Counts:
     rest: Chebyshev
 
     def log_rising(self, start: float) -> float:
-        """The sum over all segments of log(gamma(start + count) / gamma(start)), less a constant."""
+        """The sum over segments of log(gamma(start + count) / gamma(start)), less a constant."""
         return self.positive * math.log(start) + self.rest.integ()(math.log1p(start))
 
     def slope(self, start: float) -> float:
@@ -85,7 +85,8 @@ def likelihood_terms(segments: DataFrame, counts: list[Column]) -> list[Counts]:
     terms = [Counts(0, 0, Chebyshev(0))] * len(counts)
     for kind, rows in groupby(sorted(sums.collect()), lambda row: row.kind):
         _, _, rest, positive, largest = zip(*rows)
-        terms[kind] = Counts(positive[0], largest[0], Chebyshev.fit(nodes, rest, _NODES - 1, [0, reach]))
+        curve = Chebyshev.fit(nodes, rest, _NODES - 1, [0, reach])
+        terms[kind] = Counts(positive[0], largest[0], curve)
     return terms
 
 

@@ -66,7 +66,8 @@ def smoothed_forecasts(monthly: DataFrame, last: int, horizon: int) -> DataFrame
     )
     # Spark sizes tasks by their input, which here is tiny compared with the fitting it leads to.
     own = with_own_patterns(monthly.repartition(spark.sparkContext.defaultParallelism, *SERIES))
-    fitted = _fit_levels(_candidates(join_lookup(own, materialize(total), ["month"], "inner"), last))
+    both = join_lookup(own, materialize(total), ["month"], "inner")
+    fitted = _fit_levels(_candidates(both, last))
     best = first_per_group(fitted, SERIES, ["criterion", "parameters", *CHOICES])
     forecast = F.col("fit.level") * F.col("ahead.pattern")
     error = F.when(F.col("weighted_months") > 1.5, _standard_error()).otherwise(forecast)
@@ -165,7 +166,8 @@ def _fit_levels(candidates: DataFrame) -> DataFrame:
 
     def opening_sum(field: str) -> Column:
         opening = F.filter("past", lambda month: month.opens | (smoothing == 0))
-        return F.aggregate(opening, F.lit(0.0), lambda sum_, month: sum_ + month.weight * month[field])
+        values = F.transform(opening, lambda month: month.weight * month[field])
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
     def parameters(borrowed_weight: Column) -> Column:
         count = 1 + (smoothing > 0).cast("int")

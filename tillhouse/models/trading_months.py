@@ -1,8 +1,8 @@
 """How much each month of the calendar says about the business.
 
-One misdated sale stretches the calendar by years in which nothing was sold, and a mass of them makes
-a month that never happened. So each month gets a weight from 0 to 1, from the total revenue around
-it, and the models are fitted to all months by these weights.
+One misdated sale stretches the calendar by years in which nothing was sold, and a mass of them
+makes a month that never happened. So each month gets a weight from 0 to 1, from the total revenue
+around it, and the models are fitted to all months by these weights.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ class TradingMonths:
         return self.openness() * (1 - excess**2) ** 2
 
     def latest(self) -> tuple[int, float]:
-        """The last month of real trading, and the share of the usual trading days that it covers."""
+        """The last month of real trading, and its share of the usual trading days."""
         strength = self.openness() * self._fullness()
         trading = np.flatnonzero(strength >= strength.max() / 2)
         month = self.first + int(trading[-1])

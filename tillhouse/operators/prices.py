@@ -99,12 +99,12 @@ def price_list_effects(
 
     A product is ``unchanged`` if it has the same names and prices as before, each equally often.
     """
-    sides = [
-        catalog.select("sku", "sku_name", "sku_price", F.lit(is_new).alias("is_new"))
-        for catalog, is_new in ((old_catalog, False), (new_catalog, True))
-    ]
-    entries = sides[0].union(sides[1]).where("sku IS NOT NULL").groupBy("sku", "sku_name", "sku_price")
-    counted = entries.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    entry, is_new = ("sku", "sku_name", "sku_price"), F.col("is_new")
+    both = old_catalog.select(*entry, F.lit(False).alias("is_new")).union(
+        new_catalog.select(*entry, F.lit(True))
+    )
+    entries = both.where("sku IS NOT NULL").groupBy(*entry)
+    counted = entries.agg(F.count_if(~is_new).alias("old"), F.count_if(is_new).alias("new"))
     change = (
         F.when(F.sum("old") == 0, "added")
         .when(F.sum("new") == 0, "removed")

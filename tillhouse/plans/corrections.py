@@ -84,7 +84,7 @@ def _identity(raw: DataFrame) -> str:
         file = raw.metadataColumn("_metadata")
     except AnalysisException:
         return _checksum(raw.select("_row_id", *SALES_FIELDS))
-    facts = [file[fact].alias(fact) for fact in ("file_name", "file_size", "file_modification_time")]
+    facts = [file[f"file_{fact}"].alias(fact) for fact in ("name", "size", "modification_time")]
     return _checksum(raw.groupBy(*facts).count())
 
 

@@ -100,8 +100,9 @@ def export_marts(warehouse: Warehouse, root: str | None = None) -> dict[str, str
 def publish(warehouse: Warehouse, export_root: str | None = None) -> None:
     """Give dashboards fixed addresses, which later jobs keep current without being asked.
 
-    These are the tables' names in the metastore and, if an ``export_root`` is given, the CSV exports
-    of the marts below it. Views follow every change; exports follow each load of the mart layer.
+    These are the tables' names in the metastore and, if an ``export_root`` is given, the CSV
+    exports of the marts below it. Views follow every change; exports follow each load of the mart
+    layer.
     """
     warehouse.publish_to_catalog()
     if export_root:

@@ -22,4 +22,5 @@ def roll_out_price_list(warehouse: Warehouse, price_list: Source) -> None:
     load_bronze(run, catalog=price_list)
     load_silver(run, keep_cleaned_sales=True)
     load_gold(run)
-    run.store("price_list_effects", lambda: price_list_effects(*before, *map(warehouse.read, compared)))
+    after = [warehouse.read(name) for name in compared]
+    run.store("price_list_effects", lambda: price_list_effects(*before, *after))

@@ -46,7 +46,8 @@ def read_delivered_lines(
     """Every line of the files at ``path``, for ``parse_delivered_lines``. Large files are split.
 
     Pass ``spark.read`` or ``spark.readStream``. Only ``line_end`` ends a line, so a bare CR or LF
-    stays inside its field. A file without any such end is instead cut at its line feeds, by one task.
+    stays inside its field. A file without any such end is instead cut at its line feeds, by one
+    task.
     """
     text, file = F.col("value"), F.col("_metadata")
     # The reader has removed the three bytes of a byte order mark, if there was one.

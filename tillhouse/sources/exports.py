@@ -25,8 +25,8 @@ class CsvExport:
         """Make the files hold exactly ``rows``, in their order.
 
         All rows are written aside first, and then each file gets its new content in one step. No
-        file is removed: one that is no longer needed keeps only the header. After a stop in between,
-        export again.
+        file is removed: one that is no longer needed keeps only the header. After a stop in
+        between, export again.
         """
         draft, target = OwnFolder(self._spark, self._root, "draft"), Folder(self._spark, self.path)
         try:

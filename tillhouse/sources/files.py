@@ -43,7 +43,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at()))
 
     def hidden_paths(self) -> list[str]:
-        """All that begins with a dot or an underscore at or below the path, which may be a pattern."""
+        """All that begins with a dot or an underscore, at or below the path or pattern."""
         found, level = list(self._fs.globStatus(self._at()) or []), self.path
         while self._fs.globStatus(self._hadoop_path(join(level, "*"))):
             found += self._fs.globStatus(self._hadoop_path(join(level, "[._]*")))
@@ -97,12 +97,13 @@ class OwnFolder(Folder):
         self._fs.cancelDeleteOnExit(self._at())
 
     def hand_over(self, name: str, target: Folder, new_name: str) -> None:
-        """Make one of this folder's files the content of ``new_name`` in ``target``, in one step."""
+        """Make a file of this folder the content of ``new_name`` in ``target``, in one step."""
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         replacing = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         replacing[0] = hadoop.Options.Rename.OVERWRITE
         files = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
-        files.rename(*map(self._fs.makeQualified, (self._at(name), target._at(new_name))), replacing)
+        source, destination = map(self._fs.makeQualified, (self._at(name), target._at(new_name)))
+        files.rename(source, destination, replacing)
 
     def remove_on_exit(self) -> None:
         """Make the folder now and remove it when the Spark application ends."""
