@@ -146,7 +146,7 @@ def _wrappers(
 
 
 def _declared_content(prose: Sequence[Block], contexts: dict[Element, _Context]) -> list[Block]:
-    """The blocks inside landmarks, unless those are mere teasers beside a headline's longer text."""
+    """The blocks inside landmarks, unless those are teasers beside a headline's longer text."""
     inside = [block for block in prose if contexts[block.element].landmark]
     lack_headline = any(map(_is_headline, prose)) and not any(map(_is_headline, inside))
     are_minor = 2 * sum(map(_prose_length, inside)) < sum(map(_prose_length, prose))

@@ -51,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         runs = materialize(_repeated_runs(chunks))
     repeats = _with_flanks(runs, texts, min_words).groupBy("doc")
     found = materialize(
-        repeats.agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("runs"))
+        repeats.agg(F.collect_set(F.struct("start", "end", "before", "after")).alias("runs"))
     )
     rows = docs.drop(*_FINDINGS)
     # The caller's columns travel inside a struct, where none of them can clash with these.
