@@ -7,6 +7,9 @@ passes through all of them as an empty table, and texts of any length are handle
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from tillhouse.llm.mixing import apply_mix
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.quality_classifier import score_quality
 from tillhouse.llm.repeated_passages import remove_repeated_passages
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -86,3 +90,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and store the tokens as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(argv)
+    run(build_session(args.local), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

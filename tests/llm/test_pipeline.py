@@ -13,7 +13,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 STAGES = dict(corpus_pipeline.STAGES)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path, monkeypatch):
     inputs = []
 
     def watched(stage):
@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, monkeypatc
 
     stages = [(name, watched(stage)) for name, stage in STAGES.items()]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    tokens = corpus_pipeline.run(spark, data_dir)
+    corpus_pipeline.main([data_dir, str(tmp_path / "tokens")])
+    tokens = spark.read.parquet(str(tmp_path / "tokens"))
     assert len({tuple(docs.dtypes) for docs in inputs}) == 1
     _, good, distinct, cut, mixed = (docs.toPandas() for docs in inputs)
 
