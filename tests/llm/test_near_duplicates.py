@@ -54,7 +54,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     texts = [*near, *drifting, *boilerplate, *on_the_edge, *short, *[text("copy", 30)] * 100]
     texts += [text("long", 40_000), text("long", 35_000), text("long", 29_000) + text(1, 20_000)]
     chance.shuffle(texts)
-    found = find_near_duplicates(documents(spark, enumerate(texts)), block_docs=8)
+    found = find_near_duplicates(documents(spark, enumerate(texts)), block_docs=5)
     assert bag(found) == by_all_pairs(texts)
 
 

@@ -6,8 +6,9 @@ a bucket:
 1. Documents with equal shingle sets become one.
 2. Each is compared with the one document that leads most of its buckets. That joins a group of
    near copies of any size in linear time.
-3. Only a bucket that still holds several components can hide a further link. There, everything
-   outside the largest component is compared with all other members, in tiles of bounded size.
+3. Only a bucket that still holds several components can hide a further link. Such buckets are
+   pooled where they overlap, and everything outside the largest component is compared with all
+   other members, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import derive_columns, offsets, utf8
@@ -29,6 +30,9 @@ from tillhouse.sources.scratch import materialize, materialized
 _BLOCK_BYTES = 2 * 2**20
 _MATRIX_CELLS = 2**22
 
+# Shuffling a text's shingles one by one costs about as much as sending it to this many tiles.
+_CROWDED_BLOCKS = 10
+
 
 def find_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), block_docs: int = 128
@@ -120,6 +124,28 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
     return banded.join(materialize(buckets.where("members > 1").drop("members")), "bucket")
 
 
+def _unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets with several components, each with its largest one as ``home``."""
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("unsettled")
+    )
+    home = F.max(F.struct("size", "bucket")).over(Window.partitionBy("doc_id")).bucket
+    unsettled = members.join(materialize(buckets.where("unsettled")), "bucket")
+    return materialize(unsettled.withColumn("home", home))
+
+
+def _pool_overlapping(members: DataFrame) -> DataFrame:
+    """Make one ``group`` of the buckets of which a third or more have the same home.
+
+    The same similar documents meet in many bands; pooled, they are compared once.
+    """
+    votes = members.groupBy("bucket", "size", "home").count().where("3 * count >= size")
+    pools = materialize(votes.groupBy("bucket").agg(F.max(F.struct("count", "home")).alias("pool")))
+    group = F.coalesce("pool.home", "bucket").alias("group")
+    pooled = members.join(pools, "bucket", "left").select(group, "doc_id", "n_bytes", "component")
+    return materialize(pooled.distinct())
+
+
 class _Comparison:
     """Exact comparisons among the ``texts`` of the candidates.
 
@@ -134,10 +160,11 @@ class _Comparison:
         """The components of all links between documents that share a bucket."""
         links = materialize(self._links(self._around_leaders(members)))
         components = connected_components(links)
-        unsettled = self._unsettled(with_components(members, components, "doc_id"))
+        unsettled = _unsettled_buckets(with_components(members, components, "doc_id"))
         if unsettled.isEmpty():
             return components
-        return connected_components(links.union(self._links(self._without_loners(unsettled))))
+        remaining = self._without_loners(self._with_probes(_pool_overlapping(unsettled)))
+        return connected_components(links.union(self._links(remaining)))
 
     def _around_leaders(self, members: DataFrame) -> DataFrame:
         votes = members.where("doc_id != leader").groupBy("doc_id", "n_bytes")
@@ -150,31 +177,18 @@ class _Comparison:
         )
         return materialize(both.distinct())
 
-    def _unsettled(self, members: DataFrame) -> DataFrame:
-        """The buckets with several components; of those with the same members, only one."""
-        parts = members.groupBy("bucket", "component").agg(
-            F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
-        )
-        buckets = parts.groupBy("bucket").agg(
-            F.max(F.struct("size", "component")).component.alias("largest"),
-            (F.sum("size") - F.max("size")).alias("probes"),
-            F.bit_xor("roster").alias("roster"),
-        )
-        different = buckets.where("probes > 0").groupBy("roster", "largest", "probes")
-        chosen = materialize(different.agg(F.min("bucket").alias("bucket")))
-        return materialize(
-            members.join(chosen, "bucket").select(
-                F.col("bucket").alias("group"),
-                "doc_id",
-                "n_bytes",
-                (F.col("component") != F.col("largest")).alias("probe"),
-                "component",
-                (F.col("probes") > self.block_docs).alias("crowded"),
-            )
+    def _with_probes(self, members: DataFrame) -> DataFrame:
+        """In each group, all members outside the largest component are probes."""
+        parts = members.groupBy("group", "component").count().groupBy("group")
+        groups = parts.agg(
+            F.max(F.struct("count", "component")).component.alias("largest"),
+            (F.sum("count") - F.max("count") > _CROWDED_BLOCKS * self.block_docs).alias("crowded"),
         )
+        probe = F.col("component") != F.col("largest")
+        return materialize(members.join(materialize(groups), "group").withColumn("probe", probe))
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Thin out the buckets that a widespread passage has crowded with unrelated documents.
+        """Thin out the groups that a widespread passage has crowded with unrelated documents.
 
         A link to another component needs the threshold's share of a document's shingles to occur
         there. Checking that takes linear time, and loses no link.
