@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import frame, text, with_clashing
 from tests.support import values
-from tillhouse.llm.main_text import extract_main_text, main_text
+from tillhouse.llm.main_text import WEIGHTS, extract_main_text, fit_weights, main_text
 from tillhouse.llm.min_cut import best_labels
 
 ONE, TWO, NOISE = (f"{text(seed, 40)}." for seed in range(3))
@@ -75,6 +75,19 @@ def test_the_cut_is_the_smallest_of_the_best_labellings(gains, edges):
     assert tuple(best_labels(gains, edges)) == max(product([False, True], repeat=7), key=merit)
 
 
+def test_weights_are_learnt_from_pages_with_a_known_text(spark):
+    def directory(seed: int) -> tuple[str, str]:
+        """A page of a site where the list of links is the content."""
+        entries = [text((seed, at), 3) for at in range(8)]
+        links = "".join(f'<li><a href="/">{entry}</a>' for entry in entries)
+        return f"<nav>{MENU}</nav><main><ul>{links}</ul></main><p>{NOISE}", " ".join(entries)
+
+    pages = frame(spark, [*map(directory, range(20)), (None, "x")], "html string, text string")
+    unseen, wanted = directory(99)
+    assert main_text(unseen) != wanted == main_text(unseen, fit_weights(pages))
+    assert fit_weights(pages.limit(0)) == WEIGHTS
+
+
 def test_odd_pages_each_get_their_row(spark):
     long, deep = "<p>é 😀</p>" * 20_000, "<div><b>" * 5_000 + "Deep."
     rows = [(1, None, None), (None, "u", ""), (3, "u", f"<nav>{MENU}"), (4, "u", long)]

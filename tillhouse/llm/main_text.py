@@ -11,15 +11,19 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from operator import mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import derive_columns, utf8
 from tillhouse.llm.block_features import Features, describe_blocks
 from tillhouse.llm.html_blocks import Block, Element, parse_blocks
 from tillhouse.llm.min_cut import best_labels
+from tillhouse.sources.scratch import materialized
 
-# Set by hand. Declared furniture outweighs all that can speak for a block, neighbours included.
+# Set by hand, for want of labelled pages; with some, ``fit_weights`` improves on them. Declared
+# furniture outweighs all that can speak for a block, neighbours included.
 WEIGHTS = Features(
     constant=-2.5,
     length=1.5,
@@ -38,6 +42,7 @@ _FAR = 8
 
 # Whole-number capacities keep the flow free of rounding errors.
 _CAPACITY_UNITS = 100
+_NEWTON_STEPS = 100
 
 
 def extract_main_text(
@@ -54,8 +59,7 @@ def extract_main_text(
     """
 
     def compute(values: pa.Array) -> list[pa.Array]:
-        decoded = (html.decode(errors="replace") for html in utf8(values))
-        texts = [main_text(html, weights, smoothness) for html in decoded]
+        texts = [main_text(html, weights, smoothness) for html in _strings(values)]
         return [pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
 
     return derive_columns(pages, ["html"], compute, "text string, n_chars long")
@@ -73,6 +77,48 @@ def main_text(html: str, weights: Features = WEIGHTS, smoothness: float = 1.0) -
     return " ".join(block.text for block, chosen in zip(blocks, is_content) if chosen)
 
 
+def fit_weights(pages: DataFrame, prior: Features = WEIGHTS, prior_pull: float = 1.0) -> Features:
+    """Logistic regression on all blocks of pages whose ``html`` comes with its true main ``text``.
+
+    A block is content if that text holds it. ``prior_pull`` is the strength of a ridge penalty
+    towards the ``prior``, which is the result if no page has a known text.
+    """
+
+    def compute(htmls: pa.Array, texts: pa.Array) -> list[pa.Array]:
+        labelled = map(_labelled_blocks, _strings(htmls), _strings(texts))
+        return [pa.array(labelled, pa.list_(pa.list_(pa.float64())))]
+
+    known = pages.select("html", "text").dropna()
+    described = derive_columns(known, ["html", "text"], compute, "blocks array<array<double>>")
+    weights, count = np.array(prior), len(prior)
+    label, *features = (F.col("block")[at] for at in range(count + 1))
+    with materialized(described.select(F.explode("blocks").alias("block"))) as blocks:
+        for _ in range(_NEWTON_STEPS):
+            chance = (1 + F.tanh(sum(map(mul, features, weights.tolist())) / 2)) / 2
+            terms = [label - chance, *(chance * (1 - chance) * other for other in features)]
+            by_feature = blocks.select("block", F.posexplode(F.array(*features))).groupBy("pos")
+            sums = np.zeros((count, count + 1))
+            for at, *row in by_feature.agg(*(F.sum(F.col("col") * t) for t in terms)).collect():
+                sums[at] = row
+            slope = sums[:, 0] - prior_pull * (weights - prior)
+            step = np.linalg.solve(sums[:, 1:] + prior_pull * np.eye(count), slope)
+            weights += step / max(1.0, np.abs(step).max())
+            if np.abs(step).max() < 1 / _CAPACITY_UNITS:
+                return Features(*weights.tolist())
+    raise RuntimeError(f"the block weights did not settle in {_NEWTON_STEPS} steps")
+
+
+def _strings(values: pa.Array) -> Iterator[str]:
+    return (value.decode(errors="replace") for value in utf8(values))
+
+
+def _labelled_blocks(html: str, text: str) -> list[list[float]]:
+    """For each block, whether ``text`` holds it, and then its features."""
+    (elements, blocks), spaced = parse_blocks(html), f" {text} "
+    described = zip(blocks, describe_blocks(elements, blocks))
+    return [[float(f" {block.text} " in spaced), *map(float, own)] for block, own in described]
+
+
 def _neighbours(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
     """Pair each block with the one before it, and with its last sibling if others came between."""
     last_child = {}

@@ -3,7 +3,9 @@
 Texts are cut into content-defined chunks, and only the chunks' digests are shuffled. A run of
 chunks that came first somewhere else is the core of a repeat. Chunk borders are not passage
 borders, so the words around that first occurrence are fetched, and the run is grown word by word
-for as long as they agree.
+for as long as they agree. Nothing is cut that did not occur before; where a chunk has several
+earlier occurrences in different surroundings, a few repeated words at the edge of a passage may
+stay.
 """
 
 from __future__ import annotations
