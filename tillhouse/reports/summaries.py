@@ -96,7 +96,8 @@ def family_return_uplift(events: DataFrame) -> DataFrame:
 
     One returned sale can make a rate of 100, so the support columns count the sales behind each.
     """
-    rates = events.groupBy("product_family", "is_event_day", "return_rate_pct").agg(
+    by_family = events.repartition("product_family")
+    rates = by_family.groupBy("product_family", "is_event_day", "return_rate_pct").agg(
         F.sum("transactions").alias("support")
     )
 
