@@ -15,6 +15,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.expected_sql import expected_sql
 from tillhouse.plans.runs import side_by_side
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.tables import Version
@@ -62,6 +63,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert all(map(_same, row, wanted_row)), f"{row} should be {wanted_row}"
 
 
+def stored_sql(table: str) -> str:
+    """The statement for a warehouse table. The enriched sales are stored with their ids."""
+    return expected_sql("enriched_sales_with_ids" if table == "sales_enriched" else table)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows in their order: as tuples of these columns, or as plain values of a single one."""
     found = [tuple(row[name] for name in columns) for row in rows.collect()]

@@ -7,8 +7,7 @@ from functools import partial
 import pytest
 
 from tests.builders import CATALOG, frame, odd_tables, product, sale
-from tests.support import Stopped, assert_matches_sql, check_each, crashing, values
-from tillhouse.expected_sql import expected_sql
+from tests.support import Stopped, assert_matches_sql, check_each, crashing, stored_sql, values
 from tillhouse.operators.marts import MARTS
 from tillhouse.plans.increments import extend_layers
 from tillhouse.plans.refresh import refresh
@@ -35,7 +34,7 @@ def test_extended_marts_equal_rebuilt_ones_wherever_a_run_stops(spark, odd_dir):
         load(warehouse, "sales_raw", third, append=True)
         extend_layers(warehouse)
         for name in ("sales_enriched", "anomalies", *MARTS):
-            assert_matches_sql(warehouse.read(name), expected_sql(name), odd_dir)
+            assert_matches_sql(warehouse.read(name), stored_sql(name), odd_dir)
 
     stops = ["sales_enriched", "event_return_analysis_totals"]
     check_each(spark, check, itertools.product(stops, [False, True]))

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import CATALOG, data_folder, product, sale
-from tests.support import Stopped, assert_matches_sql, bag, crashing, values
+from tests.support import Stopped, assert_matches_sql, bag, crashing, stored_sql, values
 from tillhouse.expected_sql import expected_sql
 from tillhouse.operators.audit import audit_columns
 from tillhouse.operators.marts import MARTS
@@ -124,7 +124,7 @@ def test_a_second_full_refresh_doubles_nothing(warehouse, tmp_path, caplog):
 @pytest.mark.parametrize("name", UPPER_TABLES)
 def test_stored_tables_match_their_sql(built, odd_dir, name):
     stored = built.read(name).drop("_bronze_loaded_at", "_silver_loaded_at")
-    assert_matches_sql(stored, expected_sql(name), odd_dir)
+    assert_matches_sql(stored, stored_sql(name), odd_dir)
 
 
 @pytest.mark.parametrize("stop_at", ["sales_cleaned", "sales_enriched", "sku_performance"])
