@@ -1,8 +1,11 @@
 """The properties that decide whether a job still works on a large cluster."""
 
 import re
+import sys
+import zipfile
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from tillhouse.operators.audit import audit_columns
 from tillhouse.operators.joins import BROADCAST_LIMIT, fits_broadcast, salted_join
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.workers import map_batches
 
 QUERIES = query_functions("operators", "quality", "reports")
 JOBS = query_functions("plans", "streaming")
@@ -143,6 +147,15 @@ def test_retried_tasks_lose_and_double_no_row_or_id(spark, warehouse):
     assert (sorted(ids), sorted(row_ids)) == (list(range(40_000)), list(range(1, 40_001)))
 
 
+def test_tasks_are_sent_the_modules_of_the_library(spark):
+    def modules(batches):
+        archive = next(path for path in sys.path if path.endswith("tillhouse-modules.zip"))
+        yield pa.record_batch({"name": zipfile.ZipFile(archive).namelist()})
+
+    sent = values(map_batches(spark.range(0, 1, 1, 1), modules, "name string"), "name")
+    assert "tillhouse/sources/csv_files.py" in sent
+
+
 def test_scratch_files_go_to_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(0, 1, 1, 1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, values
 from tillhouse.operators.clustering import clustered
-from tillhouse.sources.csv_files import LOSSLESS_CSV
+from tillhouse.sources.exports import CsvExport
 from tillhouse.sources.tables import Layout, StoredTable, Version
 
 BY_YEAR = Layout("year", ["key"])
@@ -109,14 +109,40 @@ def test_clustering_orders_files_and_splits_a_mass_of_equal_rows(spark, table):
     assert max(sizes) < 6000
 
 
+def test_a_view_of_many_appends_is_one_scan_that_skips_other_partitions(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), BY_YEAR)
+    for year in (2023, 2024, 2024):
+        table.append(spark.sql(f"SELECT 1 AS key, {year} AS year"))
+    found = spark.sql(table.select_statement()).where("year = 2024")
+    assert found.collect() == [(1, 2024)] * 2
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert (scans.size(), scans.head().longMetric("numFiles").value()) == (1, 2)
+
+
+def test_an_export_removes_no_file_and_survives_a_failed_one(spark, tmp_path):
+    export = CsvExport(spark, str(tmp_path), "ids")
+    export.replace(spark.range(0, 3, 1, 3))
+    (tmp_path / "ids" / "notes.txt").write_text("mine")
+    with pytest.raises(PySparkException):
+        export.replace(spark.range(3).select(F.raise_error("no rows").cast("long")))
+    assert (tmp_path / "ids" / "ids-00002.csv").read_text() == "id\n2\n"
+    export.replace(spark.range(7, 8, 1, 1))
+    assert {file.name: file.read_text() for file in tmp_path.glob("*/[!.]*")} == {
+        "ids-00000.csv": "id\n7\n",
+        "ids-00001.csv": "id\n",
+        "ids-00002.csv": "id\n",
+        "notes.txt": "mine",
+    }
+
+
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
     # Awkward city names, made up for the test.
     texts = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", "Čerín 東京"]
     texts += ["two\nlines", "two\r\nlines", "old\rline", "#1", "null", "city", "\ttab", "\ufeffx"]
     written = spark.createDataFrame([(t, t) for t in texts], "city string, name string")
-    table = StoredTable(spark, str(tmp_path / "csv"), Layout(file_format=LOSSLESS_CSV))
-    table.replace(written)
-    assert bag(table.read()) == bag(written)
-    files = list(Path(table.folders()[0]).glob("*.csv"))
+    export = CsvExport(spark, str(tmp_path), "cities")
+    export.replace(written)
+    assert bag(export.read(written.schema)) == bag(written)
+    files = list(Path(export.path).glob("*.csv"))
     assert all(file.read_text().startswith("city,name\n") for file in files)
     assert any('\n,\n"",""\n' in file.read_text() for file in files)

@@ -6,11 +6,8 @@ calendar bounds, are then fitted in a task.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +16,7 @@ from tillhouse.functions.measures import or_zero, volume_and_revenue
 from tillhouse.functions.windows import group_total
 from tillhouse.reports.events import event_votes
 from tillhouse.rules import DEFAULT_RULES, UNKNOWN, Rules
-
-# The fitting functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tillhouse.sources.workers import supply_library
 
 _DRAWS_AT_ONCE = 100
 _NEWTON_STEPS = 200
@@ -73,6 +68,7 @@ def revenue_lift_interval(
         name = family.product_family.iloc[0]
         return pd.DataFrame([(name, len(event), len(other), lift, low, high)])
 
+    supply_library(enriched.sparkSession)
     families = family_days(enriched, rules).groupBy("product_family")
     return families.applyInPandas(
         resample,
@@ -111,6 +107,7 @@ def event_demand_model(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
         name = family.product_family.iloc[0]
         return pd.DataFrame([(name, *totals, event_multiplier(sales, exposure))])
 
+    supply_library(enriched.sparkSession)
     return cells.groupBy("product_family").applyInPandas(
         fit,
         "product_family string, transactions bigint, event_transactions bigint,"

@@ -1,4 +1,4 @@
-"""Read delivered CSV files as plain text fields, and write CSV that reads back without loss."""
+"""Read delivered CSV files as plain text fields, losing no line."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.sources.files import Folder
-from tillhouse.sources.tables import FileFormat
 from tillhouse.sources.workers import map_batches
 
 log = logging.getLogger("tillhouse")
@@ -23,22 +22,6 @@ CRLF = "\r\n"
 # A quoted or a plain field and its comma, right where the field before it ended.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
-# UTF-8 with a header; a quote inside a quoted field is doubled.
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
-
-LOSSLESS_CSV = FileFormat(
-    "csv",
-    write_options={
-        **_DIALECT,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        "lineSep": "\n",
-    },
-    # With a null marker that no text holds (two Unicode noncharacters), an empty field still reads
-    # as null while a quoted empty field stays empty text.
-    read_options={**_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": "\ufdd0\ufdd1"},
-)
-
 
 def read_delivered_lines(
     reader: DataFrameReader | DataStreamReader, path: str, line_end: str = CRLF

@@ -7,9 +7,16 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.csv_files import LOSSLESS_CSV
 from tillhouse.sources.files import Folder, OwnFolder, join
 
+# UTF-8 with a header; a quote inside a quoted field is doubled.
+_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
+_WRITING = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# With a null marker that no text holds (two Unicode noncharacters), an empty field still reads as
+# null while a quoted empty field stays empty text.
+_READING = {**_DIALECT, "multiLine": True, "nullValue": "\ufdd0\ufdd1"}
+
 
 class CsvExport:
     """The files ``<name>-00000.csv`` and so on in the folder ``name`` below ``root``.
@@ -30,7 +37,7 @@ class CsvExport:
         """
         draft, target = OwnFolder(self._spark, self._root, "draft"), Folder(self._spark, self.path)
         try:
-            rows.write.options(**LOSSLESS_CSV.write_options).csv(draft.path)
+            rows.write.options(**_WRITING).csv(draft.path)
             parts = [name for name in draft.names() if name.startswith("part-")]
             parts.sort(key=lambda name: int(name.split("-")[1]))
             contents = {f"{self._name}-{number:05}.csv": part for number, part in enumerate(parts)}
@@ -46,4 +53,4 @@ class CsvExport:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The exported rows with these types, or else as text under the names in the header."""
-        return self._spark.read.options(**LOSSLESS_CSV.read_options).csv(self.path, schema)
+        return self._spark.read.options(**_READING).csv(self.path, schema)

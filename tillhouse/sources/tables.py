@@ -1,4 +1,4 @@
-"""A folder of files that is changed all at once or not at all.
+"""A folder of Parquet files that is changed all at once or not at all.
 
 Overwriting in place loses the old rows before the new ones are safe. So each write goes to a new
 subfolder, and only when Spark has finished does a small numbered file in ``_versions`` name the
@@ -24,22 +24,12 @@ from tillhouse.sources.scratch import materialized
 _WRITE = "write"
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source with the options for writing it and for reading it back."""
-
-    name: str = "parquet"
-    write_options: Mapping[str, object] = field(default_factory=dict)
-    read_options: Mapping[str, object] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Layout:
     """One folder per value of the integer column ``partition_by``; files sorted by ``sort_by``."""
 
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
-    file_format: FileFormat = FileFormat()
 
     @property
     def order(self) -> list[str]:
@@ -117,26 +107,23 @@ class StoredTable:
         if not version.number:
             raise FileNotFoundError(f"no finished table is stored at {self.path}")
         schema = StructType.fromJson(version.schema)
-        file_format = self.layout.file_format
-        reader = self.spark.read.options(basePath=self.path, **file_format.read_options)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         earlier = set(self._version_at(added_since).folders)
         paths = [join(self.path, folder) for folder in version.folders if folder not in earlier]
-        return reader.load(paths, file_format.name, schema).selectExpr(*schema.names)
+        return reader.parquet(*paths).selectExpr(*schema.names)
 
     def select_statement(self) -> str:
-        """SQL that reads the current rows straight from their files, to define a lasting view."""
-        types, uri = dict(self.read().dtypes), Folder(self.spark, self.path).uri()
-        conditions: dict[str, list[str]] = {}
-        for folder in self.version().folders:
-            write, _, partition = folder.partition("/")
-            conditions.setdefault(join(uri, write), []).append(partition or "true")
-        if not conditions:
+        """SQL that reads the current rows in one scan of their files, to define a lasting view."""
+        types, folders = dict(self.read().dtypes), self.version().folders
+        if not folders:
             nulls = ", ".join(f"NULL::{kind} AS {name}" for name, kind in types.items())
             return f"SELECT {nulls} WHERE false"
-        return " UNION ALL ".join(
-            f"SELECT {', '.join(types)} FROM parquet.`{write}` WHERE {' OR '.join(partitions)}"
-            for write, partitions in conditions.items()
-        )
+        columns = {name: name for name in types}
+        if partition := self.layout.partition_by:
+            value = "regexp_extract(_metadata.file_path, '=([^/=]*)/[^/]*$')"
+            columns[partition] = f"try_cast({value} AS {types[partition]}) AS {partition}"
+        pattern = join(Folder(self.spark, self.path).uri(), "{" + ",".join(folders) + "}")
+        return f"SELECT {', '.join(columns.values())} FROM parquet.`{pattern}`"
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Make ``rows`` the whole table, and ``notes`` its only notes."""
@@ -207,9 +194,7 @@ class StoredTable:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         ordered = counted.sortWithinPartitions(*layout.order) if layout.order else counted
-        ordered.write.options(**layout.file_format.write_options).save(
-            target.path, layout.file_format.name, partitionBy=layout.partition_by
-        )
+        ordered.write.parquet(target.path, partitionBy=layout.partition_by)
         count, schema = written.get["rows"], rows.schema.jsonValue()
         folders = [*kept.folders, *self._folders_of(target.name)]
         self.publish(Version(number, schema, folders, kept.notes, kept.rows_written + count))
