@@ -146,7 +146,9 @@ def read_records(index: DataFrame) -> DataFrame:
         (F.col("offset") + F.col("length")).alias("end"),
         F.floor(F.col("offset") / _STRETCH_BYTES).alias("stretch"),
     )
-    dealt = ranges.repartition("package", "stretch").sortWithinPartitions("package", "offset")
+    # Left to itself, Spark would size the tasks by the entries, which are tiny beside the records.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = ranges.repartition(tasks, "package", "stretch").sortWithinPartitions(*ranges.columns)
     return map_batches(dealt, fetch, from_arrow_schema(RECORD_SCHEMA))
 
 
