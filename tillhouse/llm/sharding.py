@@ -49,7 +49,7 @@ def assign_shards(
     as the lowest, a null text as empty, and a null id as one more id. A text longer than a shard
     stays whole and may leave other shards empty. Other columns are ignored; no rows give no rows.
     """
-    points = materialize(_points(docs, dimensions))
+    points = materialize(_points(docs, dimensions).withColumn("shard", F.lit(0)))
     axes = [F.col("point")[axis] for axis in range(len(dimensions))]
     total, lows, highs = points.agg(or_zero(F.sum("size")), *_box(axes)).first()
     if shards is None:
@@ -60,7 +60,7 @@ def assign_shards(
         F.floor(or_zero(F.try_divide(axis - low, F.lit(high) - low)) * _RESOLUTION)
         for axis, low, high in zip(axes, lows, highs)
     ]
-    placed = points.withColumns({"point": F.array(*scaled), "shard": F.lit(0)})
+    placed = points.withColumn("point", F.array(*scaled))
     nodes = {0: shards}
     while nodes := {first: count for first, count in nodes.items() if count > 1 and total}:
         placed, nodes = _split_level(placed, axes, nodes, tolerance * total / shards)
@@ -140,9 +140,9 @@ def _split_level(
     placed: DataFrame, axes: Sequence[Column], nodes: dict[int, int], slack: float
 ) -> tuple[DataFrame, dict[int, int]]:
     """Halve the ``nodes``, each given as its first shard and its number of shards."""
-    unsplit = placed.where(F.col("shard").isin(list(nodes))).groupBy("shard")
+    boxes = placed.groupBy("shard").agg(F.sum("size"), *_box(axes)).collect()
     medians, halves = {}, {}
-    for shard, size, low, high in unsplit.agg(F.sum("size"), *_box(axes)).collect():
+    for shard, size, low, high in (box for box in boxes if box.shard in nodes):
         axis = max(range(len(axes)), key=lambda axis: high[axis] - low[axis])
         lower = nodes[shard] // 2
         halves |= {shard: lower, shard + lower: nodes[shard] - lower}
