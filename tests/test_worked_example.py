@@ -15,6 +15,7 @@ from tillhouse.operators.restatement import restatement_bridge
 from tillhouse.quality.profiles import raw_profile
 from tillhouse.quality.spellings import unmapped_codes
 from tillhouse.reports import analyses, dashboards, summaries, trends
+from tillhouse.reports.events import event_comparison
 from tillhouse.sources.scratch import materialize
 
 PLUG, MOUSE, WATCH = "SKU0001", "SKU0003", "SKU0011"
@@ -206,6 +207,17 @@ def test_the_dashboard_datasets(sales):
     )
 
 
+def test_the_event_comparison_pools_its_rates(sales):
+    expect(
+        event_comparison(sales),
+        "",
+        (True, None, 3, 4, 3000, 4200, 3100, 100, 66.67, 25.0, 41.67, 166.67),
+        (False, "Charger", 1, 3, 0, 1200, 100, 100, 100.0, 33.33, 66.67, 200.0),
+        (False, "Mouse", 2, 1, 3000, 3000, 3000, 0, 50.0, 0.0, 50.0, None),
+        (False, "Smartwatch", 0, 0, *[None] * 8),
+    )
+
+
 def test_the_checks_of_the_raw_sales(spark):
     profile = raw_profile(frame(spark, "sales_raw", [*SALES, sale("3/9/2020", None, city=None)]))
     expect(profile, "", (10, 6, 3, 2, 1, 1, 1, 1, "2023-01-10", "3/9/2020"))
