@@ -158,13 +158,12 @@ class _Comparison:
 
     def components(self, members: DataFrame) -> DataFrame:
         """The components of all links between documents that share a bucket."""
-        links = materialize(self._links(self._around_leaders(members)))
-        components = connected_components(links)
+        components = connected_components(self._links(self._around_leaders(members)))
         unsettled = _unsettled_buckets(with_components(members, components, "doc_id"))
         if unsettled.isEmpty():
             return components
-        remaining = self._without_loners(self._with_probes(_pool_overlapping(unsettled)))
-        return connected_components(links.union(self._links(remaining)))
+        remaining = self._with_probes(_pool_overlapping(unsettled))
+        return connected_components(self._links(remaining).union(components))
 
     def _around_leaders(self, members: DataFrame) -> DataFrame:
         votes = members.where("doc_id != leader").groupBy("doc_id", "n_bytes")
@@ -180,12 +179,11 @@ class _Comparison:
     def _with_probes(self, members: DataFrame) -> DataFrame:
         """In each group, all members outside the largest component are probes."""
         parts = members.groupBy("group", "component").count().groupBy("group")
-        groups = parts.agg(
-            F.max(F.struct("count", "component")).component.alias("largest"),
-            (F.sum("count") - F.max("count") > _CROWDED_BLOCKS * self.block_docs).alias("crowded"),
-        )
-        probe = F.col("component") != F.col("largest")
-        return materialize(members.join(materialize(groups), "group").withColumn("probe", probe))
+        largest = F.max(F.struct("count", "component")).component
+        crowded = F.sum("count") - F.max("count") > _CROWDED_BLOCKS * self.block_docs
+        groups = materialize(parts.agg(largest.alias("largest"), crowded.alias("crowded")))
+        marked = members.join(groups, "group").withColumn("probe", F.expr("component != largest"))
+        return marked if groups.where("crowded").isEmpty() else self._without_loners(marked)
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Thin out the groups that a widespread passage has crowded with unrelated documents.
@@ -193,10 +191,7 @@ class _Comparison:
         A link to another component needs the threshold's share of a document's shingles to occur
         there. Checking that takes linear time, and loses no link.
         """
-        crowd = members.where("crowded").select("doc_id", "component")
-        if crowd.isEmpty():
-            return members
-        minhash = self.minhash
+        crowd, minhash = members.where("crowded").select("doc_id", "component"), self.minhash
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             sets = minhash.shingle_sets(utf8(texts))
