@@ -219,6 +219,8 @@ class _Comparison:
             return F.ceil(F.greatest(F.count_if(side) / self.block_docs, by_bytes, F.lit(1)))
 
         def compare(tile: pa.Table) -> pa.Table:
+            # A repeated task must choose the same links, since some may already have been read.
+            tile = tile.sort_by("doc_id")
             linked = jaccard_links(minhash.shingle_sets(utf8(tile["text"])), minhash.threshold_pct)
             ids = tile["doc_id"].to_numpy().astype(np.int64)
             roots = ids[merge_labels(np.arange(len(ids)), *np.nonzero(linked))]
