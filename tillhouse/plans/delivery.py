@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
-from contextlib import ExitStack
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,20 +34,22 @@ def deliver_reports(
 
     The standard analyses of the enriched sales share one scan of them.
     """
-    sharing = ANALYSES.keys() & reports
-
-    def deliver(name: str) -> int:
-        report = REPORTS[name]
-        result = report.build(cells) if name in sharing else report.run(warehouse)
-        rows = report_table(warehouse, name).replace(result)
-        log.info("report %s: %d rows", name, rows)
-        return rows
-
-    with ExitStack() as scratch:
-        if sharing:
-            totals = analysis_cells(warehouse.read("sales_enriched"))
-            cells = scratch.enter_context(materialized(totals))
-        return dict(zip(reports, side_by_side(warehouse.spark, deliver, reports)))
+    spark, counts = warehouse.spark, dict.fromkeys(reports, 0)
+
+    def deliver(name: str, cells: DataFrame | None = None) -> None:
+        result = REPORTS[name].run(warehouse) if cells is None else REPORTS[name].build(cells)
+        counts[name] = report_table(warehouse, name).replace(result)
+        log.info("report %s: %d rows", name, counts[name])
+
+    def deliver_analyses(names: Collection[str]) -> None:
+        with materialized(analysis_cells(warehouse.read("sales_enriched"))) as cells:
+            side_by_side(spark, lambda name: deliver(name, cells), names)
+
+    jobs = [partial(deliver, name) for name in counts if name not in ANALYSES]
+    if analyses := ANALYSES.keys() & counts:
+        jobs.insert(0, partial(deliver_analyses, analyses))
+    side_by_side(spark, lambda job: job(), jobs)
+    return counts
 
 
 def describe_reports(warehouse: Warehouse, reports: Iterable[str]) -> DataFrame:
