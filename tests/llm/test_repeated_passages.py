@@ -69,6 +69,30 @@ def test_what_is_cut_equals_a_search_of_every_window(spark):
         assert row.removed_words or row.text == original
 
 
+def test_a_passage_is_cut_although_most_of_it_first_stood_elsewhere(spark):
+    texts = []
+    for seed in range(20):
+        passage = prose(seed, 56)
+        texts.append(" ".join([*prose((seed, 0), 30), *passage[4:52], *prose((seed, 1), 30)]))
+        texts += [" ".join([*prose((seed, copy), 30), *passage]) for copy in (2, 3)]
+    cut = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [row.removed_words for row in cut.collect()] == [0, 0, 56] * 20
+
+
+def test_copies_of_edited_copies_are_cut_to_the_word(spark):
+    chance, lineage = random.Random(1), [prose("ancestor", 300)]
+    for number in range(300):
+        words = list(chance.choice(lineage))
+        for _ in range(chance.randint(1, 4)):
+            at, taken = chance.randrange(len(words)), chance.randrange(len(words))
+            quote = words[taken : taken + chance.randint(10, 70)]
+            words[at : at + 1] = chance.choice([prose(number, 2), quote, ["la"] * (number % 60)])
+        lineage.append(words)
+    texts = [" ".join(words) for words in chance.sample(lineage, len(lineage))]
+    cut = remove_repeated_passages(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert [split_words(row.text) for row in cut.collect()] == by_every_window(texts)
+
+
 def test_odd_rows_keep_their_columns_and_their_white_space(spark):
     shared, own = text(0, 60), text(1, 60)
     rows = {

@@ -20,7 +20,7 @@ GEAR_WORDS = 4
 
 
 class Chunks(NamedTuple):
-    """The chunks of several texts; those of text ``t`` are ``first[t]`` up to ``first[t + 1]``.
+    """Word ranges of several texts; those of text ``t`` are ``first[t]`` up to ``first[t + 1]``.
 
     Starts and ends count words from the beginning of their own text.
     """
@@ -30,24 +30,44 @@ class Chunks(NamedTuple):
     ends: np.ndarray
     digests: np.ndarray
 
+    def text_numbers(self) -> np.ndarray:
+        """The text that each range is in."""
+        return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
+
+    def recurring(self) -> np.ndarray:
+        """Whether an earlier range of the same text has the same digest."""
+        recurs = np.ones(len(self.digests), bool)
+        recurs[np.unique(self.digests + self.text_numbers(), return_index=True)[1]] = False
+        return recurs
+
+
+def cut_spacing(passage_words: int) -> int:
+    """Every passage has a cut within this many words of its start, and a whole chunk from there."""
+    return (passage_words - GEAR_WORDS + 1) // 2
+
+
+def shortest_chunk(passage_words: int) -> int:
+    """A shorter chunk reaches on into the next, since stock phrases would make it look repeated."""
+    return passage_words // 3
+
 
 def chunk(words: Words, passage_words: int) -> Chunks:
     """Cut texts so that all occurrences of any ``passage_words`` words have a chunk in common.
 
-    A chunk of under a third of that length reaches on into the next, since stock phrases would
-    make it look repeated. The words before a text's first cut and after its last are in no chunk.
+    The words before a text's first cut and after its last are in no chunk.
     """
-    cuts = _cuts(words, stretch=(passage_words - GEAR_WORDS + 1) // 2)
-    starts, ends = cuts[:-1], np.maximum(cuts[1:], cuts[:-1] + passage_words // 3)
+    cuts = _cuts(words, cut_spacing(passage_words))
+    starts, ends = cuts[:-1], np.maximum(cuts[1:], cuts[:-1] + shortest_chunk(passage_words))
     texts = words.text_numbers[starts]
     whole = (ends < words.first[texts + 1]) & (words.counts[texts] >= passage_words)
-    starts, ends, texts = starts[whole], ends[whole], texts[whole]
-    return Chunks(
-        np.searchsorted(texts, np.arange(len(words.first))),
-        (starts - words.first[texts]).astype(np.int32),
-        (ends - words.first[texts]).astype(np.int32),
-        _digests(words.hashes, starts, ends),
-    )
+    return _ranges(words, starts[whole], ends[whole])
+
+
+def windows(words: Words, is_start: np.ndarray, length: int) -> Chunks:
+    """The ranges of ``length`` words that begin at a marked word and end within its text."""
+    starts = np.flatnonzero(is_start)
+    starts = starts[starts + length <= words.first[words.text_numbers[starts] + 1]]
+    return _ranges(words, starts, starts + length)
 
 
 def gear_hashes(symbols: np.ndarray) -> np.ndarray:
@@ -70,6 +90,16 @@ def _cuts(words: Words, stretch: int) -> np.ndarray:
     return places[np.diff(places, prepend=-1) > 0]
 
 
+def _ranges(words: Words, starts: np.ndarray, ends: np.ndarray) -> Chunks:
+    texts = words.text_numbers[starts]
+    return Chunks(
+        np.searchsorted(texts, np.arange(len(words.first))),
+        (starts - words.first[texts]).astype(np.int32),
+        (ends - words.first[texts]).astype(np.int32),
+        _digests(words.hashes, starts, ends),
+    )
+
+
 def _digests(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each range of words, from prefix sums modulo 2**64."""
     powers = np.cumprod(np.full(len(hashes), GOLDEN))

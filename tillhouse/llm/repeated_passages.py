@@ -2,15 +2,17 @@
 
 Texts are cut into content-defined chunks, and only the chunks' digests are shuffled. A run of
 chunks that came first somewhere else is the core of a repeat. Chunk borders are not passage
-borders, so the words around that first occurrence are fetched, and the run is grown word by word
-for as long as they agree. Nothing is cut that did not occur before; where a chunk has several
-earlier occurrences in different surroundings, a few repeated words at the edge of a passage may
-stay.
+borders, so the windows of a passage's length that straddle the ends of a run, or of its original,
+are then deduplicated by digest too.
+
+That cuts just what a search of every window would. A repeated window holds a chunk of some run, so
+it lies inside that run or straddles an end. Its first occurrence lies inside no run, so it
+straddles the same end of the original, or an end of a run of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import derive_columns, utf8
-from tillhouse.llm.chunking import GEAR_WORDS, Chunks, chunk
+from tillhouse.llm.chunking import GEAR_WORDS, Chunks, chunk, cut_spacing, shortest_chunk, windows
 from tillhouse.llm.words import Words
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize, materialized
@@ -28,10 +30,7 @@ Span = tuple[int, int]
 
 _FINDINGS = ("n_words", "removed_words", "removed_spans")
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_FLANKED_SPANS = pa.list_(
-    pa.struct({"start": pa.int32(), "end": pa.int32(), "before": pa.binary(), "after": pa.binary()})
-)
-_WORDS_AT_ONCE = 512
+_RANGES = "ranges array<struct<digest long, start int, end int>>"
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -50,11 +49,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError(f"passages must have at least {3 * GEAR_WORDS} words")
     texts = docs.select(_identity().alias("doc"), "text")
     with materialized(_chunks(texts, min_words)) as chunks:
-        runs = materialize(_repeated_runs(chunks))
-    repeats = _with_flanks(runs, texts, min_words).groupBy("doc")
-    found = materialize(
-        repeats.agg(F.collect_set(F.struct("start", "end", "before", "after")).alias("runs"))
-    )
+        runs = materialize(_runs(_repeats(chunks)))
+    with materialized(_border_windows(runs, texts, min_words)) as borders:
+        cores = runs.where(F.col("end") - F.col("start") >= min_words)
+        repeats = cores.unionByName(_repeats(borders)).groupBy("doc")
+        found = materialize(repeats.agg(F.collect_list(F.array("start", "end")).alias("spans")))
     rows = docs.drop(*_FINDINGS)
     # The caller's columns travel inside a struct, where none of them can clash with these.
     packed = rows.select(F.struct("*").dropFields("text").alias("row"), "text", _identity())
@@ -68,37 +67,41 @@ def _identity() -> Column:
     return F.struct("doc_id", F.hash("text").alias("version"))
 
 
+def _listed(ranges: Chunks, chosen: np.ndarray) -> list[pa.Array]:
+    """The ranges with the ``chosen`` numbers, as a list for each text."""
+    parts = [ranges.digests[chosen], ranges.starts[chosen], ranges.ends[chosen]]
+    listed = pa.StructArray.from_arrays(parts, ["digest", "start", "end"])
+    return [pa.ListArray.from_arrays(np.searchsorted(chosen, ranges.first), listed)]
+
+
 def _chunks(texts: DataFrame, min_words: int) -> DataFrame:
-    """Where each ``digest`` first occurs in each ``doc``."""
+    """The ``digest``, ``start`` and ``end`` of each chunk of each ``doc``."""
 
     def compute(values: pa.Array) -> list[pa.Array]:
         chunks = chunk(Words(utf8(values)), min_words)
-        new = np.flatnonzero(_first_in_text(chunks) == np.arange(len(chunks.digests)))
-        parts = [chunks.digests[new], chunks.starts[new], chunks.ends[new]]
-        listed = pa.StructArray.from_arrays(parts, ["digest", "start", "end"])
-        return [pa.ListArray.from_arrays(np.searchsorted(new, chunks.first), listed)]
-
-    fields = "chunks array<struct<digest long, start int, end int>>"
-    return derive_columns(texts, ["text"], compute, fields).select("doc", F.inline("chunks"))
+        return _listed(chunks, np.arange(len(chunks.digests)))
 
+    return derive_columns(texts, ["text"], compute, _RANGES).select("doc", F.inline("ranges"))
 
-def _first_in_text(chunks: Chunks) -> np.ndarray:
-    """For each chunk, the number of the first one in the same text that has its digest."""
-    texts = np.repeat(np.arange(len(chunks.first) - 1), np.diff(chunks.first))
-    _, first, kind = np.unique(chunks.digests + texts, return_index=True, return_inverse=True)
-    return first[kind]
 
+def _repeats(ranges: DataFrame) -> DataFrame:
+    """The ranges that several documents have, less the first occurrence of each.
 
-def _repeated_runs(chunks: DataFrame) -> DataFrame:
-    """Ranges of a ``doc`` that first occur in its ``source``, ``shift`` words further on."""
-    digests = chunks.groupBy("digest").agg(
-        F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("holders")
+    That one is in the ``source``, ``shift`` words further on.
+    """
+    digests = ranges.groupBy("digest").agg(
+        F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last")
     )
-    repeats = (
-        chunks.join(materialize(digests.where("holders > 1")), "digest")
-        .where("doc != first.doc")
+    shared = materialize(digests.where("first.doc != last").drop("last"))
+    return (
+        ranges.join(shared, "digest")
         .selectExpr("doc", "start", "end", "first.doc AS source", "first.start - start AS shift")
+        .where("doc != source OR shift != 0")
     )
+
+
+def _runs(repeats: DataFrame) -> DataFrame:
+    """Join the repeats that follow each other in their source too."""
     # Later chunks never end earlier, so a chunk either touches the one before or starts a run.
     aligned = Window.partitionBy("doc", "source", "shift").orderBy("start")
     opens_run = F.col("start") > F.lag("end", default=-1).over(aligned)
@@ -107,52 +110,47 @@ def _repeated_runs(chunks: DataFrame) -> DataFrame:
         .withColumn("run", F.count_if("opens_run").over(aligned))
         .groupBy("doc", "source", "shift", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
     )
 
 
-def _with_flanks(runs: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Add the hashes of the ``reach`` words ``before`` and ``after`` each run's first occurrence.
+def _border_windows(runs: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """The windows that hold a chunk of a run or of its original, and reach beyond it.
 
-    A repeat that goes on for longer holds another run. A source is read once, however many
-    documents repeat it.
+    A source is read once however many documents repeat it, and has at most two borders per chunk.
     """
 
+    def zones(doc: str, shift: Column | int) -> list[Column]:
+        """The words at which such windows begin, for either end."""
+        start, end = F.col("start") + shift, F.col("end") + shift
+        before = F.array(start - cut_spacing(min_words) + 1, start)
+        beyond = F.array(end - min_words + 1, end - shortest_chunk(min_words) + 1)
+        return [F.struct(F.col(doc).alias("doc"), zone.alias("zone")) for zone in (before, beyond)]
+
     def compute(values: pa.Array, wanted: pa.Array) -> list[pa.Array]:
-        words, spans = Words(utf8(values)), wanted.to_pylist()
-        for number, own_spans in enumerate(spans):
-            hashes = words.hashes[words.of(number)]
-            for span in own_spans:
-                span["before"] = hashes[: span["start"]][-reach:].tobytes()
-                span["after"] = hashes[span["end"] :][:reach].tobytes()
-        return [pa.array(spans, _FLANKED_SPANS)]
-
-    shifted = [(F.col(edge) + F.col("shift")).alias(edge) for edge in ("start", "end")]
-    runs = runs.withColumn("original", F.struct(*shifted))
-    requests = materialize(runs.groupBy("source").agg(F.collect_set("original").alias("wanted")))
-    sources = join_lookup(texts.withColumnRenamed("doc", "source"), requests, ["source"], "inner")
-    fields = "spans array<struct<start int, end int, before binary, after binary>>"
-    flanks = (
-        derive_columns(sources, ["text", "wanted"], compute, fields)
-        .select("source", F.inline("spans"))
-        .select("source", F.struct("start", "end").alias("original"), "before", "after")
-    )
-    return runs.join(flanks, ["source", "original"])
+        words = Words(utf8(values))
+        is_start = np.zeros(len(words.starts), bool)
+        for number, own_zones in enumerate(wanted.to_pylist()):
+            for low, high in own_zones:
+                is_start[words.of(number)][max(0, low) : high] = True
+        borders = windows(words, is_start, min_words)
+        return _listed(borders, np.flatnonzero(~borders.recurring()))
+
+    sides = runs.select(F.inline(F.array(*zones("doc", 0), *zones("source", F.col("shift")))))
+    requests = materialize(sides.groupBy("doc").agg(F.collect_set("zone").alias("zones")))
+    involved = join_lookup(texts, requests, ["doc"], "inner")
+    listed = derive_columns(involved, ["text", "zones"], compute, _RANGES)
+    return listed.select("doc", F.inline("ranges"))
 
 
 def _cut(docs: DataFrame, min_words: int) -> DataFrame:
-    def compute(values: pa.Array, runs: pa.Array) -> list[pa.Array]:
+    def compute(values: pa.Array, found: pa.Array) -> list[pa.Array]:
         texts = utf8(values)
         words, removed = Words(texts), []
-        chunks = chunk(words, min_words)
-        shifts = chunks.starts - chunks.starts[_first_in_text(chunks)]
-        for number, own_runs in enumerate(runs.to_pylist()):
-            own_words, own_chunks = words.of(number), slice(*chunks.first[number : number + 2])
-            hashes = words.hashes[own_words]
-            spans = [_grown(hashes, run) for run in own_runs or []]
-            spans += _own_repeats(hashes, chunks.starts[own_chunks], shifts[own_chunks], min_words)
-            removed.append(_merged(span for span in spans if span[1] - span[0] >= min_words))
-            if removed[-1]:
-                edges = np.stack([words.starts[own_words], words.ends[own_words]])
+        for number, spans in enumerate(_with_own_repeats(words, found.to_pylist(), min_words)):
+            removed.append(_merged(spans))
+            if spans:
+                edges = np.stack([words.starts[words.of(number)], words.ends[words.of(number)]])
                 texts[number] = _without(texts[number], *edges - words.origins[number], removed[-1])
         return [
             pa.array(texts, pa.binary(), mask=np.asarray(values.is_null())).view(pa.string()),
@@ -163,44 +161,23 @@ def _cut(docs: DataFrame, min_words: int) -> DataFrame:
 
     fields = """text string, n_words long, removed_words long,
         removed_spans array<struct<start int, end int>>"""
-    return derive_columns(docs, ["text", "runs"], compute, fields)
-
-
-def _agreement(left: np.ndarray, right: np.ndarray) -> int:
-    """The length of the longest common beginning."""
-    length = min(len(left), len(right))
-    for at in range(0, length, _WORDS_AT_ONCE):
-        part = slice(at, min(at + _WORDS_AT_ONCE, length))
-        if (differs := left[part] != right[part]).any():
-            return at + int(differs.argmax())
-    return length
-
-
-def _grown(hashes: np.ndarray, run: dict) -> Span:
-    before, after = (np.frombuffer(run[side], np.uint64) for side in ("before", "after"))
-    return (
-        run["start"] - _agreement(hashes[: run["start"]][::-1], before[::-1]),
-        run["end"] + _agreement(hashes[run["end"] :], after),
-    )
+    return derive_columns(docs, ["text", "spans"], compute, fields)
 
 
-def _own_repeats(
-    hashes: np.ndarray, starts: np.ndarray, shifts: np.ndarray, min_words: int
-) -> Iterator[Span]:
-    """Grow the chunks that occurred ``shifts`` words earlier in the same text."""
-    reached = 0
-    for start, shift in zip(starts[shifts > 0].tolist(), shifts[shifts > 0].tolist()):
-        if start >= reached:
-            back = _agreement(hashes[:start][::-1], hashes[: start - shift][::-1])
-            ahead = _agreement(hashes[start:], hashes[start - shift :])
-            if back + ahead >= min_words:
-                reached = start + ahead
-                yield start - back, reached
+def _with_own_repeats(words: Words, found: list[list | None], min_words: int) -> list[list[Span]]:
+    """Add to each text's spans the windows that it repeats itself, if it repeats any chunk."""
+    spans, chunks = [own or [] for own in found], chunk(words, min_words)
+    repetitive = np.isin(words.text_numbers, chunks.text_numbers()[chunks.recurring()])
+    every = windows(words, repetitive, min_words)
+    again = every.recurring()
+    for number, start in zip(every.text_numbers()[again].tolist(), every.starts[again].tolist()):
+        spans[number].append((start, start + min_words))
+    return spans
 
 
 def _merged(spans: Iterable[Span]) -> list[Span]:
     merged = []
-    for start, end in sorted(spans):
+    for start, end in sorted(map(tuple, spans)):
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(end, merged[-1][1])
         else:
