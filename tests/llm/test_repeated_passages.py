@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, prose, split_words, text, with_clashing
 from tests.support import values
-from tillhouse.llm.chunking import chunk, gear_hashes
+from tillhouse.llm.chunking import chunk, gear_hashes, telling_chunks
 from tillhouse.llm.repeated_passages import remove_repeated_passages
 from tillhouse.llm.words import Words
 
@@ -49,6 +49,15 @@ def test_a_passage_has_the_same_chunk_in_any_surroundings(length):
         assert digests(passage, length) & digests(embedded, length)
 
 
+@pytest.mark.parametrize("period", [1, 3, 40])
+def test_a_periodic_text_has_no_more_telling_chunks_for_being_longer(period):
+    def telling(times: int) -> int:
+        words = Words([f"{text(period, period)} ".encode() * times])
+        return len(telling_chunks(words, chunk(words, 50), 50))
+
+    assert 0 < telling(200) == telling(2000) < 30
+
+
 def test_what_is_cut_equals_a_search_of_every_window(spark):
     chance = random.Random(0)
     passages = [text(f"shared {at}", size) for at, size in enumerate([13, 30, 49, 50, 51, 80, 400])]

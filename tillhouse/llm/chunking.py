@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillhouse.llm.batches import offsets
 from tillhouse.llm.words import GOLDEN, Words, scramble
 
 GEAR_WORDS = 4
@@ -70,6 +71,25 @@ def windows(words: Words, is_start: np.ndarray, length: int) -> Chunks:
     return _ranges(words, starts, starts + length)
 
 
+def windows_of_repetitive_texts(words: Words, chunks: Chunks, passage_words: int) -> Chunks:
+    """All windows of the texts that repeat a chunk. No other text can repeat a window."""
+    repetitive = np.isin(words.text_numbers, chunks.text_numbers()[chunks.recurring()])
+    return windows(words, repetitive, passage_words)
+
+
+def telling_chunks(words: Words, chunks: Chunks, passage_words: int) -> np.ndarray:
+    """The numbers of the chunks that are new in their text, or may be the first of a new window.
+
+    The others lie deep in what a text repeats of itself, and tell nothing more about other texts.
+    """
+    every = windows_of_repetitive_texts(words, chunks, passage_words)
+    is_new = np.zeros(len(words.starts), bool)
+    is_new[every.starts + words.first[every.text_numbers()]] = ~every.recurring()
+    new_before, after_cut = offsets(is_new), chunks.starts + words.first[chunks.text_numbers()] + 1
+    earliest = np.maximum(after_cut - cut_spacing(passage_words), 0)
+    return np.flatnonzero(~chunks.recurring() | (new_before[after_cut] > new_before[earliest]))
+
+
 def gear_hashes(symbols: np.ndarray) -> np.ndarray:
     """The state of the rolling hash when it holds the ``GEAR_WORDS`` symbols from each place on."""
     state = np.zeros(max(0, len(symbols) - GEAR_WORDS + 1), np.uint64)

@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import derive_columns, utf8
-from tillhouse.llm.chunking import GEAR_WORDS, Chunks, chunk, cut_spacing, shortest_chunk, windows
+from tillhouse.llm.chunking import (
+    GEAR_WORDS,
+    Chunks,
+    chunk,
+    cut_spacing,
+    shortest_chunk,
+    telling_chunks,
+    windows,
+    windows_of_repetitive_texts,
+)
 from tillhouse.llm.words import Words
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize, materialized
@@ -75,11 +84,11 @@ def _listed(ranges: Chunks, chosen: np.ndarray) -> list[pa.Array]:
 
 
 def _chunks(texts: DataFrame, min_words: int) -> DataFrame:
-    """The ``digest``, ``start`` and ``end`` of each chunk of each ``doc``."""
+    """The ``digest``, ``start`` and ``end`` of each ``doc``'s telling chunks."""
 
     def compute(values: pa.Array) -> list[pa.Array]:
-        chunks = chunk(Words(utf8(values)), min_words)
-        return _listed(chunks, np.arange(len(chunks.digests)))
+        chunks = chunk(words := Words(utf8(values)), min_words)
+        return _listed(chunks, telling_chunks(words, chunks, min_words))
 
     return derive_columns(texts, ["text"], compute, _RANGES).select("doc", F.inline("ranges"))
 
@@ -165,11 +174,9 @@ def _cut(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def _with_own_repeats(words: Words, found: list[list | None], min_words: int) -> list[list[Span]]:
-    """Add to each text's spans the windows that it repeats itself, if it repeats any chunk."""
-    spans, chunks = [own or [] for own in found], chunk(words, min_words)
-    repetitive = np.isin(words.text_numbers, chunks.text_numbers()[chunks.recurring()])
-    every = windows(words, repetitive, min_words)
-    again = every.recurring()
+    """Add to each text's spans the windows that it repeats itself."""
+    every = windows_of_repetitive_texts(words, chunk(words, min_words), min_words)
+    spans, again = [own or [] for own in found], every.recurring()
     for number, start in zip(every.text_numbers()[again].tolist(), every.starts[again].tolist()):
         spans[number].append((start, start + min_words))
     return spans
