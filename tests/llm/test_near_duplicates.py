@@ -58,6 +58,13 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     assert bag(found) == by_all_pairs(texts)
 
 
+def test_an_id_with_several_texts_joins_the_groups_of_them_all(spark):
+    first, second = text(0, 30), text(1, 30)
+    rows = [(1, first), (2, first), (2, second), (3, second), (4, text(2, 30))]
+    found = values(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id")
+    assert sorted(found) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_odd_ids_and_columns_survive_the_filter(spark):
     same, other = text(0, 30), text(1, 30)
     rows = [(None, same), (2, same), (2, same), (3, same), (4, None), (5, other), (5, "own")]

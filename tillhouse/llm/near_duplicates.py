@@ -43,13 +43,13 @@ def find_near_duplicates(
     two blocks of about ``block_docs`` texts at a time, or of fewer if they are long.
 
     Texts are compared whole. A null or blank text, or a row without an id, links with nothing and
-    is kept. Rows that share an id are one document, linked through any of its texts, and all get
-    its verdict. Other columns are ignored, and an empty table gives no rows.
+    is kept. Other rows that share an id are one document, linked through any of its texts, and all
+    get its verdict. Other columns are ignored, and an empty table gives no rows.
     """
     sketches = materialize(_sketch(docs, minhash))
+    linkable = sketches.where("digest IS NOT NULL")
     classes = materialize(
-        sketches.where("digest IS NOT NULL")
-        .groupBy("digest")
+        linkable.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "n_bytes", "buckets")).alias("first"))
         .select("digest", "first.*")
     )
@@ -57,7 +57,8 @@ def find_near_duplicates(
         ids = materialize(members.select("doc_id").distinct())
         candidates = join_lookup(docs.select("doc_id", "text"), ids, ["doc_id"], "left_semi")
         with materialized(candidates.distinct()) as texts:
-            components = _Comparison(texts, minhash, block_docs).components(members)
+            comparison = _Comparison(texts, minhash, block_docs)
+            components = comparison.components(members, _links_by_id(linkable, classes))
     labels = with_components(classes, components, "doc_id").select("digest", "component")
     component = F.coalesce("component", "doc_id")
     return sketches.join(labels, "digest", "left").select(
@@ -111,6 +112,15 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return sketches.withColumn("digest", F.when(linkable, F.col("digest")))
 
 
+def _links_by_id(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` from each id with several different sets to the first holder of each."""
+    version = F.xxhash64("digest")
+    ids = sketches.groupBy("doc_id").agg((F.min(version) < F.max(version)).alias("several"))
+    sets = join_lookup(sketches, materialize(ids.where("several")), ["doc_id"], "left_semi")
+    holders = classes.select("digest", F.col("doc_id").alias("b"))
+    return sets.join(holders, "digest").select(F.col("doc_id").alias("a"), "b")
+
+
 def _bucket_members(classes: DataFrame) -> DataFrame:
     """The members of all buckets that have several, each with the bucket's ``leader``.
 
@@ -156,9 +166,9 @@ class _Comparison:
     def __init__(self, texts: DataFrame, minhash: MinHash, block_docs: int) -> None:
         self.texts, self.minhash, self.block_docs = texts, minhash, block_docs
 
-    def components(self, members: DataFrame) -> DataFrame:
-        """The components of all links between documents that share a bucket."""
-        components = connected_components(self._links(self._around_leaders(members)))
+    def components(self, members: DataFrame, known: DataFrame) -> DataFrame:
+        """The components of the ``known`` links and all between documents that share a bucket."""
+        components = connected_components(self._links(self._around_leaders(members)).union(known))
         unsettled = _unsettled_buckets(with_components(members, components, "doc_id"))
         if unsettled.isEmpty():
             return components
