@@ -68,7 +68,9 @@ def test_an_id_with_several_texts_joins_the_groups_of_them_all(spark):
 def test_odd_ids_and_columns_survive_the_filter(spark):
     same, other = text(0, 30), text(1, 30)
     rows = [(None, same), (2, same), (2, same), (3, same), (4, None), (5, other), (5, "own")]
-    docs = with_clashing(documents(spark, rows), "kept component digest n_shingles group")
+    rows += [(None, same), (None, other), (3, same), (4, None), (6, text(2, 30))]
+    texts_first = documents(spark, rows).select("text", "doc_id")
+    docs = with_clashing(texts_first, "kept copies component digest n_shingles group")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(values(kept, "doc_id", "text", "kept")) == Counter(
@@ -76,5 +78,11 @@ def test_odd_ids_and_columns_survive_the_filter(spark):
     )
 
 
+def test_the_filter_leaves_rows_with_an_id_of_their_own_unshuffled(spark):
+    ids = random.Random(0).sample(range(60), 60)
+    kept = drop_near_duplicates(documents(spark, [(at, text(at % 50, 30)) for at in ids]))
+    assert [row.doc_id for row in kept.collect()] == [at for at in ids if at < 50]
+
+
 def test_no_documents_give_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []

@@ -70,10 +70,19 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The kept rows of ``docs``, with all columns. Of rows equal in id and text, one stays."""
-    dropped = find_near_duplicates(docs, minhash).where("NOT kept").select("doc_id").distinct()
-    kept = join_lookup(docs, materialize(dropped), ["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"]).to(docs.schema)
+    """The kept rows of ``docs``, with all columns.
+
+    Of rows equal in id and text, one stays. Only the rows with a repeated or null id are shuffled
+    to find those.
+    """
+    verdicts = find_near_duplicates(docs, minhash).groupBy("doc_id")
+    ids = verdicts.agg(F.every("kept").alias("kept"), F.count("*").alias("copies"))
+    exceptions = materialize(ids.where("NOT kept OR copies > 1").drop("copies"))
+    has_id = F.col("doc_id").isNotNull()
+    single = join_lookup(docs.where(has_id), exceptions, ["doc_id"], "left_anti")
+    repeated = join_lookup(docs, materialize(exceptions.where("kept")), ["doc_id"], "left_semi")
+    doubtful = docs.where(~has_id).unionByName(repeated)
+    return doubtful.dropDuplicates(["doc_id", "text"]).unionByName(single)
 
 
 def jaccard_links(sets: Sequence[np.ndarray], threshold_pct: int) -> np.ndarray:
