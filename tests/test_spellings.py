@@ -41,3 +41,31 @@ def test_the_variants_can_be_fed_back_as_aliases(spark):
     aliases = dict(values(city_spelling_variants(cleaned(spark, SALES)), "city", "likely_city"))
     merged = clean_sales(frame(spark, "sales_raw", SALES), Rules(city_aliases=aliases))
     assert set(values(merged, "city")) == {*TOWNS, *UNRELATED, "Unknown"} - {None}
+
+
+def matches(spark, towns: dict[str, int], **options: int) -> dict[str, tuple[str, str]]:
+    sales = [sale(city=town) for town, count in towns.items() for _ in range(count)]
+    found = city_spelling_variants(cleaned(spark, sales), **options).collect()
+    return {row.city: (row.likely_city, row.match) for row in found}
+
+
+def test_a_town_one_letter_short_of_a_busier_one_keeps_its_variants(spark):
+    towns = {"Marlowe": 60, "Marlow": 30, "MARLOW": 1, "Marlow, 12 High Street": 1, "MARLOWE": 1}
+    assert matches(spark, towns) == {
+        "MARLOW": ("Marlow", "case"),
+        "Marlow, 12 High Street": ("Marlow", "address"),
+        "MARLOWE": ("Marlowe", "case"),
+    }
+
+
+def test_the_variants_of_a_typo_lead_to_the_town(spark):
+    towns = {"Marlowe": 400, "Marlwe": 20, "MARLWE": 1, "Marlawe": 1, "Marlwe, Gate 2": 1}
+    assert matches(spark, towns) == {
+        **dict.fromkeys(["Marlwe", "MARLWE", "Marlawe"], ("Marlowe", "typo")),
+        "Marlwe, Gate 2": ("Marlowe", "address"),
+    }
+
+
+def test_equally_busy_names_are_not_variants_of_each_other(spark):
+    found = matches(spark, {"Marlowe": 2, "Marlow": 2}, dominance=1)
+    assert found == {"Marlowe": ("Marlow", "typo")}

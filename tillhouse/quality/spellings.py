@@ -49,32 +49,54 @@ def city_spelling_variants(
     A typo must also leave ``min_common_letters`` intact, because one slip turns any very short name
     into another. Names of every length are searched.
 
-    Names meet through shared forms, such as the name less one letter. Each form keeps only its
-    busiest city, so no pairs of names are ever listed.
+    Names meet through shared forms, such as the name less one letter. Each form keeps the busiest
+    city of that whole name and the busiest one that has it as a slip. No other could be a better
+    match, so no pairs of names are ever listed. A variant of a variant is traced on to its city.
     """
     counts = cleaned.groupBy("city").agg(F.count("*").alias("transactions"))
     cities = materialize(counts).where((F.col("city") != UNKNOWN) & (F.trim("city") != ""))
     tasks = cleaned.sparkSession.sparkContext.defaultParallelism
     forms = _with_forms(cities.repartition(tasks, "city"), min_common_letters)
     kind, whole_name, match = F.col("kind"), F.col("whole_name"), F.col("match")
+    targets = forms.where(kind != "address").withColumn("whole_name", kind == "case")
     busiest = first_per_group(
-        forms.where(kind != "address"), ["form"], [F.desc("transactions"), "city", kind]
+        targets, ["form", "whole_name"], [F.desc("transactions"), "city"]
     ).select(
         "form",
         F.col("city").alias("likely_city"),
         F.col("transactions").alias("likely_transactions"),
-        (kind == "case").alias("whole_name"),
+        "whole_name",
     )
+    lead = F.col("likely_transactions") - F.col("transactions")
+    outranked = (lead > 0) | ((lead == 0) & (F.col("likely_city") < F.col("city")))
     dominated = F.col("likely_transactions") >= dominance * F.col("transactions")
     candidates = (
         join_lookup(forms, materialize(busiest), ["form"], "inner")
         .withColumn("match", F.when(whole_name, kind).when(kind != "address", "typo"))
-        .where(F.col("city") != F.col("likely_city"))
+        .where(outranked)
         .where((match == "case") | (match.isNotNull() & dominated))
     )
     surest_first = [match != "case", ~whole_name, F.desc("likely_transactions")]
     best = first_per_group(candidates, ["city"], [*surest_first, "likely_city", match])
-    return best.select("city", "transactions", "likely_city", "likely_transactions", "match")
+    return _traced_to_cities(
+        best.select("city", "transactions", "likely_city", "likely_transactions", "match")
+    )
+
+
+def _traced_to_cities(variants: DataFrame) -> DataFrame:
+    """Follow each ``likely_city`` that is a variant itself, since an alias is applied only once."""
+    variants = materialize(variants)
+    onward = variants.drop("transactions").toDF("likely_city", "next", "next_sales", "next_match")
+    steps = variants.join(onward, "likely_city", "left")
+    if steps.where("next IS NOT NULL").isEmpty():
+        return variants
+    looser = F.expr("CASE WHEN match = 'case' OR next_match = 'address' THEN next_match END")
+    followed = {
+        "likely_city": F.coalesce("next", "likely_city"),
+        "likely_transactions": F.coalesce("next_sales", "likely_transactions"),
+        "match": F.coalesce(looser, "match"),
+    }
+    return _traced_to_cities(steps.withColumns(followed).select(*variants.columns))
 
 
 def _with_forms(cities: DataFrame, min_letters: int) -> DataFrame:
