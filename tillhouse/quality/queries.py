@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators import marts
-from tillhouse.operators.enrichment import sales_before_enrichment
+from tillhouse.functions.measures import money_sum
+from tillhouse.operators import enrichment, marts
 from tillhouse.operators.queries import sales_cleaned, sales_enriched, sku_details_cleaned
 from tillhouse.quality import loads, profiles, reconciliation, spellings, violations
+from tillhouse.quality.tallies import Tally
 from tillhouse.sources.inputs import read_input
 
 
@@ -48,11 +50,17 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and revenue traced from the raw table to each mart."""
-    totals = marts.shared_totals(sales_enriched(spark, data_dir))
+    cleaned = Tally(sales_cleaned(spark, data_dir), transactions=F.count("*"))
+    enriched = Tally(
+        enrichment.enrich_sales(cleaned.rows, sku_details_cleaned(spark, data_dir)),
+        transactions=F.count("*"),
+        total_revenue=money_sum("total_revenue"),
+    )
+    totals = marts.shared_totals(enriched.rows)
     return reconciliation.layer_reconciliation(
         read_input(spark, data_dir, "sales_raw"),
-        sales_before_enrichment(totals["sku_performance"], sku_details_cleaned(spark, data_dir)),
-        totals["sku_performance"],
+        cleaned.totals(),
+        enriched.totals(),
         *marts.finish_marts(totals).values(),
     )
 
