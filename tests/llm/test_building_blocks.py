@@ -4,11 +4,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import frame, smallest_reachable, split_words
+from tillhouse.llm import components
 from tillhouse.llm.batches import pieces
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.words import Words
+from tillhouse.sources.workers import map_batches
 
 
 @settings(deadline=None, database=None)
@@ -39,3 +42,15 @@ def test_components_of_a_chain_a_hub_and_pairs(spark, links_per_task):
     found = connected_components(graph, links_per_task)
     nodes = {node for link in links for node in link}
     assert sorted(found.collect()) == sorted(smallest_reachable(nodes, links).items())
+
+
+def test_no_task_resolves_the_whole_graph(spark, monkeypatch):
+    def measured(rows, *arguments):
+        shares.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return map_batches(rows, *arguments)
+
+    shares, chain = [], random.Random(2).sample(range(60), 60)
+    monkeypatch.setattr(components, "map_batches", measured)
+    found = connected_components(frame(spark, zip(chain, chain[1:]), "a long, b long"))
+    assert sorted(found.collect()) == [(node, 0) for node in range(60)]
+    assert max(shares) <= 30

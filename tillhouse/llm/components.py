@@ -1,12 +1,14 @@
 """Connected components of a graph of any size, by repeated contraction.
 
-Every node joins the neighbour that ranks first by a hash, which shrinks even a long chain by half
-(Łącki and others, "Connected Components at Scale via Local Contractions", 2018). A hub's links are
-aggregated inside each task, and adaptive execution splits them in the joins.
+Each task reduces its share of the links to stars. Every node then joins the one of its centres that
+ranks first by a hash, which shrinks even a long chain by a steady factor (after Łącki and others,
+"Connected Components at Scale via Local Contractions", 2018). A hub's links are aggregated inside
+each task, and adaptive execution splits them in the joins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +23,8 @@ from tillhouse.sources.workers import map_batches
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """For each ``node`` that the links ``(a, b)`` join to another, the smallest one it reaches.
 
-    That is its ``component``. The graph is contracted until what is left of it has no more than
-    ``links_per_task`` links, which one task then resolves.
+    That is its ``component``. The graph is contracted until no link is left between its parts. At
+    every step the links are spread over several tasks, of at most about ``links_per_task`` each.
     """
     return _components(links, links_per_task, depth=0)
 
@@ -46,24 +48,30 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 def _components(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     links = materialize(ordered.where("a < b").distinct())
-    if links.count() <= links_per_task:
-        return materialize(map_batches(links.coalesce(1), _resolve, "node long, component long"))
+    stars = _local_stars(links, links_per_task)
+    rank = F.struct(F.xxhash64("centre", F.lit(depth)).alias("rank"), "centre")
+    contested = (F.min("centre") < F.max("centre")).alias("contested")
+    choices = materialize(stars.groupBy("node").agg(F.min(rank).centre.alias("hub"), contested))
+    hubs = choices.drop("contested")
+    if choices.where("contested").isEmpty():
+        return hubs.toDF("node", "component")
+    contracted = stars.join(hubs.toDF("node", "a"), "node").join(hubs.toDF("centre", "b"), "centre")
+    # The smallest node of a component is the centre of all its stars, and so stays a hub.
+    grouped = with_components(hubs, _components(contracted, links_per_task, depth + 1), "hub")
+    return materialize(grouped.select("node", "component"))
 
-    def rank(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(depth)).alias("rank"), F.col(node).alias("node"))
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b").groupBy("node")
-    hubs = materialize(ends.agg(F.min(F.least(rank("a"), rank("b"))).node.alias("hub")))
-    between_hubs = links.join(hubs.toDF("a", "hub_a"), "a").join(hubs.toDF("b", "hub_b"), "b")
-    contracted = between_hubs.select(F.col("hub_a").alias("a"), F.col("hub_b").alias("b"))
-    grouped = with_components(hubs, _components(contracted, links_per_task, depth + 1), "hub")
-    smallest = materialize(grouped.groupBy("component").agg(F.min("node").alias("smallest")))
-    renamed = grouped.join(smallest, "component").select("node", "smallest")
-    return materialize(renamed.toDF("node", "component"))
+def _local_stars(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Each ``node`` with the smallest one it reaches within a task, its ``centre`` there."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, cores, math.ceil(links.count() / links_per_task))
+    # Ranges keep a node's links to smaller ones together, unless they are too many for one task.
+    shares = links.repartitionByRange(tasks, "b", "a")
+    return materialize(map_batches(shares, _resolve, "node long, centre long"))
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if parts := [np.stack([batch["a"], batch["b"]]) for batch in batches]:
         nodes, ends = np.unique(np.hstack(parts).astype(np.int64), return_inverse=True)
         labels = merge_labels(np.arange(len(nodes)), *ends.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+        yield pa.record_batch({"node": nodes, "centre": nodes[labels]})
