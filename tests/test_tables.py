@@ -109,6 +109,15 @@ def test_clustering_orders_files_and_splits_a_mass_of_equal_rows(spark, table):
     assert max(sizes) < 6000
 
 
+@pytest.mark.parametrize("count", [12_000, 24_000])
+def test_clustered_partitions_do_not_grow_with_the_rows_of_a_split(spark, configure, count):
+    configure("spark.tillhouse.rowsPerSortTask", 1000)
+    arranged = clustered(spark.range(0, count, 1, 2), ["id"])
+    sizes = values(arranged.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == count
+    assert max(sizes) < 2000
+
+
 def test_a_view_of_many_appends_is_one_scan_that_skips_other_partitions(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), BY_YEAR)
     for year in (2023, 2024, 2024):

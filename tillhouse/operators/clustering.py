@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROWS_PER_SORT = "spark.tillhouse.rowsPerSortTask"
+_DEFAULT_ROWS = 1_000_000
 
-def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+
+def sort_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share the sorting of this many rows; at least one per core."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_SORT, str(_DEFAULT_ROWS)))
+    return max(math.ceil(row_count / rows_per_task), spark.sparkContext.defaultParallelism)
+
+
+def clustered(rows: DataFrame, order: Sequence[str], expected_rows: int | None = None) -> DataFrame:
     """The rows in partitions that follow ``order``, so a filter on it can skip whole files.
 
-    There are as many as the input has, so their size does not grow with the table. The input
-    partition breaks ties, so that a mass of equal rows is spread instead of landing in one task.
+    Their number follows from the row count, since one split of compressed files can hold tens of
+    millions of rows. A rough ``expected_rows`` saves counting them. The input partition breaks
+    ties, so that a mass of equal rows is spread instead of landing in one task.
     """
-    partitions = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    row_count = rows.count() if expected_rows is None else expected_rows
+    partitions = max(rows.rdd.getNumPartitions(), sort_tasks(rows.sparkSession, row_count))
     marked = rows.withColumn("_origin", F.spark_partition_id())
     return marked.repartitionByRange(partitions, *order, "_origin").drop("_origin")

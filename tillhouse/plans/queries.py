@@ -58,8 +58,8 @@ def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the enriched sales in date, sku and city order; a summary of the stored table."""
-    warehouse = Warehouse.temporary(spark)
-    silver.cluster_enriched(warehouse, sales_enriched(spark, data_dir))
+    warehouse, raw = Warehouse.temporary(spark), read_input(spark, data_dir, "sales_raw")
+    silver.cluster_enriched(warehouse, sales_enriched(spark, data_dir), expected_rows=raw.count())
     pairs = (
         warehouse.read("sales_enriched")
         .groupBy("month_start", "channel", "sku", "city")

@@ -98,15 +98,19 @@ def quarantine_rejected(warehouse: Warehouse, raw: RawReader | None = None) -> i
     return warehouse.table("rejected_sales").replace(rejected.hint("rebalance"))
 
 
-def cluster_enriched(warehouse: Warehouse, enriched: DataFrame | None = None) -> int:
+def cluster_enriched(
+    warehouse: Warehouse, enriched: DataFrame | None = None, expected_rows: int | None = None
+) -> int:
     """Store the enriched sales, by default the stored ones, in one order of date, sku and city.
 
     A load sorts only within files, which needs no shuffle and is enough while sales arrive roughly
     by date. This job pays for one shuffle, after which each date lies in one run of files.
+    A rough ``expected_rows`` saves counting sales that are not stored yet.
     """
     table = warehouse.table("sales_enriched")
     rows, notes = (table.read(), table.version().notes) if enriched is None else (enriched, {})
     # The calendar columns follow from the date, and are cheaper to derive again than to shuffle.
     narrow = rows.drop(*(name for name in cleaning.CALENDAR_COLUMNS if name != "sale_date"))
-    arranged = cleaning.with_calendar(clustered(narrow, table.layout.sort_by), warehouse.rules)
+    ranged = clustered(narrow, table.layout.sort_by, expected_rows)
+    arranged = cleaning.with_calendar(ranged, warehouse.rules)
     return table.replace(arranged.select(*rows.columns), **notes)
