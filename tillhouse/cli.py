@@ -204,7 +204,7 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
             job = keep_restated_revenue(warehouse, loaded(), products(), updates())
         case "return-matches":
             job = match_returns(warehouse, sales(), updates())
-    job.start(args.every).awaitTermination()
+    job.run(args.every)
 
 
 def _stale(warehouse: Warehouse, args: Arguments) -> None:

@@ -20,8 +20,8 @@ LAYERS = ("bronze", "silver", "gold")
 _PUBLISHED = "_published"
 
 
-def _by_year(*sort_by: str) -> Layout:
-    return Layout("sale_year", sort_by)
+def _by_year(*sort_by: str, large: bool = False) -> Layout:
+    return Layout("sale_year", sort_by, large)
 
 
 def _sorted_by(*sort_by: str) -> Layout:
@@ -36,20 +36,20 @@ TABLES = {
         "malformed_sales_lines": Layout(),
         "malformed_catalog_lines": Layout(),
         # All raw sales with the updates merged in.
-        "merged_sales": Layout("id_block", ["_row_id"]),
+        "merged_sales": Layout("id_block", ["_row_id"], large=True),
         # For the incremental mart: each updated sale's newest version, and the last batch's effect.
-        "updated_sales": Layout("id_block", ["_row_id"]),
+        "updated_sales": Layout("id_block", ["_row_id"], large=True),
         "last_sale_changes": Layout(),
     },
     "silver": {
         "sku_details_cleaned": _sorted_by("sku"),
-        "sales_cleaned": _by_year("sale_date", "channel"),
-        "sales_enriched": _by_year("sale_date", "sku", "city"),
+        "sales_cleaned": _by_year("sale_date", "channel", large=True),
+        "sales_enriched": _by_year("sale_date", "sku", "city", large=True),
         "rejected_sales": Layout(),
         "current_catalog": _sorted_by("sku"),
         "price_history": _sorted_by("sku", "valid_from"),
         # The sales and return notices that have streamed in, and those that belong together.
-        "return_candidates": Layout("is_notice", ["_row_id"]),
+        "return_candidates": Layout("is_notice", ["_row_id"], large=True),
         "return_matches": _sorted_by("update_id"),
     },
     "gold": {

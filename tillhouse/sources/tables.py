@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -20,16 +21,22 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import Folder, OwnFolder, join
 from tillhouse.sources.scratch import materialized
+from tillhouse.sources.splits import small_splits, sort_split_bytes
 
 _WRITE = "write"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """One folder per value of the integer column ``partition_by``; files sorted by ``sort_by``."""
+    """One folder per value of the integer column ``partition_by``; files sorted by ``sort_by``.
+
+    A ``large`` table has about as many rows as its source, which is therefore read in splits that
+    are small enough to sort.
+    """
 
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    large: bool = False
 
     @property
     def order(self) -> list[str]:
@@ -194,7 +201,10 @@ class StoredTable:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         ordered = counted.sortWithinPartitions(*layout.order) if layout.order else counted
-        ordered.write.parquet(target.path, partitionBy=layout.partition_by)
+        # A file can be split only between row groups, and the next layer may have to sort it.
+        writer = ordered.write.option("parquet.block.size", sort_split_bytes(self.spark) // 2)
+        with small_splits(self.spark) if layout.large else nullcontext():
+            writer.parquet(target.path, partitionBy=layout.partition_by)
         count, schema = written.get["rows"], rows.schema.jsonValue()
         folders = [*kept.folders, *self._folders_of(target.name)]
         self.publish(Version(number, schema, folders, kept.notes, kept.rows_written + count))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.files import join
+from tillhouse.sources.splits import small_splits
 from tillhouse.sources.tables import StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -24,6 +26,8 @@ class StreamJob:
 
     Every state partition writes files in every batch. ``state_partitions`` keeps a small state from
     inheriting the thousands of shuffle partitions that suit the sales themselves.
+
+    A ``large`` job stores every arriving row in sorted files, so ``run`` reads in small splits.
     """
 
     warehouse: Warehouse
@@ -31,6 +35,7 @@ class StreamJob:
     rows: DataFrame
     store: Callable[[DataFrame, int], None]
     state_partitions: int | None = None
+    large: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at this interval, such as "1 minute"; without one, only until caught up."""
@@ -51,9 +56,15 @@ class StreamJob:
         finally:
             settings.set(_SHUFFLE_PARTITIONS, partitions)
 
+    def run(self, every: str | None = None) -> None:
+        """``start`` the stream and wait for its end. A failed batch raises its error."""
+        # A batch is already split when ``store`` gets it.
+        with small_splits(self.rows.sparkSession) if self.large else nullcontext():
+            self.start(every).awaitTermination()
+
     def catch_up(self) -> None:
         """Process all that has arrived so far, then stop. A failed batch raises its error."""
-        self.start().awaitTermination()
+        self.run()
 
 
 def append_once(table: StoredTable, rows: DataFrame, batch: int) -> None:

@@ -72,7 +72,7 @@ def match_returns(
             matches = due.select("update_id", *_SALE, "return_date", days.alias("days_to_return"))
             append_once(warehouse.table("return_matches"), matches, batch)
 
-    return StreamJob(warehouse, "return_matches", candidates, store)
+    return StreamJob(warehouse, "return_matches", candidates, store, large=True)
 
 
 @contextmanager

@@ -62,4 +62,4 @@ def enrich_arriving_sales(warehouse: Warehouse, raw: DataFrame, catalog: DataFra
                     outputs[name] = rows.join(held, "_row_id", "left_anti").select(*rows.columns)
         _append_all(warehouse, outputs, batch)
 
-    return StreamJob(warehouse, "sales_enriched", raw, store)
+    return StreamJob(warehouse, "sales_enriched", raw, store, large=True)
