@@ -5,10 +5,12 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import CATALOG, frame, odd_tables, product, products, sale
 from tests.support import Stopped, assert_matches_sql, bag, check_each, crashing, values
 from tillhouse.expected_sql import expected_sql
+from tillhouse.operators.joins import BROADCAST_LIMIT
 from tillhouse.operators.queries import sku_details_cleaned
 from tillhouse.operators.versions import IdBlocks, near_ids
 from tillhouse.plans import catalog, corrections
@@ -51,6 +53,60 @@ def test_a_merge_leaves_other_id_blocks_alone(spark, warehouse):
     ]
 
 
+def sales_in_blocks(spark, table: str, blocks: int, per_block: int, **fields: object):
+    """Made-up sales with the first ``per_block`` ids of each block."""
+    row_id = F.shiftleft(F.col("id") % blocks, 22) + F.floor(F.col("id") / blocks)
+    ids = spark.range(blocks * per_block).select(row_id.alias("_row_id"))
+    return ids.crossJoin(F.broadcast(frame(spark, table, [sale(**fields)]).drop("_row_id")))
+
+
+def shuffled_rows(spark, work) -> int:
+    context, group = spark.sparkContext, f"shuffles of {id(work)}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(600_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark forgets skipped stages at once.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+def test_a_batch_beyond_one_broadcast_shuffles_no_untouched_sale(spark, warehouse, configure):
+    configure(BROADCAST_LIMIT, 200)
+    corrections.start_merged_sales(warehouse, sales_in_blocks(spark, "sales_raw", 4, 1000))
+    updates = sales_in_blocks(spark, "sales_updates", 5, 10, city="Brook")
+    shuffled = shuffled_rows(spark, lambda: corrections.merge_sales_updates(warehouse, updates))
+    assert 0 < shuffled < 400
+    assert bag(warehouse.read("merged_sales").select("city", "change")) == {
+        ("Arden", "kept"): 3960,
+        ("Brook", "updated"): 40,
+        ("Brook", "inserted"): 10,
+    }
+
+
+def test_a_merge_in_passes_is_whole_and_published_at_once(spark, warehouse, configure, monkeypatch):
+    configure(BROADCAST_LIMIT, 80)
+    monkeypatch.setattr(corrections, "_MAX_PASSES", 2)
+    corrections.start_merged_sales(warehouse, sales_in_blocks(spark, "sales_raw", 3, 100))
+    newer = sales_in_blocks(spark, "sales_updates", 4, 6, update_id=2)
+    with pytest.raises(Stopped):
+        corrections.merge_sales_updates(crashing(warehouse, "merged_sales", published=True), newer)
+    older = sales_in_blocks(spark, "sales_updates", 4, 10, update_id=1)
+    assert corrections.merge_sales_updates(warehouse, older) == 310
+    assert bag(warehouse.read("merged_sales").select("update_id", "change")) == {
+        (None, "kept"): 270,
+        (2, "updated"): 18,
+        (1, "updated"): 12,
+        (2, "inserted"): 6,
+        (1, "inserted"): 4,
+    }
+
+
 def test_id_ranges_cover_a_batch_and_skip_its_widest_gaps(spark):
     def kept(ids: list[int], among: list[int], max_ranges: int) -> list[int]:
         batch = frame(spark, "sales_raw", [sale(_row_id=number) for number in ids])

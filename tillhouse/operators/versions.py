@@ -74,21 +74,23 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return first_per_group(versions.select(*VERSION_COLUMNS), ["_row_id"], [F.desc("update_id")])
 
 
-def merge_versions(stored: DataFrame, newest: DataFrame, blocks: IdBlocks) -> DataFrame:
+def merge_versions(
+    stored: DataFrame, newest: DataFrame, blocks: IdBlocks, tasks: int | None = None
+) -> DataFrame:
     """The stored sales after a batch's ``newest`` versions, each kept, updated or inserted.
 
     Rows are shuffled by page rather than by id. Each task then writes a few files of neighbouring
-    ids, where a join would have every task write a sliver of every block.
+    ids, where a join would have every task write a sliver of every block. Without a number of
+    ``tasks``, the session's shuffle settings decide.
     """
     incoming = newest.select(*VERSION_COLUMNS, blocks.block().alias("id_block"))
     change = F.col("change")
     oldest_first = Window.partitionBy("page", "_row_id").orderBy("update_id", change.isNotNull())
     was_loaded = F.lag(change).over(oldest_first) != "inserted"
+    both = stored.unionByName(incoming, allowMissingColumns=True).withColumn("page", blocks.page())
+    paged = both.repartition(tasks, "page") if tasks else both.repartition("page")
     return (
-        stored.unionByName(incoming, allowMissingColumns=True)
-        .withColumn("page", blocks.page())
-        .repartition("page")
-        .withColumns(
+        paged.withColumns(
             {
                 "superseded": F.lead("_row_id").over(oldest_first).isNotNull(),
                 "change": F.coalesce(change, F.when(was_loaded, "updated").otherwise("inserted")),
@@ -99,6 +101,13 @@ def merge_versions(stored: DataFrame, newest: DataFrame, blocks: IdBlocks) -> Da
     )
 
 
+def merge_few_versions(stored: DataFrame, newest: DataFrame, blocks: IdBlocks) -> DataFrame:
+    """As ``merge_versions``, for ids that fit a broadcast. The other sales are not shuffled."""
+    ids = F.broadcast(newest.select("_row_id"))
+    changed = merge_versions(stored.join(ids, "_row_id", "left_semi"), newest, blocks)
+    return changed.unionByName(stored.join(ids, "_row_id", "left_anti"))
+
+
 def sale_changes(known: DataFrame, newest: DataFrame) -> DataFrame:
     """What the ``newest`` versions of a batch change, given all versions ``known`` before it.
 

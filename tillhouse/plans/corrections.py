@@ -5,7 +5,7 @@ Updates may come in any batches and any order, and again after a stop: the resul
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 from functools import cached_property, partial
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sketches import row_hash
 from tillhouse.operators import restatement, versions
 from tillhouse.operators.cleaning import clean_sales
+from tillhouse.operators.clustering import sort_tasks
 from tillhouse.operators.enrichment import enrich_sales
 from tillhouse.operators.joins import broadcast_limit
 from tillhouse.operators.marts import DAILY, MARTS
@@ -25,10 +26,14 @@ from tillhouse.plans.silver import RawReader
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.schemas import SALES_FIELDS
 from tillhouse.sources.scratch import materialized
+from tillhouse.sources.splits import small_splits
 from tillhouse.sources.tables import StoredTable
 
 _ID_BYTES = 8
 
+# Bounds a merge's jobs and all that it broadcasts. The blocks beyond it are shuffled instead.
+_MAX_PASSES = 32
+
 # The marts from which sales can be taken back, each with the table of its signed totals.
 RESTATED_TOTALS = {"daily_sales": "restated_totals", "sku_performance": "restated_product_totals"}
 
@@ -39,18 +44,53 @@ def _start_versions(table: StoredTable, raw: DataFrame, blocks: IdBlocks, **note
     return table.replace(rows, id_blocks=asdict(blocks), **notes)
 
 
+def _with_block(table: StoredTable, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("id_block", IdBlocks(**table.note("id_blocks")).block())
+
+
+def _in_blocks(rows: DataFrame, numbers: Collection[int]) -> DataFrame:
+    return rows.where(F.col("id_block").isin(*numbers))
+
+
+def _block_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("id_block").count().collect())
+
+
+def _passes(updates: Mapping[int, int], stored: Mapping[int, int], max_ids: int) -> list[list[int]]:
+    """Groups of the blocks in which most sales stay, each with at most ``max_ids`` updates."""
+    passes, room = [], 0
+    for block, count in sorted(updates.items()):
+        if count <= max_ids and 2 * count < stored.get(block, 0):
+            if count > room:
+                passes.append([])
+                room = max_ids
+            passes[-1].append(block)
+            room -= count
+    return passes[:_MAX_PASSES]
+
+
 def _merge_versions(table: StoredTable, newest: DataFrame, **notes: object) -> int:
-    blocks = IdBlocks(**table.note("id_blocks"))
-    touched = dict(newest.groupBy(blocks.block()).count().collect())
-    stored = table.read().where(F.col("id_block").isin(*touched))
-    if sum(touched.values()) * _ID_BYTES > broadcast_limit(table.spark):
-        merged = versions.merge_versions(stored, newest, blocks)
+    """Rewrite the blocks that ``newest`` names in ``id_block``, shuffling as few sales as possible.
+
+    A batch whose ids do not fit one broadcast is merged in passes whose ids do. Only the blocks
+    that are in no pass are shuffled whole.
+    """
+    blocks, stored = IdBlocks(**table.note("id_blocks")), table.read()
+    touched, max_ids = _block_sizes(newest), broadcast_limit(table.spark) // _ID_BYTES
+
+    def sides(numbers: Collection[int]) -> tuple[DataFrame, DataFrame]:
+        return _in_blocks(stored, numbers), _in_blocks(newest, numbers)
+
+    if not touched or sum(touched.values()) <= max_ids:
+        parts = [versions.merge_few_versions(*sides(touched), blocks)]
     else:
-        # The sales that a small batch leaves alone are copied without being shuffled.
-        ids = F.broadcast(newest.select("_row_id"))
-        changed = versions.merge_versions(stored.join(ids, "_row_id", "left_semi"), newest, blocks)
-        merged = changed.unionByName(stored.join(ids, "_row_id", "left_anti"))
-    return table.replace_partitions(merged, touched, **notes)
+        sizes = _block_sizes(_in_blocks(stored, touched))
+        passes = _passes(touched, sizes, max_ids)
+        parts = [versions.merge_few_versions(*sides(numbers), blocks) for numbers in passes]
+        if rest := set(touched).difference(*passes):
+            tasks = sort_tasks(table.spark, sum(touched[n] + sizes.get(n, 0) for n in rest))
+            parts.append(versions.merge_versions(*sides(rest), blocks, tasks))
+    return table.replace_in_parts(parts, touched, **notes)
 
 
 def start_merged_sales(warehouse: Warehouse, raw: DataFrame) -> int:
@@ -63,8 +103,10 @@ def merge_sales_updates(warehouse: Warehouse, updates: DataFrame) -> int:
 
     An older version never overwrites a newer one. Returns the number of rows rewritten.
     """
-    with materialized(versions.latest_versions(updates)) as newest:
-        rows = _merge_versions(warehouse.table("merged_sales"), newest)
+    table = warehouse.table("merged_sales")
+    latest = _with_block(table, versions.latest_versions(updates))
+    with small_splits(warehouse.spark), materialized(latest) as newest:
+        rows = _merge_versions(table, newest)
     log.info("bronze.merged_sales: %d rows rewritten", rows)
     return rows
 
@@ -174,4 +216,5 @@ class IncrementalMarts:
 
     def _remember_versions(self, batch: int) -> None:
         if self._updated.note("batch") < batch:
-            _merge_versions(self._updated, self._changes.read().where("sign = 1"), batch=batch)
+            added = _with_block(self._updated, self._changes.read().where("sign = 1"))
+            _merge_versions(self._updated, added, batch=batch)

@@ -134,7 +134,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> int:
         """Make ``rows`` the whole table, and ``notes`` its only notes."""
-        return self._write(rows, self.version(), Version(notes=notes))
+        return self._write([rows], self.version(), Version(notes=notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> int:
         """Add ``rows``, creating the table if need be."""
@@ -142,13 +142,20 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, values: Collection[int], **notes: Any) -> int:
         """Put ``rows`` in the place of the partitions with these values. No other file changes."""
+        return self.replace_in_parts([rows], values, **notes)
+
+    def replace_in_parts(
+        self, parts: Sequence[DataFrame], values: Collection[int], **notes: Any
+    ) -> int:
+        """As ``replace_partitions``, writing one or more ``parts`` in turn and publishing once."""
         current = self.version()
-        if current.number and rows.columns != StructType.fromJson(current.schema).names:
-            raise ValueError(f"the columns {rows.columns} are not those stored at {self.path}")
+        for rows in parts:
+            if current.number and rows.columns != StructType.fromJson(current.schema).names:
+                raise ValueError(f"the columns {rows.columns} are not those stored at {self.path}")
         replaced = tuple(f"/{self.layout.partition_by}={value}" for value in values)
         kept = [folder for folder in current.folders if not folder.endswith(replaced)]
         notes = {**current.notes, **notes}
-        return self._write(rows, current, replace(current, folders=kept, notes=notes))
+        return self._write(parts, current, replace(current, folders=kept, notes=notes))
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None, **notes: Any
@@ -194,18 +201,11 @@ class StoredTable:
             return Version()
         return Version(**json.loads(self._versions.read_text(f"{number}.json")))
 
-    def _write(self, rows: DataFrame, current: Version, kept: Version) -> int:
-        """Publish ``rows`` and what is ``kept`` as the version after ``current``."""
-        layout, number = self.layout, current.number + 1
+    def _write(self, parts: Sequence[DataFrame], current: Version, kept: Version) -> int:
+        """Publish the rows of ``parts`` and what is ``kept`` as the version after ``current``."""
+        number, schema = current.number + 1, parts[0].schema.jsonValue()
         target = OwnFolder(self.spark, self.path, f"{_WRITE}={number}")
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        ordered = counted.sortWithinPartitions(*layout.order) if layout.order else counted
-        # A file can be split only between row groups, and the next layer may have to sort it.
-        writer = ordered.write.option("parquet.block.size", sort_split_bytes(self.spark) // 2)
-        with small_splits(self.spark) if layout.large else nullcontext():
-            writer.parquet(target.path, partitionBy=layout.partition_by)
-        count, schema = written.get["rows"], rows.schema.jsonValue()
+        count = sum(self._add_files(rows, target) for rows in parts)
         folders = [*kept.folders, *self._folders_of(target.name)]
         self.publish(Version(number, schema, folders, kept.notes, kept.rows_written + count))
         self._on_change()
@@ -213,6 +213,16 @@ class StoredTable:
         self._expire_own_writes(in_use=_writes_of([*folders, *current.folders]))
         return count
 
+    def _add_files(self, rows: DataFrame, target: OwnFolder) -> int:
+        layout, written = self.layout, Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        ordered = counted.sortWithinPartitions(*layout.order) if layout.order else counted
+        # A file can be split only between row groups, and the next layer may have to sort it.
+        writer = ordered.write.option("parquet.block.size", sort_split_bytes(self.spark) // 2)
+        with small_splits(self.spark) if layout.large else nullcontext():
+            writer.parquet(target.path, mode="append", partitionBy=layout.partition_by)
+        return written.get["rows"]
+
     def _folders_of(self, write: str) -> list[str]:
         if not self.layout.partition_by:
             return [write]
